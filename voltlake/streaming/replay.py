@@ -1,0 +1,32 @@
+"""Feed stored Silver to a stream in the order in which its rows were received.
+
+Streams that keep time by ``ingest_ts`` need that order, which a compacted or copied table has lost.
+"""
+
+from collections.abc import Callable
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from voltlake.sources.files import stream_files
+
+_BEFORE_ALL = -(2**63)
+_AFTER_ALL = 2**63 - 1
+
+
+def replay_in_arrival_order(
+    silver: DataFrame, inbox: str, start_draining: Callable[[DataFrame], StreamingQuery], instalments: int = 3
+) -> None:
+    """Copy ``silver`` to the new folder ``inbox`` in instalments, and drain a stream after each.
+
+    Instalments are ranges of ``ingest_ts`` of about equal size; rows without one come first.
+    """
+    received = F.unix_micros("ingest_ts")
+    fractions = [number / instalments for number in range(1, instalments)]
+    cuts = silver.select(received.alias("received")).approxQuantile("received", fractions, 0.01)
+    arrival = F.coalesce(received, F.lit(_BEFORE_ALL))
+    for start, end in pairwise([_BEFORE_ALL, *sorted({int(cut) for cut in cuts}), _AFTER_ALL]):
+        silver.where((arrival >= start) & (arrival < end)).write.mode("append").parquet(inbox)
+        start_draining(stream_files(silver.sparkSession, inbox, silver.schema)).awaitTermination()
