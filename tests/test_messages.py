@@ -27,6 +27,9 @@ TRICKY_MESSAGES = [
     '{"event_id": "a"}]',
     '{"event_id": "a"}] and more',
     '{"event_id": "a"}}',
+    '40, 42]}, "firmware": "cut at the front"}',
+    '{"payload": {":5": 1, "a\\":7": [10, "x", 2.50], "speed_mph": 1.5.5}}',
+    '{"payload": {":5": 1, "a\\":7": [10, "x", 2.50], "speed_mph": -12.5e-10}}',
     '{"event_id": "tab\t, "payload": {"battery_percent": 1}}',
     '{"source": "first", "source": "last", "payload": {"battery_percent": 1, "battery_percent": "x"}}',
     '{"payload": {"speed_mph": "x", "speed_mph": 2, "battery_percent": -2147483648}}',

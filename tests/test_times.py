@@ -36,6 +36,7 @@ def test_reads_every_iso_form(spark):
 def test_other_text_is_null_and_never_an_error(spark):
     texts = [None, "", "now", "2026", "2026-03", "10:00:00", "1773684926305", "03/16/2026 18:28:25"]
     texts += ["2026-02-30T05:14:42Z", "2026-03-16T25:61:00+00:00", "2026-03-16T10:00:00 Asia/Tokyo"]
+    texts += ["+2026-3-16T10:00:00+00:00", "2026-03-16T10:00:5+00:00", "2026-03-16T10:00:xx+00:00"]
     assert evaluate(spark, texts, TEXT, times.parse_instant("value")) == [None] * len(texts)
 
 

@@ -5,11 +5,12 @@ Durations are given in seconds.
 """
 
 from datetime import UTC, datetime
+from string import whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltlake.functions.columns import ColumnOrName
+from voltlake.functions.columns import ColumnOrName, all_of
 
 MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
@@ -23,6 +24,10 @@ _HOUR_MINUTE = r"[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# Gateways write 2026-03-02T07:05:09+00:00, with six decimals or none.
+_GATEWAY_MARKS = {5: b"-", 11: b"T", 17: b":"}
+_GATEWAY_LENGTHS = (25, 32)
+
 
 def slot_of(ts: ColumnOrName, seconds: int) -> Column:
     """The number of the period of ``seconds`` that holds ``ts``; period 0 starts at the epoch."""
@@ -106,19 +111,31 @@ def in_range(ts: Column, start: datetime | None, end: datetime | None) -> Column
     return after_start & before_end
 
 
-def parse_instant(text: ColumnOrName) -> Column:
-    """Read ISO-8601 text, or give null. No offset means UTC, and a date alone means midnight.
+def _is_gateway_time(text: Column) -> Column:
+    """Recognise the form of nearly all times by its punctuation, far faster than a pattern does."""
+    raw = text.cast("binary")
+    marks = (F.substring(raw, at, 1) == F.lit(mark) for at, mark in _GATEWAY_MARKS.items())
+    return text.endswith("+00:00") & F.length(raw).isin(*_GATEWAY_LENGTHS) & all_of(marks)
+
+
+def parse_instant(name: str) -> Column:
+    """Read a column of ISO-8601 text, or give null. No offset means UTC, and no time midnight.
 
     Spark's cast also accepts bare years, bare clock times and zone names, and applies the session's
     zone. So the form is checked, and completed to seconds and offset, before the cast sees it.
     """
-    text = F.trim(text)
+    given, text = F.col(name), F.btrim(name, F.lit(whitespace))
+
+    def has_form(*parts: str) -> Column:
+        return text.rlike(rf"^{_DATE}{''.join(parts)}\z")
+
     complete = (
-        F.when(text.rlike(rf"^{_DATE}{_HOUR_MINUTE}{_SECOND}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_DATE}{_HOUR_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_DATE}{_HOUR_MINUTE}{_OFFSET}\z"), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(text.rlike(rf"^{_DATE}{_HOUR_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(_is_gateway_time(given), F.replace(given, F.lit("+00:00"), F.lit("Z")))
+        .when(has_form(_HOUR_MINUTE, _SECOND, _OFFSET), text)
+        .when(has_form(_HOUR_MINUTE, _SECOND), F.concat(text, F.lit("Z")))
+        .when(has_form(_HOUR_MINUTE, _OFFSET), F.overlay(text, F.lit(":00"), 17, 0))
+        .when(has_form(_HOUR_MINUTE), F.concat(text, F.lit(":00Z")))
+        .when(has_form(), F.concat(text, F.lit("T00:00:00Z")))
     )
     return complete.try_cast("timestamp_ltz")
 

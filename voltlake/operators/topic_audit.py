@@ -74,20 +74,27 @@ def _shape(fields: Column) -> Column:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Every field name and JSON type that senders use, and whether the schema declares the name."""
-    text = message_text()
-    shape = bind(json_text.all_field_tokens(json_text.tag_strings(text)), _shape)
-    name = F.col("field_name")
+    """Every field name and JSON type that senders use, and whether the schema declares the name.
+
+    Messages are first counted by their outline, so that only distinct outlines are taken apart.
+    """
+    outline, name = F.col("outline"), F.col("field_name")
+    outlines = messages.groupBy(json_text.outline(message_text()).alias("outline")).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_ts").alias("first_seen"),
+        F.max("msg_ts").alias("last_seen"),
+    )
+    shape = bind(json_text.all_field_tokens(json_text.tag_strings(outline)), _shape)
     declared = F.when(F.col("scope") == "message", name.isin(schemas.BRONZE.names)).otherwise(
         name.isin(schemas.PAYLOAD.names)
     )
     return (
-        messages.select("msg_ts", F.inline(F.when(json_text.is_object(text), shape)))
+        outlines.select("*", F.inline(F.when(json_text.is_object(outline), shape)))
         .groupBy("scope", "field_name", "json_type")
         .agg(
             declared.alias("declared"),
-            F.count("*").alias("messages"),
-            F.min("msg_ts").alias("first_seen"),
-            F.max("msg_ts").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
