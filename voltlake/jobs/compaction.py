@@ -1,13 +1,17 @@
 """Compact the many small files that a stream leaves in Silver into a table partitioned by day."""
 
 import logging
+from collections.abc import Mapping
+from datetime import date
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas
 from voltlake.functions.times import utc_date
+from voltlake.session import shuffle_tasks
 from voltlake.sources.files import read_files
 from voltlake.sources.releases import Releases, exclusive_run
 from voltlake.sources.storage import Location
@@ -21,38 +25,61 @@ class CompactionMismatch(RuntimeError):
     """The compacted files do not hold exactly the source's rows."""
 
 
-def fingerprint(rows: DataFrame) -> Row:
+class Fingerprint(NamedTuple):
     """A row count and a checksum that depend on which rows there are, but not on their order."""
-    # The hash passes over nulls, so without the flags a value could move to the next column unseen.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.agg(
-        F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("checksum")
-    ).first()
+
+    rows: int
+    checksum: int
+
+
+def daily_fingerprints(silver: DataFrame) -> dict[date | None, Fingerprint]:
+    """One fingerprint per day, and so per folder of the compacted table."""
+    # The hash passes over nulls, so without the flags a value could change columns unseen.
+    row_hash = F.xxhash64(*silver.columns, *map(F.isnull, silver.columns)).cast("decimal(20,0)")
+    days = silver.groupBy(utc_date("event_ts")).agg(F.count("*"), F.sum(row_hash))
+    return {day: Fingerprint(rows, int(checksum)) for day, rows, checksum in days.collect()}
+
+
+def _arranged(silver: DataFrame, days: Mapping[date | None, Fingerprint], files: int) -> DataFrame:
+    """Deal the rows out to tasks so that a quiet day stays whole and a busy one is cut by time."""
+    rows_per_file = sum(found.rows for found in days.values()) / files
+    busy_days = [day for day, found in days.items() if found.rows > rows_per_file]
+    day = F.col("event_date")
+    is_busy = F.when(day.isNull(), None in busy_days).otherwise(day.isin(busy_days))
+    # The row's place in the source lets even one very common time, such as null, span many files.
+    placed = silver.withColumns(
+        {"event_date": utc_date("event_ts"), "place": F.monotonically_increasing_id()}
+    )
+    tasks = max(files, min(len(days), shuffle_tasks(silver.sparkSession)))
+    within_day = (F.when(is_busy, F.col(name)) for name in ("event_ts", "place"))
+    ranges = placed.repartitionByRange(tasks, day, *within_day).drop("place")
+    return ranges.sortWithinPartitions(day, "event_ts")
 
 
 def compact_silver(
-    spark: SparkSession, source_path: str, target_root: str, target_file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    source_path: str,
+    target_root: str,
+    target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> str:
     """Rewrite Silver under ``target_root``, check it, switch readers to it, and return its folder.
 
-    Rows are cut into ranges of event time of about the target size. So a busy day gets many even
-    files, each covering a short span that time filters can skip. The source is left untouched.
+    A busy day gets many files of about the target size, each covering a short span of event time
+    that filters can skip. The source is left untouched.
     """
     source = Location(spark, source_path)
     if source.overlaps(Location(spark, target_root)):
         raise ValueError("the compacted table needs a location apart from its source")
     silver = read_files(spark, source_path, schemas.SILVER)
     files = max(1, ceil(source.total_bytes() / target_file_bytes))
-    # The row's place in the source lets even one very common time, such as null, span many files.
-    placed = silver.withColumns({"event_date": utc_date("event_ts"), "place": F.monotonically_increasing_id()})
-    ranges = placed.repartitionByRange(files, "event_ts", "place").drop("place")
     with exclusive_run(spark, target_root), Releases(spark, target_root).next() as folder:
-        writer = ranges.sortWithinPartitions("event_date", "event_ts").write.partitionBy("event_date")
+        expected = daily_fingerprints(silver)
+        writer = _arranged(silver, expected, files).write.partitionBy("event_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-        expected, found = fingerprint(silver), fingerprint(read_files(spark, folder, schemas.SILVER))
-        if found != expected:
-            raise CompactionMismatch(f"the source has {expected}, but {folder} has {found}")
-    log.info("compacted %d rows into %s", found["rows"], folder)
+        found = daily_fingerprints(read_files(spark, folder, schemas.SILVER))
+        if differing := {str(day) for day, _ in found.items() ^ expected.items()}:
+            raise CompactionMismatch(f"{folder} differs from its source on {sorted(differing)}")
+    log.info("compacted %d days into %s", len(found), folder)
     return folder
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake import schemas
@@ -83,19 +83,20 @@ def one_delivery_per_event(silver: DataFrame, *, latest: bool = False) -> DataFr
     """The earliest, or the latest, delivery of each event that has both an id and a time.
 
     Ties go to the lowest of the remaining columns, and nulls lose throughout, so the survivor does
-    not depend on row order. As an aggregate, this thins out copies before they are shuffled.
+    not depend on row order. Spark applies a limit on the row number before the shuffle as well, so
+    each task sends one delivery per event however many copies it reads.
     """
-    arrival = F.unix_micros("ingest_ts") * (-1 if latest else 1)
-    ranking = {"arrival": arrival, **{name: F.col(name) for name in _TIE_BREAKERS}}
-    fields = []
-    for name, value in ranking.items():
-        fields += [value.isNull().alias(f"no_{name}"), value.alias(name)]
-    survivors = (
+    by_arrival = (F.desc_nulls_last if latest else F.asc_nulls_last)("ingest_ts")
+    # The time comes first because it sorts much faster than ids that share a long prefix.
+    deliveries = Window.partitionBy("event_ts", "event_id").orderBy(
+        by_arrival, *map(F.asc_nulls_last, _TIE_BREAKERS)
+    )
+    return (
         silver.where(present(*EVENT_KEY))
-        .groupBy(*EVENT_KEY)
-        .agg(F.min(F.struct(*fields, "ingest_ts")).alias("survivor"))
+        .withColumn("delivery", F.row_number().over(deliveries))
+        .where(F.col("delivery") == 1)
+        .drop("delivery")
     )
-    return survivors.select(*EVENT_KEY, "survivor.*").select(*schemas.SILVER.names)
 
 
 def deduplicate(silver: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import ColumnOrName
+from voltlake.session import shuffle_tasks
 from voltlake.sources.scratch import materialize
 
 
@@ -52,8 +53,7 @@ def top_per_group(
     A group is first spread over all tasks by the ``identity`` of its rows. Only each share's own
     best rows meet again, and the rows of unlimited groups never do.
     """
-    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64(*identity), F.lit(shares))
+    share = F.pmod(F.xxhash64(*identity), F.lit(shuffle_tasks(rows.sparkSession)))
     best = rows
     for part in (share, F.when(limit.isNull(), share)):
         position = F.row_number().over(Window.partitionBy(group, part).orderBy(*order))

@@ -1,6 +1,8 @@
-"""Named queries that drain a stored table through a stream and return what the stream keeps."""
+"""Named queries that drain a stored table through a stream and return what the stream keeps.
 
-from functools import partial
+Everything that is stored when a stream starts forms its first batch. So the streams that keep time
+by arrival need no particular order of files here.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,6 @@ from voltlake.streaming import aggregates
 from voltlake.streaming.battery_alerts import BatteryAlertStream
 from voltlake.streaming.layers import start_deduplicating, start_gold_upserts
 from voltlake.streaming.outage_alerts import outage_alert_table, start_outage_alerts
-from voltlake.streaming.replay import replay_in_arrival_order
 from voltlake.streaming.running import DRAIN
 from voltlake.streaming.trips import start_trips, trip_table
 from voltlake.streaming.vehicle_windows import VehicleWindowStream
@@ -44,8 +45,7 @@ def stream_gold_vehicle_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-vehicle one-minute windows, each appended once, without the rows that came too late."""
     output, checkpoint = _output_and_checkpoint(spark)
     stream = VehicleWindowStream(spark, output, scratch_folder(spark, "late"), checkpoint)
-    silver, inbox = SILVER.read(spark, data_dir), scratch_folder(spark, "inbox")
-    replay_in_arrival_order(silver, inbox, partial(stream.start, every=DRAIN))
+    stream.start(SILVER.stream(spark, data_dir), DRAIN).awaitTermination()
     stream.close()
     return stream.windows()
 
@@ -77,9 +77,8 @@ def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every silence of more than ten minutes, completed on recovery."""
     output, checkpoint = _output_and_checkpoint(spark)
-    contacts = SILVER.read(spark, data_dir).select("vehicle_id", "ingest_ts")
-    start = partial(start_outage_alerts, path=output, checkpoint=checkpoint, every=DRAIN)
-    replay_in_arrival_order(contacts, scratch_folder(spark, "inbox"), start)
+    silver = SILVER.stream(spark, data_dir)
+    start_outage_alerts(silver, output, checkpoint, DRAIN).awaitTermination()
     return outage_alert_table(spark, output).read()
 
 

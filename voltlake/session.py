@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has column statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Unattended jobs serve no web page.
+    "spark.ui.enabled": "false",
 }
 
 
@@ -37,3 +39,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """The session for one job. The master and its resources are left to ``spark-submit``."""
     chosen = {**SESSION_SETTINGS, **object_store_settings(), **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from voltlake.functions.columns import same_keys
 from voltlake.functions.times import utc_date
+from voltlake.sources.files import no_rows, read_files
 from voltlake.sources.storage import Location, OwnLocation
 
 # Partition values as text; None is the partition of null values.
@@ -40,9 +41,9 @@ def by_hash(key: str, buckets: int) -> Partitioning:
 class PartitionedTable:
     """A Parquet folder that any Spark job can read, with one writer at a time.
 
-    A change is staged in full beside the table before Spark's dynamic partition overwrite copies it
-    in. If the application dies while copying, the next change finishes the copy from the staged
-    rows first. So rows are never lost, and a change with an id takes effect exactly once.
+    A change is staged in full beside the table. Its new partitions are then moved in, and Spark's
+    dynamic partition overwrite replaces the others. If the application dies in between, the next
+    change finishes that first. So rows are never lost, and a change with an id takes effect once.
     """
 
     spark: SparkSession
@@ -52,15 +53,11 @@ class PartitionedTable:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table not yet written is empty."""
-        if not Location(self.spark, self.path).exists():
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        rows = self._scan(self.path)
-        if partitions is not None:
-            label = F.col(self.partitioning.name).cast("string")
-            listed = label.isin([value for value in partitions if value is not None])
-            rows = rows.where(listed | label.isNull() if None in partitions else listed)
-        return rows.select(*self.schema.names)
+        if partitions is None and Location(self.spark, self.path).exists():
+            return read_files(self.spark, self.path, self.schema)
+        if folders := self._stored_folders(partitions or ()):
+            return self._scan(self.path, folders).select(*self.schema.names)
+        return no_rows(self.spark, self.schema)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions in which ``rows`` belong: one value per folder, however many rows."""
@@ -69,7 +66,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, and with it the record of applied changes."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -98,11 +95,11 @@ class PartitionedTable:
         staged = OwnLocation(self.spark, f"{self.path}/_staged", "change")
         try:
             self._writer(change(self.read(partitions))).save(staged.uri)
-            emptied = self._emptied_folders(staged, partitions)
+            effects = self._effects(staged, partitions)
         except Exception:
             staged.remove()
             raise
-        intent = {"id": change_id or staged.name, "staged": staged.name, "emptied": emptied}
+        intent = {"id": change_id or staged.name, "staged": staged.name, **effects}
         self._intent().write_json(intent)
         self._copy_in(intent)
         staged.remove()
@@ -113,7 +110,8 @@ class PartitionedTable:
 
         def replace_matches(stored: DataFrame) -> DataFrame:
             matched = same_keys("stored", "fresh", keys)
-            return stored.alias("stored").join(rows.alias("fresh"), matched, "anti").unionByName(rows)
+            untouched = stored.alias("stored").join(rows.alias("fresh"), matched, "anti")
+            return untouched.unionByName(rows)
 
         return self.rewrite(self.partitions_of(rows), replace_matches, change_id)
 
@@ -124,26 +122,44 @@ class PartitionedTable:
             self._copy_in(intent)
 
     def _copy_in(self, intent: dict) -> None:
-        staged = self._scan(f"{self.path}/_staged/{intent['staged']}")
-        writer = staged.write.partitionBy(self.partitioning.name).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        table = Location(self.spark, self.path)
+        staged = table / f"_staged/{intent['staged']}"
+        for folder in staged.children().keys() & intent["added"]:
+            (staged / folder).move_to(table / folder)
+        if intent["replaced"]:
+            rows = self._scan(staged.uri, intent["replaced"])
+            writer = rows.write.partitionBy(self.partitioning.name).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite passes over partitions for which it has no rows.
-        no_rows = staged.select(*self.schema.names).limit(0)
         for folder in intent["emptied"]:
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet((table / folder).uri)
         self._receipt(intent["id"]).touch()
 
-    def _emptied_folders(self, staged: Location, partitions: Partitions) -> list[str]:
+    def _effects(self, staged: Location, partitions: Partitions) -> dict[str, list[str]]:
+        """The partition folders that a staged change adds, replaces and empties."""
         prefix = f"{self.partitioning.name}="
-        expected = {prefix + (_NULL_FOLDER if value is None else value) for value in partitions}
+        expected, stored = self._folders(partitions), self._stored_folders(partitions)
         written = {name for name in staged.children() if name.startswith(prefix)}
         if strays := written - expected:
             raise ValueError(f"the change moves rows into other partitions: {sorted(strays)}")
-        return sorted((expected - written) & Location(self.spark, self.path).children().keys())
+        return {
+            "added": sorted(written - stored),
+            "replaced": sorted(written & stored),
+            "emptied": sorted(stored - written),
+        }
 
-    def _scan(self, path: str) -> DataFrame:
+    def _folders(self, partitions: Partitions) -> set[str]:
+        labels = (_NULL_FOLDER if value is None else value for value in partitions)
+        return {f"{self.partitioning.name}={label}" for label in labels}
+
+    def _stored_folders(self, partitions: Partitions) -> set[str]:
+        return self._folders(partitions) & Location(self.spark, self.path).children().keys()
+
+    def _scan(self, root: str, folders: Collection[str]) -> DataFrame:
+        """Naming the folders spares Spark from listing the files of all other partitions."""
         columns = f"{self.schema.toDDL()}, {self.partitioning.name} {self.partitioning.data_type}"
-        return self.spark.read.schema(columns).parquet(path)
+        reader = self.spark.read.schema(columns).option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in sorted(folders)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""

@@ -51,6 +51,18 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Move this file or folder to ``target``, replacing nothing.
+
+        Object stores move a folder file by file, so this also resumes a move that was cut short.
+        """
+        if not target.exists():
+            if not self._files.rename(self._path, target._path):
+                raise OSError(f"could not move {self.uri} to {target.uri}")
+        elif not self.is_file():
+            for name in self.children():
+                (self / name).move_to(target / name)
+
     def touch(self) -> None:
         """Create an empty file here, or renew its time of last change."""
         self._files.create(self._path, True).close()
