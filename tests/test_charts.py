@@ -52,13 +52,30 @@ def test_pivot_columns_must_be_told_apart(silver):
         pivot_by_vehicle(vehicle_minutes(silver), ["veh-1", "VEH_1"])
 
 
-def test_invalid_definitions_are_reported_and_the_rest_kept(spark, caplog):
-    definitions = [
+def test_invalid_definitions_are_reported_and_the_rest_kept(spark, silver, caplog):
+    charts = [
         {"chart_id": 1, "metric_aggregate": "COUNT"},
         {"chart_id": 2, "metric_aggregate": "AVG", "metric_column": "avg_battery_level"},
         {"chart_id": 3},
     ]
-    loaded = saved_charts.load_definitions(frame(spark, definitions, schemas.SAVED_CHARTS))
-    assert list(loaded.valid) == [1]
-    assert loaded.invalid == {2: ["unknown column 'avg_battery_level'"], 3: ["missing aggregate", "missing column"]}
+    definitions = frame(spark, charts, schemas.SAVED_CHARTS)
+    points = saved_charts.answer_charts(vehicle_minutes(silver), definitions)
+    assert picked(points, "chart_id", "metric_value") == [(1, 5.0)]
+    assert dict(picked(saved_charts.invalid_definitions(definitions), "chart_id", "problems")) == {
+        2: ["unknown column 'avg_battery_level'"],
+        3: ["missing aggregate", "missing column"],
+    }
+    saved_charts.report_invalid(definitions)
     assert "chart 2" in caplog.text and "chart 3" in caplog.text
+
+
+def test_thousands_of_charts_are_answered_together(spark, silver):
+    charts = [
+        {"chart_id": seconds, "metric_aggregate": "COUNT", "time_to": at(seconds)}
+        for seconds in range(4000)
+    ]
+    points = saved_charts.answer_charts(
+        vehicle_minutes(silver), frame(spark, charts, schemas.SAVED_CHARTS)
+    )
+    expected = [(end, sum(start < end for start in (0, 60, 60, 3600))) for end in range(1, 4000)]
+    assert picked(points, "chart_id", "metric_value") == expected

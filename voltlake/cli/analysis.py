@@ -22,7 +22,7 @@ from voltlake.cli.options import (
 from voltlake.jobs.analyst_sql import GoldWorkspace
 from voltlake.jobs.gold import GoldTables, serving_drift
 from voltlake.models import low_battery
-from voltlake.operators.saved_charts import answer_charts, load_definitions
+from voltlake.operators.saved_charts import answer_charts, report_invalid
 from voltlake.plans.catalog import named_queries
 from voltlake.sources.files import read_files
 
@@ -45,9 +45,10 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def charts(spark: SparkSession, args: Namespace) -> None:
     """Answer saved chart definitions from stored Gold, reporting the invalid ones."""
-    definitions = load_definitions(read_files(spark, args.definitions, schemas.SAVED_CHARTS))
+    definitions = read_files(spark, args.definitions, schemas.SAVED_CHARTS)
+    report_invalid(definitions)
     vehicle_gold = GoldTables.under(spark, args.gold).vehicle_rows()
-    save_or_show(answer_charts(vehicle_gold, definitions.valid), args)
+    save_or_show(answer_charts(vehicle_gold, definitions), args)
 
 
 def drift(spark: SparkSession, args: Namespace) -> None:

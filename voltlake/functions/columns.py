@@ -1,7 +1,7 @@
 """Small general-purpose column helpers."""
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -25,6 +25,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def choose(name: str, cases: Mapping[str, Column]) -> Column:
+    """The case that the text column ``name`` names; null if it names none."""
+    return F.coalesce(*(F.when(F.col(name) == label, value) for label, value in cases.items()))
+
+
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """A join condition between two aliased frames in which null keys match each other."""
     return all_of(F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys)
@@ -46,7 +51,8 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def weighted_mean(mean: str, weight: str) -> Column:
     """Aggregate group means into the mean over their rows. A lone group keeps its exact value."""
-    pooled = F.try_divide(F.sum(F.col(mean) * F.col(weight)), F.sum(F.when(present(mean), F.col(weight))))
+    known_weight = F.sum(F.when(present(mean), F.col(weight)))
+    pooled = F.try_divide(F.sum(F.col(mean) * F.col(weight)), known_weight)
     return F.when(F.count(mean) == 1, F.max(mean)).otherwise(pooled)
 
 

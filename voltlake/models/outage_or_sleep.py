@@ -11,19 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import holds, share, whole_quotient
-from voltlake.functions.times import (
-    HOUR,
-    WEEK,
-    floor_time,
-    hour_of_day,
-    hours_between,
-    is_weekend,
-    seconds_between,
-    slot_of,
-    slot_start,
-    utc_date,
-    within,
-)
+from voltlake.functions.times import HOUR, WEEK, hours_between, seconds_between, slot_of, within
 from voltlake.models.classifier import fit_classifier, with_probability
 from voltlake.operators.readings import MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, attributable, pauses
 from voltlake.sources.scratch import materialize
@@ -32,6 +20,7 @@ from voltlake.sources.scratch import materialize
 _ARCHETYPES = {"usual_presence": (0.0, 1.0), "log_hours": (2.0, -1.0), "log_hours_over_usual": (0.0, -2.0)}
 _REGULARIZATION = 0.01
 _MIN_UNSEEN_MILES = 0.5
+_WEEK_HOURS = WEEK // HOUR
 
 
 def _gaps(silver: DataFrame, max_pause_seconds: int) -> DataFrame:
@@ -49,6 +38,8 @@ def _gaps(silver: DataFrame, max_pause_seconds: int) -> DataFrame:
             "vehicle_id",
             before["event_ts"].alias("gap_start"),
             after["event_ts"].alias("gap_end"),
+            slot_of(before["event_ts"], HOUR).alias("first_hour"),
+            slot_of(after["event_ts"], HOUR).alias("last_hour"),
             F.log(hours).alias("log_hours"),
             holds(drove_unseen | cut_off_driving).alias("proven_outage"),
         )
@@ -58,24 +49,35 @@ def _gaps(silver: DataFrame, max_pause_seconds: int) -> DataFrame:
 def _heard_hours(silver: DataFrame) -> DataFrame:
     return (
         attributable(silver)
-        .groupBy("vehicle_id", floor_time("event_ts", HOUR).alias("hour_ts"))
+        .groupBy("vehicle_id", slot_of("event_ts", HOUR).alias("hour"))
         .agg((F.max("speed_mph") > 0).alias("moved"))
     )
 
 
-def _habit_cell(hour_ts: Column) -> Column:
-    """The hour of a working day, 0 to 23, or of a weekend day, 24 to 47."""
-    return hour_of_day(hour_ts) + 24 * is_weekend(hour_ts).cast("int")
+def _habit_cell(hour: Column) -> Column:
+    """An hour since the epoch as an hour of a working day, 0 to 23, or of a weekend, 24 to 47."""
+    # The epoch fell on a Thursday, so the weekend is the third and fourth day of its week.
+    on_weekend = F.pmod(hour, F.lit(_WEEK_HOURS)).between(2 * 24, 4 * 24 - 1)
+    return F.pmod(hour, F.lit(24)) + F.when(on_weekend, 24).otherwise(0)
 
 
 def _habits(heard_hours: DataFrame) -> DataFrame:
-    """Per vehicle, its active working and weekend ``days``, and how often it was ``heard`` per cell."""
-    hour_ts = F.col("hour_ts")
-    heard = heard_hours.withColumn("cell", _habit_cell(hour_ts)).groupBy("vehicle_id", "cell").count()
-    days = heard_hours.groupBy("vehicle_id", utc_date(hour_ts)).agg(F.bool_or(is_weekend(hour_ts)).alias("weekend"))
-    by_cell = F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("heard")
-    by_kind = F.array(F.count_if(~F.col("weekend")), F.count_if("weekend")).alias("days")
-    return heard.groupBy("vehicle_id").agg(by_cell).join(days.groupBy("vehicle_id").agg(by_kind), "vehicle_id")
+    """Per vehicle, a map ``habits`` from each of at most 48 cells to its ``heard`` and ``days``.
+
+    These are the days on which the vehicle was heard in the cell, and all its active days of that
+    kind, working day or weekend.
+    """
+    placed = heard_hours.withColumn("cell", _habit_cell(F.col("hour"))).withColumns(
+        {"weekend": F.col("cell") >= 24, "day": F.floor(F.col("hour") / 24)}
+    )
+    days = placed.groupBy("vehicle_id", "weekend").agg(F.count_distinct("day").alias("days"))
+    cells = placed.groupBy("vehicle_id", "weekend", "cell").agg(F.count("*").alias("heard"))
+    habit = F.struct("cell", F.struct("heard", "days"))
+    return (
+        cells.join(days, ["vehicle_id", "weekend"])
+        .groupBy("vehicle_id")
+        .agg(F.map_from_entries(F.collect_list(habit)).alias("habits"))
+    )
 
 
 def _usual_presence() -> Column:
@@ -83,23 +85,22 @@ def _usual_presence() -> Column:
 
     Habits repeat weekly, so each hour of the gap's first week stands for its later repeats too.
     """
-    week = WEEK // HOUR
-    first, last = slot_of("gap_start", HOUR), slot_of("gap_end", HOUR)
+    first, last = F.col("first_hour"), F.col("last_hour")
 
     def add(total: Column, hour: Column) -> Column:
-        hour_ts = slot_start(hour, HOUR)
-        own_day = ((hour == first) | (hour == last)).cast("int")
-        heard = F.try_element_at("heard", _habit_cell(hour_ts)) - own_day
-        presence = F.try_divide(heard, F.col("days")[is_weekend(hour_ts).cast("int")])
-        return total + F.coalesce(presence, F.lit(0.0)) * (whole_quotient(last - hour, week) + 1)
+        habit = F.try_element_at("habits", _habit_cell(hour))
+        own_day = F.when((hour == first) | (hour == last), 1).otherwise(0)
+        presence = F.coalesce((habit["heard"] - own_day) / habit["days"], F.lit(0.0))
+        return total + presence * (whole_quotient(last - hour, _WEEK_HOURS) + 1)
 
-    first_week = F.sequence(first, F.least(last, first + week - 1))
+    first_week = F.sequence(first, F.least(last, first + _WEEK_HOURS - 1))
     return F.aggregate(first_week, F.lit(0.0), add) / (last - first + 1)
 
 
 def classify_gaps(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
     """Every telemetry gap with its ``outage_probability`` and ``verdict``, 'outage' or 'sleep'."""
-    gaps, heard_hours = materialize(_gaps(silver, max_pause_seconds)), materialize(_heard_hours(silver))
+    gaps = materialize(_gaps(silver, max_pause_seconds))
+    heard_hours = materialize(_heard_hours(silver))
     usual_length = gaps.groupBy("vehicle_id").agg(F.avg("log_hours").alias("usual_log_hours"))
     examples = materialize(
         gaps.join(_habits(heard_hours).join(usual_length, "vehicle_id"), "vehicle_id").select(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.times import hours_between, within
+from voltlake.operators.joins import join_lookup
 from voltlake.operators.readings import MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, per_vehicle, readings
 from voltlake.operators.sequences import with_neighbours
 from voltlake.sources.scratch import materialize
@@ -75,6 +76,7 @@ def _norms(steps: DataFrame) -> DataFrame:
     observed = _observations()
     totals = materialize(
         steps.groupBy("vehicle_id").agg(
+            F.count("*").alias("readings"),
             *(F.sum(value).alias(f"{name}_sum") for name, value in observed.items()),
             *(F.count(value).alias(f"{name}_count") for name, value in observed.items()),
         )
@@ -93,7 +95,7 @@ def _norms(steps: DataFrame) -> DataFrame:
             per_mile.alias(f"{sensor}_per_mile"),
             _scatter(mean[f"{sensor}_squared"] - per_mile * by_miles, sensor),
         ]
-    return totals.select("vehicle_id", *norm)
+    return totals.select("vehicle_id", "readings", *norm)
 
 
 def _sensor_score(sensor: str) -> Column:
@@ -116,7 +118,7 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     highest = F.col("anomaly_score")
     suspect = F.coalesce(*(F.when(F.col(f"{sensor}_score") == highest, sensor) for sensor in scores))
     return (
-        steps.join(_norms(steps), "vehicle_id")
+        join_lookup(steps, _norms(steps), ["vehicle_id"], weight="readings")
         .select(
             "vehicle_id",
             "event_ts",

@@ -15,7 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions.columns import same_keys, whole_quotient
+from voltlake.functions.columns import whole_quotient
+from voltlake.operators.joins import join_lookup
 from voltlake.schemas import DOUBLE, FLAG, INT, record
 from voltlake.sources.scratch import materialize
 
@@ -47,25 +48,25 @@ def _zoom(
     ``judge`` adds columns to the cells, among them ``split``. Each cell that it marks so is cut
     into at most ``fan_out`` cells of equal width. Returns the cells as last judged.
     """
-    value = F.col("value")
+    value, low, high = map(F.col, ("value", "low", "high"))
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
     values = values.withColumn("band", band.cast("int"))
     group = [*keys, "band"]
     cells = values.groupBy(*group).agg(*_summary())
     while True:
         judged = materialize(judge(cells))
-        if judged.where("split").isEmpty():
+        coarse = judged.where("split").select(*group, "low", "high", "size")
+        if coarse.isEmpty():
             return judged
-        coarse = materialize(judged.where("split").select(*group, "low", "high"))
-        low, high = F.col("coarse.low"), F.col("coarse.high")
         part = whole_quotient(value - low, whole_quotient(high - low, fan_out) + 1)
         finer = (
-            values.alias("fine")
-            .join(coarse.alias("coarse"), same_keys("fine", "coarse", group) & value.between(low, high))
-            .groupBy(*(f"fine.{name}" for name in group), low.alias("parent"), part.alias("part"))
+            join_lookup(values, coarse, group, weight="size")
+            .where(value.between(low, high))
+            .groupBy(*group, low.alias("parent"), part.alias("part"))
             .agg(*_summary())
         )
-        cells = judged.where(~F.col("split")).select(cells.columns).union(finer.select(cells.columns))
+        fine_enough = judged.where(~F.col("split"))
+        cells = fine_enough.select(cells.columns).union(finer.select(cells.columns))
 
 
 def exact_percentiles(

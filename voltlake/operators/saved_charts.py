@@ -1,101 +1,134 @@
-"""Answer a whole table of saved chart definitions in one pass over per-vehicle Gold."""
+"""Answer a whole table of saved chart definitions in one pass over per-vehicle Gold.
+
+The definitions stay a table and are joined to Gold by the column that they measure, so the plan is
+the same for twenty charts as for twenty thousand.
+"""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake import schemas
-from voltlake.functions.columns import present
-from voltlake.operators.charts import AGGREGATES, Chart, Metric
-from voltlake.operators.gold import VEHICLE_KEY
+from voltlake.functions.columns import choose, holds, present
+from voltlake.functions.times import floor_time
+from voltlake.operators.charts import AGGREGATES
+from voltlake.operators.gold import GRAINS, VEHICLE_KEY
+from voltlake.operators.joins import join_lookup
 from voltlake.operators.ranking import top_per_group
 
 log = logging.getLogger(__name__)
 
 METRIC_COLUMNS = [name for name in schemas.VEHICLE_MINUTES.names if name not in VEHICLE_KEY]
 
-# Definitions become part of the query plan, so their number is checked before they are fetched.
-MAX_DEFINITIONS = 1000
-
-_MATCHES_NOTHING = Chart([Metric("metric_value", "COUNT")], conditions=["false"])
-
-
-@dataclass(frozen=True)
-class SavedCharts:
-    """Checked definitions by chart id: the usable ones, and what is wrong with the others."""
-
-    valid: Mapping[int, Chart]
-    invalid: Mapping[int, list[str]]
+# A cell summarises one measure over some Gold rows. These are its parts, and how they add up.
+_CELL = {"total": F.sum, "known": F.sum, "size": F.sum, "lowest": F.min, "highest": F.max}
 
 
-def _chart(definition: Mapping) -> Chart:
-    limit = definition["row_limit"]
-    return Chart(
-        metrics=[Metric("metric_value", definition["metric_aggregate"], definition["metric_column"])],
-        grain=definition["time_grain"],
-        group_by=["vehicle_id"] if definition["by_vehicle"] else [],
-        time_from=definition["time_from"],
-        time_to=definition["time_to"],
-        vehicle_ids=definition["vehicle_ids"] or (),
-        highest_first=definition["order_desc"] is not False,
-        row_limit=limit if limit is not None and limit > 0 else None,
+def _problems() -> Column:
+    """The reasons why a definition cannot be answered; empty if it can."""
+    grain, aggregate, column = map(F.col, ("time_grain", "metric_aggregate", "metric_column"))
+    found = F.array(
+        F.when(~grain.isin(*GRAINS), F.format_string("unknown time grain '%s'", grain)),
+        F.when(aggregate.isNull(), "missing aggregate"),
+        F.when(~aggregate.isin(*AGGREGATES), F.format_string("unknown aggregate '%s'", aggregate)),
+        F.when(column.isNull() & ~aggregate.eqNullSafe("COUNT"), "missing column"),
+        F.when(~column.isin(METRIC_COLUMNS), F.format_string("unknown column '%s'", column)),
+    )
+    return F.array_compact(found)
+
+
+def invalid_definitions(definitions: DataFrame) -> DataFrame:
+    """The charts that cannot be answered, each with its list of ``problems``."""
+    checked = definitions.select("chart_id", "chart_name", _problems().alias("problems"))
+    return checked.where(F.size("problems") > 0)
+
+
+def report_invalid(definitions: DataFrame) -> None:
+    """Log a warning for every chart that :func:`answer_charts` will pass over."""
+    for chart_id, name, problems in invalid_definitions(definitions).toLocalIterator():
+        log.warning("chart %s (%s) is invalid: %s", chart_id, name, "; ".join(problems))
+
+
+def _usable_charts(definitions: DataFrame) -> DataFrame:
+    """The valid definitions with their defaults filled in."""
+    by_vehicle, picks_vehicles = holds(F.col("by_vehicle")), holds(F.size("vehicle_ids") > 0)
+    return definitions.where(F.size(_problems()) == 0).select(
+        "chart_id",
+        "time_grain",
+        "time_from",
+        "time_to",
+        "metric_aggregate",
+        F.coalesce("metric_column", F.lit("event_count")).alias("metric_column"),
+        by_vehicle.alias("by_vehicle"),
+        F.when(picks_vehicles, F.col("vehicle_ids")).alias("vehicle_ids"),
+        F.coalesce("order_desc", F.lit(True)).alias("order_desc"),
+        F.when(F.col("row_limit") > 0, F.col("row_limit")).alias("row_limit"),
+        (by_vehicle | picks_vehicles).alias("per_vehicle"),
     )
 
 
-def load_definitions(definitions: DataFrame) -> SavedCharts:
-    """Fetch and check chart definitions. Invalid ones are logged and do not stop the rest."""
-    fetched = definitions.limit(MAX_DEFINITIONS + 1).toArrow().to_pylist()
-    if len(fetched) > MAX_DEFINITIONS:
-        raise ValueError(f"refresh at most {MAX_DEFINITIONS} chart definitions at a time")
-    valid, invalid = {}, {}
-    for definition in fetched:
-        chart_id, chart = definition["chart_id"], _chart(definition)
-        if problems := chart.problems(METRIC_COLUMNS):
-            log.warning("chart %s (%s) is invalid: %s", chart_id, definition["chart_name"], "; ".join(problems))
-            invalid[chart_id] = problems
-        else:
-            valid[chart_id] = chart
-    return SavedCharts(valid, invalid)
-
-
-def _contribution(chart_id: int, chart: Chart) -> Column:
-    """What a Gold row adds to one chart; null if the chart does not select it."""
-    metric = chart.metrics[0]
-    point = F.struct(
-        F.lit(chart_id).cast("long").alias("chart_id"),
-        chart.bucket().alias("bucket_ts"),
-        (F.col("vehicle_id") if chart.group_by else F.lit(None).cast("string")).alias("vehicle_id"),
-        (F.lit(1) if metric.aggregate == "COUNT" else F.col(metric.column)).cast("double").alias("value"),
+def _cells(vehicle_gold: DataFrame) -> DataFrame:
+    """Gold with one row per measure and minute, both ``per_vehicle`` and for the whole fleet.
+
+    Most charts ask nothing about single vehicles, and those meet only the few fleet cells.
+    """
+    own_cells, fleet_cells = [], []
+    for name in METRIC_COLUMNS:
+        value, label = F.col(name).cast("double"), F.lit(name).alias("metric_column")
+        parts = dict.fromkeys(_CELL, value) | {"known": present(name).cast("int"), "size": F.lit(1)}
+        own_cells.append(F.struct(label, *(parts[it].alias(it) for it in _CELL)))
+        fleet_cells.append(F.struct(label, *(_CELL[it](parts[it]).alias(it) for it in _CELL)))
+    own = vehicle_gold.select(*VEHICLE_KEY, F.inline(F.array(*own_cells)))
+    fleet = (
+        vehicle_gold.groupBy("minute_ts")
+        .agg(F.array(*fleet_cells).alias("cells"))
+        .select("minute_ts", F.inline("cells"))
+    )
+    return own.withColumn("per_vehicle", F.lit(True)).unionByName(
+        fleet.withColumn("per_vehicle", F.lit(False)), allowMissingColumns=True
     )
-    return F.when(chart.selects(), point)
 
 
-def _per_chart(values: Mapping[int, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("chart_id") == key, value) for key, value in values.items()))
+def _is_selected() -> Column:
+    minute, start, end = map(F.col, ("minute_ts", "time_from", "time_to"))
+    is_picked = F.isnull("vehicle_ids") | F.array_contains("vehicle_ids", F.col("vehicle_id"))
+    return (start.isNull() | (minute >= start)) & (end.isNull() | (minute < end)) & is_picked
 
 
-def answer_charts(vehicle_gold: DataFrame, charts: Mapping[int, Chart]) -> DataFrame:
-    """The points of all ``charts``, from one scan of Gold and one aggregation."""
-    charts = charts or {0: _MATCHES_NOTHING}
-    contributions = F.array(*(_contribution(key, chart) for key, chart in charts.items()))
-    metric = _per_chart(
-        {key: AGGREGATES[chart.metrics[0].aggregate]("value") for key, chart in charts.items()}
-    )
+def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The points of every valid chart: ``chart_id``, ``bucket_ts``, ``vehicle_id`` and the value.
+
+    Metrics are unweighted aggregates over Gold rows. Ties at a chart's row limit go to the earlier
+    bucket and then the lower vehicle id, nulls last.
+    """
+    charts = _usable_charts(definitions).withColumn("weight", F.lit(1))
+    buckets = {grain: floor_time("minute_ts", seconds) for grain, seconds in GRAINS.items()}
+    metrics = {
+        "SUM": F.col("total"),
+        "MIN": F.col("lowest"),
+        "MAX": F.col("highest"),
+        "AVG": F.try_divide("total", "known"),
+        "COUNT": F.col("size"),
+    }
     points = (
-        vehicle_gold.select(F.inline(contributions))
-        .where(present("chart_id"))
-        .groupBy("chart_id", "bucket_ts", "vehicle_id")
-        .agg(metric.cast("double").alias("metric_value"))
+        join_lookup(_cells(vehicle_gold), charts, ["metric_column", "per_vehicle"], "weight")
+        .where(_is_selected())
+        .groupBy(
+            "chart_id",
+            "metric_aggregate",
+            "order_desc",
+            "row_limit",
+            choose("time_grain", buckets).alias("bucket_ts"),
+            F.when(F.col("by_vehicle"), F.col("vehicle_id")).alias("vehicle_id"),
+        )
+        .agg(*(combine(name).alias(name) for name, combine in _CELL.items()))
+        .withColumn("metric_value", choose("metric_aggregate", metrics))
     )
-    highest_first = _per_chart({key: F.lit(chart.highest_first) for key, chart in charts.items()})
-    limit = _per_chart({key: F.lit(chart.row_limit).cast("int") for key, chart in charts.items()})
-    order = [
-        F.when(highest_first, F.col("metric_value")).desc_nulls_last(),
-        F.asc_nulls_last("metric_value"),
-        F.asc_nulls_last("bucket_ts"),
-        F.asc_nulls_last("vehicle_id"),
+    best_first = [
+        F.when(F.col("order_desc"), F.col("metric_value")).desc_nulls_last(),
+        *map(F.asc_nulls_last, ("metric_value", "bucket_ts", "vehicle_id")),
     ]
-    return top_per_group(points, "chart_id", order, limit, identity=["bucket_ts", "vehicle_id"])
+    place = ["bucket_ts", "vehicle_id"]
+    kept = top_per_group(points, "chart_id", best_first, F.col("row_limit"), identity=place)
+    return kept.select("chart_id", *place, "metric_value")

@@ -58,8 +58,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's events as they are found in a topic after being published to it."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
     topic.publish(messages.encode_events(SILVER.read(spark, data_dir)))
-    published = messages.parse_messages(topic.read(spark), messages.message_text().alias("message"))
-    return published.select(*schemas.ENVELOPE.names, "message")
+    return messages.envelopes(topic.read(spark))
 
 
 def silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,9 +66,10 @@ def chart_pivot_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_charts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of every valid saved chart."""
-    definitions = saved_charts.load_definitions(SAVED_CHARTS.read(spark, data_dir))
-    return saved_charts.answer_charts(gold_vehicle_minute(spark, data_dir), definitions.valid)
+    """The points of every valid saved chart. The invalid ones are logged."""
+    definitions = SAVED_CHARTS.read(spark, data_dir)
+    saved_charts.report_invalid(definitions)
+    return saved_charts.answer_charts(gold_vehicle_minute(spark, data_dir), definitions)
 
 
 def table_vehicle_recent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from voltlake.functions.times import utc_date
-from voltlake.operators.readings import per_vehicle, readings
+from voltlake.functions.times import DAY, floor_time, utc_date
+from voltlake.operators.joins import join_lookup
+from voltlake.operators.readings import attributable, per_vehicle, readings
 from voltlake.operators.sequences import lowest, runs
 from voltlake.schemas import INSTANT, INT, TEXT, record
 from voltlake.sources.partitioned import PartitionedTable, by_day
@@ -20,6 +22,11 @@ BATTERY_ALERTS = record(
 
 _READINGS = record(vehicle_id=TEXT, event_ts=INSTANT, battery_percent=INT)
 _SPELLS = record(_READINGS, lowest_percent=INT)
+_VEHICLE_DAY = ["vehicle_id", "day"]
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", floor_time("event_ts", DAY))
 
 
 @dataclass(frozen=True)
@@ -43,31 +50,33 @@ class BatteryAlertStream:
             raise ValueError("a battery cannot count as recovered while it is still low")
 
     def start(self, silver: DataFrame, every: Interval = UPSERT_SECONDS) -> StreamingQuery:
-        return start_batches(silver.select(*_READINGS.names), self._absorb, [self.path], self.checkpoint, every)
+        levels = attributable(silver).select(*_READINGS.names)
+        return start_batches(levels, self._absorb, [self.path], self.checkpoint, every)
 
     def alerts(self) -> DataFrame:
         return self._alert_table().read()
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(readings(batch, "battery_percent")) as fresh:
-            spells = self._renew_spells(fresh, batch_id)
-            self._renew_alerts(spells, fresh.select("vehicle_id").distinct(), batch_id)
-
-    def _renew_spells(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        history, spells = self._state_table("readings", _READINGS), self._state_table("spells", _SPELLS)
+        history = self._state_table("readings", _READINGS)
         # A repeated batch appends copies, which merge into the same readings.
-        history.append(fresh)
-        days = history.partitions_of(fresh)
-        vehicle_days = fresh.select("vehicle_id", utc_date("event_ts").alias("day")).distinct()
-
-        def by_vehicle_day(rows: DataFrame, how: str) -> DataFrame:
-            dated = rows.withColumn("day", utc_date("event_ts"))
-            return dated.join(vehicle_days, ["vehicle_id", "day"], how).drop("day")
-
-        renewed = self._spells(readings(by_vehicle_day(history.read(days), "semi"), "battery_percent"))
-        spells.rewrite(
-            days, lambda stored: by_vehicle_day(stored, "anti").unionByName(renewed), change_id(batch_id)
-        )
+        history.append(batch)
+        with materialized(_dated(batch).groupBy(*_VEHICLE_DAY).count()) as touched:
+            spells = self._renew_spells(history, touched, batch_id)
+            self._renew_alerts(spells, touched.select("vehicle_id").distinct(), batch_id)
+
+    def _renew_spells(
+        self, history: PartitionedTable, touched: DataFrame, batch_id: int
+    ) -> DataFrame:
+        days = history.partitions_of(touched.withColumnRenamed("day", "event_ts"))
+        heard = join_lookup(_dated(history.read(days)), touched, _VEHICLE_DAY, weight="count")
+        renewed = self._spells(readings(heard, "battery_percent"))
+
+        def replace_touched(stored: DataFrame) -> DataFrame:
+            others = _dated(stored).join(touched, _VEHICLE_DAY, "anti").drop("day")
+            return others.unionByName(renewed)
+
+        spells = self._state_table("spells", _SPELLS)
+        spells.rewrite(days, replace_touched, change_id(batch_id))
         return spells.read()
 
     def _renew_alerts(self, spells: DataFrame, vehicles: DataFrame, batch_id: int) -> None:
@@ -121,5 +130,5 @@ class BatteryAlertStream:
     def _alert_table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path, BATTERY_ALERTS, by_day("opened_ts"))
 
-    def _state_table(self, name: str, schema) -> PartitionedTable:
+    def _state_table(self, name: str, schema: StructType) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.checkpoint}/{name}", schema, by_day("event_ts"))

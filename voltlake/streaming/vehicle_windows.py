@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.columns import holds
+from voltlake.functions.columns import holds, present
 from voltlake.functions.times import MINUTE, next_boundary, within
-from voltlake.operators.gold import combine_windows, vehicle_windows
+from voltlake.operators.gold import combine_windows, window_start, with_window_end
 from voltlake.schemas import SILVER, VEHICLE_WINDOWS
 from voltlake.sources.files import read_files
 from voltlake.sources.scratch import materialized
@@ -22,6 +22,18 @@ from voltlake.streaming.running import (
 )
 
 
+def _as_windows(silver: DataFrame) -> DataFrame:
+    """Each timed row as a window of one event, so that one shuffle adds it to the open windows."""
+    single_events = silver.where(present("event_ts")).select(
+        F.col("vehicle_id").alias("vin"),
+        window_start(),
+        F.col("battery_percent").cast("double").alias("avg_battery_level"),
+        F.col("speed_mph").alias("avg_speed"),
+        F.lit(1).alias("total_events"),
+    )
+    return with_window_end(single_events)
+
+
 @dataclass(frozen=True)
 class VehicleWindowStream:
     """Windows of event time that are closed by arrival time.
@@ -66,7 +78,7 @@ class VehicleWindowStream:
         now = batch.agg(F.unix_micros(F.greatest(F.max("ingest_ts"), clock_before))).first()[0]
         is_finished = self._is_past(F.col("window_end"), F.timestamp_micros(F.lit(now).cast("long")))
         still_open = self._open_windows()
-        pieces = still_open.handed_to(batch_id).unionByName(vehicle_windows(batch.where(~is_late)))
+        pieces = still_open.handed_to(batch_id).unionByName(_as_windows(batch.where(~is_late)))
         with materialized(combine_windows(pieces, ["vin"])) as windows:
             append_batch(windows.where(is_finished), self.gold_path, batch_id)
             still_open.hand_on(batch_id, windows.where(~is_finished))
