@@ -10,7 +10,14 @@ VEHICLES = ["veh-5bd1e995", "veh-fa096346", "VEH-FA096346", "", " ", "車両", "
 SOURCES = ["modem", "modem", "poll", "Poll", "", None]
 PAUSES = [1e-6, 10, 10, 10, 10, 30, 60, 60, 299.999999, 300, 300.000001, 600, 900, 960, HOUR]
 DELAYS = [0, 0, 0, 1.5, 300, 600, 660, 660.000001, -300, -300.000001, DAY]
-STARTS = [-600, 3 * DAY + 6 * HOUR, 7 * DAY - 900, 8.5 * DAY - 600, 10 * DAY - 300, 14.5 * DAY - 900]
+STARTS = [
+    -600,
+    3 * DAY + 6 * HOUR,
+    7 * DAY - 900,
+    8.5 * DAY - 600,
+    10 * DAY - 300,
+    14.5 * DAY - 900,
+]
 
 # Made up for the tests: messages that are damaged in every way the topic is known for.
 DAMAGED_MESSAGES = [
@@ -117,7 +124,11 @@ def _saved_charts():
         {"metric_aggregate": "COUNT", "metric_column": None, "time_grain": None},
         {"metric_aggregate": "AVG", "metric_column": "avg_speed_mph", "time_grain": "PT1H"},
         {"metric_aggregate": "MIN", "metric_column": "min_battery_percent", "time_to": at(30)},
-        {"metric_aggregate": "MAX", "metric_column": "max_speed_mph", "vehicle_ids": ["", None, ""]},
+        {
+            "metric_aggregate": "MAX",
+            "metric_column": "max_speed_mph",
+            "vehicle_ids": ["", None, ""],
+        },
         {"vehicle_ids": [None], "time_grain": None},
         {"vehicle_ids": [], "time_from": at(DAY), "time_to": at(0)},
         {"time_grain": "P1W"},
@@ -137,4 +148,9 @@ def awkward_tables():
         *as_messages(bronze[300:580], partition=1),
         *as_messages(bronze[600:606], first_offset=281, partition=1),
     ]
-    return {"silver": awkward_silver(), "bronze": bronze, "topic": topic, "saved_charts": _saved_charts()}
+    return {
+        "silver": awkward_silver(),
+        "bronze": bronze,
+        "topic": topic,
+        "saved_charts": _saved_charts(),
+    }

@@ -7,7 +7,7 @@ from voltlake import schemas
 from voltlake.operators import saved_charts
 from voltlake.operators.charts import Chart, Metric, chart_query
 from voltlake.operators.dashboard import TOTAL_EVENTS, pivot_by_vehicle
-from voltlake.operators.gold import rows_of_minutes, vehicle_minutes
+from voltlake.operators.gold import rows_of_latest_minutes, rows_of_minutes, vehicle_minutes
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,9 @@ def test_any_metrics_grouping_and_conditions_combine(silver):
 
 def test_a_limit_can_keep_the_lowest_and_prefers_real_minutes(silver):
     chart = Chart([TOTAL_EVENTS], highest_first=False, row_limit=1)
-    assert rows(chart_query(vehicle_minutes(silver), chart)) == [{"minute_ts": at(3600), "total_events": 1}]
+    assert rows(chart_query(vehicle_minutes(silver), chart)) == [
+        {"minute_ts": at(3600), "total_events": 1}
+    ]
 
 
 def test_a_range_takes_minutes_whole(silver):
@@ -42,6 +44,15 @@ def test_a_range_takes_minutes_whole(silver):
     assert len(rows(rows_of_minutes(silver, None, None))) == 6
 
 
+def test_the_latest_minutes_leave_room_for_the_null_minute(silver):
+    assert picked(rows_of_latest_minutes(silver, 2), "event_ts") == [
+        (at(60),),
+        (at(61),),
+        (at(3600),),
+    ]
+    assert len(rows(rows_of_latest_minutes(silver, 4))) == 6
+
+
 def test_a_chart_that_cannot_be_answered_says_why(silver):
     with pytest.raises(ValueError, match="unknown time grain 'P1W'; unknown column 'rpm'"):
         chart_query(vehicle_minutes(silver), Chart([Metric("most", "MAX", "rpm")], grain="P1W"))

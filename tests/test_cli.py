@@ -4,9 +4,19 @@ import shlex
 
 import pytest
 
-from tests.support import as_bronze, assert_same_rows, deliver, event, picked, rows
+from tests.support import (
+    as_bronze,
+    assert_same_rows,
+    deliver,
+    event,
+    picked,
+    rows,
+    run_sql,
+    write_tables,
+)
 from voltlake import cli, schemas
 from voltlake.jobs.gold import FLEET_TABLE, GoldTables
+from voltlake.plans.catalog import expected_sql
 from voltlake.sources.database import embedded_database
 from voltlake.sources.releases import exclusive_run
 
@@ -15,7 +25,7 @@ EVENTS = [event(0, speed=10.0), event(0, speed=10.0), event(700, battery=5, spee
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    """Run a command line in which ``@name`` is a folder of the test; Silver and Bronze are filled."""
+    """Run a command line in which ``@name`` is a test folder; Silver and Bronze are filled."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     deliver(tmp_path / "silver", EVENTS)
     deliver(tmp_path / "bronze", [*map(as_bronze, [*EVENTS, event(battery=101)])], schemas.BRONZE)
@@ -34,8 +44,10 @@ def test_events_travel_from_the_topic_to_an_analysts_answer(run, stored):
         "clean --bronze @landed --silver @cleaned --checkpoint @cleaning --drain --max-files 0",
         "compact --silver @cleaned --output @compacted",
         "refresh-gold --silver @compacted --gold @gold",
-        f"sql --gold @gold --view 'fleet=FROM {FLEET_TABLE}' 'SELECT total_events FROM fleet' --output @answer",
+        f"sql --gold @gold --view 'fleet=FROM {FLEET_TABLE}'"
+        " 'SELECT total_events FROM fleet' --output @answer",
         "dead-letters --topic-folder @topic --output @dead",
+        "redrive --letters @dead --topic-folder @topic",
         "ingest-health --topic-folder @topic --output @health --checkpoint @watching --drain",
     ):
         assert run(line) == 0
@@ -47,11 +59,14 @@ def test_events_travel_from_the_topic_to_an_analysts_answer(run, stored):
 
 def test_the_chain_reports_its_layers_and_fails_on_an_empty_one(run, tmp_path, capsys):
     deliver(tmp_path / "topic", [], schemas.TOPIC)
+    assert run("status --root @lake") == 1
     assert run("chain --topic-folder @topic --root @lake") == 1
     run("publish --silver @silver --topic-folder @topic")
     run("reset --root @lake bronze")
     assert run("chain --topic-folder @topic --root @lake") == 0
     assert "bronze=3, silver=3, gold_vehicle=2, gold_fleet=2" in capsys.readouterr().out
+    assert run("status --root @lake") == 0
+    assert "silver/generation-2/data" in capsys.readouterr().out
 
 
 def test_gold_is_maintained_and_compared_with_the_database(spark, run, stored, tmp_path):
@@ -63,17 +78,48 @@ def test_gold_is_maintained_and_compared_with_the_database(spark, run, stored, t
         run("edit-gold --gold @gold --where true --set 'event_count = event_count * 10'")
         run(f"drift --gold @gold --jdbc-url {database.url} --output @drift")
         run(f"load-windows --silver @silver --jdbc-url {database.url} --refused @refused")
-    assert picked(GoldTables.under(spark, str(tmp_path / "gold")).vehicle_rows(), "event_count") == [(30,)]
+    assert picked(
+        GoldTables.under(spark, str(tmp_path / "gold")).vehicle_rows(), "event_count"
+    ) == [(30,)]
     assert picked(stored("drift"), "status") == [("extra",), ("stale",)]
 
-    deliver(tmp_path / "charts", [{"chart_id": 1, "metric_aggregate": "COUNT"}], schemas.SAVED_CHARTS)
+    deliver(
+        tmp_path / "charts", [{"chart_id": 1, "metric_aggregate": "COUNT"}], schemas.SAVED_CHARTS
+    )
     run("charts --gold @gold --definitions @charts --output @points")
     assert picked(stored("points"), "chart_id", "metric_value") == [(1, 1.0)]
 
 
-def test_a_refused_run_asks_the_scheduler_to_come_back(spark, run, tmp_path):
+@pytest.mark.parametrize("command", ["refresh-gold", "rebuild-gold", "merge-load --load 1"])
+def test_a_refused_run_asks_the_scheduler_to_come_back(spark, run, tmp_path, command):
     with exclusive_run(spark, str(tmp_path / "gold")):
-        assert run("refresh-gold --silver @silver --gold @gold") == cli.TEMPORARY_FAILURE
+        assert run(f"{command} --silver @silver --gold @gold") == cli.TEMPORARY_FAILURE
+
+
+def test_the_dashboard_of_stored_gold_equals_the_one_derived_from_silver(run, stored, awkward_dir):
+    run(f"refresh-gold --silver {awkward_dir}/telemetry_silver.parquet --gold @gold")
+    run("dashboard --gold @gold --output @panels")
+    for panel, query in {
+        "battery_over_time": "chart_battery_over_time",
+        "events_per_minute": "chart_events_per_minute",
+        "speed_trend": "chart_speed_trend",
+        "rolling_trend": "fleet_rolling_trend",
+        "time_grains": "chart_time_grains",
+        "recent_vehicle_rows": "table_vehicle_recent",
+        "recent_fleet_rows": "table_fleet_recent",
+        "latest_per_vehicle": "latest_per_vehicle",
+        "headline_metrics": "gold_headline_metrics",
+        "filter_values": "filter_values",
+    }.items():
+        assert_same_rows(stored(f"panels/blue/{panel}"), run_sql(awkward_dir, expected_sql(query)))
+
+
+def test_a_named_query_takes_parameters(run, stored, tmp_path):
+    query = f"query chart_time_range --data-dir {write_tables(tmp_path, silver=EVENTS)}"
+    run(f"{query} --set time_from= time_to=2026-03-02T00:05 --output @zoomed")
+    assert picked(stored("zoomed"), "total_events") == [(2,)]
+    with pytest.raises(SystemExit, match="time_from"):
+        run(f"{query} --set since=2026-03-02")
 
 
 def test_bronze_is_quarantined_and_merged(run, stored):

@@ -18,7 +18,10 @@ def simplified(points, tolerance=2):
     while stretches:
         left, right = stretches.pop()
         (x0, y0), (x1, y1) = points[left], points[right]
-        distances = [abs(y - y0 - Fraction((y1 - y0) * (x - x0), x1 - x0)) for x, y in points[left + 1 : right]]
+        distances = [
+            abs(y - y0 - Fraction((y1 - y0) * (x - x0), x1 - x0))
+            for x, y in points[left + 1 : right]
+        ]
         if distances and max(distances) > tolerance:
             peak = left + 1 + distances.index(max(distances))
             kept.add(peak)
@@ -37,10 +40,16 @@ def test_the_result_does_not_depend_on_where_the_work_is_done(spark, max_points_
         "tied peaks": [0, 9, 9, 9, 0],
         "walk": list(accumulate(chance.randint(-3, 3) for _ in range(200))),
     }
-    curves = {name: [(3 * x - 20, y) for x, y in enumerate(values)] for name, values in levels.items()}
+    curves = {
+        name: [(3 * x - 20, y) for x, y in enumerate(values)] for name, values in levels.items()
+    }
     points = [{"curve": name, "x": x, "y": y} for name, curve in curves.items() for x, y in curve]
-    found = simplify_curves(frame(spark, points, record(curve=TEXT, x=LONG, y=LONG)), 2, max_points_per_task)
-    expected = [(name, *curve[position]) for name, curve in curves.items() for position in simplified(curve)]
+    found = simplify_curves(
+        frame(spark, points, record(curve=TEXT, x=LONG, y=LONG)), 2, max_points_per_task
+    )
+    expected = [
+        (name, *curve[position]) for name, curve in curves.items() for position in simplified(curve)
+    ]
     assert picked(found, "curve", "x", "y") == expected
 
 

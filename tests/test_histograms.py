@@ -39,7 +39,9 @@ def groups():
 
 @pytest.fixture(scope="module")
 def values(spark, groups):
-    items = [{"name": name, "value": value} for name, members in groups.items() for value in members]
+    items = [
+        {"name": name, "value": value} for name, members in groups.items() for value in members
+    ]
     return frame(spark, items, record(name=TEXT, value=LONG))
 
 
@@ -64,7 +66,8 @@ def test_clipping_equals_brute_force(values, groups, max_passes):
 def test_the_lag_baseline_equals_brute_force(spark, data_dir):
     lags = run_sql(
         data_dir,
-        "SELECT source, epoch_us(ingest_ts) - epoch_us(event_ts) AS lag FROM telemetry_silver WHERE lag NOTNULL",
+        """SELECT source, epoch_us(ingest_ts) - epoch_us(event_ts) AS lag
+           FROM telemetry_silver WHERE lag NOTNULL""",
     )
     expected = []
     for (source,), members in grouped(lags, "source").items():

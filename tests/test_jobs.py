@@ -6,14 +6,31 @@ from datetime import date
 import pytest
 
 from tests.awkward import awkward_silver
-from tests.support import as_bronze, assert_same_rows, at, data_files, deliver, event, frame, picked, rows
+from tests.support import (
+    as_bronze,
+    assert_same_rows,
+    at,
+    data_files,
+    deliver,
+    event,
+    frame,
+    picked,
+    rows,
+)
 from voltlake import schemas
 from voltlake.functions.times import DAY
 from voltlake.jobs import compaction
 from voltlake.jobs.analyst_sql import GoldWorkspace
 from voltlake.jobs.backlog import EventTable
 from voltlake.jobs.edits import Delete, Update, apply_edits
-from voltlake.jobs.gold import FLEET_TABLE, GoldTables, backfill_days, merge_load, rebuild_gold, refresh_gold
+from voltlake.jobs.gold import (
+    FLEET_TABLE,
+    GoldTables,
+    backfill_days,
+    merge_load,
+    rebuild_gold,
+    refresh_gold,
+)
 from voltlake.jobs.quarantine import clean_with_quarantine
 from voltlake.operators.cleaning import RangeChecks
 from voltlake.operators.gold import VEHICLE_KEY, fleet_minutes, vehicle_minutes
@@ -58,7 +75,9 @@ class FlakyDatabase:
 
 def test_a_failed_refresh_does_no_harm_and_is_retried_once(spark, tmp_path, monkeypatch):
     waits, sleep = [], time.sleep
-    monkeypatch.setattr(time, "sleep", lambda seconds: waits.append(seconds) if seconds > 5 else sleep(seconds))
+    monkeypatch.setattr(
+        time, "sleep", lambda seconds: waits.append(seconds) if seconds > 5 else sleep(seconds)
+    )
     silver, root = deliver(tmp_path / "silver", EVENTS[:3]), str(tmp_path / "gold")
     refresh_gold(spark, silver, root)
     deliver(silver, EVENTS[3:])
@@ -79,7 +98,11 @@ def test_a_second_refresh_is_refused_while_one_is_active(spark, tmp_path):
 
 
 def test_loads_add_to_a_rebuilt_table_once_and_in_any_order(spark, gold):
-    loads = {5: [event(3, speed=100.0), event(None, None)], 2: [event(-DAY), event(4, battery=1)], 3: []}
+    loads = {
+        5: [event(3, speed=100.0), event(None, None)],
+        2: [event(-DAY), event(4, battery=1)],
+        3: [],
+    }
     assert all(merge_load(frame(spark, events), load, gold) for load, events in loads.items())
     assert not any(merge_load(frame(spark, events), load, gold) for load, events in loads.items())
     assert_gold_of(spark, gold, EVENTS + loads[5] + loads[2])
@@ -112,7 +135,9 @@ def test_edits_apply_in_order_and_report_their_rows(gold):
     untouched = {name for name in data_files(gold.vehicle.path) if "2026-03-03" in name}
     edits = [
         Delete("minute_ts IS NULL"),
-        Update("vehicle_id IS NULL", {"event_count": "max_speed_mph", "max_speed_mph": "event_count"}),
+        Update(
+            "vehicle_id IS NULL", {"event_count": "max_speed_mph", "max_speed_mph": "event_count"}
+        ),
         Delete("vehicle_id <> 'a'"),
         Update("event_count = 250", {"min_battery_percent": "NULL"}),
     ]
@@ -130,18 +155,34 @@ def test_edits_apply_in_order_and_report_their_rows(gold):
 def test_saved_views_and_tables_serve_later_queries(spark, gold, tmp_path):
     workspace = GoldWorkspace(spark, gold)
     workspace.save_view("busy_minutes", f"SELECT * FROM {FLEET_TABLE} WHERE total_events > 1")
-    workspace.save_table("busy_total", "SELECT sum(total_events) AS n FROM busy_minutes", str(tmp_path / "answer"))
+    workspace.save_table(
+        "busy_total", "SELECT sum(total_events) AS n FROM busy_minutes", str(tmp_path / "answer")
+    )
     assert rows(workspace.query("SELECT n FROM busy_total")) == [{"n": 6}]
     assert data_files(tmp_path / "answer")
 
 
 def test_the_quarantine_accounts_for_every_row(spark, tmp_path):
-    events = [event(battery=10), event(battery=90), event(battery=9), event(battery=91, speed=None), event(speed=-1.0)]
+    events = [
+        event(battery=10),
+        event(battery=90),
+        event(battery=9),
+        event(battery=91, speed=None),
+        event(speed=-1.0),
+    ]
     bronze = frame(spark, [*map(as_bronze, events), {}], schemas.BRONZE)
     silver, rejects = str(tmp_path / "silver"), str(tmp_path / "rejects")
-    counts = clean_with_quarantine(bronze, silver, rejects, RangeChecks(min_battery=10, max_battery=90))
+    counts = clean_with_quarantine(
+        bronze, silver, rejects, RangeChecks(min_battery=10, max_battery=90)
+    )
     assert (counts.read, counts.accepted) == (6, 2)
-    assert counts.rejected == {"no_payload": 1, "battery_null": 0, "battery_range": 2, "speed_null": 0, "speed_negative": 1}
+    assert counts.rejected == {
+        "no_payload": 1,
+        "battery_null": 0,
+        "battery_range": 2,
+        "speed_null": 0,
+        "speed_negative": 1,
+    }
     assert_same_rows(spark.read.parquet(silver), events[:2])
 
 
@@ -149,14 +190,23 @@ def test_a_backlog_replaces_whole_rows_and_can_be_merged_again(spark, tmp_path):
     table = EventTable(spark, str(tmp_path / "events"), str(tmp_path / "keyless"))
     table.create(frame(spark, [event(0), event(1, ingest_ts=at(99)), event(DAY), event(None)]))
     redelivered, new = event(1, odometer=None, source=None), event(2)
-    backlog = frame(spark, [*map(as_bronze, [redelivered, new, event(3, event_id=None)])], schemas.BRONZE)
+    backlog = frame(
+        spark, [*map(as_bronze, [redelivered, new, event(3, event_id=None)])], schemas.BRONZE
+    )
 
     for name, action_of_new in (("first", "inserted"), ("again", "updated")):
         table.merge(backlog, name)
         actions = ["kept", "updated", action_of_new, "kept"]
-        expected = [row | {"action": it} for row, it in zip([event(0), redelivered, new, event(DAY)], actions)]
+        expected = [
+            row | {"action": it}
+            for row, it in zip([event(0), redelivered, new, event(DAY)], actions)
+        ]
         assert_same_rows(table.with_actions(name), expected)
-    assert picked(spark.read.parquet(table.keyless_path), "origin") == [("again",), ("first",), ("initial",)]
+    assert picked(spark.read.parquet(table.keyless_path), "origin") == [
+        ("again",),
+        ("first",),
+        ("initial",),
+    ]
 
 
 @pytest.fixture
@@ -173,12 +223,16 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, tmp_path,
     assert set(picked(compaction.describe_days(spark, coarse), "file_count")) == {(1,)}
     fine = compaction.compact_silver(spark, small_files, root, target_file_bytes=5000)
     assert len(data_files(fine)) > len(data_files(coarse))
-    assert sum(count for (count,) in picked(compaction.describe_days(spark, fine), "file_count")) == len(data_files(fine))
+    assert sum(
+        count for (count,) in picked(compaction.describe_days(spark, fine), "file_count")
+    ) == len(data_files(fine))
     assert Releases(spark, root).resolve() == fine and data_files(small_files) == source_files
     assert_same_rows(read_files(spark, fine, schemas.SILVER), awkward_silver())
 
 
-def test_readers_are_not_switched_to_a_compaction_that_differs(spark, tmp_path, small_files, monkeypatch):
+def test_readers_are_not_switched_to_a_compaction_that_differs(
+    spark, tmp_path, small_files, monkeypatch
+):
     def read_with_damage(spark, path, schema):
         stored = read_files(spark, path, schema)
         return stored if path == small_files else stored.fillna("", ["source"])

@@ -1,6 +1,7 @@
 """Parsing, dead letters and schema drift against Python's own JSON parser, and publishing."""
 
 import json
+import math
 import random
 from collections import Counter
 
@@ -11,10 +12,15 @@ from tests.support import as_bronze, as_messages, assert_same_rows, at, event, f
 from voltlake import schemas
 from voltlake.jobs.quarantine import store_dead_letters
 from voltlake.operators.cleaning import to_silver
-from voltlake.operators.messages import dead_letters, encode_events, parse_messages
+from voltlake.operators.messages import (
+    dead_letters,
+    encode_events,
+    mend_dead_letters,
+    parse_messages,
+)
 from voltlake.operators.topic_audit import offset_gaps, schema_drift
-from voltlake.plans.layers import publish_events
-from voltlake.sources.tables import SILVER
+from voltlake.plans.layers import dead_letter_redrive, publish_events
+from voltlake.sources.tables import SILVER, TOPIC
 from voltlake.sources.topic import FolderTopic
 
 # Made up for the test: texts that lenient parsers misread.
@@ -31,25 +37,32 @@ TRICKY_MESSAGES = [
     '{"payload": {":5": 1, "a\\":7": [10, "x", 2.50], "speed_mph": 1.5.5}}',
     '{"payload": {":5": 1, "a\\":7": [10, "x", 2.50], "speed_mph": -12.5e-10}}',
     '{"event_id": "tab\t, "payload": {"battery_percent": 1}}',
-    '{"source": "first", "source": "last", "payload": {"battery_percent": 1, "battery_percent": "x"}}',
+    '{"source": "first", "source": "last",'
+    ' "payload": {"battery_percent": 1, "battery_percent": "x"}}',
     '{"payload": {"speed_mph": "x", "speed_mph": 2, "battery_percent": -2147483648}}',
     '{"payload": {"battery_percent": 1}, "payload": 5}',
     '{"payload": 5, "payload": {"battery_percent": 1e2, "odometer_miles": 12345678901234567890}}',
     '{"source": "quote \\" and backslash \\\\", "vehicle_id": true, "payload": [{"speed_mph": 1}]}',
     '{"event_id": {"a":[1,"b"]}, "flaw": "x", "payload": {"battery_percent": "", "speed_mph": {}}}',
-    json.dumps({"note": 'long "text" ' * 9000, "payload": {"battery_percent": 2.5, "speed_mph": 3}}),
+    json.dumps(
+        {"note": 'long "text" ' * 9000, "payload": {"battery_percent": 2.5, "speed_mph": 3}}
+    ),
 ]
 UNREADABLE = object()
 
 
 def mutations(count):
     """A sound message with random characters replaced, dropped or added."""
-    chance, sound = random.Random(3), json.dumps(as_bronze(event(speed=2.5), event_time="t", ingest_time="u"))
+    chance, sound = random.Random(3), json.dumps(
+        as_bronze(event(speed=2.5), event_time="t", ingest_time="u")
+    )
     for _ in range(count):
         text = sound
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(["", *'{}[]",:\\ .-e0\n']) + text[place + chance.randint(0, 1) :]
+            text = text[:place] + chance.choice(
+                ["", *'{}[]",:\\ .-e0\n']
+            ) + text[place + chance.randint(0, 1) :]
         yield text
 
 
@@ -76,12 +89,18 @@ def typed(name, value):
 
 def expected_event(document):
     def as_text(value):
-        return value if value is None or isinstance(value, str) else json.dumps(value, separators=",:")
+        return value if value is None or isinstance(value, str) else json.dumps(
+            value, separators=",:"
+        )
 
     fields = document if isinstance(document, dict) else {}
     payload = fields.get("payload")
-    readings = isinstance(payload, dict) and {it: typed(it, payload.get(it)) for it in schemas.PAYLOAD.names}
-    return {name: as_text(fields.get(name)) for name in schemas.ENVELOPE.names} | {"payload": readings or None}
+    readings = isinstance(payload, dict) and {
+        it: typed(it, payload.get(it)) for it in schemas.PAYLOAD.names
+    }
+    return {name: as_text(fields.get(name)) for name in schemas.ENVELOPE.names} | {
+        "payload": readings or None
+    }
 
 
 def expected_reason(message):
@@ -106,7 +125,9 @@ def test_parsing_agrees_with_a_strict_parser(spark, messages):
 
 
 def test_dead_letter_reasons_agree_with_a_strict_parser(spark, messages):
-    reasons = dict(picked(dead_letters(frame(spark, messages, schemas.TOPIC)), "msg_offset", "reason"))
+    reasons = dict(
+        picked(dead_letters(frame(spark, messages, schemas.TOPIC)), "msg_offset", "reason")
+    )
     for message in messages:
         assert reasons.get(message["msg_offset"]) == expected_reason(message), message["msg_value"]
 
@@ -118,17 +139,78 @@ def test_schema_drift_agrees_with_a_strict_parser(spark, messages):
         if isinstance(document, dict):
             for scope, fields in (("message", document), ("payload", document.get("payload"))):
                 if isinstance(fields, dict):
-                    expected.update((scope, name, kinds.get(type(it), "number")) for name, it in fields.items())
+                    expected.update(
+                        (scope, name, kinds.get(type(it), "number")) for name, it in fields.items()
+                    )
     found = rows(schema_drift(frame(spark, messages, schemas.TOPIC)))
-    assert {(it["scope"], it["field_name"], it["json_type"]): it["messages"] for it in found} == expected
+    assert {
+        (it["scope"], it["field_name"], it["json_type"]): it["messages"] for it in found
+    } == expected
 
 
 def test_dead_letters_keep_their_bytes(spark, tmp_path):
-    damaged = [message | {"msg_key": b"\x00\xff"} for message in as_messages([b"\x9c\xff", b"", None])]
+    damaged = [
+        message | {"msg_key": b"\x00\xff"} for message in as_messages([b"\x9c\xff", b"", None])
+    ]
     stored = store_dead_letters(frame(spark, damaged, schemas.TOPIC), str(tmp_path))
     assert_same_rows(stored.drop("reason"), damaged)
 
 
+def loosely_typed(name, value):
+    try:
+        number = typed("speed_mph", json.loads(value) if isinstance(value, str) else value)
+    except ValueError:
+        return None
+    if number is None or math.isnan(number):
+        return None
+    return typed(name, math.floor(number + 0.5)) if name == "battery_percent" else number
+
+
+def reaches_silver(bronze_row):
+    battery, speed = map((bronze_row["payload"] or {}).get, ("battery_percent", "speed_mph"))
+    return None not in (battery, speed) and 0 <= battery <= 100 and speed >= 0
+
+
+def expected_mended(message):
+    document = loaded(message)
+    if expected_reason(message) is None or reaches_silver(expected_event(document)):
+        return
+    for item in document if isinstance(document, list) else [document]:
+        payload = item.get("payload") if isinstance(item, dict) else None
+        if isinstance(payload, str):
+            payload = loaded({"msg_value": payload.encode()})
+        if isinstance(payload, dict):
+            readings = {it: loosely_typed(it, payload.get(it)) for it in schemas.PAYLOAD.names}
+            if reaches_silver(mended := expected_event(item) | {"payload": readings}):
+                yield mended
+
+
+def test_the_redrive_wins_back_what_a_lenient_parser_does(spark, data_dir):
+    mended = [it for sent in rows(TOPIC.read(spark, data_dir)) for it in expected_mended(sent)]
+    assert mended
+    expected = to_silver(frame(spark, mended, schemas.BRONZE))
+    assert_same_rows(dead_letter_redrive(spark, data_dir), expected)
+
+
+def test_mending_restores_lost_events_and_doubles_none(spark):
+    sound = as_bronze(event(battery=80, speed=2.5))
+
+    def with_readings(**readings):
+        return sound | {"payload": sound["payload"] | readings}
+
+    # Made up for the test: one event, damaged in ways that can and cannot be undone.
+    mendable = [
+        json.dumps([sound, 5, sound]),
+        sound | {"payload": json.dumps(sound["payload"])},
+        with_readings(battery_percent="80", speed_mph="2.5"),
+        with_readings(battery_percent=79.5),
+    ]
+    hopeless = [with_readings(battery_percent=2**32), with_readings(speed_mph="NaN"), "[{"]
+    already_in_silver = with_readings(odometer_miles="100.0")
+    topic = frame(spark, as_messages([*mendable, *hopeless, already_in_silver]), schemas.TOPIC)
+    assert rows(mend_dead_letters(dead_letters(topic))) == [sound] * 5
+
+
 def test_published_messages_parse_back_to_their_events(spark, data_dir):
     published = rows(publish_events(spark, data_dir))
     documents = [json.loads(row.pop("message")) for row in published]
@@ -145,7 +227,9 @@ def test_published_messages_parse_back_to_their_events(spark, data_dir):
 
 def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
-    events = [event(second, vehicle='"é\\\n', speed=0.1 + 0.2, ingest_ts=at(0)) for second in range(20)]
+    events = [
+        event(second, vehicle='"é\\\n', speed=0.1 + 0.2, ingest_ts=at(0)) for second in range(20)
+    ]
     for _ in range(2):
         topic.publish(encode_events(frame(spark, events)))
     stored = topic.read(spark)

@@ -29,7 +29,9 @@ def test_battery_use_equals_least_squares_on_all_steps(spark, data_dir):
            WHERE seconds_apart <= 300 AND least(speed_mph, speed_before) > 0
              AND greatest(speed_mph, speed_before) <= 200""",
     )
-    fit = np.linalg.lstsq([step["terms"] for step in steps], [step["battery_drop"] for step in steps])[0]
+    fit = np.linalg.lstsq(
+        [step["terms"] for step in steps], [step["battery_drop"] for step in steps]
+    )[0]
     expected = [
         {
             "vehicle_id": vehicle,
@@ -45,30 +47,44 @@ def test_battery_use_equals_least_squares_on_all_steps(spark, data_dir):
 
 
 def test_battery_use_copes_with_a_single_speed(spark):
-    _, found = fit_battery_use(frame(spark, [event(60 * it, battery=90 - it, speed=40.0) for it in range(9)]))
+    _, found = fit_battery_use(
+        frame(spark, [event(60 * it, battery=90 - it, speed=40.0) for it in range(9)])
+    )
     assert picked(found, "percent_used", "percent_expected") == [(8, pytest.approx(8))]
 
 
 def test_the_forecast_holds_up_against_the_baseline(spark, large_dir):
-    counted = run_sql(large_dir, "SELECT date_trunc('hour', event_ts) AS hour FROM telemetry_silver")
+    counted = run_sql(
+        large_dir, "SELECT date_trunc('hour', event_ts) AS hour FROM telemetry_silver"
+    )
     counts = Counter(row["hour"] for row in counted)
-    found = sorted(rows(fleet.fleet_events_forecast(spark, large_dir)), key=lambda row: row["hour_ts"])
+    found = sorted(
+        rows(fleet.fleet_events_forecast(spark, large_dir)), key=lambda row: row["hour_ts"]
+    )
     for hour, row in zip(range(8, 18), found, strict=True):
-        assert row["hour_ts"] == at(14 * DAY + hour * HOUR) and row["actual_events"] == counts[row["hour_ts"]]
-        assert row["baseline_events"] == pytest.approx(np.mean([counts[at(it * DAY + hour * HOUR)] for it in range(14)]))
+        assert row["hour_ts"] == at(
+            14 * DAY + hour * HOUR
+        ) and row["actual_events"] == counts[row["hour_ts"]]
+        assert row["baseline_events"] == pytest.approx(
+            np.mean([counts[at(it * DAY + hour * HOUR)] for it in range(14)])
+        )
         assert 0 <= row["lower_events"] <= row["forecast_events"] <= row["upper_events"]
 
     def error(name):
         return sum(abs(row[name] - row["actual_events"]) for row in found)
 
     assert error("forecast_events") <= 1.5 * error("baseline_events")
-    assert sum(row["lower_events"] <= row["actual_events"] <= row["upper_events"] for row in found) >= 6
+    assert sum(
+        row["lower_events"] <= row["actual_events"] <= row["upper_events"] for row in found
+    ) >= 6
 
 
 def test_nothing_outside_the_training_hours_moves_the_forecast(spark):
     history = [event(hour * HOUR) for hour in range(9 * 24) for _ in range(hour % 7)]
     outside = [event(-1), event(9 * DAY), event(None)] * 50
-    forecasts = [forecast_events(frame(spark, it), at(0), at(9 * DAY)) for it in (history, history + outside)]
+    forecasts = [
+        forecast_events(frame(spark, it), at(0), at(9 * DAY)) for it in (history, history + outside)
+    ]
     assert_same_rows(*(forecast.drop("actual_events") for forecast in forecasts))
 
 
@@ -94,8 +110,14 @@ def test_clusters_are_settled_and_beat_equal_groups(spark, data_dir):
 @pytest.mark.parametrize("kinds", [1, 2, 4])
 def test_equal_vehicles_share_a_cluster_and_no_cluster_is_wasted(spark, kinds):
     alike = [event(12 * HOUR, f"parked-{number}") for number in range(20)]
-    others = [event(0, "night"), event(12 * HOUR, "slow", speed=9.0), event(12 * HOUR, "fast", speed=60.0)]
-    found = picked(cluster_vehicles(frame(spark, alike + others[: kinds - 1])), "cluster_id", *FEATURES)
+    others = [
+        event(0, "night"),
+        event(12 * HOUR, "slow", speed=9.0),
+        event(12 * HOUR, "fast", speed=60.0),
+    ]
+    found = picked(
+        cluster_vehicles(frame(spark, alike + others[: kinds - 1])), "cluster_id", *FEATURES
+    )
     assert len(set(found)) == len({cluster for cluster, *_ in found}) == kinds
 
 
@@ -117,11 +139,15 @@ def test_risk_examples_are_labelled_by_the_next_day(spark, data_dir):
               AND event_ts >= hour_ts + INTERVAL 1 HOUR AND event_ts < hour_ts + INTERVAL 25 HOUR
         ) AS went_low
         FROM hours WHERE min_battery_percent >= 20 AND hour_ts >= '2026-03-11'"""
-    assert_same_rows(fleet.low_battery_risk(spark, data_dir).drop("risk"), run_sql(data_dir, expected))
+    assert_same_rows(
+        fleet.low_battery_risk(spark, data_dir).drop("risk"), run_sql(data_dir, expected)
+    )
 
 
 def test_risk_is_calibrated_and_ranks_unseen_hours(spark, large_dir):
-    found = picked(fleet.low_battery_risk(spark, large_dir), "risk", "went_low", "min_battery_percent")
+    found = picked(
+        fleet.low_battery_risk(spark, large_dir), "risk", "went_low", "min_battery_percent"
+    )
     risk, went_low, battery = map(np.array, zip(*found))
     assert 0 <= risk.min() and risk.max() <= 1
     assert abs(risk.mean() - went_low.mean()) <= 0.1
@@ -153,7 +179,9 @@ def drive(chance, vehicle, usual_mph, percent_per_mile, units_per_mile):
 
 def test_planted_faults_are_found_and_blamed_on_the_right_sensor(spark):
     chance = random.Random(4)
-    van, coach = list(drive(chance, "van", 20, 0.9, 1.0)), list(drive(chance, "coach", 75, 0.3, 1.609))
+    van, coach = list(drive(chance, "van", 20, 0.9, 1.0)), list(
+        drive(chance, "coach", 75, 0.3, 1.609)
+    )
     faults = [
         (van[100], "speed", {"speed_mph": 75.0}),
         (van[200], "battery", {"battery_percent": 0}),
@@ -177,7 +205,7 @@ def test_planted_outages_are_told_from_sleep_by_each_vehicles_own_hours(spark):
         vehicle, first_hour, odometer = f"shift-{number}", 2 * number, 100.0
         for day in range(14):
             hole = chance.randrange(5, 40) if chance.random() < 0.3 else None
-            # Each day has two shifts of six hours with a regular break of three, and may lose three more.
+            # A day has two six-hour shifts with a break of three, and may lose three more.
             for tick in [*range(72), *range(108, 180)]:
                 seconds, speed = day * DAY + first_hour * HOUR + 300 * tick, 30.0 * (day % 2)
                 speed *= tick not in (71, 179)
@@ -187,7 +215,10 @@ def test_planted_outages_are_told_from_sleep_by_each_vehicles_own_hours(spark):
                     holes.add((vehicle, at(seconds)))
                 odometer += speed / 12
     gaps = [row for row in rows(classify_gaps(frame(spark, events))) if not row["proven_outage"]]
-    verdicts = grouped([row | {"planted": (row["vehicle_id"], row["gap_start"]) in holes} for row in gaps], "planted")
+    verdicts = grouped(
+        [row | {"planted": (row["vehicle_id"], row["gap_start"]) in holes} for row in gaps],
+        "planted",
+    )
     assert len(verdicts[(True,)]) >= 15
     assert np.mean([row["verdict"] == "outage" for row in verdicts[(True,)]]) >= 0.8
     assert np.mean([row["verdict"] == "sleep" for row in verdicts[(False,)]]) >= 0.9

@@ -8,7 +8,11 @@ from tests.support import assert_same_rows, plan_of, rows, run_sql
 from voltlake.plans.catalog import expected_sql, has_sql, named_queries
 
 QUERIES = named_queries()
-ROWS_WITHOUT_INPUT = {"gold_headline_metrics": 1, "weekday_hour_heatmap": 168, "fleet_events_forecast": 10}
+ROWS_WITHOUT_INPUT = {
+    "gold_headline_metrics": 1,
+    "weekday_hour_heatmap": 168,
+    "fleet_events_forecast": 10,
+}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
@@ -26,7 +30,13 @@ def test_copes_with_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["chart_battery_over_time", "chart_events_per_minute", "table_vehicle_recent", "table_fleet_recent"]
+    "name",
+    [
+        "chart_battery_over_time",
+        "chart_events_per_minute",
+        "table_vehicle_recent",
+        "table_fleet_recent",
+    ],
 )
 def test_limited_results_are_cut_and_delivered_in_order(spark, large_dir, name):
     result = rows(QUERIES[name](spark, large_dir))
@@ -41,6 +51,7 @@ def test_limited_results_are_cut_and_delivered_in_order(spark, large_dir, name):
         ("chart_time_range", "LessThan(event_ts,"),
         ("chart_vehicle_filter", "In(vehicle_id,"),
         ("chart_pivot_by_vehicle", "In(vehicle_id,"),
+        ("table_vehicle_recent", "GreaterThanOrEqual(event_ts,"),
     ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
@@ -49,12 +60,24 @@ def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("silver_strict", 0), ("gold_vehicle_minute", 1), ("chart_events_per_minute", 1), ("silver_dedup", 1)],
+    [
+        ("silver_strict", 0),
+        ("gold_vehicle_minute", 1),
+        ("chart_events_per_minute", 1),
+        ("silver_dedup", 1),
+    ],
 )
 def test_shuffles_no_more_than_needed(spark, sample_dir, name, shuffles):
     assert len(re.findall(r"\d\) Exchange", plan_of(QUERIES[name](spark, sample_dir)))) == shuffles
 
 
+def test_copies_are_dropped_before_they_are_shuffled(spark, sample_dir):
+    plan = plan_of(QUERIES["silver_dedup"](spark, sample_dir))
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_gold_reads_only_the_columns_it_needs(spark, sample_dir):
-    scanned = re.search("ReadSchema: .*", plan_of(QUERIES["gold_fleet_minute"](spark, sample_dir)))[0]
+    scanned = re.search(
+        "ReadSchema: .*", plan_of(QUERIES["gold_fleet_minute"](spark, sample_dir))
+    )[0]
     assert re.findall(r"[<,](\w+):", scanned) == ["event_ts", "battery_percent", "speed_mph"]

@@ -18,7 +18,12 @@ POINTS = record(key=TEXT, time=LONG, level=LONG, note=LONG)
 def points():
     chance = random.Random(5)
     return [
-        {"key": key, "time": time, "level": chance.choice([0, 1, 1, 1, 1, 2]), "note": chance.choice([None, time])}
+        {
+            "key": key,
+            "time": time,
+            "level": chance.choice([0, 1, 1, 1, 1, 2]),
+            "note": chance.choice([None, time]),
+        }
         for key, count in (("hot", 300), ("", 20), (None, 20), ("lone", 1))
         for time in sorted(chance.sample(range(-200, 400), count))
     ]
@@ -33,7 +38,9 @@ def test_neighbours_are_found_across_blocks(spark, points, sequencing):
     expected = []
     for (key,), members in grouped(points, "key").items():
         times = [None, *(point["time"] for point in members), None]
-        expected += [(key, time, before, after) for before, time, after in zip(times, times[1:], times[2:])]
+        expected += [
+            (key, time, before, after) for before, time, after in zip(times, times[1:], times[2:])
+        ]
     found = sequences.with_neighbours(frame(spark, points, POINTS), sequencing).withColumns(
         {"before": F.col("previous.time"), "after": F.col("following.time")}
     )
@@ -64,7 +71,10 @@ def test_runs_are_joined_across_blocks(spark, points, sequencing):
         frame(spark, points, POINTS),
         sequencing,
         lambda before, after: before["level"] == after["level"],
-        {"opening": (sequences.first_known, F.col("note")), "closing": (sequences.last_known, F.col("note"))},
+        {
+            "opening": (sequences.first_known, F.col("note")),
+            "closing": (sequences.last_known, F.col("note")),
+        },
         keep=F.col("length") >= 3,
     )
     names = ("key", "first_time", "last_time", "first_note", "length", "opening", "closing")
@@ -77,26 +87,23 @@ def test_the_earlier_maximum_ignores_ties(spark, points, sequencing):
     found = rows(marked)
     assert len(found) == len(tied)
     for row in found:
-        earlier = [it["note"] for it in tied if it["key"] == row["key"] and it["time"] < row["time"]]
+        earlier = [
+            it["note"] for it in tied if it["key"] == row["key"] and it["time"] < row["time"]
+        ]
         assert row["mark"] == max((note for note in earlier if note is not None), default=None)
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Keep small shuffles in several partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
-def test_a_running_total_carries_across_ranges(spark, points, many_tasks):
+def test_a_running_total_carries_across_ranges(spark, points, as_if_large):
     hot = points[:300]
-    found = ranking.with_running_total(frame(spark, hot[::-1], POINTS), ["time"], F.col("level"), "total")
-    assert [total for _, total in picked(found, "time", "total")] == list(accumulate(it["level"] for it in hot))
+    found = ranking.with_running_total(
+        frame(spark, hot[::-1], POINTS), ["time"], F.col("level"), "total"
+    )
+    assert [total for _, total in picked(found, "time", "total")] == list(
+        accumulate(it["level"] for it in hot)
+    )
 
 
-def test_ties_share_a_rank_across_ranges(spark, points, many_tasks):
+def test_ties_share_a_rank_across_ranges(spark, points, as_if_large):
     hot = points[:300]
     found = rows(ranking.with_rank(frame(spark, hot, POINTS), "level", "time", "rank"))
     assert len(found) == len(hot)
@@ -105,5 +112,7 @@ def test_ties_share_a_rank_across_ranges(spark, points, many_tasks):
 
 def test_each_group_keeps_its_own_number_of_top_rows(spark, points):
     limit = F.when(F.col("key") == "hot", 5)
-    found = ranking.top_per_group(frame(spark, points, POINTS), "key", [F.desc("time")], limit, ["time"])
+    found = ranking.top_per_group(
+        frame(spark, points, POINTS), "key", [F.desc("time")], limit, ["time"]
+    )
     assert picked(found, "key", "time") == picked(points[295:], "key", "time")

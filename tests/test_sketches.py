@@ -22,11 +22,16 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = picked(run_sql(data_dir, EXACT_ACTIVITY), *found.columns)
     for estimated, true in zip(picked(found, *found.columns), exact, strict=True):
         assert estimated[:3] == true[:3]
-        assert all(abs(guess - count) <= max(3, 0.05 * count) for guess, count in zip(estimated[3:], true[3:]))
+        assert all(
+            abs(guess - count) <= max(3, 0.05 * count)
+            for guess, count in zip(estimated[3:], true[3:])
+        )
 
 
 def test_summaries_of_repeated_rows_add_no_vehicles(spark):
-    silver = frame(spark, [event(0, ""), event(1, "b"), event(4000, "b"), event(9000, None, event_id=None)])
+    silver = frame(
+        spark, [event(0, ""), event(1, "b"), event(4000, "b"), event(9000, None, event_id=None)]
+    )
     summaries = sketches.hourly_summaries(silver)
     found = sketches.active_by_period(summaries.union(summaries)).where("grain IN ('all', 'hour')")
     assert picked(found, "grain", "period_start", "row_count", "vehicles", "event_ids") == [
@@ -38,19 +43,30 @@ def test_summaries_of_repeated_rows_add_no_vehicles(spark):
 
 
 def test_quantiles_are_within_half_a_point_of_their_rank(spark, data_dir):
-    days = grouped(run_sql(data_dir, "SELECT event_ts::DATE AS day, * FROM telemetry_silver WHERE day NOTNULL"), "day")
+    days = grouped(
+        run_sql(
+            data_dir, "SELECT event_ts::DATE AS day, * FROM telemetry_silver WHERE day NOTNULL"
+        ),
+        "day",
+    )
     found = rows(monitoring.approx_reading_quantiles(spark, data_dir))
     assert len(found) == 12 * len(days)
     for row in found:
         values = [member[row["measure"]] for member in days[(row["day"],)]]
         assert row["row_count"] == len(values) and row["estimate"] in values
-        assert 100 * sum(it < row["estimate"] for it in values) <= (row["percentile"] + 0.5) * len(values)
-        assert 100 * sum(it <= row["estimate"] for it in values) >= (row["percentile"] - 0.5) * len(values)
+        assert 100 * sum(it < row["estimate"] for it in values) <= (row["percentile"] + 0.5) * len(
+            values
+        )
+        assert 100 * sum(it <= row["estimate"] for it in values) >= (row["percentile"] - 0.5) * len(
+            values
+        )
 
 
 def test_nan_ranks_above_every_speed(spark):
     silver = frame(spark, [event(speed=speed) for speed in (math.nan, 3.0, 1.0, 2.0)])
-    median, top = picked(sketches.daily_quantiles(silver, ["speed_mph"], [50, 99]), "percentile", "estimate")
+    median, top = picked(
+        sketches.daily_quantiles(silver, ["speed_mph"], [50, 99]), "percentile", "estimate"
+    )
     assert median == (50, 2.0) and math.isnan(top[1])
 
 
@@ -77,8 +93,13 @@ def test_chatty_vehicles_are_listed(spark, data_dir):
 
 
 def test_chatty_vehicles_stand_out_from_more_vehicles_than_the_sketch_holds(spark):
-    sent = {"loud": 10_000, "just in": 1000, "just out": 749} | {f"quiet-{it}": 1 for it in range(38_251)}
+    sent = {"loud": 10_000, "just in": 1000, "just out": 749} | {
+        f"quiet-{it}": 1 for it in range(38_251)
+    }
     events = [event(vehicle=vehicle) for vehicle, count in sent.items() for _ in range(count)]
     random.Random(1).shuffle(events)
-    counts = [{"day": at(0).date(), "vehicle_id": vehicle, "sent": count} for vehicle, count in sent.items()]
+    counts = [
+        {"day": at(0).date(), "vehicle_id": vehicle, "sent": count}
+        for vehicle, count in sent.items()
+    ]
     assert_lists_the_chatty(sketches.chatty_vehicles(frame(spark, events)), counts)

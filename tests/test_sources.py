@@ -76,6 +76,26 @@ def test_a_change_that_died_while_copying_is_finished_first(table, monkeypatch):
     assert batteries(table) == [49, 49, 50, 50]
 
 
+def test_a_change_that_died_while_moving_a_new_partition_is_finished(spark, table, monkeypatch):
+    def die_halfway(self, target):
+        target.make_folder()
+        raise KeyboardInterrupt
+
+    fresh = [event(0, battery=1), event(5 * DAY, battery=2)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", die_halfway)
+        table.upsert(frame(spark, fresh), ["event_ts"], "first")
+    assert not table.upsert(frame(spark, fresh), ["event_ts"], "first")
+    assert batteries(table) == [1, 50, 50, 2, 50]
+
+
+def test_reading_some_partitions_lists_no_others(table):
+    some = table.read(["2026-03-03", None, "2030-01-01"])
+    assert_same_rows(some, STORED[2:])
+    assert len(some.inputFiles()) == 2
+    assert rows(table.read([])) == []
+
+
 def test_readers_switch_only_to_a_finished_release(spark, tmp_path):
     releases = Releases(spark, str(tmp_path))
     assert releases.resolve() == str(tmp_path)
@@ -108,7 +128,9 @@ def test_the_lease_of_a_killed_run_expires(spark, tmp_path):
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_are_removed(spark):
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(
+        scratch.CHECKPOINT_SETTING, None
+    ) or spark.sparkContext.getCheckpointDir()
     with scratch.materialized(frame(spark, STORED)) as stored:
         assert_same_rows(stored, STORED)
         one_file = Location(spark, stored.inputFiles()[0])
@@ -128,7 +150,9 @@ def test_the_broker_is_read_from_the_start_and_past_missing_offsets():
 
 def test_broker_records_take_the_topic_schema(spark):
     messages = frame(spark, as_messages(["{}"], first_offset=2**40, partition=3), schemas.TOPIC)
-    records = messages.toDF("offset", "partition", "topic", "timestamp", "timestampType", "key", "value")
+    records = messages.toDF(
+        "offset", "partition", "topic", "timestamp", "timestampType", "key", "value"
+    )
     converted = from_broker_records(records.withColumn("partition", F.col("partition").cast("int")))
     assert converted.dtypes == messages.dtypes and rows(converted) == rows(messages)
 

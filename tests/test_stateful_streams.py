@@ -105,20 +105,26 @@ def test_an_outage_is_raised_during_the_silence_and_completed_after_it(spark, fe
 
 
 def test_vehicle_windows_are_appended_once_and_account_for_every_row(spark, feed, awkward_dir):
-    stream, events = VehicleWindowStream(spark, feed.output, feed.side, feed.checkpoint), awkward_silver()
+    stream, events = VehicleWindowStream(
+        spark, feed.output, feed.side, feed.checkpoint
+    ), awkward_silver()
     run_interrupted(feed, stream.start, in_arrival_order(events))
     stream.close()
     stream.close()
     windows = rows(stream.windows())
     assert_same_rows(windows, run_sql(awkward_dir, expected_sql("stream_gold_vehicle_window")))
     counted = sum(window["total_events"] for window in windows)
-    assert counted + stream.late_rows().count() == sum(row["event_ts"] is not None for row in events)
+    assert counted + stream.late_rows().count() == sum(
+        row["event_ts"] is not None for row in events
+    )
     with pytest.raises(RuntimeError, match="ended"):
         stream.start(feed.stream(), DRAIN)
 
 
 def test_a_window_waits_for_the_arrival_clock_and_is_never_reopened(spark, feed):
-    stream = VehicleWindowStream(spark, feed.output, feed.side, feed.checkpoint, lateness_seconds=30)
+    stream = VehicleWindowStream(
+        spark, feed.output, feed.side, feed.checkpoint, lateness_seconds=30
+    )
     run_batch(feed, stream.start, [event(0), event(400 * DAY, ingest_ts=at(90))])
     assert rows(stream.windows()) == []
     run_batch(feed, stream.start, [event(1, ingest_ts=at(90)), event(2, ingest_ts=at(91))])
@@ -145,7 +151,9 @@ def expected_battery_alerts(data_dir):
 
 
 def test_battery_alerts_equal_a_plain_loop(spark, sample_dir):
-    assert_same_rows(live.stream_low_battery_alerts(spark, sample_dir), expected_battery_alerts(sample_dir))
+    assert_same_rows(
+        live.stream_low_battery_alerts(spark, sample_dir), expected_battery_alerts(sample_dir)
+    )
 
 
 def test_battery_alerts_survive_interruptions(spark, feed, awkward_dir):

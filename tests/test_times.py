@@ -41,9 +41,16 @@ def test_other_text_is_null_and_never_an_error(spark):
 
 
 def test_writes_six_decimals_in_utc(spark):
-    moments = [utc(2026, 3, 8, 2, 30), utc(2026, 11, 1, 4, 0, 0, 120), utc(1969, 12, 31, 23, 59, 59, 999999)]
+    moments = [
+        utc(2026, 3, 8, 2, 30),
+        utc(2026, 11, 1, 4, 0, 0, 120),
+        utc(1969, 12, 31, 23, 59, 59, 999999),
+    ]
     expected = [moment.isoformat(timespec="microseconds") for moment in moments]
-    assert evaluate(spark, [*moments, None], INSTANT, times.format_instant("value")) == [*expected, None]
+    assert evaluate(spark, [*moments, None], INSTANT, times.format_instant("value")) == [
+        *expected,
+        None,
+    ]
 
 
 def test_buckets_go_down_before_the_epoch_too(spark):

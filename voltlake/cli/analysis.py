@@ -1,7 +1,7 @@
 """Commands that answer questions and leave the stored tables as they are."""
 
 from argparse import Namespace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,7 @@ from voltlake import schemas
 from voltlake.cli.options import (
     DATABASE,
     GOLD,
+    OUTPUT,
     SAVE_OR_SHOW,
     SILVER,
     Command,
@@ -20,16 +21,36 @@ from voltlake.cli.options import (
     save_or_show,
 )
 from voltlake.jobs.analyst_sql import GoldWorkspace
+from voltlake.jobs.dashboard_export import export_dashboard
 from voltlake.jobs.gold import GoldTables, serving_drift
 from voltlake.models import low_battery
 from voltlake.operators.saved_charts import answer_charts, report_invalid
-from voltlake.plans.catalog import named_queries
+from voltlake.plans.catalog import named_queries, parameters
 from voltlake.sources.files import read_files
 
 
+def _read_like(default: object, text: str) -> object:
+    """A parameter's value, of the same type as its default. Lists are separated by commas."""
+    if isinstance(default, date):
+        return type(default).fromisoformat(text) if text else None
+    if isinstance(default, tuple):
+        return tuple(text.split(","))
+    return type(default)(text)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    save_or_show(named_queries()[args.name](spark, args.data_dir), args)
+    named_query = named_queries()[args.name]
+    defaults = parameters(named_query)
+    if unknown := dict(args.set).keys() - defaults.keys():
+        raise SystemExit(f"{args.name} takes {sorted(defaults)}, not {sorted(unknown)}")
+    chosen = {name: _read_like(defaults[name], text) for name, text in args.set}
+    save_or_show(named_query(spark, args.data_dir, **chosen), args)
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Answer every dashboard panel from stored Gold, and publish the answers together."""
+    print(export_dashboard(GoldTables.under(spark, args.gold), args.output))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -72,19 +93,39 @@ def score_risk(spark: SparkSession, args: Namespace) -> None:
 _QUERY = [
     option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"),
     location("--data-dir", "the folder that holds the input tables"),
+    option(
+        "--set",
+        "parameters of the query",
+        nargs="+",
+        default=[],
+        type=assignment,
+        metavar="NAME=VALUE",
+    ),
 ]
 _SQL = [
     option("statement", "the query"),
-    option("--view", "define a view first", action="append", default=[], type=assignment, metavar="NAME=SQL"),
+    option(
+        "--view",
+        "define a view first",
+        action="append",
+        default=[],
+        type=assignment,
+        metavar="NAME=SQL",
+    ),
     option("--table", "save the answer as a catalog table of this name"),
 ]
 _DEFINITIONS = location("--definitions", "the table of saved charts")
 _MODEL = location("--model", "the model's folder")
-_CUTOFF = option("--cutoff", "learn from rows before this time", type=datetime.fromisoformat, required=True)
-_SINCE = option("--since", "score the hours from this time", type=datetime.fromisoformat, required=True)
+_CUTOFF = option(
+    "--cutoff", "learn from rows before this time", type=datetime.fromisoformat, required=True
+)
+_SINCE = option(
+    "--since", "score the hours from this time", type=datetime.fromisoformat, required=True
+)
 
 COMMANDS = (
     Command("query", query, [*_QUERY, SAVE_OR_SHOW]),
+    Command("dashboard", dashboard, [GOLD, OUTPUT]),
     Command("sql", sql, [GOLD, *_SQL, SAVE_OR_SHOW]),
     Command("charts", charts, [GOLD, _DEFINITIONS, SAVE_OR_SHOW]),
     Command("drift", drift, [GOLD, DATABASE, SAVE_OR_SHOW]),

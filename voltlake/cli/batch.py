@@ -17,6 +17,7 @@ from voltlake.cli.options import (
     chosen_database,
     chosen_silver,
     chosen_topic,
+    gold_for_writing,
     location,
     option,
     required_database,
@@ -26,17 +27,22 @@ from voltlake.jobs import compaction, gold
 from voltlake.jobs.backlog import EventTable
 from voltlake.jobs.declared_tables import load_window_tables
 from voltlake.jobs.edits import Delete, Update, apply_edits
-from voltlake.jobs.gold import GoldTables
-from voltlake.jobs.quarantine import clean_with_quarantine, store_dead_letters
+from voltlake.jobs.quarantine import (
+    DEAD_LETTERS,
+    clean_with_quarantine,
+    redrive_dead_letters,
+    store_dead_letters,
+)
 from voltlake.operators.gold import VEHICLE_KEY
 from voltlake.operators.messages import encode_events
 from voltlake.sources.files import read_files
+from voltlake.sources.releases import exclusive_run
 
 
 def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
     """Recompute both Gold tables from all of Silver, in place and in the database."""
-    tables = GoldTables.under(spark, args.gold)
-    gold.rebuild_gold(chosen_silver(spark, args), tables, chosen_database(spark, args))
+    with gold_for_writing(spark, args) as tables:
+        gold.rebuild_gold(chosen_silver(spark, args), tables, chosen_database(spark, args))
 
 
 def refresh_gold(spark: SparkSession, args: Namespace) -> None:
@@ -53,20 +59,22 @@ def refresh_gold(spark: SparkSession, args: Namespace) -> None:
 
 def merge_load(spark: SparkSession, args: Namespace) -> None:
     """Merge a numbered load of new Silver rows into both Gold tables."""
-    if not gold.merge_load(chosen_silver(spark, args), args.load, GoldTables.under(spark, args.gold)):
-        print(f"load {args.load} had been applied already")
+    with gold_for_writing(spark, args) as tables:
+        if not gold.merge_load(chosen_silver(spark, args), args.load, tables):
+            print(f"load {args.load} had been applied already")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Restate a range of Gold days, counting identical Silver rows once."""
-    tables = GoldTables.under(spark, args.gold)
-    gold.backfill_days(chosen_silver(spark, args), tables, args.first_day, args.last_day)
+    with gold_for_writing(spark, args) as tables:
+        gold.backfill_days(chosen_silver(spark, args), tables, args.first_day, args.last_day)
 
 
 def edit_gold(spark: SparkSession, args: Namespace) -> None:
     """Delete or update rows of the per-vehicle Gold table."""
     edit = Delete(args.where) if args.delete else Update(args.where, dict(args.set))
-    (touched,) = apply_edits(GoldTables.under(spark, args.gold).vehicle, [edit], VEHICLE_KEY)
+    with gold_for_writing(spark, args) as tables:
+        (touched,) = apply_edits(tables.vehicle, [edit], VEHICLE_KEY)
     print(f"{touched} rows touched")
 
 
@@ -94,6 +102,11 @@ def dead_letters(spark: SparkSession, args: Namespace) -> None:
     stored.groupBy("reason").count().show()
 
 
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Mend the stored dead letters that can be mended, and publish them to the topic again."""
+    redrive_dead_letters(read_files(spark, args.letters, DEAD_LETTERS), chosen_topic(args))
+
+
 def store_events(spark: SparkSession, args: Namespace) -> None:
     """Build a table with the latest delivery of each Silver event, ready for backlog merges."""
     EventTable(spark, args.events, args.keyless).create(chosen_silver(spark, args))
@@ -102,7 +115,8 @@ def store_events(spark: SparkSession, args: Namespace) -> None:
 def merge_backlog(spark: SparkSession, args: Namespace) -> None:
     """Merge a Bronze backlog into the event table, replacing redelivered events."""
     backlog = read_files(spark, args.bronze, schemas.BRONZE)
-    EventTable(spark, args.events, args.keyless).merge(backlog, args.name)
+    with exclusive_run(spark, args.events):
+        EventTable(spark, args.events, args.keyless).merge(backlog, args.name)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -114,12 +128,19 @@ def _edit_options(parser: ArgumentParser) -> None:
     parser.add_argument("--where", required=True, metavar="SQL", help="the rows to edit")
     change = parser.add_mutually_exclusive_group(required=True)
     change.add_argument("--delete", action="store_true", help="remove them")
-    change.add_argument("--set", nargs="+", type=assignment, metavar="COLUMN=SQL", help="update them")
+    change.add_argument(
+        "--set", nargs="+", type=assignment, metavar="COLUMN=SQL", help="update them"
+    )
 
 
 _RETRIES = [
     option("--retries", "further attempts after a failure (default 1)", type=int, default=1),
-    option("--retry-delay", "seconds before each (default %(default)s)", type=float, default=gold.RETRY_DELAY_SECONDS),
+    option(
+        "--retry-delay",
+        "seconds before each (default %(default)s)",
+        type=float,
+        default=gold.RETRY_DELAY_SECONDS,
+    ),
 ]
 _LOAD = option("--load", "the load's number", type=int, required=True)
 _DAYS = [
@@ -128,12 +149,15 @@ _DAYS = [
 ]
 _REFUSED = location("--refused", "the folder for rows that do not fit their table")
 _REJECTS = location("--rejects", "the quarantine folder")
+_LETTERS = location("--letters", "the folder that dead-letters wrote")
 _EVENTS = [
     location("--events", "the table with one row per event"),
     location("--keyless", "the folder for rows without an event id or time"),
 ]
 _BACKLOG_NAME = option("--name", "a name for this backlog", required=True)
-_FILE_BYTES = option("--file-bytes", "the file size to aim for", type=int, default=compaction.TARGET_FILE_BYTES)
+_FILE_BYTES = option(
+    "--file-bytes", "the file size to aim for", type=int, default=compaction.TARGET_FILE_BYTES
+)
 
 COMMANDS = (
     Command("rebuild-gold", rebuild_gold, [SILVER, GOLD, DATABASE]),
@@ -145,6 +169,7 @@ COMMANDS = (
     Command("publish", publish, [SILVER, topic_options]),
     Command("quarantine", quarantine, [BRONZE, SILVER, _REJECTS]),
     Command("dead-letters", dead_letters, [topic_options, OUTPUT]),
+    Command("redrive", redrive, [_LETTERS, topic_options]),
     Command("store-events", store_events, [SILVER, *_EVENTS]),
     Command("merge-backlog", merge_backlog, [BRONZE, *_EVENTS, _BACKLOG_NAME]),
     Command("compact", compact, [SILVER, OUTPUT, _FILE_BYTES]),

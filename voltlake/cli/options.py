@@ -2,15 +2,17 @@
 
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake import schemas
+from voltlake.jobs.gold import GoldTables
 from voltlake.sources.database import URL_VARIABLE, Database
 from voltlake.sources.files import read_files
-from voltlake.sources.releases import Releases
+from voltlake.sources.releases import Releases, exclusive_run
 from voltlake.sources.topic import DEFAULT_TOPIC_NAME, BrokerTopic, FolderTopic, Topic
 from voltlake.streaming.running import DRAIN
 
@@ -19,7 +21,7 @@ Option = Callable[[ArgumentParser], object]
 
 @dataclass(frozen=True)
 class Command:
-    """A subcommand. The docstring of ``run`` is its help, and what ``run`` returns its exit status."""
+    """A subcommand. The docstring of ``run`` is its help, and the result its exit status."""
 
     name: str
     run: Callable[[SparkSession, Namespace], int | None]
@@ -35,9 +37,9 @@ def location(name: str, summary: str) -> Option:
 
 
 def assignment(text: str) -> tuple[str, str]:
-    """Split ``NAME=SQL`` at the first equals sign."""
-    name, sql = text.split("=", 1)
-    return name.strip(), sql
+    """Split ``NAME=VALUE`` at the first equals sign."""
+    name, value = text.split("=", 1)
+    return name.strip(), value
 
 
 BRONZE = location("--bronze", "the Bronze folder")
@@ -45,7 +47,9 @@ SILVER = location("--silver", "the Silver folder")
 GOLD = location("--gold", "the folder that holds both Gold tables")
 CHECKPOINT = location("--checkpoint", "the stream's own checkpoint folder")
 OUTPUT = location("--output", "the folder to write")
-SAVE_OR_SHOW = option("--output", "a new folder for the result; without it, the first rows are shown", metavar="URI")
+SAVE_OR_SHOW = option(
+    "--output", "a new folder for the result; without it, the first rows are shown", metavar="URI"
+)
 DATABASE = option("--jdbc-url", f"the serving database; by default ${URL_VARIABLE}", metavar="URL")
 
 
@@ -61,10 +65,18 @@ def trigger(default_seconds: int) -> Option:
     def add(parser: ArgumentParser) -> None:
         pace = parser.add_mutually_exclusive_group()
         pace.add_argument(
-            "--every", type=int, default=default_seconds, metavar="SECONDS", help="the time between batches (default %(default)s)"
+            "--every",
+            type=int,
+            default=default_seconds,
+            metavar="SECONDS",
+            help="the time between batches (default %(default)s)",
         )
         pace.add_argument(
-            "--drain", dest="every", action="store_const", const=DRAIN, help="stop when the input is used up"
+            "--drain",
+            dest="every",
+            action="store_const",
+            const=DRAIN,
+            help="stop when the input is used up",
         )
 
     return add
@@ -81,6 +93,13 @@ def chosen_silver(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_files(spark, Releases(spark, args.silver).resolve(), schemas.SILVER)
 
 
+@contextmanager
+def gold_for_writing(spark: SparkSession, args: Namespace) -> Iterator[GoldTables]:
+    """The Gold tables, held against every other command that writes them."""
+    with exclusive_run(spark, args.gold):
+        yield GoldTables.under(spark, args.gold)
+
+
 def chosen_database(spark: SparkSession, args: Namespace) -> Database | None:
     url = args.jdbc_url or os.environ.get(URL_VARIABLE)
     return Database.at(spark, url) if url else None

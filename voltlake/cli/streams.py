@@ -15,12 +15,12 @@ from voltlake.cli.options import (
     Command,
     chosen_database,
     chosen_topic,
+    gold_for_writing,
     location,
     option,
     topic_options,
     trigger,
 )
-from voltlake.jobs.gold import GoldTables
 from voltlake.sources.files import stream_files
 from voltlake.streaming import aggregates, layers
 from voltlake.streaming.battery_alerts import BatteryAlertStream
@@ -66,6 +66,16 @@ def chain(spark: SparkSession, args: Namespace) -> int:
     return 1 if counts.empty_layers else 0
 
 
+def status(spark: SparkSession, args: Namespace) -> int:
+    """Show where each streamed layer lies and count all layers. Fails if a layer is empty."""
+    lake = Lake(spark, args.root)
+    for name in STAGES:
+        print(f"{name}: {lake.stage(name).data}")
+    counts = lake.counts()
+    print(counts)
+    return 1 if counts.empty_layers else 0
+
+
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Run the Bronze and Silver streams under one root until either stops."""
     streams = Lake(spark, args.root).start(chosen_topic(args))
@@ -91,8 +101,9 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 
 def upsert_gold(spark: SparkSession, args: Namespace) -> None:
     """Stream Bronze straight into both Gold tables."""
-    gold = GoldTables.under(spark, args.gold)
-    layers.start_gold_upserts(_bronze(spark, args), gold, args.checkpoint, args.every).awaitTermination()
+    bronze = _bronze(spark, args)
+    with gold_for_writing(spark, args) as gold:
+        layers.start_gold_upserts(bronze, gold, args.checkpoint, args.every).awaitTermination()
 
 
 def vehicle_windows(spark: SparkSession, args: Namespace) -> None:
@@ -106,19 +117,25 @@ def vehicle_windows(spark: SparkSession, args: Namespace) -> None:
 def fleet_windows(spark: SparkSession, args: Namespace) -> None:
     """Keep the fleet's one-minute windows current."""
     silver = _silver(spark, args)
-    aggregates.start_fleet_windows(silver, args.output, args.checkpoint, args.every).awaitTermination()
+    aggregates.start_fleet_windows(
+        silver, args.output, args.checkpoint, args.every
+    ).awaitTermination()
 
 
 def latest_state(spark: SparkSession, args: Namespace) -> None:
     """Keep each vehicle's newest reading."""
     silver = _silver(spark, args)
-    aggregates.start_latest_state(silver, args.output, args.checkpoint, args.every).awaitTermination()
+    aggregates.start_latest_state(
+        silver, args.output, args.checkpoint, args.every
+    ).awaitTermination()
 
 
 def ingest_health(spark: SparkSession, args: Namespace) -> None:
     """Keep the topic's volume and accepted share in sliding windows."""
     messages = chosen_topic(args).stream(spark)
-    aggregates.start_ingest_health(messages, args.output, args.checkpoint, args.every).awaitTermination()
+    aggregates.start_ingest_health(
+        messages, args.output, args.checkpoint, args.every
+    ).awaitTermination()
 
 
 def trips(spark: SparkSession, args: Namespace) -> None:
@@ -147,24 +164,41 @@ _UPSERTING = [
     option("--max-files", "the most input files per batch", type=int),
 ]
 _CLEANING = [
-    option("--max-files", "the most input files per batch; 0 for all (default 1)", type=int, default=1),
+    option(
+        "--max-files", "the most input files per batch; 0 for all (default 1)", type=int, default=1
+    ),
     option("--oldest-first", "take the oldest files first, not the newest", action="store_true"),
     option("--strict", "also drop rows that lack an id or an event time", action="store_true"),
 ]
 _LATENESS = [
     location("--late", "the folder for rows that came too late"),
-    option("--lateness", "seconds for which a window stays open", type=int, default=VehicleWindowStream.lateness_seconds),
-    option("--close", "the input has ended: drain it and emit the open windows", action="store_true"),
+    option(
+        "--lateness",
+        "seconds for which a window stays open",
+        type=int,
+        default=VehicleWindowStream.lateness_seconds,
+    ),
+    option(
+        "--close", "the input has ended: drain it and emit the open windows", action="store_true"
+    ),
 ]
 _BATTERY_LIMITS = [
-    option("--low", "alert below this percentage", type=int, default=BatteryAlertStream.low_percent),
-    option("--recovered", "close the alert from this percentage", type=int, default=BatteryAlertStream.recovered_percent),
+    option(
+        "--low", "alert below this percentage", type=int, default=BatteryAlertStream.low_percent
+    ),
+    option(
+        "--recovered",
+        "close the alert from this percentage",
+        type=int,
+        default=BatteryAlertStream.recovered_percent,
+    ),
 ]
 
 COMMANDS = (
     Command("land", land, [topic_options, BRONZE, *_APPENDING]),
     Command("clean", clean, [BRONZE, SILVER, *_APPENDING, *_CLEANING]),
     Command("chain", chain, [topic_options, _ROOT, DATABASE]),
+    Command("status", status, [_ROOT]),
     Command("follow", follow, [topic_options, _ROOT]),
     Command("reset", reset, [_ROOT, option("stage", "the first stage to replay", choices=STAGES)]),
     Command("deduplicate", deduplicate, [BRONZE, SILVER, _KEYLESS, *_UPSERTING]),
@@ -172,7 +206,9 @@ COMMANDS = (
     Command("vehicle-windows", vehicle_windows, [SILVER, OUTPUT, *_UPSERTING, *_LATENESS]),
     Command("fleet-windows", fleet_windows, [SILVER, OUTPUT, *_UPSERTING]),
     Command("latest-state", latest_state, [SILVER, OUTPUT, *_UPSERTING]),
-    Command("ingest-health", ingest_health, [topic_options, OUTPUT, CHECKPOINT, trigger(UPSERT_SECONDS)]),
+    Command(
+        "ingest-health", ingest_health, [topic_options, OUTPUT, CHECKPOINT, trigger(UPSERT_SECONDS)]
+    ),
     Command("trips", trips, [SILVER, OUTPUT, *_UPSERTING]),
     Command("outage-alerts", outage_alerts, [SILVER, OUTPUT, *_UPSERTING]),
     Command("battery-alerts", battery_alerts, [SILVER, OUTPUT, *_UPSERTING, *_BATTERY_LIMITS]),

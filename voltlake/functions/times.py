@@ -49,6 +49,15 @@ def next_boundary(ts: ColumnOrName, seconds: int) -> Column:
     return slot_start(slot_of(ts, seconds) + 1, seconds)
 
 
+def slot_bit(ts: ColumnOrName, seconds: int, period: int) -> Column:
+    """One bit for the slot of ``seconds`` that holds ``ts``, among up to 64 in a ``period``.
+
+    The bitwise OR of these counts a period's distinct slots without shuffling a row for each.
+    """
+    position = F.pmod(slot_of(ts, seconds), F.lit(period // seconds)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
 def utc_date(ts: ColumnOrName) -> Column:
     """The UTC calendar day of ``ts``."""
     return F.date_from_unix_date(slot_of(ts, DAY).cast("int"))

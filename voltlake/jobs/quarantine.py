@@ -13,8 +13,9 @@ from voltlake.operators.cleaning import (
     rejected_rows,
     to_silver,
 )
-from voltlake.operators.messages import dead_letters
+from voltlake.operators.messages import dead_letters, encode_bronze, mend_dead_letters
 from voltlake.sources.files import read_files
+from voltlake.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +35,13 @@ class CleaningCounts:
 def clean_with_quarantine(
     bronze: DataFrame, silver_path: str, quarantine_path: str, checks: RangeChecks = DEFAULT_CHECKS
 ) -> CleaningCounts:
-    """Write each Bronze row to Silver or to the quarantine, replacing both, and count what is there."""
+    """Write each Bronze row to Silver or to the quarantine, replacing both, and count them."""
     spark = bronze.sparkSession
     to_silver(bronze, checks).write.mode("overwrite").parquet(silver_path)
     rejected_rows(bronze, checks).write.mode("overwrite").parquet(quarantine_path)
-    by_reason = dict(read_files(spark, quarantine_path, REJECTS).groupBy("reason").count().collect())
+    by_reason = dict(
+        read_files(spark, quarantine_path, REJECTS).groupBy("reason").count().collect()
+    )
     counts = CleaningCounts(
         read=bronze.count(),
         accepted=read_files(spark, silver_path, schemas.SILVER).count(),
@@ -52,3 +55,8 @@ def store_dead_letters(messages: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by the damaged messages, bytes unchanged, and return them as stored."""
     dead_letters(messages).write.mode("overwrite").parquet(path)
     return read_files(messages.sparkSession, path, DEAD_LETTERS)
+
+
+def redrive_dead_letters(letters: DataFrame, topic: Topic) -> None:
+    """Publish the events that can be mended from stored dead letters, as sound messages."""
+    topic.publish(encode_bronze(mend_dead_letters(letters)))

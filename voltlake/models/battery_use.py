@@ -35,7 +35,9 @@ def _sums_per_vehicle(silver: DataFrame) -> DataFrame:
             F.count("*").alias("step_count"),
             F.sum(used).alias("percent_used"),
             F.array(*map(F.sum, terms)).alias("terms"),
-            F.array(*(F.sum(term * other) for term in terms for other in [*terms, used])).alias("equations"),
+            F.array(*(F.sum(term * other) for term in terms for other in [*terms, used])).alias(
+                "equations"
+            ),
         )
     )
 
@@ -60,7 +62,9 @@ def fit_battery_use(silver: DataFrame) -> tuple[BatteryUseModel, DataFrame]:
     per_vehicle = materialize(_sums_per_vehicle(silver))
     model = _solve(per_vehicle)
     log.info("fitted %s", model)
-    expected = sum(F.col("terms")[at] * coefficient for at, coefficient in enumerate(astuple(model)))
+    expected = sum(
+        F.col("terms")[at] * coefficient for at, coefficient in enumerate(astuple(model))
+    )
     return model, per_vehicle.select(
         "vehicle_id", "step_count", "percent_used", expected.alias("percent_expected")
     )

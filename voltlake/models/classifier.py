@@ -19,8 +19,8 @@ def fit_classifier(
     """Learn the chance that the boolean column ``label`` is true.
 
     ``archetypes`` names the feature columns, each with its value in a typical false and a typical
-    true case. Those two cases join the examples as a weak prior, so that a history that is empty, or
-    has one outcome only, still gives a model that points the right way.
+    true case. Those two cases join the examples as a weak prior, so that a history that is empty,
+    or has one outcome only, still gives a model that points the right way.
     """
     features = list(archetypes)
     outcome = F.col("id")
@@ -37,4 +37,6 @@ def fit_classifier(
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add ``name``: the model's chance that the label is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).select(
+        *rows.columns, vector_to_array("probability")[1].alias(name)
+    )

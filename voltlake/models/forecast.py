@@ -28,14 +28,18 @@ def _mean_of_others(*alike: Column) -> Column:
 
 
 def forecast_events(
-    silver: DataFrame, train_from: datetime, cutoff: datetime, hours_ahead: int = 10, coverage: float = 0.8
+    silver: DataFrame,
+    train_from: datetime,
+    cutoff: datetime,
+    hours_ahead: int = 10,
+    coverage: float = 0.8,
 ) -> DataFrame:
     """Forecast the hours from ``cutoff`` on from the whole hours between ``train_from`` and then.
 
-    The baseline is the mean at that hour of the day. The forecast is halfway between it and the mean
-    at that hour on days of the same kind, working day or weekend: with a few weeks of history, the
-    sharper mean alone is too noisy. The band comes from the errors that the same rule makes on each
-    training hour when that hour is left out. ``actual_events`` is shown for comparison only.
+    The baseline is the mean at that hour of the day. The forecast is halfway between it and the
+    mean at that hour on days of the same kind, working day or weekend: with a few weeks of history,
+    the sharper mean alone is too noisy. The band comes from the errors that the same rule makes on
+    each training hour when that hour is left out. ``actual_events`` is shown for comparison only.
     """
     cutoff_hours = as_utc(cutoff).timestamp() / HOUR
     first_hour, first_ahead = ceil(as_utc(train_from).timestamp() / HOUR), ceil(cutoff_hours)
@@ -47,7 +51,10 @@ def forecast_events(
     baseline = F.coalesce(_mean_of_others(hour_of_day("hour_ts")), F.lit(0.0))
     same_kind = F.coalesce(_mean_of_others(hour_of_day("hour_ts"), is_weekend("hour_ts")), baseline)
     predicted = counts.withColumns(
-        {"hour_ts": slot_start(hour, HOUR), "known": F.when(hour + 1 <= cutoff_hours, F.col("events"))}
+        {
+            "hour_ts": slot_start(hour, HOUR),
+            "known": F.when(hour + 1 <= cutoff_hours, F.col("events")),
+        }
     ).withColumns({"baseline_events": baseline, "forecast_events": (baseline + same_kind) / 2})
 
     # Busy hours miss by more than quiet ones, about as the square root of their count.

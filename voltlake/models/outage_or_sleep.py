@@ -1,10 +1,10 @@
 """Tell real outages from ordinary sleep among a vehicle's telemetry gaps.
 
 Nobody labels gaps, but some label themselves: a vehicle that fell silent at speed, or came back
-further down the road, was not asleep. From these *proven* outages a classifier learns what an outage
-looks like against the vehicle's own habits. It never sees speed or odometer, so it carries over to
-vehicles that were cut off while standing. This is learning from positive and unlabelled examples
-(Elkan and Noto, 2008).
+further down the road, was not asleep. From these *proven* outages a classifier learns what an
+outage looks like against the vehicle's own habits. It never sees speed or odometer, so it carries
+over to vehicles that were cut off while standing. This is learning from positive and unlabelled
+examples (Elkan and Noto, 2008).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,11 @@ from voltlake.operators.readings import MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, at
 from voltlake.sources.scratch import materialize
 
 # Each feature in a typical sleep, and in a typical outage.
-_ARCHETYPES = {"usual_presence": (0.0, 1.0), "log_hours": (2.0, -1.0), "log_hours_over_usual": (0.0, -2.0)}
+_ARCHETYPES = {
+    "usual_presence": (0.0, 1.0),
+    "log_hours": (2.0, -1.0),
+    "log_hours_over_usual": (0.0, -2.0),
+}
 _REGULARIZATION = 0.01
 _MIN_UNSEEN_MILES = 0.5
 _WEEK_HOURS = WEEK // HOUR

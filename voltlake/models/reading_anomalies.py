@@ -72,7 +72,7 @@ def _scatter(variance: Column, sensor: str) -> Column:
 
 
 def _norms(steps: DataFrame) -> DataFrame:
-    """Per vehicle, its usual speed and each sensor's change per mile, with the scatter about them."""
+    """Per vehicle, its usual speed and each sensor's change per mile, with their scatter."""
     observed = _observations()
     totals = materialize(
         steps.groupBy("vehicle_id").agg(
@@ -81,13 +81,18 @@ def _norms(steps: DataFrame) -> DataFrame:
             *(F.count(value).alias(f"{name}_count") for name, value in observed.items()),
         )
     )
-    fleet = totals.agg(*(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in observed))
+    fleet = totals.agg(
+        *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in observed)
+    )
     mean = {
         name: (F.coalesce(f"{name}_sum", F.lit(0)) + _FLEET_WEIGHT * (fleet_mean or 0.0))
         / (F.col(f"{name}_count") + _FLEET_WEIGHT)
         for name, fleet_mean in zip(observed, fleet.first())
     }
-    norm = [mean["speed"].alias("usual_speed"), _scatter(mean["speed_squared"] - mean["speed"] ** 2, "speed")]
+    norm = [
+        mean["speed"].alias("usual_speed"),
+        _scatter(mean["speed_squared"] - mean["speed"] ** 2, "speed"),
+    ]
     for sensor in _FASTEST_CHANGE:
         by_miles = mean[f"{sensor}_by_miles"]
         per_mile = F.coalesce(F.try_divide(by_miles, mean[f"{sensor}_miles_squared"]), F.lit(0.0))
@@ -101,7 +106,8 @@ def _norms(steps: DataFrame) -> DataFrame:
 def _sensor_score(sensor: str) -> Column:
     """A wrong value upsets the steps on both its sides, a sound neighbour of one only one."""
     surprises = [
-        F.abs(step[sensor] - F.col(f"{sensor}_per_mile") * step["miles"]) / F.col(f"{sensor}_scatter")
+        F.abs(step[sensor] - F.col(f"{sensor}_per_mile") * step["miles"])
+        / F.col(f"{sensor}_scatter")
         for step in (F.col("step_in"), F.col("step_out"))
     ]
     return F.coalesce(F.least(*surprises), F.lit(0.0))
@@ -114,9 +120,13 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     """
     steps = materialize(_with_steps(silver))
     too_fast = (F.col("speed_mph") - F.col("usual_speed")) / F.col("speed_scatter")
-    scores = {"speed": F.greatest(too_fast, F.lit(0.0))} | {it: _sensor_score(it) for it in _FASTEST_CHANGE}
+    scores = {"speed": F.greatest(too_fast, F.lit(0.0))} | {
+        it: _sensor_score(it) for it in _FASTEST_CHANGE
+    }
     highest = F.col("anomaly_score")
-    suspect = F.coalesce(*(F.when(F.col(f"{sensor}_score") == highest, sensor) for sensor in scores))
+    suspect = F.coalesce(
+        *(F.when(F.col(f"{sensor}_score") == highest, sensor) for sensor in scores)
+    )
     return (
         join_lookup(steps, _norms(steps), ["vehicle_id"], weight="readings")
         .select(
@@ -126,5 +136,7 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
             *(score.alias(f"{sensor}_score") for sensor, score in scores.items()),
             F.greatest(*scores.values()).alias("anomaly_score"),
         )
-        .withColumns({"is_anomaly": highest > threshold, "suspect": F.when(highest > threshold, suspect)})
+        .withColumns(
+            {"is_anomaly": highest > threshold, "suspect": F.when(highest > threshold, suspect)}
+        )
     )

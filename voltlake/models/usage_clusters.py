@@ -56,7 +56,7 @@ def _centre() -> Column:
 
 
 def _equal_groups(vehicles: DataFrame, count: int, clusters: int) -> list[Centre]:
-    """The centres of groups of equal size cut by moving share; earlier groups take the remainder."""
+    """The centres of equal groups cut by moving share; earlier groups take the remainder."""
     size, larger = divmod(count, clusters)
     index = F.col("position") - 1
     group = F.when(index < larger * (size + 1), whole_quotient(index, size + 1)).otherwise(
@@ -82,10 +82,11 @@ def cluster_vehicles(
 ) -> DataFrame:
     """Each vehicle's usage features and ``cluster_id``, by k-means.
 
-    The search starts from equal groups by moving share and can only improve on them. Unlike a random
-    start, which is all that MLlib offers, this gives the same profiles under the same numbers
-    however the rows are partitioned. Each iteration is one aggregate over one row per vehicle, and
-    the search ends when ``settled_share`` of the vehicles are nearest to their own cluster's mean.
+    The search starts from equal groups by moving share and can only improve on them. Unlike a
+    random start, which is all that MLlib offers, this gives the same profiles under the same
+    numbers however the rows are partitioned. Each iteration is one aggregate over one row per
+    vehicle, and the search ends when ``settled_share`` of the vehicles are nearest to their own
+    cluster's mean.
     """
     vehicles = materialize(usage_features(silver))
     count = vehicles.count()
@@ -96,7 +97,12 @@ def cluster_vehicles(
     for _ in range(max_iterations):
         nearest = _nearest(centres)
         stays = F.count_if(F.col("cluster") == assignment).alias("stays")
-        found = sorted(vehicles.withColumn("cluster", nearest).groupBy("cluster").agg(_centre(), stays).collect())
+        found = sorted(
+            vehicles.withColumn("cluster", nearest)
+            .groupBy("cluster")
+            .agg(_centre(), stays)
+            .collect()
+        )
         if sum(cluster["stays"] for cluster in found) >= settled_share * count:
             log.info("usage profiles over %s: %s", FEATURES, centres)
             return vehicles.withColumn("cluster_id", assignment)

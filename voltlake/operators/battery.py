@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.times import DAY, HOUR, MINUTE, hours_between, slot_of, slot_start, within
+from voltlake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    hours_between,
+    shift,
+    slot_of,
+    slot_start,
+    within,
+)
 from voltlake.operators.curves import simplify_curves
 from voltlake.operators.ranking import with_rank
 from voltlake.operators.readings import (
@@ -15,6 +24,11 @@ from voltlake.operators.readings import (
 )
 from voltlake.operators.sequences import runs, with_neighbours
 
+# The period in which electricity is usually metered.
+LOAD_PERIOD_SECONDS = 15 * MINUTE
+MAX_HOLE_MINUTES = 15
+CURVE_TOLERANCE = 2.0
+
 
 def charging_sessions(
     silver: DataFrame, min_gain: int = 5, max_pause_seconds: int = MAX_PAUSE_SECONDS
@@ -31,7 +45,10 @@ def charging_sessions(
 
     gain = F.col("last_battery_percent") - F.col("first_battery_percent")
     stands = runs(
-        readings(silver, "speed_mph", "battery_percent"), per_vehicle(), keeps_standing, keep=gain >= min_gain
+        readings(silver, "speed_mph", "battery_percent"),
+        per_vehicle(),
+        keeps_standing,
+        keep=gain >= min_gain,
     )
     return stands.select(
         "vehicle_id",
@@ -40,7 +57,32 @@ def charging_sessions(
         F.col("first_battery_percent").alias("start_percent"),
         F.col("last_battery_percent").alias("end_percent"),
         F.col("length").alias("readings"),
-        F.try_divide(gain, hours_between("first_event_ts", "last_event_ts")).alias("percent_per_hour"),
+        F.try_divide(gain, hours_between("first_event_ts", "last_event_ts")).alias(
+            "percent_per_hour"
+        ),
+    )
+
+
+def charging_load(sessions: DataFrame, period_seconds: int = LOAD_PERIOD_SECONDS) -> DataFrame:
+    """Per period with charging, the vehicles plugged in and the percent that they gain together.
+
+    Each of the :func:`charging_sessions` is spread over the periods that it overlaps, at its mean
+    rate. ``mean_charging`` is the number of vehicles charging at an average moment of the period.
+    """
+    start, end = F.col("period_start"), shift("period_start", period_seconds)
+    slots = F.sequence(*(slot_of(it, period_seconds) for it in ("session_start", "session_end")))
+    hours = hours_between(F.greatest("session_start", start), F.least("session_end", end))
+    return (
+        sessions.withColumn("slot", F.explode(slots))
+        .withColumn("period_start", slot_start(F.col("slot"), period_seconds))
+        .where(hours > 0)
+        .groupBy("period_start")
+        .agg(
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.count("*").alias("sessions"),
+            (F.sum(hours) * HOUR / period_seconds).alias("mean_charging"),
+            F.sum(hours * F.col("percent_per_hour")).alias("percent_gained"),
+        )
     )
 
 
@@ -82,7 +124,7 @@ def _battery_series(vehicle_gold: DataFrame) -> DataFrame:
     return vehicle_gold.select("vehicle_id", "minute_ts", "min_battery_percent").dropna()
 
 
-def fill_minutes(vehicle_gold: DataFrame, max_hole_minutes: int = 15) -> DataFrame:
+def fill_minutes(vehicle_gold: DataFrame, max_hole_minutes: int = MAX_HOLE_MINUTES) -> DataFrame:
     """Each vehicle's battery per minute, with short holes ``filled`` along a straight line."""
     minute, level = slot_of("minute_ts", MINUTE), F.col("min_battery_percent")
     apart = minute - slot_of("previous.minute_ts", MINUTE)
@@ -101,7 +143,9 @@ def fill_minutes(vehicle_gold: DataFrame, max_hole_minutes: int = 15) -> DataFra
     )
 
 
-def simplify_battery_curves(vehicle_gold: DataFrame, tolerance: float = 2) -> DataFrame:
+def simplify_battery_curves(
+    vehicle_gold: DataFrame, tolerance: float = CURVE_TOLERANCE
+) -> DataFrame:
     """The minutes that keep each vehicle's battery line within ``tolerance`` percentage points."""
     points = _battery_series(vehicle_gold).select(
         F.col("vehicle_id").alias("curve"),

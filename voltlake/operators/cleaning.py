@@ -9,7 +9,8 @@ from voltlake import schemas
 from voltlake.functions.columns import holds, present
 from voltlake.functions.times import parse_instant
 
-EVENT_KEY = ("event_id", "event_ts")
+# The time comes first because it sorts much faster than ids that share a long prefix.
+EVENT_KEY = ("event_ts", "event_id")
 REJECT_REASONS = ("no_payload", "battery_null", "battery_range", "speed_null", "speed_negative")
 
 _TIE_BREAKERS = ("vehicle_id", "source", "battery_percent", "speed_mph", "odometer_miles")
@@ -87,8 +88,7 @@ def one_delivery_per_event(silver: DataFrame, *, latest: bool = False) -> DataFr
     each task sends one delivery per event however many copies it reads.
     """
     by_arrival = (F.desc_nulls_last if latest else F.asc_nulls_last)("ingest_ts")
-    # The time comes first because it sorts much faster than ids that share a long prefix.
-    deliveries = Window.partitionBy("event_ts", "event_id").orderBy(
+    deliveries = Window.partitionBy(*EVENT_KEY).orderBy(
         by_arrival, *map(F.asc_nulls_last, _TIE_BREAKERS)
     )
     return (

@@ -11,6 +11,7 @@ from voltlake.functions.times import (
     floor_time,
     micros_between,
     seconds_between,
+    slot_bit,
     slot_of,
     slot_start,
     utc_date,
@@ -62,12 +63,11 @@ def telemetry_gaps(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS
 def reporting_completeness(silver: DataFrame) -> DataFrame:
     """Per vehicle and day, how many ten-second slots of its active minutes hold a reading."""
     slots_per_minute = MINUTE // POLL_SECONDS
-    slot = F.pmod(slot_of("event_ts", POLL_SECONDS), F.lit(slots_per_minute)).cast("int")
-    slot_bit = F.call_function("shiftleft", F.lit(1), slot)
+    heard = F.bit_count(F.bit_or(slot_bit("event_ts", POLL_SECONDS, MINUTE)))
     minutes = (
         attributable(silver)
         .groupBy("vehicle_id", floor_time("event_ts", MINUTE).alias("minute_ts"))
-        .agg(F.bit_count(F.bit_or(slot_bit)).alias("heard"), F.count("*").alias("row_count"))
+        .agg(heard.alias("heard"), F.count("*").alias("row_count"))
     )
     return minutes.groupBy("vehicle_id", utc_date("minute_ts").alias("day")).agg(
         F.count("*").alias("active_minutes"),
@@ -146,7 +146,9 @@ def source_outages(silver: DataFrame, drop_factor: int = 10, min_slots: int = 2)
     )
 
 
-def volume_anomalies(silver: DataFrame, baseline_minutes: int = 60, deviations: int = 3) -> DataFrame:
+def volume_anomalies(
+    silver: DataFrame, baseline_minutes: int = 60, deviations: int = 3
+) -> DataFrame:
     """Minutes whose number of arrivals is a 'spike' or a 'drop' against the minutes before.
 
     Silent minutes count as 0. One with a wholly silent baseline cannot be flagged, so only minutes
@@ -154,7 +156,9 @@ def volume_anomalies(silver: DataFrame, baseline_minutes: int = 60, deviations:
     """
     counts, first, last = _arrivals(silver, MINUTE)
     events, in_baseline = F.col("events"), F.col("distance") > 0
-    counts = counts.withColumn("square", events.cast("decimal(14,0)") * events.cast("decimal(14,0)"))
+    counts = counts.withColumn(
+        "square", events.cast("decimal(14,0)") * events.cast("decimal(14,0)")
+    )
     minutes = (
         spread_forward(counts, "slot", range(baseline_minutes + 1))
         .where(F.col("slot").between(first + baseline_minutes, last))

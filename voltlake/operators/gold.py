@@ -11,8 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake import schemas
-from voltlake.functions.columns import ColumnOrName, present, same_keys, weighted_mean
-from voltlake.functions.times import DAY, HOUR, MINUTE, floor_time, in_range, shift
+from voltlake.functions.columns import ColumnOrName, choose, present, same_keys, weighted_mean
+from voltlake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_time,
+    in_range,
+    shift,
+    slot_bit,
+    slot_of,
+    slot_start,
+)
 
 VEHICLE_KEY = ("vehicle_id", "minute_ts")
 
@@ -51,27 +61,36 @@ def rows_of_minutes(silver: DataFrame, start: datetime | None, end: datetime | N
     return silver.where(in_range(F.col("event_ts"), next_full_minute(start), next_full_minute(end)))
 
 
-def _combined_metrics() -> list[Column]:
-    return [
-        weighted_mean("avg_speed_mph", "event_count").alias("avg_speed_mph"),
-        F.max("max_speed_mph").alias("max_speed_mph"),
-        F.min("min_battery_percent").alias("min_battery_percent"),
-        F.sum("event_count").alias("event_count"),
-    ]
+def rows_of_latest_minutes(silver: DataFrame, count: int) -> DataFrame:
+    """The Silver rows behind the ``count`` latest Gold minutes; all rows if there are fewer.
+
+    A pass over the times alone finds the cut, so the scan of the other columns can skip files.
+    """
+    minutes = silver.select(slot_of("event_ts", MINUTE).alias("minute")).dropna().distinct()
+    latest = minutes.orderBy(F.desc("minute")).limit(count)
+    found, oldest = latest.agg(F.count("*"), F.min("minute")).first()
+    if found < count:
+        return silver
+    return silver.where(F.col("event_ts") >= slot_start(F.lit(oldest).cast("long"), MINUTE))
 
 
 def combine_metrics(rows: DataFrame, keys: Sequence[ColumnOrName], *extra: Column) -> DataFrame:
     """Combine vehicle Gold rows per ``keys``, as if their events had been aggregated together."""
-    return rows.groupBy(*keys).agg(*_combined_metrics(), *extra)
+    return rows.groupBy(*keys).agg(
+        weighted_mean("avg_speed_mph", "event_count").alias("avg_speed_mph"),
+        F.max("max_speed_mph").alias("max_speed_mph"),
+        F.min("min_battery_percent").alias("min_battery_percent"),
+        F.sum("event_count").alias("event_count"),
+        *extra,
+    )
 
 
-def combine_fleet_metrics(rows: DataFrame, *extra: Column) -> DataFrame:
+def combine_fleet_metrics(rows: DataFrame) -> DataFrame:
     """Combine fleet Gold rows of the same minute, as if their events had come together."""
     return rows.groupBy("minute_ts").agg(
         weighted_mean("avg_speed_mph_fleet", "total_events").alias("avg_speed_mph_fleet"),
         F.min("min_battery_percent_fleet").alias("min_battery_percent_fleet"),
         F.sum("total_events").alias("total_events"),
-        *extra,
     )
 
 
@@ -137,20 +156,46 @@ def fleet_windows(by_vehicle: DataFrame) -> DataFrame:
     return combine_windows(by_vehicle, [], F.count("vin").alias("total_vehicles"))
 
 
-def roll_up(metrics: DataFrame, keys: Sequence[str], grains: Sequence[str]) -> DataFrame:
-    """Minute metrics at coarser ``grains``, with the number of minutes that had events."""
-    buckets = F.array(
-        *(
-            F.struct(F.lit(grain).alias("grain"), floor_time("minute_ts", GRAINS[grain]).alias("bucket_ts"))
-            for grain in grains
-        )
+def single_event_metrics(silver: DataFrame) -> DataFrame:
+    """Each Silver row as the minute metrics of one event, for roll-ups that can skip the minute."""
+    return silver.select(
+        "vehicle_id",
+        floor_time("event_ts", MINUTE).alias("minute_ts"),
+        F.col("speed_mph").alias("avg_speed_mph"),
+        F.col("speed_mph").alias("max_speed_mph"),
+        F.col("battery_percent").alias("min_battery_percent"),
+        F.lit(1).alias("event_count"),
+    )
+
+
+def roll_up(vehicle_metrics: DataFrame) -> DataFrame:
+    """Minute metrics per hour and per day, at the ``level`` of the vehicle and of the fleet.
+
+    A vehicle's minute may have several rows. Only hours are shuffled, and everything coarser is
+    combined from them, ``active_minutes`` included.
+    """
+    minutes = F.bit_or("minutes").alias("minutes")
+    timed = vehicle_metrics.where(present("minute_ts")).withColumns(
+        {"hour_ts": floor_time("minute_ts", HOUR), "minutes": slot_bit("minute_ts", MINUTE, HOUR)}
+    )
+    at_both_levels = (
+        combine_metrics(timed, ["vehicle_id", "hour_ts"], minutes)
+        .withColumn("level", F.explode(F.lit(["vehicle", "fleet"])))
+        .withColumn("vehicle_id", F.when(F.col("level") == "vehicle", F.col("vehicle_id")))
+    )
+    buckets = {grain: floor_time("hour_ts", GRAINS[grain]) for grain in ("PT1H", "P1D")}
+    at_both_grains = (
+        combine_metrics(at_both_levels, ["level", "vehicle_id", "hour_ts"], minutes)
+        .withColumn("grain", F.explode(F.lit(list(buckets))))
+        .withColumn("bucket_ts", choose("grain", buckets))
     )
-    placed = metrics.where(present("minute_ts")).select("*", F.inline(buckets))
-    return combine_metrics(placed, ["grain", *keys, "bucket_ts"], F.count("*").alias("active_minutes"))
+    active_minutes = F.sum(F.bit_count("minutes")).alias("active_minutes")
+    keys = ["grain", "level", "vehicle_id", "bucket_ts"]
+    return combine_metrics(at_both_grains, keys, active_minutes)
 
 
 def stack_levels(vehicle_rows: DataFrame, fleet_rows: DataFrame) -> DataFrame:
-    """Vehicle and fleet rows in one frame, under the vehicle table's names, told apart by ``level``."""
+    """Vehicle and fleet rows under the vehicle table's names, told apart by ``level``."""
     fleet_rows = fleet_rows.withColumnsRenamed({fleet: own for own, fleet in FLEET_NAMES.items()})
     return vehicle_rows.select(F.lit("vehicle").alias("level"), "*").unionByName(
         fleet_rows.select(F.lit("fleet").alias("level"), "*"), allowMissingColumns=True

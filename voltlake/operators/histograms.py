@@ -122,7 +122,9 @@ def _clip_cells(cells: pd.DataFrame, deviations: float, max_passes: int) -> pd.D
     for number in range(1, max_passes + 2):
         kept = discarded_in == 0
         mean = np.average(middle[kept], weights=size[kept])
-        stddev = np.sqrt(np.average(variance[kept] + (middle[kept] - mean) ** 2, weights=size[kept]))
+        stddev = np.sqrt(
+            np.average(variance[kept] + (middle[kept] - mean) ** 2, weights=size[kept])
+        )
         if number > max_passes:
             break
         reach = deviations * stddev * (1 + _LIMIT_TOLERANCE)
@@ -137,7 +139,10 @@ def _clip_cells(cells: pd.DataFrame, deviations: float, max_passes: int) -> pd.D
             break
         discarded_in[outside] = number
     return cells.assign(
-        split=near_limit & (low < high), discarded_in=discarded_in, kept_mean=origin + mean, kept_stddev=stddev
+        split=near_limit & (low < high),
+        discarded_in=discarded_in,
+        kept_mean=origin + mean,
+        kept_stddev=stddev,
     )
 
 
@@ -153,7 +158,9 @@ def clip_outliers(
         raise ValueError("a limit of less than one deviation could discard every value")
 
     def judge(cells: DataFrame) -> DataFrame:
-        schema = record(cells.schema, split=FLAG, discarded_in=INT, kept_mean=DOUBLE, kept_stddev=DOUBLE)
+        schema = record(
+            cells.schema, split=FLAG, discarded_in=INT, kept_mean=DOUBLE, kept_stddev=DOUBLE
+        )
         return cells.groupBy(*keys).applyInPandas(
             lambda group: _clip_cells(group, deviations, max_passes), schema
         )

@@ -1,14 +1,17 @@
 """Data quality: who sends bad rows, which ids collide, and which sensors misbehave."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import present, share
-from voltlake.functions.times import hours_between, parse_instant
+from voltlake.functions.times import hours_between, parse_instant, seconds_between, utc_date
 from voltlake.operators.cleaning import DEFAULT_CHECKS, RangeChecks
 from voltlake.operators.readings import MAX_PLAUSIBLE_MPH, per_vehicle, readings
 from voltlake.operators.sequences import runs, with_neighbours
 
+# Ids are made from the clock, so it takes the vehicle as well to tell two events apart.
+_EVENT = ("event_id", "vehicle_id", "event_ts")
+
 
 def quality_by_source(bronze: DataFrame, checks: RangeChecks = DEFAULT_CHECKS) -> DataFrame:
     """Per source, how many Bronze rows fail each check, and the share that Silver keeps."""
@@ -36,11 +39,7 @@ def id_collisions(silver: DataFrame) -> DataFrame:
     An event is a distinct vehicle and time. Deduplication keeps one row per id and time, so it
     loses the events of all but one vehicle at each instant.
     """
-    events = (
-        silver.where(present("event_id", "vehicle_id", "event_ts"))
-        .groupBy("event_id", "vehicle_id", "event_ts")
-        .agg(F.count("*").alias("copies"))
-    )
+    events = silver.where(present(*_EVENT)).groupBy(*_EVENT).agg(F.count("*").alias("copies"))
     return (
         events.groupBy("event_id")
         .agg(
@@ -54,6 +53,53 @@ def id_collisions(silver: DataFrame) -> DataFrame:
     )
 
 
+def resend_conflicts(silver: DataFrame) -> DataFrame:
+    """Per day, how many events came more than once, and how many of those disagree with themselves.
+
+    Where deliveries conflict, keeping the first or the last gives different numbers. The longest
+    resend says how long a deduplication has to remember. A null conflicts with nothing.
+    """
+    disagreements = {
+        "resent_events": "ingest_ts",
+        "battery_conflicts": "battery_percent",
+        "speed_conflicts": "speed_mph",
+        "odometer_conflicts": "odometer_miles",
+    }
+    events = (
+        silver.where(present(*_EVENT))
+        .groupBy(*_EVENT)
+        .agg(
+            (F.count("*") - 1).alias("surplus"),
+            seconds_between(F.min("ingest_ts"), F.max("ingest_ts")).alias("resend_seconds"),
+            *((F.min(name) != F.max(name)).alias(name) for name in disagreements.values()),
+        )
+    )
+    return events.groupBy(utc_date("event_ts").alias("day")).agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("surplus") > 0).alias("repeated_events"),
+        F.sum("surplus").alias("surplus_rows"),
+        *(F.count_if(name).alias(label) for label, name in disagreements.items()),
+        F.coalesce(F.max("resend_seconds"), F.lit(0.0)).alias("longest_resend_seconds"),
+    )
+
+
+def id_variants(silver: DataFrame) -> DataFrame:
+    """Vehicle ids that differ from a more common one only by case or outer blanks.
+
+    Ids compare exactly everywhere else, so each variant splits a vehicle's history in two. The
+    ``usual_id`` is the spelling with the most rows; ties go to the lowest.
+    """
+    spellings = silver.where(present("vehicle_id")).groupBy("vehicle_id").count()
+    # The window holds one row per spelling, however much the vehicle reports.
+    alike = Window.partitionBy(F.lower(F.trim("vehicle_id"))).orderBy(F.desc("count"), "vehicle_id")
+    return spellings.select(
+        "vehicle_id",
+        F.first("vehicle_id").over(alike).alias("usual_id"),
+        F.col("count").alias("row_count"),
+        F.first("count").over(alike).alias("usual_rows"),
+    ).where(F.col("vehicle_id") != F.col("usual_id"))
+
+
 def odometer_faults(
     silver: DataFrame, slack_miles: float = 0.25, max_mph: float = MAX_PLAUSIBLE_MPH
 ) -> DataFrame:

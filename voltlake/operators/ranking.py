@@ -20,7 +20,9 @@ def with_running_total(
     range starts from the total of those before it. Only one number per range leaves the executors.
     """
     ranged = materialize(
-        rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
+        rows.repartitionByRange(*order).withColumns(
+            {"_range": F.spark_partition_id(), "_weight": weight}
+        )
     )
     totals = dict(ranged.groupBy("_range").agg(F.sum("_weight")).collect())
     starts = accumulate((totals.get(at, 0) for at in range(max(totals, default=0))), initial=0)
@@ -57,5 +59,7 @@ def top_per_group(
     best = rows
     for part in (share, F.when(limit.isNull(), share)):
         position = F.row_number().over(Window.partitionBy(group, part).orderBy(*order))
-        best = best.withColumn("_position", position).where(limit.isNull() | (F.col("_position") <= limit))
+        best = best.withColumn("_position", position).where(
+            limit.isNull() | (F.col("_position") <= limit)
+        )
     return best.select(*rows.columns)

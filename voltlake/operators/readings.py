@@ -58,7 +58,10 @@ def edge_readings(silver: DataFrame, slot: Column) -> DataFrame:
     return (
         attributable(silver)
         .groupBy("vehicle_id", slot.alias("slot"))
-        .agg(edge(-micros, F.min("event_ts")).alias("first"), edge(micros, F.max("event_ts")).alias("last"))
+        .agg(
+            edge(-micros, F.min("event_ts")).alias("first"),
+            edge(micros, F.max("event_ts")).alias("last"),
+        )
     )
 
 
@@ -82,7 +85,9 @@ def driving_steps(silver: DataFrame, is_driving: Column) -> DataFrame:
     ``mean_mph`` of both speeds, and the battery ``percent_used``, which may be negative.
     """
     is_step = within("previous.event_ts", "event_ts", MAX_PAUSE_SECONDS) & is_driving
-    steps = with_neighbours(readings(silver, "speed_mph", "battery_percent"), per_vehicle(), keep=is_step)
+    steps = with_neighbours(
+        readings(silver, "speed_mph", "battery_percent"), per_vehicle(), keep=is_step
+    )
     return steps.select(
         "vehicle_id",
         hours_between("previous.event_ts", "event_ts").alias("hours"),

@@ -44,7 +44,9 @@ def _in_lanes(rows: DataFrame, keep: Column) -> DataFrame:
     return wanted.withColumn(_LANE, F.when(~F.col(_EDGE), F.col(_BLOCK)))
 
 
-def with_neighbours(rows: DataFrame, sequencing: Sequencing, keep: Column | None = None) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, sequencing: Sequencing, keep: Column | None = None
+) -> DataFrame:
     """Add the structs ``previous`` and ``following``: the rows on either side, or null at the ends.
 
     No two rows of a sequence may have the same order. ``keep``, a condition on a row and its
@@ -97,7 +99,7 @@ def last_known(value: Column, order: Column) -> Column:
 
 
 Continues = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
-"""Says, from the columns of two neighbouring rows, whether the second extends the first one's run."""
+"""Says, from the columns of two neighbouring rows, whether the second extends the run."""
 
 
 def runs(
@@ -137,20 +139,27 @@ def runs(
             .groupBy(*sequencing.keys, part, "_run")
             .agg(
                 F.max(_EDGE).alias(_EDGE),
-                *(combine(F.col(name), F.col(start)).alias(name) for name, (combine, _) in measures.items()),
+                *(
+                    combine(F.col(name), F.col(start)).alias(name)
+                    for name, (combine, _) in measures.items()
+                ),
             )
         )
 
     single_rows = (
         rows.withColumn(_BLOCK, sequencing.block)
         .repartition(*sequencing.keys, _BLOCK)
-        .select(*sequencing.keys, _BLOCK, *(value.alias(name) for name, (_, value) in measures.items()))
+        .select(
+            *sequencing.keys, _BLOCK, *(value.alias(name) for name, (_, value) in measures.items())
+        )
     )
     whole_runs = join_pieces(_in_lanes(join_pieces(single_rows, _BLOCK), keep), _LANE)
     return whole_runs.select(*sequencing.keys, *measures).where(keep)
 
 
-def with_earlier_maximum(rows: DataFrame, sequencing: Sequencing, value: str, name: str) -> DataFrame:
+def with_earlier_maximum(
+    rows: DataFrame, sequencing: Sequencing, value: str, name: str
+) -> DataFrame:
     """Add ``name``: the highest ``value`` among the sequence's rows of strictly lower order.
 
     The order must be an integer and may have ties. What a block inherits from all earlier blocks
@@ -158,7 +167,9 @@ def with_earlier_maximum(rows: DataFrame, sequencing: Sequencing, value: str, na
     """
     keys, order = sequencing.keys, sequencing.order
     blocked = rows.withColumn(_BLOCK, sequencing.block)
-    earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    )
     inherited = (
         blocked.groupBy(*keys, _BLOCK)
         .agg(F.max(value).alias(value), (F.min(order) - 1).alias(order))

@@ -47,7 +47,10 @@ def active_by_period(summaries: DataFrame) -> DataFrame:
         "week": week_start("hour_ts"),
         "all": F.lit(None).cast("timestamp"),
     }
-    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    ]
     return (
         summaries.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
@@ -69,7 +72,7 @@ def daily_quantiles(
     infinity = F.lit(float("inf"))
 
     def estimates(measure: str) -> Column:
-        """The sketch cannot order NaN. It goes in as infinity and comes out as the day's maximum."""
+        """The sketch cannot order NaN. It goes in as infinity and comes out as the maximum."""
         value = F.col(measure).cast("double")
         found = F.percentile_approx(F.nanvl(value, infinity), fractions, QUANTILE_ACCURACY)
         return F.struct(
@@ -93,7 +96,9 @@ def daily_quantiles(
     )
 
 
-def chatty_vehicles(silver: DataFrame, min_share: float = 0.02, max_error: float = 0.005) -> DataFrame:
+def chatty_vehicles(
+    silver: DataFrame, min_share: float = 0.02, max_error: float = 0.005
+) -> DataFrame:
     """The vehicles that sent at least ``min_share`` of a day's rows, from a frequent-items sketch.
 
     Counts are off by less than half of ``max_error`` times the day's rows. So every such vehicle is

@@ -1,4 +1,4 @@
-"""Audits of the raw topic: what is missing from it, what senders put in it, and where it is lost."""
+"""Audits of the raw topic: what is missing, what senders put in it, and where it is lost."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from voltlake.functions.times import HOUR, floor_time, parse_instant
 from voltlake.operators.cleaning import DEFAULT_CHECKS, RangeChecks
 from voltlake.operators.messages import message_text, parse_messages
 from voltlake.operators.sequences import Sequencing, with_neighbours
+from voltlake.sources.scratch import materialize
 
 OFFSETS_PER_BLOCK = 250_000
 
@@ -40,7 +41,9 @@ def reconcile_layers(messages: DataFrame, checks: RangeChecks = DEFAULT_CHECKS)
 def offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """Each stretch of offsets that a topic partition skips, with the times on either side."""
     offset, offset_before = F.col("msg_offset"), F.col("previous.msg_offset")
-    by_offset = Sequencing(["msg_partition"], "msg_offset", whole_quotient(offset, offsets_per_block))
+    by_offset = Sequencing(
+        ["msg_partition"], "msg_offset", whole_quotient(offset, offsets_per_block)
+    )
     positions = messages.select("msg_partition", "msg_offset", "msg_ts")
     return with_neighbours(positions, by_offset, keep=offset - offset_before > 1).select(
         "msg_partition",
@@ -52,6 +55,30 @@ def offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK)
     )
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Per hour, the topic's volume and how unevenly its partitions share it.
+
+    ``imbalance`` is the busiest partition's load as a multiple of an even share among all the
+    partitions ever seen. The busiest one sets the pace of a consumer with one task per partition.
+    """
+    loads = materialize(
+        messages.groupBy(floor_time("msg_ts", HOUR).alias("hour_ts"), "msg_partition").agg(
+            F.count("*").alias("sent"), F.sum(F.octet_length("msg_value")).alias("bytes")
+        )
+    )
+    partitions = loads.select("msg_partition").distinct().count()
+    busiest = F.min_by("msg_partition", F.struct(-F.col("sent"), "msg_partition"))
+    busiest_share = F.max("sent") / F.sum("sent")
+    return loads.groupBy("hour_ts").agg(
+        F.sum("sent").alias("messages"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("value_bytes"),
+        F.count("*").alias("active_partitions"),
+        busiest.alias("busiest_partition"),
+        busiest_share.alias("busiest_share"),
+        (busiest_share * partitions).alias("imbalance"),
+    )
+
+
 def _described(scope: str, fields: Column) -> Column:
     return F.transform(
         fields,
@@ -67,9 +94,12 @@ def _shape(fields: Column) -> Column:
     """The names and types of a message's fields, followed by those of its payload object."""
     payloads = F.filter(
         fields,
-        lambda field: (field["name"] == "payload") & (json_text.token_type(field["token"]) == "object"),
+        lambda field: (field["name"] == "payload")
+        & (json_text.token_type(field["token"]) == "object"),
+    )
+    inner = F.flatten(
+        F.transform(payloads, lambda field: json_text.all_field_tokens(field["token"]))
     )
-    inner = F.flatten(F.transform(payloads, lambda field: json_text.all_field_tokens(field["token"])))
     return F.concat(_described("message", fields), _described("payload", inner))
 
 

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions.times import HOUR, MINUTE, floor_time, slot_of, slot_start, utc_date, within
+from voltlake.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    slot_bit,
+    slot_of,
+    slot_start,
+    utc_date,
+    within,
+)
 from voltlake.operators.readings import (
     MAX_PAUSE_SECONDS,
     attributable,
@@ -45,13 +54,8 @@ def trips(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> Data
 
 
 def daily_usage(silver: DataFrame) -> DataFrame:
-    """Per vehicle and day: minutes awake and moving, closing odometer, and miles since the last.
-
-    The minutes of an hour fit in the bits of one integer, so distinct minutes are counted without
-    shuffling a row for each.
-    """
-    minute_of_hour = F.pmod(slot_of("event_ts", MINUTE), F.lit(HOUR // MINUTE)).cast("int")
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute_of_hour)
+    """Per vehicle and day: minutes awake and moving, closing odometer, and miles since the last."""
+    minute_bit = slot_bit("event_ts", MINUTE, HOUR)
     odometer = F.when(F.col("odometer_miles") > 0, F.struct("event_ts", "odometer_miles"))
     hours = (
         attributable(silver)
@@ -70,7 +74,9 @@ def daily_usage(silver: DataFrame) -> DataFrame:
         F.max("closing")["odometer_miles"].alias("closing_odometer"),
     )
     # The window holds one row per day, however much the vehicle reports.
-    earlier_days = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = (
+        Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    )
     previous_closing = F.last("closing_odometer", ignorenulls=True).over(earlier_days)
     return days.withColumn("miles", F.col("closing_odometer") - previous_closing)
 

@@ -24,6 +24,11 @@ def named_queries() -> dict[str, NamedQuery]:
     }
 
 
+def parameters(query: NamedQuery) -> dict[str, object]:
+    """What can be set on a named query, with the defaults."""
+    return inspect.getfullargspec(query).kwonlydefaults or {}
+
+
 def has_sql(name: str) -> bool:
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 

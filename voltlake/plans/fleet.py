@@ -40,6 +40,13 @@ def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.charging_sessions(SILVER.read(spark, data_dir))
 
 
+def charging_load_profile(
+    spark: SparkSession, data_dir: str, *, period_seconds: int = battery.LOAD_PERIOD_SECONDS
+) -> DataFrame:
+    """How many vehicles charge at a time, and how much they take, period by period."""
+    return battery.charging_load(charging_sessions(spark, data_dir), period_seconds)
+
+
 def parked_battery_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each vehicle loses charge while parked and silent."""
     return battery.parked_drain(SILVER.read(spark, data_dir))
@@ -50,14 +57,18 @@ def battery_drain_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.drain_ranking(SILVER.read(spark, data_dir))
 
 
-def vehicle_minute_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_minute_fill(
+    spark: SparkSession, data_dir: str, *, max_hole_minutes: int = battery.MAX_HOLE_MINUTES
+) -> DataFrame:
     """Each vehicle's per-minute battery series with short holes filled."""
-    return battery.fill_minutes(gold_vehicle_minute(spark, data_dir))
+    return battery.fill_minutes(gold_vehicle_minute(spark, data_dir), max_hole_minutes)
 
 
-def battery_curve_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
+def battery_curve_simplify(
+    spark: SparkSession, data_dir: str, *, tolerance: float = battery.CURVE_TOLERANCE
+) -> DataFrame:
     """The points that keep the shape of each vehicle's battery line."""
-    return battery.simplify_battery_curves(gold_vehicle_minute(spark, data_dir))
+    return battery.simplify_battery_curves(gold_vehicle_minute(spark, data_dir), tolerance)
 
 
 def battery_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +77,15 @@ def battery_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison
 
 
-def fleet_events_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_events_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_from: datetime = FORECAST_TRAINING_START,
+    cutoff: datetime = FORECAST_CUTOFF,
+) -> DataFrame:
     """Ten hours of forecast events with an 80 % band, beside what really came."""
-    return forecast_events(SILVER.read(spark, data_dir), FORECAST_TRAINING_START, FORECAST_CUTOFF)
+    return forecast_events(SILVER.read(spark, data_dir), train_from, cutoff)
 
 
 def vehicle_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +93,14 @@ def vehicle_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_vehicles(SILVER.read(spark, data_dir))
 
 
-def low_battery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_battery_risk(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = RISK_CUTOFF
+) -> DataFrame:
     """The chance of running low within a day, for hours after those the model learnt from."""
     examples = materialize(low_battery.hourly_examples(SILVER.read(spark, data_dir)))
     model_path = f"{scratch_folder(spark, 'risk')}/model"
-    low_battery.train_risk_model(examples, RISK_CUTOFF, model_path)
-    return low_battery.score_risk(examples, RISK_CUTOFF, model_path)
+    low_battery.train_risk_model(examples, cutoff, model_path)
+    return low_battery.score_risk(examples, cutoff, model_path)
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

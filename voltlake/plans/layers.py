@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from voltlake import schemas
 from voltlake.jobs.gold import GoldTables, rebuild_gold
-from voltlake.jobs.quarantine import REJECTS, clean_with_quarantine, store_dead_letters
-from voltlake.operators import cleaning, gold, messages
+from voltlake.jobs.quarantine import (
+    REJECTS,
+    clean_with_quarantine,
+    redrive_dead_letters,
+    store_dead_letters,
+)
+from voltlake.operators import cleaning, clocks, gold, messages
 from voltlake.sources.database import URL_VARIABLE, default_database
 from voltlake.sources.files import read_files
 from voltlake.sources.scratch import scratch_folder
@@ -85,6 +90,19 @@ def bronze_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("msg_partition", "msg_offset", "msg_ts", "reason", value_bytes)
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver rows that are won back by mending the dead letters and sending them again."""
+    letters = store_dead_letters(TOPIC.read(spark, data_dir), scratch_folder(spark, "dead-letters"))
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    redrive_dead_letters(letters, topic)
+    return cleaning.to_silver(messages.parse_messages(topic.read(spark)))
+
+
+def silver_clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with the times of fast, glitched and unreadable clocks corrected."""
+    return clocks.repair_clocks(SILVER.read(spark, data_dir))
+
+
 def gold_vehicle_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-vehicle minute metrics, computed without being stored."""
     return gold.vehicle_minutes(SILVER.read(spark, data_dir))

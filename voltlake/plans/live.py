@@ -41,10 +41,16 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.vehicle_rows()
 
 
-def stream_gold_vehicle_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_vehicle_window(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lateness_seconds: int = VehicleWindowStream.lateness_seconds,
+) -> DataFrame:
     """Per-vehicle one-minute windows, each appended once, without the rows that came too late."""
     output, checkpoint = _output_and_checkpoint(spark)
-    stream = VehicleWindowStream(spark, output, scratch_folder(spark, "late"), checkpoint)
+    late = scratch_folder(spark, "late")
+    stream = VehicleWindowStream(spark, output, late, checkpoint, lateness_seconds)
     stream.start(SILVER.stream(spark, data_dir), DRAIN).awaitTermination()
     stream.close()
     return stream.windows()
@@ -89,8 +95,15 @@ def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_table(spark, output).read()
 
 
-def stream_low_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_low_battery_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    low_percent: int = BatteryAlertStream.low_percent,
+    recovered_percent: int = BatteryAlertStream.recovered_percent,
+) -> DataFrame:
     """An alert for every spell of low battery, closed on recovery."""
-    stream = BatteryAlertStream(spark, *_output_and_checkpoint(spark))
+    output, checkpoint = _output_and_checkpoint(spark)
+    stream = BatteryAlertStream(spark, output, checkpoint, low_percent, recovered_percent)
     stream.start(SILVER.stream(spark, data_dir), DRAIN).awaitTermination()
     return stream.alerts()

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.operators import coverage, delivery, quality, sketches, topic_audit
+from voltlake.operators import clocks, coverage, delivery, quality, sketches, topic_audit
+from voltlake.operators.readings import MAX_PAUSE_SECONDS
 from voltlake.sources.scratch import materialize
 from voltlake.sources.tables import BRONZE, SILVER, TOPIC
 
@@ -17,6 +18,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.offset_gaps(TOPIC.read(spark, data_dir))
 
 
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly the topic's partitions are loaded, hour by hour."""
+    return topic_audit.partition_balance(TOPIC.read(spark, data_dir))
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that senders really use."""
     return topic_audit.schema_drift(TOPIC.read(spark, data_dir))
@@ -32,6 +38,21 @@ def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.id_collisions(SILVER.read(spark, data_dir))
 
 
+def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's events are delivered again, and with other values."""
+    return quality.resend_conflicts(SILVER.read(spark, data_dir))
+
+
+def vehicle_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt vehicle ids, each with the spelling that is usual."""
+    return quality.id_variants(SILVER.read(spark, data_dir))
+
+
+def vehicle_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each vehicle's clock runs, and how often it glitches."""
+    return clocks.clock_offsets(SILVER.read(spark, data_dir))
+
+
 def odometer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odometer readings that run backwards or leap."""
     return quality.odometer_faults(SILVER.read(spark, data_dir))
@@ -42,9 +63,11 @@ def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.frozen_sensor_runs(SILVER.read(spark, data_dir))
 
 
-def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of more than five minutes in which a vehicle took no reading."""
-    return coverage.telemetry_gaps(SILVER.read(spark, data_dir))
+def telemetry_gaps(
+    spark: SparkSession, data_dir: str, *, max_pause_seconds: int = MAX_PAUSE_SECONDS
+) -> DataFrame:
+    """Stretches in which a vehicle took no reading for longer than a pause."""
+    return coverage.telemetry_gaps(SILVER.read(spark, data_dir), max_pause_seconds)
 
 
 def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

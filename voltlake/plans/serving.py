@@ -1,5 +1,10 @@
-"""Named queries that serve the dashboard, from Gold derived on the spot."""
+"""Named queries that serve the dashboard, from Gold derived on the spot.
 
+Each derives only as much of Gold as its answer needs. With stored Gold at hand, use
+:mod:`voltlake.jobs.dashboard_export` or the operators themselves.
+"""
+
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +37,24 @@ def chart_events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_query(_all_vehicles(spark, data_dir), dashboard.EVENTS_PER_MINUTE)
 
 
-def chart_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_time_range(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    time_from: datetime | None = ZOOM_FROM,
+    time_to: datetime | None = ZOOM_TO,
+) -> DataFrame:
     """Both charts, zoomed to a time range."""
-    zoomed = Chart(_BOTH_METRICS, time_from=ZOOM_FROM, time_to=ZOOM_TO)
-    silver = gold.rows_of_minutes(SILVER.read(spark, data_dir), ZOOM_FROM, ZOOM_TO)
+    zoomed = Chart(_BOTH_METRICS, time_from=time_from, time_to=time_to)
+    silver = gold.rows_of_minutes(SILVER.read(spark, data_dir), time_from, time_to)
     return chart_query(gold.minute_metrics(silver), zoomed)
 
 
-def chart_vehicle_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_vehicle_filter(
+    spark: SparkSession, data_dir: str, *, vehicle_ids: Sequence[str] = PICKED_VEHICLES
+) -> DataFrame:
     """Both charts, narrowed to some vehicles."""
-    narrowed = Chart(_BOTH_METRICS, vehicle_ids=PICKED_VEHICLES)
+    narrowed = Chart(_BOTH_METRICS, vehicle_ids=vehicle_ids)
     return chart_query(gold_vehicle_minute(spark, data_dir), narrowed)
 
 
@@ -52,17 +65,14 @@ def chart_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_time_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute metrics rolled up to hours and days, per vehicle and for the fleet."""
-    grains = ["PT1H", "P1D"]
-    stacked = gold.stack_levels(
-        gold.roll_up(gold_vehicle_minute(spark, data_dir), ["vehicle_id"], grains),
-        gold.roll_up(_all_vehicles(spark, data_dir), [], grains),
-    )
-    return stacked.select("grain", *stacked.drop("grain").columns)
+    return gold.roll_up(gold.single_event_metrics(SILVER.read(spark, data_dir)))
 
 
-def chart_pivot_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_pivot_by_vehicle(
+    spark: SparkSession, data_dir: str, *, vehicle_ids: Sequence[str] = PICKED_VEHICLES
+) -> DataFrame:
     """The battery chart with one column per chosen vehicle."""
-    return dashboard.pivot_by_vehicle(gold_vehicle_minute(spark, data_dir), PICKED_VEHICLES)
+    return dashboard.pivot_by_vehicle(gold_vehicle_minute(spark, data_dir), vehicle_ids)
 
 
 def saved_charts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +82,25 @@ def saved_charts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_charts.answer_charts(gold_vehicle_minute(spark, data_dir), definitions)
 
 
-def table_vehicle_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most recent per-vehicle Gold rows."""
-    return dashboard.recent_vehicle_rows(gold_vehicle_minute(spark, data_dir))
+def table_vehicle_recent(
+    spark: SparkSession, data_dir: str, *, limit: int = dashboard.TABLE_ROW_LIMIT
+) -> DataFrame:
+    """The most recent per-vehicle Gold rows."""
+    recent = gold.rows_of_latest_minutes(SILVER.read(spark, data_dir), limit)
+    return dashboard.recent_vehicle_rows(gold.vehicle_minutes(recent), limit)
 
 
-def table_fleet_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most recent fleet minutes."""
-    return dashboard.recent_fleet_rows(gold_fleet_minute(spark, data_dir))
+def table_fleet_recent(
+    spark: SparkSession, data_dir: str, *, limit: int = dashboard.TABLE_ROW_LIMIT
+) -> DataFrame:
+    """The most recent fleet minutes."""
+    return dashboard.recent_fleet_rows(gold_fleet_minute(spark, data_dir), limit)
 
 
 def gold_headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The big-number tiles: Gold's row counts and total events."""
-    return dashboard.headline_metrics(gold_vehicle_minute(spark, data_dir), gold_fleet_minute(spark, data_dir))
+    vehicle, fleet = gold_vehicle_minute(spark, data_dir), gold_fleet_minute(spark, data_dir)
+    return dashboard.headline_metrics(vehicle, fleet)
 
 
 def latest_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +108,10 @@ def latest_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.latest_per_vehicle(gold_vehicle_minute(spark, data_dir))
 
 
-def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_values(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = dashboard.FILTER_COLUMNS
+) -> DataFrame:
     """The entries of the dashboard's filter lists."""
-    columns = ["vehicle_id", "min_battery_percent", "event_count"]
     return dashboard.filter_values(gold_vehicle_minute(spark, data_dir), columns)
 
 

@@ -1,5 +1,6 @@
 SELECT vehicle_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
-       min(battery_percent) AS start_percent, max(battery_percent) AS end_percent, count(*) AS readings,
+       min(battery_percent) AS start_percent, max(battery_percent) AS end_percent,
+       count(*) AS readings,
        (end_percent - start_percent) / ((epoch_us(session_end) - epoch_us(session_start)) / 3600e6)
            AS percent_per_hour
 FROM (

@@ -6,6 +6,7 @@ SELECT *,
             THEN try_cast(trim(ingest_time) AS TIMESTAMPTZ) END AS ingest_ts,
        coalesce(battery_percent BETWEEN 0 AND 100 AND speed_mph >= 0, false) AS passed
 FROM (
-    SELECT *, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?' AS iso_form
+    SELECT *, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?'
+           AS iso_form
     FROM flat_events
 )

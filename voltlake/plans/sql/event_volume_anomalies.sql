@@ -5,7 +5,8 @@ WITH heard AS (
 ), series AS (
     SELECT minute_ts, coalesce(seen, 0) AS event_count
     FROM (
-        SELECT unnest(generate_series(min(minute_ts), max(minute_ts), INTERVAL 1 MINUTE)) AS minute_ts
+        SELECT unnest(generate_series(min(minute_ts), max(minute_ts), INTERVAL 1 MINUTE))
+               AS minute_ts
         FROM heard
     ) LEFT JOIN heard USING (minute_ts)
 ), compared AS (

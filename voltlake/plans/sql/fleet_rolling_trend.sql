@@ -9,5 +9,6 @@ FROM ${gold_fleet_minute}
 WHERE minute_ts IS NOT NULL
 WINDOW past_hour AS (ORDER BY minute_ts RANGE INTERVAL 59 MINUTE PRECEDING),
        week_ago AS (
-           ORDER BY minute_ts RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 168 HOUR PRECEDING
+           ORDER BY minute_ts RANGE BETWEEN INTERVAL 168 HOUR PRECEDING
+               AND INTERVAL 168 HOUR PRECEDING
        )

@@ -5,7 +5,8 @@ WITH merged AS (
     GROUP BY ALL
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY event_ts)
-              - row_number() OVER (PARTITION BY vehicle_id, speed_mph, odometer_miles ORDER BY event_ts)
+              - row_number() OVER (PARTITION BY vehicle_id, speed_mph,
+                  odometer_miles ORDER BY event_ts)
               AS run
     FROM merged
 )

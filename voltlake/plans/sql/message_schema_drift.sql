@@ -12,7 +12,8 @@ SELECT scope, field_name,
             WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             ELSE lower(kind) END AS json_type,
        if(scope = 'message',
-          field_name IN ('event_id', 'vehicle_id', 'event_time', 'ingest_time', 'source', 'payload'),
+          field_name IN ('event_id', 'vehicle_id', 'event_time', 'ingest_time', 'source',
+              'payload'),
           field_name IN ('battery_percent', 'speed_mph', 'odometer_miles')) AS declared,
        count(*) AS messages, min(msg_ts) AS first_seen, max(msg_ts) AS last_seen
 FROM fields

@@ -7,7 +7,8 @@ SELECT msg_partition, msg_offset, msg_ts, msg_value,
        message ->> 'source' AS source,
        coalesce(json_type(message, '$.payload') = 'OBJECT', false) AS has_payload,
        CASE WHEN json_type(message, '$.payload.battery_percent') IN ('BIGINT', 'UBIGINT')
-            THEN try_cast(message ->> '$.payload.battery_percent' AS INTEGER) END AS battery_percent,
+            THEN try_cast(message ->> '$.payload.battery_percent' AS INTEGER) END
+                AS battery_percent,
        CASE WHEN json_type(message, '$.payload.speed_mph') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try_cast(message ->> '$.payload.speed_mph' AS DOUBLE) END AS speed_mph,
        CASE WHEN json_type(message, '$.payload.odometer_miles') IN ('BIGINT', 'UBIGINT', 'DOUBLE')

@@ -5,11 +5,13 @@ WITH heard AS (
     GROUP BY ALL
 ), grid AS (
     SELECT source, unnest(generate_series(first_slot, last_slot)) AS slot
-    FROM (SELECT DISTINCT source, min(slot) OVER () AS first_slot, max(slot) OVER () AS last_slot FROM heard)
+    FROM (SELECT DISTINCT source, min(slot) OVER () AS first_slot, max(slot) OVER () AS last_slot
+          FROM heard)
 ), judged AS (
     SELECT *, avg(seen) OVER same_time AS usual,
            10 * seen * count(*) OVER same_time <= sum(seen) OVER same_time AS is_down
-    FROM (SELECT source, slot, coalesce(seen, 0) AS seen FROM grid LEFT JOIN heard USING (source, slot))
+    FROM (SELECT source, slot, coalesce(seen, 0) AS seen
+          FROM grid LEFT JOIN heard USING (source, slot))
     WINDOW same_time AS (PARTITION BY source, (slot % 144 + 144) % 144)
 )
 SELECT source, to_timestamp(min(slot) * 600) AS outage_start,

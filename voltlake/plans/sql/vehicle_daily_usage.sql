@@ -1,4 +1,5 @@
-SELECT *, closing_odometer - lag(closing_odometer IGNORE NULLS) OVER (PARTITION BY vehicle_id ORDER BY day)
+SELECT *, closing_odometer - lag(closing_odometer IGNORE NULLS)
+       OVER (PARTITION BY vehicle_id ORDER BY day)
           AS miles
 FROM (
     SELECT vehicle_id, event_ts::DATE AS day,

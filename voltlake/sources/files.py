@@ -10,7 +10,7 @@ from voltlake.sources.storage import Location
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder. Of a folder that a stream writes, only committed files count."""
+    """Read a Parquet file or folder. Of a stream's output, only committed files count."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

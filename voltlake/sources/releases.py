@@ -1,4 +1,4 @@
-"""Blue-green publishing: build a result out of the readers' sight, then switch them over at once."""
+"""Blue-green publishing: build a result out of sight, then switch its readers over at once."""
 
 import threading
 from collections.abc import Iterator
@@ -18,7 +18,9 @@ class RunInProgress(RuntimeError):
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, root: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+def exclusive_run(
+    spark: SparkSession, root: str, lease_seconds: float = LEASE_SECONDS
+) -> Iterator[None]:
     """Hold ``root`` for the length of a block, or raise :class:`RunInProgress`.
 
     A run first writes a lease file of its own and then looks for others, which needs no atomic
@@ -64,7 +66,7 @@ class Releases:
 
     @contextmanager
     def next(self) -> Iterator[str]:
-        """The idle folder, to be overwritten. It becomes current if the block ends without error."""
+        """The idle folder, to be overwritten. It becomes current if the block succeeds."""
         idle = "green" if self._live_name() == "blue" else "blue"
         yield f"{self.root}/{idle}"
         self._pointer().write_json({"folder": idle})

@@ -66,11 +66,13 @@ def start_latest_state(
 ) -> StreamingQuery:
     """Keep one row per vehicle with its newest reading.
 
-    A reading dated more than ``max_lead_seconds`` after its arrival is ignored, or it would stay the
-    newest. Ties go to the lowest battery, then the highest speed, then the highest odometer.
+    A reading dated more than ``max_lead_seconds`` after its arrival is ignored, or it would stay
+    the newest. Ties go to the lowest battery, then the highest speed, then the highest odometer.
     """
     is_credible = F.col("ingest_ts").isNull() | within("ingest_ts", "event_ts", max_lead_seconds)
-    ranked = F.struct("event_ts", -F.col("battery_percent"), "speed_mph", "odometer_miles", "battery_percent")
+    ranked = F.struct(
+        "event_ts", -F.col("battery_percent"), "speed_mph", "odometer_miles", "battery_percent"
+    )
     states = (
         attributable(silver)
         .where(is_credible)
@@ -95,7 +97,7 @@ def start_ingest_health(
     *,
     window_minutes: int = 10,
 ) -> StreamingQuery:
-    """Keep the topic's volume, and the share that will reach Silver, in windows sliding by a minute."""
+    """Keep the topic's volume, and the share that will reach Silver, in sliding windows."""
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("size")
     accepted = DEFAULT_CHECKS.passed()
     windows = (

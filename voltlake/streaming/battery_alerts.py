@@ -31,7 +31,7 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BatteryAlertStream:
-    """An alert opens at a reading below ``low_percent`` and closes at ``recovered_percent`` or more.
+    """An alert opens below ``low_percent`` and closes at ``recovered_percent`` or more.
 
     A late reading can open, move, split or join alerts anywhere in the past, so the readings are
     kept, by day, beside the checkpoint. They are condensed into *spells*: a vehicle's unbroken runs
@@ -89,20 +89,29 @@ class BatteryAlertStream:
             of_those_days = alerts.where(table.partitioning.value.cast("string").isin(days))
             table.rewrite(
                 days,
-                lambda stored: stored.join(vehicles, "vehicle_id", "anti").unionByName(of_those_days),
+                lambda stored: stored.join(vehicles, "vehicle_id", "anti").unionByName(
+                    of_those_days
+                ),
                 change_id(batch_id),
             )
 
     def _spells(self, merged_readings: DataFrame) -> DataFrame:
-        """Each spell's first reading and lowest battery. Readings between the limits decide nothing."""
+        """Each spell's first reading and lowest battery. Levels between the limits don't count."""
 
         def same_spell(before, after):
-            were_low, is_low = (row["battery_percent"] < self.low_percent for row in (before, after))
-            return (were_low == is_low) & (utc_date(before["event_ts"]) == utc_date(after["event_ts"]))
+            were_low, is_low = (
+                row["battery_percent"] < self.low_percent for row in (before, after)
+            )
+            return (were_low == is_low) & (
+                utc_date(before["event_ts"]) == utc_date(after["event_ts"])
+            )
 
         battery = F.col("battery_percent")
-        decisive = merged_readings.where((battery < self.low_percent) | (battery >= self.recovered_percent))
-        return runs(decisive, per_vehicle(), same_spell, {"lowest_percent": (lowest, battery)}).select(
+        decisive = merged_readings.where(
+            (battery < self.low_percent) | (battery >= self.recovered_percent)
+        )
+        spells = runs(decisive, per_vehicle(), same_spell, {"lowest_percent": (lowest, battery)})
+        return spells.select(
             "vehicle_id",
             F.col("first_event_ts").alias("event_ts"),
             F.col("first_battery_percent").alias("battery_percent"),

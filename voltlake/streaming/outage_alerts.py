@@ -45,7 +45,7 @@ def start_outage_alerts(
     *,
     silence_seconds: int = 10 * MINUTE,
 ) -> StreamingQuery:
-    """Write an alert once a vehicle has been silent too long, and complete it when it is heard again.
+    """Write an alert once a vehicle has been silent too long, and complete it on recovery.
 
     Time is the latest ``ingest_ts`` seen, never the wall clock, so the input must be in arrival
     order; rows older than their vehicle's last contact are passed over. The state is one row per
@@ -55,17 +55,25 @@ def start_outage_alerts(
     contacts = CarriedRows(silver.sparkSession, f"{checkpoint}/contacts", _CONTACTS)
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        spans = _continued(contacts.handed_to(batch_id), heard_spans(batch, "ingest_ts", silence_seconds))
+        spans = _continued(
+            contacts.handed_to(batch_id), heard_spans(batch, "ingest_ts", silence_seconds)
+        )
         with materialized(spans) as heard:
             now = heard.agg(F.unix_micros(F.max("last_heard"))).first()[0]
-            is_silent = ~within("last_heard", F.timestamp_micros(F.lit(now).cast("long")), silence_seconds)
+            is_silent = ~within(
+                "last_heard", F.timestamp_micros(F.lit(now).cast("long")), silence_seconds
+            )
             latest = heard.groupBy("vehicle_id").agg(
                 F.max("last_heard").alias("last_heard"), F.bool_and("alerted").alias("alerted")
             )
             raised = latest.where(is_silent & ~F.col("alerted")).drop("alerted")
-            recovered = silences(heard, silence_seconds).toDF("vehicle_id", "last_heard", "recovered_ts")
+            recovered = silences(heard, silence_seconds).toDF(
+                "vehicle_id", "last_heard", "recovered_ts"
+            )
             news = recovered.unionByName(raised, allowMissingColumns=True)
-            with materialized(news.withColumn("alert_ts", shift("last_heard", silence_seconds))) as alerts:
+            with materialized(
+                news.withColumn("alert_ts", shift("last_heard", silence_seconds))
+            ) as alerts:
                 table.upsert(alerts, ["vehicle_id", "last_heard"], change_id(batch_id))
             contacts.hand_on(batch_id, latest.withColumn("alerted", is_silent))
 

@@ -39,11 +39,15 @@ def _require_shared_history(spark: SparkSession, checkpoint: str, outputs: Seque
         if has_run and not output.exists():
             raise MismatchedCheckpoint(f"{checkpoint} has been used, but {output.uri} is missing")
         if not has_run and output.has_files():
-            raise MismatchedCheckpoint(f"{output.uri} holds files that {checkpoint} knows nothing of")
+            raise MismatchedCheckpoint(
+                f"{output.uri} holds files that {checkpoint} knows nothing of"
+            )
         output.make_folder()
 
 
-def _writer(rows: DataFrame, checkpoint: str, outputs: Sequence[str], every: Interval) -> DataStreamWriter:
+def _writer(
+    rows: DataFrame, checkpoint: str, outputs: Sequence[str], every: Interval
+) -> DataStreamWriter:
     _require_shared_history(rows.sparkSession, checkpoint, outputs)
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
     if every is DRAIN:
@@ -64,13 +68,15 @@ def start_batches(
     every: Interval,
 ) -> StreamingQuery:
     """Hand each batch and its number to ``handle``. After a stop, the last batch may come again."""
-    return _writer(rows, checkpoint, outputs, every).outputMode("update").foreachBatch(handle).start()
+    return (
+        _writer(rows, checkpoint, outputs, every).outputMode("update").foreachBatch(handle).start()
+    )
 
 
 def start_upserting(
     rows: DataFrame, table: PartitionedTable, keys: Sequence[str], checkpoint: str, every: Interval
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changed."""
+    """Keep ``table`` equal to a streaming aggregate by upserting each batch's changed groups."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         with materialized(changed) as fresh:

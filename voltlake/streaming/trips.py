@@ -83,7 +83,7 @@ def start_trips(
     *,
     max_pause_seconds: int = MAX_PAUSE_SECONDS,
 ) -> StreamingQuery:
-    """Keep a table of every trip, open ones included. The table is the state, so no row is too late."""
+    """Keep a table of every trip, open ones included. It is the state, so no row is too late."""
     table = trip_table(silver.sparkSession, path)
 
     def extend(batch: DataFrame, batch_id: int) -> None:

@@ -76,7 +76,9 @@ class VehicleWindowStream:
         append_batch(batch.where(is_late), self.late_path, batch_id)
 
         now = batch.agg(F.unix_micros(F.greatest(F.max("ingest_ts"), clock_before))).first()[0]
-        is_finished = self._is_past(F.col("window_end"), F.timestamp_micros(F.lit(now).cast("long")))
+        is_finished = self._is_past(
+            F.col("window_end"), F.timestamp_micros(F.lit(now).cast("long"))
+        )
         still_open = self._open_windows()
         pieces = still_open.handed_to(batch_id).unionByName(_as_windows(batch.where(~is_late)))
         with materialized(combine_windows(pieces, ["vin"])) as windows:
