@@ -114,6 +114,14 @@ def test_the_dashboard_of_stored_gold_equals_the_one_derived_from_silver(run, st
         assert_same_rows(stored(f"panels/blue/{panel}"), run_sql(awkward_dir, expected_sql(query)))
 
 
+def test_summaries_add_up_across_loads_and_a_retry_adds_nothing(run, stored, tmp_path):
+    deliver(tmp_path / "late", [event(5, "b"), event(6)])
+    for folder, load in (("silver", 0), ("late", 1), ("late", 1)):
+        run(f"summarize --silver @{folder} --summaries @summaries --load {load}")
+    run("activity --summaries @summaries --output @active")
+    assert picked(stored("active"), "row_count", "vehicles", "event_ids") == [(5, 2, 4)] * 4
+
+
 def test_a_named_query_takes_parameters(run, stored, tmp_path):
     query = f"query chart_time_range --data-dir {write_tables(tmp_path, silver=EVENTS)}"
     run(f"{query} --set time_from= time_to=2026-03-02T00:05 --output @zoomed")

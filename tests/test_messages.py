@@ -53,16 +53,14 @@ UNREADABLE = object()
 
 def mutations(count):
     """A sound message with random characters replaced, dropped or added."""
-    chance, sound = random.Random(3), json.dumps(
-        as_bronze(event(speed=2.5), event_time="t", ingest_time="u")
-    )
+    chance = random.Random(3)
+    sound = json.dumps(as_bronze(event(speed=2.5), event_time="t", ingest_time="u"))
     for _ in range(count):
         text = sound
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(
-                ["", *'{}[]",:\\ .-e0\n']
-            ) + text[place + chance.randint(0, 1) :]
+            inserted = chance.choice(["", *'{}[]",:\\ .-e0\n'])
+            text = text[:place] + inserted + text[place + chance.randint(0, 1) :]
         yield text
 
 
@@ -89,18 +87,15 @@ def typed(name, value):
 
 def expected_event(document):
     def as_text(value):
-        return value if value is None or isinstance(value, str) else json.dumps(
-            value, separators=",:"
-        )
+        if value is None or isinstance(value, str):
+            return value
+        return json.dumps(value, separators=",:")
 
     fields = document if isinstance(document, dict) else {}
-    payload = fields.get("payload")
-    readings = isinstance(payload, dict) and {
-        it: typed(it, payload.get(it)) for it in schemas.PAYLOAD.names
-    }
-    return {name: as_text(fields.get(name)) for name in schemas.ENVELOPE.names} | {
-        "payload": readings or None
-    }
+    envelope = {name: as_text(fields.get(name)) for name in schemas.ENVELOPE.names}
+    if not isinstance(payload := fields.get("payload"), dict):
+        return envelope | {"payload": None}
+    return envelope | {"payload": {it: typed(it, payload.get(it)) for it in schemas.PAYLOAD.names}}
 
 
 def expected_reason(message):

@@ -62,9 +62,8 @@ def test_the_forecast_holds_up_against_the_baseline(spark, large_dir):
         rows(fleet.fleet_events_forecast(spark, large_dir)), key=lambda row: row["hour_ts"]
     )
     for hour, row in zip(range(8, 18), found, strict=True):
-        assert row["hour_ts"] == at(
-            14 * DAY + hour * HOUR
-        ) and row["actual_events"] == counts[row["hour_ts"]]
+        assert row["hour_ts"] == at(14 * DAY + hour * HOUR)
+        assert row["actual_events"] == counts[row["hour_ts"]]
         assert row["baseline_events"] == pytest.approx(
             np.mean([counts[at(it * DAY + hour * HOUR)] for it in range(14)])
         )
@@ -179,9 +178,8 @@ def drive(chance, vehicle, usual_mph, percent_per_mile, units_per_mile):
 
 def test_planted_faults_are_found_and_blamed_on_the_right_sensor(spark):
     chance = random.Random(4)
-    van, coach = list(drive(chance, "van", 20, 0.9, 1.0)), list(
-        drive(chance, "coach", 75, 0.3, 1.609)
-    )
+    van = list(drive(chance, "van", 20, 0.9, 1.0))
+    coach = list(drive(chance, "coach", 75, 0.3, 1.609))
     faults = [
         (van[100], "speed", {"speed_mph": 75.0}),
         (van[200], "battery", {"battery_percent": 0}),

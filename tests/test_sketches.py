@@ -54,12 +54,9 @@ def test_quantiles_are_within_half_a_point_of_their_rank(spark, data_dir):
     for row in found:
         values = [member[row["measure"]] for member in days[(row["day"],)]]
         assert row["row_count"] == len(values) and row["estimate"] in values
-        assert 100 * sum(it < row["estimate"] for it in values) <= (row["percentile"] + 0.5) * len(
-            values
-        )
-        assert 100 * sum(it <= row["estimate"] for it in values) >= (row["percentile"] - 0.5) * len(
-            values
-        )
+        estimate, percentile = row["estimate"], row["percentile"]
+        assert 100 * sum(it < estimate for it in values) <= (percentile + 0.5) * len(values)
+        assert 100 * sum(it <= estimate for it in values) >= (percentile - 0.5) * len(values)
 
 
 def test_nan_ranks_above_every_speed(spark):
@@ -93,9 +90,8 @@ def test_chatty_vehicles_are_listed(spark, data_dir):
 
 
 def test_chatty_vehicles_stand_out_from_more_vehicles_than_the_sketch_holds(spark):
-    sent = {"loud": 10_000, "just in": 1000, "just out": 749} | {
-        f"quiet-{it}": 1 for it in range(38_251)
-    }
+    sent = {"loud": 10_000, "just in": 1000, "just out": 749}
+    sent |= {f"quiet-{it}": 1 for it in range(38_251)}
     events = [event(vehicle=vehicle) for vehicle, count in sent.items() for _ in range(count)]
     random.Random(1).shuffle(events)
     counts = [

@@ -105,9 +105,8 @@ def test_an_outage_is_raised_during_the_silence_and_completed_after_it(spark, fe
 
 
 def test_vehicle_windows_are_appended_once_and_account_for_every_row(spark, feed, awkward_dir):
-    stream, events = VehicleWindowStream(
-        spark, feed.output, feed.side, feed.checkpoint
-    ), awkward_silver()
+    events = awkward_silver()
+    stream = VehicleWindowStream(spark, feed.output, feed.side, feed.checkpoint)
     run_interrupted(feed, stream.start, in_arrival_order(events))
     stream.close()
     stream.close()

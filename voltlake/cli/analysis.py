@@ -12,6 +12,7 @@ from voltlake.cli.options import (
     OUTPUT,
     SAVE_OR_SHOW,
     SILVER,
+    SUMMARIES,
     Command,
     assignment,
     chosen_silver,
@@ -23,6 +24,7 @@ from voltlake.cli.options import (
 from voltlake.jobs.analyst_sql import GoldWorkspace
 from voltlake.jobs.dashboard_export import export_dashboard
 from voltlake.jobs.gold import GoldTables, serving_drift
+from voltlake.jobs.summaries import stored_activity
 from voltlake.models import low_battery
 from voltlake.operators.saved_charts import answer_charts, report_invalid
 from voltlake.plans.catalog import named_queries, parameters
@@ -78,6 +80,11 @@ def drift(spark: SparkSession, args: Namespace) -> None:
     save_or_show(serving_drift(gold, required_database(spark, args)), args)
 
 
+def activity(spark: SparkSession, args: Namespace) -> None:
+    """Estimate distinct vehicles and event ids per period from stored hourly summaries."""
+    save_or_show(stored_activity(spark, args.summaries), args)
+
+
 def train_risk(spark: SparkSession, args: Namespace) -> None:
     """Train and save the low-battery model."""
     examples = low_battery.hourly_examples(chosen_silver(spark, args))
@@ -129,6 +136,7 @@ COMMANDS = (
     Command("sql", sql, [GOLD, *_SQL, SAVE_OR_SHOW]),
     Command("charts", charts, [GOLD, _DEFINITIONS, SAVE_OR_SHOW]),
     Command("drift", drift, [GOLD, DATABASE, SAVE_OR_SHOW]),
+    Command("activity", activity, [SUMMARIES, SAVE_OR_SHOW]),
     Command("train-risk", train_risk, [SILVER, _MODEL, _CUTOFF]),
     Command("score-risk", score_risk, [SILVER, _MODEL, _SINCE, SAVE_OR_SHOW]),
 )

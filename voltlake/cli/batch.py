@@ -12,6 +12,7 @@ from voltlake.cli.options import (
     GOLD,
     OUTPUT,
     SILVER,
+    SUMMARIES,
     Command,
     assignment,
     chosen_database,
@@ -33,6 +34,7 @@ from voltlake.jobs.quarantine import (
     redrive_dead_letters,
     store_dead_letters,
 )
+from voltlake.jobs.summaries import store_summaries
 from voltlake.operators.gold import VEHICLE_KEY
 from voltlake.operators.messages import encode_events
 from voltlake.sources.files import read_files
@@ -124,6 +126,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(compaction.compact_silver(spark, args.silver, args.output, args.file_bytes))
 
 
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Store hourly sketches of the vehicles and event ids in a numbered load of Silver rows."""
+    store_summaries(chosen_silver(spark, args), args.summaries, args.load)
+
+
 def _edit_options(parser: ArgumentParser) -> None:
     parser.add_argument("--where", required=True, metavar="SQL", help="the rows to edit")
     change = parser.add_mutually_exclusive_group(required=True)
@@ -173,4 +180,5 @@ COMMANDS = (
     Command("store-events", store_events, [SILVER, *_EVENTS]),
     Command("merge-backlog", merge_backlog, [BRONZE, *_EVENTS, _BACKLOG_NAME]),
     Command("compact", compact, [SILVER, OUTPUT, _FILE_BYTES]),
+    Command("summarize", summarize, [SILVER, SUMMARIES, _LOAD]),
 )

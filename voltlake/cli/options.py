@@ -47,6 +47,7 @@ SILVER = location("--silver", "the Silver folder")
 GOLD = location("--gold", "the folder that holds both Gold tables")
 CHECKPOINT = location("--checkpoint", "the stream's own checkpoint folder")
 OUTPUT = location("--output", "the folder to write")
+SUMMARIES = location("--summaries", "the folder of hourly summaries")
 SAVE_OR_SHOW = option(
     "--output", "a new folder for the result; without it, the first rows are shown", metavar="URI"
 )

@@ -83,6 +83,11 @@ def week_start(ts: ColumnOrName) -> Column:
     return slot_start(slot_of(ts, DAY) - weekday(ts) + 1, DAY)
 
 
+def instant(epoch_micros: int | None) -> Column:
+    """A fixed instant, or null. Times leave Spark as integers, which no time zone can distort."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
+
+
 def shift(ts: ColumnOrName, seconds: int) -> Column:
     """``ts`` moved by ``seconds`` of elapsed time."""
     return F.timestamp_micros(F.unix_micros(ts) + seconds * MICROS_PER_SECOND)

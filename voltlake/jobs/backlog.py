@@ -36,9 +36,8 @@ class EventTable:
         table, cleaned = self._table(), to_silver(bronze)
         self._set_aside(cleaned, name)
         with materialized(one_delivery_per_event(cleaned, latest=True)) as backlog:
-            table.rewrite(
-                table.partitions_of(backlog), lambda stored: _merged(stored, backlog, name)
-            )
+            days = table.partitions_of(backlog)
+            table.rewrite(days, lambda stored: _merged(stored, backlog, name))
 
     def with_actions(self, name: str) -> DataFrame:
         """All events, each 'inserted', 'updated' or 'kept' by the latest merge, called ``name``."""
@@ -58,7 +57,5 @@ def _merged(stored: DataFrame, backlog: DataFrame, name: str) -> DataFrame:
     new = backlog.select(*EVENT_KEY, F.struct(*backlog.drop(*EVENT_KEY).columns).alias("new"))
     action = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
     replacement = F.col("new").withField("merge_name", F.lit(name)).withField("action", action)
-    winners = old.join(new, list(EVENT_KEY), "full").withColumn(
-        "winner", F.coalesce(replacement, "old")
-    )
-    return winners.select(*EVENT_KEY, "winner.*")
+    pairs = old.join(new, list(EVENT_KEY), "full")
+    return pairs.withColumn("winner", F.coalesce(replacement, "old")).select(*EVENT_KEY, "winner.*")

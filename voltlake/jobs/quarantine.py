@@ -39,9 +39,8 @@ def clean_with_quarantine(
     spark = bronze.sparkSession
     to_silver(bronze, checks).write.mode("overwrite").parquet(silver_path)
     rejected_rows(bronze, checks).write.mode("overwrite").parquet(quarantine_path)
-    by_reason = dict(
-        read_files(spark, quarantine_path, REJECTS).groupBy("reason").count().collect()
-    )
+    quarantine = read_files(spark, quarantine_path, REJECTS)
+    by_reason = dict(quarantine.groupBy("reason").count().collect())
     counts = CleaningCounts(
         read=bronze.count(),
         accepted=read_files(spark, silver_path, schemas.SILVER).count(),

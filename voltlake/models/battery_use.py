@@ -28,6 +28,7 @@ def _sums_per_vehicle(silver: DataFrame) -> DataFrame:
     both_drive = (F.least(*speeds) > 0) & (F.greatest(*speeds) <= MAX_PLAUSIBLE_MPH)
     hours, mph, used = F.col("hours"), F.col("mean_mph"), F.col("percent_used")
     terms = [hours, hours * mph, hours * mph * mph * mph]
+    products = [term * other for term in terms for other in [*terms, used]]
     return (
         driving_steps(silver, both_drive)
         .groupBy("vehicle_id")
@@ -35,9 +36,7 @@ def _sums_per_vehicle(silver: DataFrame) -> DataFrame:
             F.count("*").alias("step_count"),
             F.sum(used).alias("percent_used"),
             F.array(*map(F.sum, terms)).alias("terms"),
-            F.array(*(F.sum(term * other) for term in terms for other in [*terms, used])).alias(
-                "equations"
-            ),
+            F.array(*map(F.sum, products)).alias("equations"),
         )
     )
 
@@ -62,9 +61,7 @@ def fit_battery_use(silver: DataFrame) -> tuple[BatteryUseModel, DataFrame]:
     per_vehicle = materialize(_sums_per_vehicle(silver))
     model = _solve(per_vehicle)
     log.info("fitted %s", model)
-    expected = sum(
-        F.col("terms")[at] * coefficient for at, coefficient in enumerate(astuple(model))
-    )
+    expected = sum(F.col("terms")[at] * factor for at, factor in enumerate(astuple(model)))
     return model, per_vehicle.select(
         "vehicle_id", "step_count", "percent_used", expected.alias("percent_expected")
     )

@@ -37,6 +37,5 @@ def fit_classifier(
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add ``name``: the model's chance that the label is true."""
-    return model.transform(rows).select(
-        *rows.columns, vector_to_array("probability")[1].alias(name)
-    )
+    chance = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, chance.alias(name))

@@ -32,9 +32,8 @@ def hourly_examples(silver: DataFrame) -> DataFrame:
         .agg(F.min("battery_percent").alias("min_battery_percent"))
     )
     in_order = Window.partitionBy("vehicle_id").orderBy("hour")
-    ahead, past_week = in_order.rangeBetween(1, HORIZON_HOURS), in_order.rangeBetween(
-        -WEEK // HOUR, 0
-    )
+    ahead = in_order.rangeBetween(1, HORIZON_HOURS)
+    past_week = in_order.rangeBetween(-WEEK // HOUR, 0)
     battery = F.col("min_battery_percent")
     above_limit = battery - LOW_PERCENT
     return hours.select(
@@ -44,9 +43,7 @@ def hourly_examples(silver: DataFrame) -> DataFrame:
         holds(F.min(battery).over(ahead) < LOW_PERCENT).alias("went_low"),
         (above_limit / (100 - LOW_PERCENT)).alias("headroom"),
         F.exp(-above_limit / 10).alias("closeness"),
-        (F.count_if(above_limit < 0).over(past_week) / F.count("*").over(past_week)).alias(
-            "low_habit"
-        ),
+        F.avg((above_limit < 0).cast("int")).over(past_week).alias("low_habit"),
     ).where(battery >= LOW_PERCENT)
 
 

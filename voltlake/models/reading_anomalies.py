@@ -120,13 +120,10 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     """
     steps = materialize(_with_steps(silver))
     too_fast = (F.col("speed_mph") - F.col("usual_speed")) / F.col("speed_scatter")
-    scores = {"speed": F.greatest(too_fast, F.lit(0.0))} | {
-        it: _sensor_score(it) for it in _FASTEST_CHANGE
-    }
+    scores = {"speed": F.greatest(too_fast, F.lit(0.0))}
+    scores |= {sensor: _sensor_score(sensor) for sensor in _FASTEST_CHANGE}
     highest = F.col("anomaly_score")
-    suspect = F.coalesce(
-        *(F.when(F.col(f"{sensor}_score") == highest, sensor) for sensor in scores)
-    )
+    suspect = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in scores))
     return (
         join_lookup(steps, _norms(steps), ["vehicle_id"], weight="readings")
         .select(
@@ -136,7 +133,6 @@ def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
             *(score.alias(f"{sensor}_score") for sensor, score in scores.items()),
             F.greatest(*scores.values()).alias("anomaly_score"),
         )
-        .withColumns(
-            {"is_anomaly": highest > threshold, "suspect": F.when(highest > threshold, suspect)}
-        )
+        .withColumn("is_anomaly", highest > threshold)
+        .withColumn("suspect", F.when(F.col("is_anomaly"), suspect))
     )

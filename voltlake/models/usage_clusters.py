@@ -97,12 +97,8 @@ def cluster_vehicles(
     for _ in range(max_iterations):
         nearest = _nearest(centres)
         stays = F.count_if(F.col("cluster") == assignment).alias("stays")
-        found = sorted(
-            vehicles.withColumn("cluster", nearest)
-            .groupBy("cluster")
-            .agg(_centre(), stays)
-            .collect()
-        )
+        members = vehicles.withColumn("cluster", nearest).groupBy("cluster")
+        found = sorted(members.agg(_centre(), stays).collect())
         if sum(cluster["stays"] for cluster in found) >= settled_share * count:
             log.info("usage profiles over %s: %s", FEATURES, centres)
             return vehicles.withColumn("cluster_id", assignment)

@@ -1,6 +1,6 @@
 """Battery behaviour: charging, drain while parked and driving, and the lines that chart it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.times import (
@@ -22,7 +22,7 @@ from voltlake.operators.readings import (
     per_vehicle,
     readings,
 )
-from voltlake.operators.sequences import runs, with_neighbours
+from voltlake.operators.sequences import Fields, runs, with_neighbours
 
 # The period in which electricity is usually metered.
 LOAD_PERIOD_SECONDS = 15 * MINUTE
@@ -35,7 +35,7 @@ def charging_sessions(
 ) -> DataFrame:
     """Stands in which the battery never falls and gains at least ``min_gain`` percent."""
 
-    def keeps_standing(before, after):
+    def keeps_standing(before: Fields, after: Fields) -> Column:
         return (
             (before["speed_mph"] == 0)
             & (after["speed_mph"] == 0)
@@ -44,6 +44,7 @@ def charging_sessions(
         )
 
     gain = F.col("last_battery_percent") - F.col("first_battery_percent")
+    hours = hours_between("first_event_ts", "last_event_ts")
     stands = runs(
         readings(silver, "speed_mph", "battery_percent"),
         per_vehicle(),
@@ -57,9 +58,7 @@ def charging_sessions(
         F.col("first_battery_percent").alias("start_percent"),
         F.col("last_battery_percent").alias("end_percent"),
         F.col("length").alias("readings"),
-        F.try_divide(gain, hours_between("first_event_ts", "last_event_ts")).alias(
-            "percent_per_hour"
-        ),
+        F.try_divide(gain, hours).alias("percent_per_hour"),
     )
 
 

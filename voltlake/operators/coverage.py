@@ -1,6 +1,6 @@
 """Where telemetry is missing: silent vehicles, silent sources and collapsing volume."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import present, whole_quotient
@@ -22,6 +22,7 @@ from voltlake.operators.sequences import spread_forward, with_neighbours
 from voltlake.sources.scratch import materialize
 
 OUTAGE_SLOT_SECONDS = 10 * MINUTE
+_SLOTS_PER_DAY = DAY // OUTAGE_SLOT_SECONDS
 
 
 def heard_spans(rows: DataFrame, time_column: str, seconds: int) -> DataFrame:
@@ -89,52 +90,67 @@ def _arrivals(silver: DataFrame, seconds: int, *keys: str) -> tuple[DataFrame, i
     return counts, first or 0, last or 0
 
 
-def source_outages(silver: DataFrame, drop_factor: int = 10, min_slots: int = 2) -> DataFrame:
-    """Stretches in which a source delivers at most ``1 / drop_factor`` of its usual volume.
+def _with_time_of_day(slots: DataFrame) -> DataFrame:
+    return slots.withColumn("time_of_day", F.pmod("slot", F.lit(_SLOTS_PER_DAY)))
 
-    The usual volume of a ten-minute slot is the source's mean at that time of day. A silent slot is
-    always down, so an outage is simply what lies between two healthy slots, and the silent slots
-    never need rows of their own. The windows below see one count per source and slot, 144 a day.
-    """
-    per_day = DAY // OUTAGE_SLOT_SECONDS
-    counts, first, last = _arrivals(silver, OUTAGE_SLOT_SECONDS, "source")
-    slot, time_of_day = F.col("slot"), F.col("time_of_day")
 
-    def occurrences(low, high):
-        """How many slots from ``low`` to ``high`` fall on the time of day."""
-        return F.floor((high - time_of_day) / per_day) - F.floor((low - 1 - time_of_day) / per_day)
+def _occurrences(low: Column | int, high: Column | int) -> Column:
+    """How many slots from ``low`` to ``high`` fall on the row's time of day."""
 
-    counts = counts.withColumn("time_of_day", F.pmod(slot, F.lit(per_day)))
-    profile = counts.groupBy("source", "time_of_day").agg(
-        F.sum("events").alias("total"), occurrences(first, last).alias("days")
-    )
-    is_healthy = drop_factor * F.col("events") * F.col("days") > F.col("total")
-    judged = counts.join(profile, ["source", "time_of_day"]).select(
-        "source", "slot", "events", is_healthy.alias("healthy")
-    )
-    just_outside = F.explode(F.lit([first - 1, last + 1])).alias("slot")
-    borders = counts.select("source").distinct().select(
-        "source", just_outside, F.lit(0).alias("events"), F.lit(True).alias("healthy")
+    def days_until(slot: Column | int) -> Column:
+        return F.floor((slot - F.col("time_of_day")) / _SLOTS_PER_DAY)
+
+    return days_until(high) - days_until(low - 1)
+
+
+def _stretches_down(judged: DataFrame, first: int, last: int) -> DataFrame:
+    """The slots, ``low`` to ``high``, between each two ``healthy`` ones, with their events.
+
+    The slots just outside the observed period count as healthy, so that its ends close a stretch.
+    """
+    slot, healthy, seen_so_far = map(F.col, ("slot", "healthy", "seen_so_far"))
+    sources = judged.select("source").distinct()
+    borders = sources.withColumn("slot", F.explode(F.lit([first - 1, last + 1]))).withColumns(
+        {"events": F.lit(0), "healthy": F.lit(True)}
     )
+    # The window holds 144 counts a day, however much the source delivers.
     in_order = Window.partitionBy("source").orderBy("slot")
-    seen_while_down = F.sum(F.when(~F.col("healthy"), F.col("events")).otherwise(0)).over(in_order)
-    stretches = (
+    seen_while_down = F.sum(F.when(healthy, 0).otherwise(F.col("events"))).over(in_order)
+    return (
         judged.unionByName(borders)
         .withColumn("seen_so_far", seen_while_down)
-        .where("healthy")
+        .where(healthy)
         .select(
             "source",
             (F.lag(slot).over(in_order) + 1).alias("low"),
             (slot - 1).alias("high"),
-            (F.col("seen_so_far") - F.lag("seen_so_far").over(in_order)).alias("seen_events"),
+            (seen_so_far - F.lag(seen_so_far).over(in_order)).alias("seen_events"),
         )
-        .where(F.col("high") - F.col("low") + 1 >= min_slots)
+    )
+
+
+def source_outages(silver: DataFrame, drop_factor: int = 10, min_slots: int = 2) -> DataFrame:
+    """Stretches in which a source delivers at most ``1 / drop_factor`` of its usual volume.
+
+    The usual volume of a ten-minute slot is the source's mean at that time of day. A silent slot is
+    always down, so an outage is simply what lies between two healthy slots, and the silent slots
+    never need rows of their own.
+    """
+    counts, first, last = _arrivals(silver, OUTAGE_SLOT_SECONDS, "source")
+    counts = _with_time_of_day(counts)
+    profile = counts.groupBy("source", "time_of_day").agg(
+        F.sum("events").alias("total"), _occurrences(first, last).alias("days")
+    )
+    is_healthy = drop_factor * F.col("events") * F.col("days") > F.col("total")
+    judged = counts.join(profile, ["source", "time_of_day"]).select(
+        "source", "slot", "events", is_healthy.alias("healthy")
     )
     low, high = F.col("low"), F.col("high")
-    first_day = F.explode(F.sequence(low, F.least(high, low + per_day - 1))).alias("slot")
+    stretches = _stretches_down(judged, first, last).where(high - low + 1 >= min_slots)
+    # Each slot of a stretch's first day stands for all its slots at that time of day.
+    first_day = F.explode(F.sequence(low, F.least(high, low + _SLOTS_PER_DAY - 1)))
     return (
-        stretches.select("*", first_day)
-        .withColumn("time_of_day", F.pmod(slot, F.lit(per_day)))
+        _with_time_of_day(stretches.withColumn("slot", first_day))
         .join(profile, ["source", "time_of_day"])
         .groupBy(
             "source",
@@ -142,7 +158,7 @@ def source_outages(silver: DataFrame, drop_factor: int = 10, min_slots: int = 2)
             slot_start(high + 1, OUTAGE_SLOT_SECONDS).alias("outage_end"),
             "seen_events",
         )
-        .agg(F.sum(occurrences(low, high) * F.col("total") / F.col("days")).alias("usual_events"))
+        .agg(F.sum(_occurrences(low, high) * F.col("total") / F.col("days")).alias("usual_events"))
     )
 
 

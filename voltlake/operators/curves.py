@@ -25,11 +25,9 @@ def _kept_points(x: np.ndarray, y: np.ndarray, tolerance: float) -> np.ndarray:
         anchors = np.flatnonzero(kept)
         stretch = np.searchsorted(anchors, undecided)
         left, right = anchors[stretch - 1], anchors[stretch]
-        width = x[right] - x[left]
+        width, rise = x[right] - x[left], y[right] - y[left]
         # The distance times the width of the stretch, which is an integer.
-        distance = np.abs(
-            (y[undecided] - y[left]) * width - (y[right] - y[left]) * (x[undecided] - x[left])
-        )
+        distance = np.abs((y[undecided] - y[left]) * width - rise * (x[undecided] - x[left]))
         furthest = np.zeros(len(anchors), dtype=np.int64)
         np.maximum.at(furthest, stretch, distance)
         is_open = furthest[stretch] > tolerance * width

@@ -92,9 +92,8 @@ def out_of_order(silver: DataFrame, far_seconds: int = 10 * MINUTE) -> DataFrame
         .agg(F.count("*").alias("copies"))
     )
     block = whole_quotient(F.col("arrival"), BLOCK_SECONDS * MICROS_PER_SECOND)
-    marked = with_earlier_maximum(
-        deliveries, Sequencing(["vehicle_id"], "arrival", block), "event_ts", "mark"
-    )
+    by_arrival = Sequencing(["vehicle_id"], "arrival", block)
+    marked = with_earlier_maximum(deliveries, by_arrival, "event_ts", "mark")
     behind, copies = seconds_between("event_ts", "mark"), F.col("copies")
     return marked.groupBy("vehicle_id").agg(
         F.sum(copies).alias("row_count"),

@@ -1,13 +1,13 @@
 """Data quality: who sends bad rows, which ids collide, and which sensors misbehave."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import present, share
 from voltlake.functions.times import hours_between, parse_instant, seconds_between, utc_date
 from voltlake.operators.cleaning import DEFAULT_CHECKS, RangeChecks
 from voltlake.operators.readings import MAX_PLAUSIBLE_MPH, per_vehicle, readings
-from voltlake.operators.sequences import runs, with_neighbours
+from voltlake.operators.sequences import Fields, runs, with_neighbours
 
 # Ids are made from the clock, so it takes the vehicle as well to tell two events apart.
 _EVENT = ("event_id", "vehicle_id", "event_ts")
@@ -123,7 +123,7 @@ def odometer_faults(
 def frozen_sensor_runs(silver: DataFrame, min_readings: int = 5) -> DataFrame:
     """Stretches in which a vehicle claims to move while neither speed nor odometer changes."""
 
-    def unchanged(before, after):
+    def unchanged(before: Fields, after: Fields) -> Column:
         same_speed = before["speed_mph"] == after["speed_mph"]
         return same_speed & (before["odometer_miles"] == after["odometer_miles"])
 

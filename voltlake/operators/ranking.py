@@ -19,11 +19,8 @@ def with_running_total(
     ``order`` must have no ties. The rows are cut into ranges that are summed in parallel, and each
     range starts from the total of those before it. Only one number per range leaves the executors.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_weight": weight}
-        )
-    )
+    weighted = rows.withColumn("_weight", weight).repartitionByRange(*order)
+    ranged = materialize(weighted.withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum("_weight")).collect())
     starts = accumulate((totals.get(at, 0) for at in range(max(totals, default=0))), initial=0)
     range_start = F.array(*(F.lit(start).cast("long") for start in starts))[F.col("_range")]
@@ -56,10 +53,9 @@ def top_per_group(
     best rows meet again, and the rows of unlimited groups never do.
     """
     share = F.pmod(F.xxhash64(*identity), F.lit(shuffle_tasks(rows.sparkSession)))
+    is_kept = limit.isNull() | (F.col("_position") <= limit)
     best = rows
     for part in (share, F.when(limit.isNull(), share)):
         position = F.row_number().over(Window.partitionBy(group, part).orderBy(*order))
-        best = best.withColumn("_position", position).where(
-            limit.isNull() | (F.col("_position") <= limit)
-        )
+        best = best.withColumn("_position", position).where(is_kept)
     return best.select(*rows.columns)

@@ -85,10 +85,8 @@ def driving_steps(silver: DataFrame, is_driving: Column) -> DataFrame:
     ``mean_mph`` of both speeds, and the battery ``percent_used``, which may be negative.
     """
     is_step = within("previous.event_ts", "event_ts", MAX_PAUSE_SECONDS) & is_driving
-    steps = with_neighbours(
-        readings(silver, "speed_mph", "battery_percent"), per_vehicle(), keep=is_step
-    )
-    return steps.select(
+    merged = readings(silver, "speed_mph", "battery_percent")
+    return with_neighbours(merged, per_vehicle(), keep=is_step).select(
         "vehicle_id",
         hours_between("previous.event_ts", "event_ts").alias("hours"),
         ((F.col("previous.speed_mph") + F.col("speed_mph")) / 2).alias("mean_mph"),

@@ -34,6 +34,10 @@ class Sequencing:
         return Window.partitionBy(*self.keys, part).orderBy(order or self.order)
 
 
+def _in_blocks(rows: DataFrame, sequencing: Sequencing) -> DataFrame:
+    return rows.withColumn(_BLOCK, sequencing.block).repartition(*sequencing.keys, _BLOCK)
+
+
 def _is_edge(order: str, window: WindowSpec) -> Column:
     return F.lag(order).over(window).isNull() | F.lead(order).over(window).isNull()
 
@@ -55,16 +59,12 @@ def with_neighbours(
     keep = F.lit(True) if keep is None else keep
     row = F.struct(*(name for name in rows.columns if name not in sequencing.keys))
     in_block, in_lane = sequencing.window(_BLOCK), sequencing.window(_LANE)
-    paired = (
-        rows.withColumn(_BLOCK, sequencing.block)
-        .repartition(*sequencing.keys, _BLOCK)
-        .withColumns(
-            {
-                "previous": F.lag(row).over(in_block),
-                "following": F.lead(row).over(in_block),
-                _EDGE: _is_edge(sequencing.order, in_block),
-            }
-        )
+    paired = _in_blocks(rows, sequencing).withColumns(
+        {
+            "previous": F.lag(row).over(in_block),
+            "following": F.lead(row).over(in_block),
+            _EDGE: _is_edge(sequencing.order, in_block),
+        }
     )
     mended = _in_lanes(paired, keep).select(
         *rows.columns,
@@ -98,8 +98,11 @@ def last_known(value: Column, order: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), order))
 
 
-Continues = Callable[[Mapping[str, Column], Mapping[str, Column]], Column]
-"""Says, from the columns of two neighbouring rows, whether the second extends the run."""
+Fields = Mapping[str, Column]
+"""The columns of one row, by name."""
+
+Continues = Callable[[Fields, Fields], Column]
+"""Says of two neighbouring rows whether the second extends the first one's run."""
 
 
 def runs(
@@ -124,6 +127,8 @@ def runs(
         **(measures or {}),
     }
     start = f"first_{sequencing.order}"
+    of_one_row = [value.alias(name) for name, (_, value) in measures.items()]
+    combined = [how(F.col(name), F.col(start)).alias(name) for name, (how, _) in measures.items()]
 
     def join_pieces(pieces: DataFrame, part: str) -> DataFrame:
         """Join the neighbouring pieces of each block, or of each lane, that continue each other."""
@@ -137,22 +142,10 @@ def runs(
             pieces.withColumns({"_opens": ~holds(extends), _EDGE: _is_edge(start, window)})
             .withColumn("_run", F.count_if("_opens").over(so_far))
             .groupBy(*sequencing.keys, part, "_run")
-            .agg(
-                F.max(_EDGE).alias(_EDGE),
-                *(
-                    combine(F.col(name), F.col(start)).alias(name)
-                    for name, (combine, _) in measures.items()
-                ),
-            )
+            .agg(F.max(_EDGE).alias(_EDGE), *combined)
         )
 
-    single_rows = (
-        rows.withColumn(_BLOCK, sequencing.block)
-        .repartition(*sequencing.keys, _BLOCK)
-        .select(
-            *sequencing.keys, _BLOCK, *(value.alias(name) for name, (_, value) in measures.items())
-        )
-    )
+    single_rows = _in_blocks(rows, sequencing).select(*sequencing.keys, _BLOCK, *of_one_row)
     whole_runs = join_pieces(_in_lanes(join_pieces(single_rows, _BLOCK), keep), _LANE)
     return whole_runs.select(*sequencing.keys, *measures).where(keep)
 

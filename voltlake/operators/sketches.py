@@ -6,14 +6,19 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.columns import present
+from voltlake.functions.columns import choose, present
 from voltlake.functions.times import DAY, HOUR, floor_time, utc_date, week_start
+from voltlake.schemas import BYTES, INSTANT, LONG, record
 
 # 2^14 registers give a standard error of 0.8 % in at most 16 kB.
 DISTINCT_PRECISION = 14
 # A rank error of 0.05 %.
 QUANTILE_ACCURACY = 2000
 
+HOURLY_SUMMARIES = record(
+    hour_ts=INSTANT, row_count=LONG, vehicle_sketch=BYTES, event_id_sketch=BYTES
+)
+
 
 def distinct_sketch(name: str, precision: int = DISTINCT_PRECISION) -> Column:
     """Aggregate a column's non-null values into a HyperLogLog sketch.
@@ -47,12 +52,9 @@ def active_by_period(summaries: DataFrame) -> DataFrame:
         "week": week_start("hour_ts"),
         "all": F.lit(None).cast("timestamp"),
     }
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
-    ]
     return (
-        summaries.select("*", F.inline(F.array(*periods)))
+        summaries.withColumn("grain", F.explode(F.lit(list(starts))))
+        .withColumn("period_start", choose("grain", starts))
         .groupBy("grain", "period_start")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.jobs.summaries import store_summaries, stored_activity
 from voltlake.operators import clocks, coverage, delivery, quality, sketches, topic_audit
 from voltlake.operators.readings import MAX_PAUSE_SECONDS
-from voltlake.sources.scratch import materialize
+from voltlake.sources.scratch import scratch_folder
 from voltlake.sources.tables import BRONZE, SILVER, TOPIC
 
 
@@ -107,8 +108,9 @@ def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicles and event ids per period, estimated from stored hourly summaries."""
-    summaries = materialize(sketches.hourly_summaries(SILVER.read(spark, data_dir)))
-    return sketches.active_by_period(summaries)
+    path = scratch_folder(spark, "summaries")
+    store_summaries(SILVER.read(spark, data_dir), path)
+    return stored_activity(spark, path)
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+# These are fixed when the application starts.
+APPLICATION_SETTINGS = {
+    # Unattended jobs serve no web page.
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to what spark-submit or the cluster sets.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has column statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Unattended jobs serve no web page.
-    "spark.ui.enabled": "false",
+    # State that grows with the fleet is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -35,10 +46,15 @@ def object_store_settings(environment: Mapping[str, str] = os.environ) -> dict[s
     return {f"spark.hadoop.fs.s3a.{key}": value for key, value in options.items()}
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str) -> SparkSession:
     """The session for one job. The master and its resources are left to ``spark-submit``."""
-    chosen = {**SESSION_SETTINGS, **object_store_settings(), **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    fixed = APPLICATION_SETTINGS | object_store_settings()
+    spark = SparkSession.builder.appName(app_name).config(map=fixed).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -2,20 +2,27 @@
 
 import json
 import uuid
+from functools import cache
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    """Each lookup is a round trip to the JVM, and a micro-batch would make hundreds."""
+    return getattr(jvm, name)
+
+
 class Location:
     """A file or folder, addressed by URI and reached through Hadoop's file system client."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.Path(self.uri)
+        self._path = self._hadoop("Path")(self.uri)
         self._files = self._path.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> "Location":
@@ -85,14 +92,17 @@ class Location:
             stream.write(json.dumps(document).encode())
         finally:
             stream.close()
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._hadoop("Options$Rename")
         replacing = self.spark.sparkContext._gateway.new_array(rename, 1)
         replacing[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._settings)
         context.rename(
             self._files.makeQualified(draft), self._files.makeQualified(self._path), replacing
         )
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return _java_class(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 class OwnLocation(Location):
     """A place whose unique name this process chose: the only kind that the library removes."""

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from voltlake.functions.times import DAY, floor_time, utc_date
 from voltlake.operators.joins import join_lookup
 from voltlake.operators.readings import attributable, per_vehicle, readings
-from voltlake.operators.sequences import lowest, runs
+from voltlake.operators.sequences import Fields, lowest, runs
 from voltlake.schemas import INSTANT, INT, TEXT, record
 from voltlake.sources.partitioned import PartitionedTable, by_day
 from voltlake.sources.scratch import materialized
@@ -83,33 +83,27 @@ class BatteryAlertStream:
         table = self._alert_table()
         table.recover()
         with materialized(self._alerts(spells.join(vehicles, "vehicle_id", "semi"))) as alerts:
+            # An alert that has not changed is found on both sides.
             both = table.read().join(vehicles, "vehicle_id", "semi").unionByName(alerts)
             changed = both.groupBy(*both.columns).count().where(F.col("count") == 1)
             days = table.partitions_of(changed)
             of_those_days = alerts.where(table.partitioning.value.cast("string").isin(days))
-            table.rewrite(
-                days,
-                lambda stored: stored.join(vehicles, "vehicle_id", "anti").unionByName(
-                    of_those_days
-                ),
-                change_id(batch_id),
-            )
+
+            def replace_vehicles(stored: DataFrame) -> DataFrame:
+                return stored.join(vehicles, "vehicle_id", "anti").unionByName(of_those_days)
+
+            table.rewrite(days, replace_vehicles, change_id(batch_id))
 
     def _spells(self, merged_readings: DataFrame) -> DataFrame:
         """Each spell's first reading and lowest battery. Levels between the limits don't count."""
 
-        def same_spell(before, after):
-            were_low, is_low = (
-                row["battery_percent"] < self.low_percent for row in (before, after)
-            )
-            return (were_low == is_low) & (
-                utc_date(before["event_ts"]) == utc_date(after["event_ts"])
-            )
+        def same_spell(before: Fields, after: Fields) -> Column:
+            same_day = utc_date(before["event_ts"]) == utc_date(after["event_ts"])
+            return same_day & (self._is_low(before) == self._is_low(after))
 
         battery = F.col("battery_percent")
-        decisive = merged_readings.where(
-            (battery < self.low_percent) | (battery >= self.recovered_percent)
-        )
+        is_undecided = (battery >= self.low_percent) & (battery < self.recovered_percent)
+        decisive = merged_readings.where(~is_undecided)
         spells = runs(decisive, per_vehicle(), same_spell, {"lowest_percent": (lowest, battery)})
         return spells.select(
             "vehicle_id",
@@ -123,7 +117,7 @@ class BatteryAlertStream:
         episodes = runs(
             spells,
             per_vehicle(),
-            lambda before, after: before["battery_percent"] < self.low_percent,
+            lambda before, after: self._is_low(before),
             {"lowest_percent": (lowest, F.col("lowest_percent"))},
             keep=F.col("first_battery_percent") < self.low_percent,
         )
@@ -136,6 +130,9 @@ class BatteryAlertStream:
             "lowest_percent",
         )
 
+    def _is_low(self, reading: Fields) -> Column:
+        return reading["battery_percent"] < self.low_percent
+
     def _alert_table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path, BATTERY_ALERTS, by_day("opened_ts"))
 

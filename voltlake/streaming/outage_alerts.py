@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.times import MINUTE, shift, within
+from voltlake.functions.times import MINUTE, instant, shift, within
 from voltlake.operators.coverage import heard_spans, silences
 from voltlake.schemas import FLAG, INSTANT, TEXT, record
 from voltlake.sources.partitioned import PartitionedTable, by_day
@@ -19,6 +19,7 @@ from voltlake.streaming.running import (
 
 OUTAGE_ALERTS = record(vehicle_id=TEXT, last_heard=INSTANT, alert_ts=INSTANT, recovered_ts=INSTANT)
 
+_ALERT_KEY = ("vehicle_id", "last_heard")
 _CONTACTS = record(vehicle_id=TEXT, last_heard=INSTANT, alerted=FLAG)
 
 
@@ -28,13 +29,28 @@ def outage_alert_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def _continued(contacts: DataFrame, spans: DataFrame) -> DataFrame:
     """Each vehicle's last contact as a span of its own, and the spans that came after it."""
-    is_stale = (F.col("span.vehicle_id") == F.col("known.vehicle_id")) & (
-        F.col("span.last_heard") <= F.col("known.last_heard")
-    )
-    newer = spans.alias("span").join(contacts.alias("known"), is_stale, "anti")
-    return contacts.withColumn("first_heard", F.col("last_heard")).unionByName(
-        newer.withColumn("alerted", F.lit(False))
+    same_vehicle = F.col("span.vehicle_id") == F.col("known.vehicle_id")
+    is_stale = F.col("span.last_heard") <= F.col("known.last_heard")
+    newer = spans.alias("span").join(contacts.alias("known"), same_vehicle & is_stale, "anti")
+    known = contacts.withColumn("first_heard", F.col("last_heard"))
+    return known.unionByName(newer.withColumn("alerted", F.lit(False)))
+
+
+def _last_contacts(spans: DataFrame, silence_seconds: int) -> DataFrame:
+    """Each vehicle's last contact, whether it is now ``silent``, and was ``alerted`` before."""
+    now = instant(spans.agg(F.unix_micros(F.max("last_heard"))).first()[0])
+    latest = spans.groupBy("vehicle_id").agg(
+        F.max("last_heard").alias("last_heard"), F.bool_and("alerted").alias("alerted")
     )
+    return latest.withColumn("silent", ~within("last_heard", now, silence_seconds))
+
+
+def _changed_alerts(spans: DataFrame, latest: DataFrame, silence_seconds: int) -> DataFrame:
+    """The alerts that a batch raises, and those that it completes."""
+    raised = latest.where(F.col("silent") & ~F.col("alerted")).select(*_ALERT_KEY)
+    recovered = silences(spans, silence_seconds).toDF(*_ALERT_KEY, "recovered_ts")
+    alerts = recovered.unionByName(raised, allowMissingColumns=True)
+    return alerts.withColumn("alert_ts", shift("last_heard", silence_seconds))
 
 
 def start_outage_alerts(
@@ -55,26 +71,11 @@ def start_outage_alerts(
     contacts = CarriedRows(silver.sparkSession, f"{checkpoint}/contacts", _CONTACTS)
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        spans = _continued(
-            contacts.handed_to(batch_id), heard_spans(batch, "ingest_ts", silence_seconds)
-        )
-        with materialized(spans) as heard:
-            now = heard.agg(F.unix_micros(F.max("last_heard"))).first()[0]
-            is_silent = ~within(
-                "last_heard", F.timestamp_micros(F.lit(now).cast("long")), silence_seconds
-            )
-            latest = heard.groupBy("vehicle_id").agg(
-                F.max("last_heard").alias("last_heard"), F.bool_and("alerted").alias("alerted")
-            )
-            raised = latest.where(is_silent & ~F.col("alerted")).drop("alerted")
-            recovered = silences(heard, silence_seconds).toDF(
-                "vehicle_id", "last_heard", "recovered_ts"
-            )
-            news = recovered.unionByName(raised, allowMissingColumns=True)
-            with materialized(
-                news.withColumn("alert_ts", shift("last_heard", silence_seconds))
-            ) as alerts:
-                table.upsert(alerts, ["vehicle_id", "last_heard"], change_id(batch_id))
-            contacts.hand_on(batch_id, latest.withColumn("alerted", is_silent))
+        heard = heard_spans(batch, "ingest_ts", silence_seconds)
+        with materialized(_continued(contacts.handed_to(batch_id), heard)) as spans:
+            latest = _last_contacts(spans, silence_seconds)
+            with materialized(_changed_alerts(spans, latest, silence_seconds)) as alerts:
+                table.upsert(alerts, _ALERT_KEY, change_id(batch_id))
+            contacts.hand_on(batch_id, latest.withColumn("alerted", F.col("silent")))
 
     return start_batches(silver.select("vehicle_id", "ingest_ts"), watch, [path], checkpoint, every)

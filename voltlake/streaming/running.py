@@ -68,9 +68,8 @@ def start_batches(
     every: Interval,
 ) -> StreamingQuery:
     """Hand each batch and its number to ``handle``. After a stop, the last batch may come again."""
-    return (
-        _writer(rows, checkpoint, outputs, every).outputMode("update").foreachBatch(handle).start()
-    )
+    writer = _writer(rows, checkpoint, outputs, every)
+    return writer.outputMode("update").foreachBatch(handle).start()
 
 
 def start_upserting(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.functions.columns import holds, present
-from voltlake.functions.times import MINUTE, next_boundary, within
+from voltlake.functions.times import MINUTE, instant, next_boundary, within
 from voltlake.operators.gold import combine_windows, window_start, with_window_end
 from voltlake.schemas import SILVER, VEHICLE_WINDOWS
 from voltlake.sources.files import read_files
@@ -70,15 +70,13 @@ class VehicleWindowStream:
         return read_files(self.spark, self.late_path, SILVER)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        clock_before = F.timestamp_micros(F.lit(self._clock(batch_id).read_json()).cast("long"))
+        clock_before = instant(self._clock(batch_id).read_json())
         received = F.greatest("ingest_ts", clock_before)
         is_late = self._is_past(next_boundary("event_ts", MINUTE), received)
         append_batch(batch.where(is_late), self.late_path, batch_id)
 
         now = batch.agg(F.unix_micros(F.greatest(F.max("ingest_ts"), clock_before))).first()[0]
-        is_finished = self._is_past(
-            F.col("window_end"), F.timestamp_micros(F.lit(now).cast("long"))
-        )
+        is_finished = self._is_past(F.col("window_end"), instant(now))
         still_open = self._open_windows()
         pieces = still_open.handed_to(batch_id).unionByName(_as_windows(batch.where(~is_late)))
         with materialized(combine_windows(pieces, ["vin"])) as windows:
