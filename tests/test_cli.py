@@ -114,6 +114,13 @@ def test_the_dashboard_of_stored_gold_equals_the_one_derived_from_silver(run, st
         assert_same_rows(stored(f"panels/blue/{panel}"), run_sql(awkward_dir, expected_sql(query)))
 
 
+@pytest.mark.parametrize("line", ["dashboard --output @panels", "edit-gold --where true --delete"])
+def test_a_mistyped_gold_folder_is_not_taken_for_an_empty_one(run, tmp_path, line):
+    with pytest.raises(SystemExit, match="no Gold tables"):
+        run(f"{line} --gold @mistyped")
+    assert not (tmp_path / "panels").exists()
+
+
 def test_summaries_add_up_across_loads_and_a_retry_adds_nothing(run, stored, tmp_path):
     deliver(tmp_path / "late", [event(5, "b"), event(6)])
     for folder, load in (("silver", 0), ("late", 1), ("late", 1)):

@@ -4,6 +4,7 @@ import time
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.awkward import awkward_silver
 from tests.support import (
@@ -209,6 +210,17 @@ def test_a_backlog_replaces_whole_rows_and_can_be_merged_again(spark, tmp_path):
     ]
 
 
+def test_jobs_that_create_a_folder_never_wipe_an_existing_one(spark, tmp_path):
+    taken, side = deliver(tmp_path / "taken", EVENTS), str(tmp_path / "side")
+    with pytest.raises(AnalysisException, match="already exists"):
+        clean_with_quarantine(frame(spark, [], schemas.BRONZE), taken, side)
+    with pytest.raises(AnalysisException, match="already exists"):
+        EventTable(spark, taken, side).create(frame(spark, []))
+    with pytest.raises(ValueError, match="one word"):
+        EventTable(spark, taken, side).merge(frame(spark, [], schemas.BRONZE), "x/../../taken")
+    assert_same_rows(spark.read.parquet(taken), EVENTS)
+
+
 @pytest.fixture
 def small_files(tmp_path):
     events = awkward_silver()

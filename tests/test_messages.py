@@ -147,7 +147,7 @@ def test_dead_letters_keep_their_bytes(spark, tmp_path):
     damaged = [
         message | {"msg_key": b"\x00\xff"} for message in as_messages([b"\x9c\xff", b"", None])
     ]
-    stored = store_dead_letters(frame(spark, damaged, schemas.TOPIC), str(tmp_path))
+    stored = store_dead_letters(frame(spark, damaged, schemas.TOPIC), str(tmp_path / "letters"))
     assert_same_rows(stored.drop("reason"), damaged)
 
 
@@ -220,7 +220,7 @@ def test_published_messages_parse_back_to_their_events(spark, data_dir):
     assert_same_rows(to_silver(frame(spark, documents, schemas.BRONZE)), expected)
 
 
-def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
+def test_a_folder_topic_gives_every_message_a_position_of_its_own(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     events = [
         event(second, vehicle='"é\\\n', speed=0.1 + 0.2, ingest_ts=at(0)) for second in range(20)

@@ -1,6 +1,7 @@
 """The models against exact fits, their guarantees, and faults planted where they cannot know."""
 
 import random
+import uuid
 from collections import Counter
 from dataclasses import astuple
 
@@ -155,9 +156,9 @@ def test_risk_is_calibrated_and_ranks_unseen_hours(spark, large_dir):
 
 def test_risk_uses_nothing_after_its_hour(spark, sample_dir, tmp_path):
     def scores(silver):
-        examples = low_battery.hourly_examples(silver)
-        low_battery.train_risk_model(examples, at(9 * DAY), str(tmp_path / "model"))
-        scored = low_battery.score_risk(examples, at(8 * DAY), str(tmp_path / "model"))
+        examples, model = low_battery.hourly_examples(silver), str(tmp_path / uuid.uuid4().hex)
+        low_battery.train_risk_model(examples, at(9 * DAY), model)
+        scored = low_battery.score_risk(examples, at(8 * DAY), model)
         return rows(scored.where(F.col("hour_ts") < at(9 * DAY)).drop("went_low"))
 
     silver = SILVER.read(spark, sample_dir)

@@ -110,9 +110,8 @@ def test_ties_share_a_rank_across_ranges(spark, points, as_if_large):
     assert all(row["rank"] == 1 + sum(it["level"] > row["level"] for it in hot) for row in found)
 
 
-def test_each_group_keeps_its_own_number_of_top_rows(spark, points):
-    limit = F.when(F.col("key") == "hot", 5)
-    found = ranking.top_per_group(
-        frame(spark, points, POINTS), "key", [F.desc("time")], limit, ["time"]
-    )
+@pytest.mark.parametrize("fan_in", [2, 200])
+def test_each_group_keeps_its_own_number_of_top_rows(spark, points, fan_in):
+    source, limit = frame(spark, points, POINTS), F.when(F.col("key") == "hot", 5)
+    found = ranking.top_per_group(source, "key", [F.desc("time")], limit, ["time"], fan_in)
     assert picked(found, "key", "time") == picked(points[295:], "key", "time")

@@ -8,6 +8,8 @@ from voltlake.cli import analysis, batch, streams
 from voltlake.session import build_session
 from voltlake.sources.releases import RunInProgress
 
+COMMANDS = (*streams.COMMANDS, *batch.COMMANDS, *analysis.COMMANDS)
+
 # The conventional exit status for "not now, try again later".
 TEMPORARY_FAILURE = 75
 
@@ -15,7 +17,7 @@ TEMPORARY_FAILURE = 75
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voltlake", description="Fleet telemetry jobs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in (*streams.COMMANDS, *batch.COMMANDS, *analysis.COMMANDS):
+    for command in COMMANDS:
         summary = command.run.__doc__
         subparser = subparsers.add_parser(command.name, help=summary, description=summary)
         for add_option in command.options:

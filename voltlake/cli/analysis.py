@@ -15,6 +15,7 @@ from voltlake.cli.options import (
     SUMMARIES,
     Command,
     assignment,
+    chosen_gold,
     chosen_silver,
     location,
     option,
@@ -23,7 +24,7 @@ from voltlake.cli.options import (
 )
 from voltlake.jobs.analyst_sql import GoldWorkspace
 from voltlake.jobs.dashboard_export import export_dashboard
-from voltlake.jobs.gold import GoldTables, serving_drift
+from voltlake.jobs.gold import serving_drift
 from voltlake.jobs.summaries import stored_activity
 from voltlake.models import low_battery
 from voltlake.operators.saved_charts import answer_charts, report_invalid
@@ -52,12 +53,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Answer every dashboard panel from stored Gold, and publish the answers together."""
-    print(export_dashboard(GoldTables.under(spark, args.gold), args.output))
+    print(export_dashboard(chosen_gold(spark, args), args.output))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run your own SQL over both Gold tables."""
-    workspace = GoldWorkspace(spark, GoldTables.under(spark, args.gold))
+    workspace = GoldWorkspace(spark, chosen_gold(spark, args))
     for name, definition in args.view:
         workspace.save_view(name, definition)
     if args.table:
@@ -70,13 +71,13 @@ def charts(spark: SparkSession, args: Namespace) -> None:
     """Answer saved chart definitions from stored Gold, reporting the invalid ones."""
     definitions = read_files(spark, args.definitions, schemas.SAVED_CHARTS)
     report_invalid(definitions)
-    vehicle_gold = GoldTables.under(spark, args.gold).vehicle_rows()
+    vehicle_gold = chosen_gold(spark, args).vehicle_rows()
     save_or_show(answer_charts(vehicle_gold, definitions), args)
 
 
 def drift(spark: SparkSession, args: Namespace) -> None:
     """List where the database's copy of per-vehicle Gold differs from the lake's."""
-    gold = GoldTables.under(spark, args.gold)
+    gold = chosen_gold(spark, args)
     save_or_show(serving_drift(gold, required_database(spark, args)), args)
 
 

@@ -68,14 +68,14 @@ def merge_load(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Restate a range of Gold days, counting identical Silver rows once."""
-    with gold_for_writing(spark, args) as tables:
+    with gold_for_writing(spark, args, create=False) as tables:
         gold.backfill_days(chosen_silver(spark, args), tables, args.first_day, args.last_day)
 
 
 def edit_gold(spark: SparkSession, args: Namespace) -> None:
     """Delete or update rows of the per-vehicle Gold table."""
     edit = Delete(args.where) if args.delete else Update(args.where, dict(args.set))
-    with gold_for_writing(spark, args) as tables:
+    with gold_for_writing(spark, args, create=False) as tables:
         (touched,) = apply_edits(tables.vehicle, [edit], VEHICLE_KEY)
     print(f"{touched} rows touched")
 
@@ -93,7 +93,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Clean all of Bronze in one batch, keeping the rejected rows with their reasons."""
+    """Clean all of Bronze into a new Silver folder, keeping the rejects with their reasons."""
     bronze = read_files(spark, args.bronze, schemas.BRONZE)
     print(clean_with_quarantine(bronze, args.silver, args.rejects))
 

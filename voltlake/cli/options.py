@@ -94,11 +94,21 @@ def chosen_silver(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_files(spark, Releases(spark, args.silver).resolve(), schemas.SILVER)
 
 
+def chosen_gold(spark: SparkSession, args: Namespace, *, create: bool = False) -> GoldTables:
+    """The Gold tables. Unless they may be created, a mistyped folder must not pass for empty."""
+    gold = GoldTables.under(spark, args.gold)
+    if not (create or gold.vehicle.exists()):
+        raise SystemExit(f"there are no Gold tables under {args.gold}")
+    return gold
+
+
 @contextmanager
-def gold_for_writing(spark: SparkSession, args: Namespace) -> Iterator[GoldTables]:
+def gold_for_writing(
+    spark: SparkSession, args: Namespace, *, create: bool = True
+) -> Iterator[GoldTables]:
     """The Gold tables, held against every other command that writes them."""
     with exclusive_run(spark, args.gold):
-        yield GoldTables.under(spark, args.gold)
+        yield chosen_gold(spark, args, create=create)
 
 
 def chosen_database(spark: SparkSession, args: Namespace) -> Database | None:

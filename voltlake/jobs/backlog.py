@@ -1,5 +1,6 @@
 """A Silver table with one row per event, into which Bronze backlogs are merged."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from voltlake.sources.scratch import materialized
 
 # Each row notes the last merge that wrote it, and whether that merge inserted or updated it.
 _STORED_EVENTS = schemas.record(schemas.SILVER, merge_name=schemas.TEXT, action=schemas.TEXT)
+# Keyless rows are filed under the name of their merge, or under this one.
+_INITIAL = "initial"
 
 
 @dataclass(frozen=True)
@@ -23,16 +26,18 @@ class EventTable:
     keyless_path: str
 
     def create(self, silver: DataFrame) -> None:
-        """Fill the table from Silver rows, replacing what it held."""
-        self._set_aside(silver, "initial")
+        """Fill a new table from Silver rows."""
         unmerged = dict.fromkeys(["merge_name", "action"], F.lit(None).cast("string"))
-        self._table().overwrite(one_delivery_per_event(silver, latest=True).withColumns(unmerged))
+        self._table().create(one_delivery_per_event(silver, latest=True).withColumns(unmerged))
+        self._set_aside(silver, _INITIAL)
 
     def merge(self, bronze: DataFrame, name: str) -> None:
         """Clean a Bronze backlog, and let each of its events wholly replace the stored one.
 
         Only the days that the backlog touches are read and rewritten.
         """
+        if name == _INITIAL or not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"name the backlog by one word other than {_INITIAL!r}, not {name!r}")
         table, cleaned = self._table(), to_silver(bronze)
         self._set_aside(cleaned, name)
         with materialized(one_delivery_per_event(cleaned, latest=True)) as backlog:

@@ -35,10 +35,10 @@ class CleaningCounts:
 def clean_with_quarantine(
     bronze: DataFrame, silver_path: str, quarantine_path: str, checks: RangeChecks = DEFAULT_CHECKS
 ) -> CleaningCounts:
-    """Write each Bronze row to Silver or to the quarantine, replacing both, and count them."""
+    """Write each Bronze row to Silver or to the quarantine, both new folders, and count them."""
     spark = bronze.sparkSession
-    to_silver(bronze, checks).write.mode("overwrite").parquet(silver_path)
-    rejected_rows(bronze, checks).write.mode("overwrite").parquet(quarantine_path)
+    to_silver(bronze, checks).write.parquet(silver_path)
+    rejected_rows(bronze, checks).write.parquet(quarantine_path)
     quarantine = read_files(spark, quarantine_path, REJECTS)
     by_reason = dict(quarantine.groupBy("reason").count().collect())
     counts = CleaningCounts(
@@ -51,8 +51,8 @@ def clean_with_quarantine(
 
 
 def store_dead_letters(messages: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` by the damaged messages, bytes unchanged, and return them as stored."""
-    dead_letters(messages).write.mode("overwrite").parquet(path)
+    """Write the damaged messages, bytes unchanged, to a new folder, and return them as stored."""
+    dead_letters(messages).write.parquet(path)
     return read_files(messages.sparkSession, path, DEAD_LETTERS)
 
 

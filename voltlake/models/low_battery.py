@@ -48,10 +48,10 @@ def hourly_examples(silver: DataFrame) -> DataFrame:
 
 
 def train_risk_model(examples: DataFrame, cutoff: datetime, model_path: str) -> None:
-    """Fit on the hours whose outcome was fully known by ``cutoff``, and save the model."""
+    """Fit on the hours whose outcome was known by ``cutoff``, and save to a new folder."""
     is_settled = shift("hour_ts", (HORIZON_HOURS + 1) * HOUR) <= F.lit(as_utc(cutoff))
     model = fit_classifier(examples.where(is_settled), "went_low", _ARCHETYPES, _REGULARIZATION)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
 
 
 def score_risk(examples: DataFrame, since: datetime, model_path: str) -> DataFrame:

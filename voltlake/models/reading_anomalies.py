@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.times import hours_between, within
 from voltlake.operators.joins import join_lookup
-from voltlake.operators.readings import MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, per_vehicle, readings
+from voltlake.operators.readings import IN_TIME, MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, readings
 from voltlake.operators.sequences import with_neighbours
 from voltlake.sources.scratch import materialize
 
@@ -44,7 +44,8 @@ def _step(before: Column, after: Column) -> Column:
 
 def _with_steps(silver: DataFrame) -> DataFrame:
     current = F.struct("event_ts", *_VALUES)
-    return with_neighbours(readings(silver, *_VALUES), per_vehicle()).select(
+    merged = readings(silver, *_VALUES)
+    return with_neighbours(merged, IN_TIME).select(
         "vehicle_id",
         "event_ts",
         *_VALUES,

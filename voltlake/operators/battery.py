@@ -16,6 +16,7 @@ from voltlake.functions.times import (
 from voltlake.operators.curves import simplify_curves
 from voltlake.operators.ranking import with_rank
 from voltlake.operators.readings import (
+    IN_TIME,
     MAX_PAUSE_SECONDS,
     driving_steps,
     pauses,
@@ -45,12 +46,8 @@ def charging_sessions(
 
     gain = F.col("last_battery_percent") - F.col("first_battery_percent")
     hours = hours_between("first_event_ts", "last_event_ts")
-    stands = runs(
-        readings(silver, "speed_mph", "battery_percent"),
-        per_vehicle(),
-        keeps_standing,
-        keep=gain >= min_gain,
-    )
+    merged = readings(silver, "speed_mph", "battery_percent")
+    stands = runs(merged, IN_TIME, keeps_standing, keep=gain >= min_gain)
     return stands.select(
         "vehicle_id",
         F.col("first_event_ts").alias("session_start"),

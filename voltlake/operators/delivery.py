@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions.columns import ColumnOrName, present, whole_quotient
+from voltlake.functions.columns import ColumnOrName, present
 from voltlake.functions.times import (
     MICROS_PER_SECOND,
     MINUTE,
@@ -16,7 +16,7 @@ from voltlake.functions.times import (
     utc_date,
 )
 from voltlake.operators.histograms import clip_outliers, exact_percentiles
-from voltlake.operators.readings import BLOCK_SECONDS
+from voltlake.operators.readings import group_by_instant
 from voltlake.operators.sequences import Sequencing, with_earlier_maximum
 
 REFRESH_SECONDS = 10 * MINUTE
@@ -86,13 +86,13 @@ def gold_restatements(silver: DataFrame, refresh_seconds: int = REFRESH_SECONDS)
 
 def out_of_order(silver: DataFrame, far_seconds: int = 10 * MINUTE) -> DataFrame:
     """Per vehicle, how often and how far rows arrive behind a newer reading received earlier."""
+    timed = silver.where(present("vehicle_id", "event_ts", "ingest_ts"))
     deliveries = (
-        silver.where(present("vehicle_id", "event_ts", "ingest_ts"))
-        .groupBy("vehicle_id", F.unix_micros("ingest_ts").alias("arrival"), "event_ts")
+        group_by_instant(timed, "ingest_ts", "event_ts")
         .agg(F.count("*").alias("copies"))
+        .withColumn("arrival", F.unix_micros("ingest_ts"))
     )
-    block = whole_quotient(F.col("arrival"), BLOCK_SECONDS * MICROS_PER_SECOND)
-    by_arrival = Sequencing(["vehicle_id"], "arrival", block)
+    by_arrival = Sequencing(["vehicle_id"], "arrival")
     marked = with_earlier_maximum(deliveries, by_arrival, "event_ts", "mark")
     behind, copies = seconds_between("event_ts", "mark"), F.col("copies")
     return marked.groupBy("vehicle_id").agg(

@@ -55,4 +55,4 @@ def join_lookup(
     size, total_weight = lookup.agg(F.sum(row_bytes), F.sum(weight)).first()
     if (size or 0) <= max_broadcast_bytes:
         return _join(rows, F.broadcast(lookup.drop(weight)), keys)
-    return _salted_join(rows, lookup, keys, F.col(weight) / total_weight).drop(weight)
+    return _salted_join(rows, lookup, keys, F.col(weight) / (total_weight or 1)).drop(weight)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.columns import present, share
 from voltlake.functions.times import hours_between, parse_instant, seconds_between, utc_date
 from voltlake.operators.cleaning import DEFAULT_CHECKS, RangeChecks
-from voltlake.operators.readings import MAX_PLAUSIBLE_MPH, per_vehicle, readings
+from voltlake.operators.readings import IN_TIME, MAX_PLAUSIBLE_MPH, readings
 from voltlake.operators.sequences import Fields, runs, with_neighbours
 
 # Ids are made from the clock, so it takes the vehicle as well to tell two events apart.
@@ -110,7 +110,7 @@ def odometer_faults(
         (miles > miles_before) & (miles - miles_before > reach), "jump"
     )
     odometers = readings(silver.where(present("odometer_miles")), "odometer_miles")
-    return with_neighbours(odometers, per_vehicle(), keep=fault.isNotNull()).select(
+    return with_neighbours(odometers, IN_TIME, keep=fault.isNotNull()).select(
         "vehicle_id",
         "event_ts",
         "odometer_miles",
@@ -127,13 +127,10 @@ def frozen_sensor_runs(silver: DataFrame, min_readings: int = 5) -> DataFrame:
         same_speed = before["speed_mph"] == after["speed_mph"]
         return same_speed & (before["odometer_miles"] == after["odometer_miles"])
 
-    frozen = runs(
-        readings(silver.where(present("odometer_miles")), "speed_mph", "odometer_miles"),
-        per_vehicle(),
-        unchanged,
-        keep=(F.col("length") >= min_readings) & (F.col("first_speed_mph") > 0),
-    )
-    return frozen.select(
+    with_odometer = silver.where(present("odometer_miles"))
+    merged = readings(with_odometer, "speed_mph", "odometer_miles")
+    is_frozen = (F.col("length") >= min_readings) & (F.col("first_speed_mph") > 0)
+    return runs(merged, IN_TIME, unchanged, keep=is_frozen).select(
         "vehicle_id",
         F.col("first_event_ts").alias("run_start"),
         F.col("last_event_ts").alias("run_end"),

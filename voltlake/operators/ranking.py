@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,17 +46,27 @@ def with_rank(rows: DataFrame, score: str, identity: str, name: str) -> DataFram
 
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column], limit: Column, identity: Sequence[str]
+    rows: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    limit: Column,
+    identity: Sequence[str],
+    fan_in: int = 200,
 ) -> DataFrame:
     """The first ``limit`` rows of each group, or all of them where ``limit`` is null.
 
-    A group is first spread over all tasks by the ``identity`` of its rows. Only each share's own
-    best rows meet again, and the rows of unlimited groups never do.
+    A group is first spread over all tasks by the ``identity`` of its rows. The best rows of about
+    ``fan_in`` shares then meet, again and again, until one share is left. The rows of unlimited
+    groups stay spread.
     """
-    share = F.pmod(F.xxhash64(*identity), F.lit(shuffle_tasks(rows.sparkSession)))
+    tasks = shuffle_tasks(rows.sparkSession)
+    share_counts = [tasks]
+    while share_counts[-1] > 1:
+        share_counts.append(ceil(share_counts[-1] / fan_in))
     is_kept = limit.isNull() | (F.col("_position") <= limit)
     best = rows
-    for part in (share, F.when(limit.isNull(), share)):
-        position = F.row_number().over(Window.partitionBy(group, part).orderBy(*order))
+    for shares in share_counts:
+        share = F.pmod(F.xxhash64(*identity), F.when(limit.isNull(), tasks).otherwise(shares))
+        position = F.row_number().over(Window.partitionBy(group, share).orderBy(*order))
         best = best.withColumn("_position", position).where(is_kept)
     return best.select(*rows.columns)

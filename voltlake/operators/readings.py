@@ -5,19 +5,34 @@ may disagree, so the rows of one vehicle and instant are merged: highest speed,
 highest odometer. Rows without a vehicle or a time belong to no reading.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import present
-from voltlake.functions.times import DAY, MINUTE, hours_between, seconds_between, slot_of, within
-from voltlake.operators.sequences import Sequencing, with_neighbours
+from voltlake.functions.times import (
+    DAY,
+    MINUTE,
+    floor_time,
+    hours_between,
+    seconds_between,
+    slot_of,
+    within,
+)
+from voltlake.operators.sequences import BLOCK, Sequencing, with_neighbours
+from voltlake.session import shuffle_tasks
 
 POLL_SECONDS = 10
 MAX_PAUSE_SECONDS = 5 * MINUTE
 MAX_PLAUSIBLE_MPH = 200
 
-# No task holds more than this much of one vehicle's readings in order.
+# A vehicle's rows are ordered in blocks of this length, or of the short one where they are crowded.
 BLOCK_SECONDS = 15 * MINUTE
+SHORT_BLOCK_SECONDS = 3
+CROWDED_BLOCK_ROWS = 10_000
+
+IN_TIME = Sequencing(["vehicle_id"], "event_ts")
+
+_MERGES = {"speed_mph": F.max, "battery_percent": F.min, "odometer_miles": F.max}
 
 
 def attributable(silver: DataFrame) -> DataFrame:
@@ -27,14 +42,33 @@ def attributable(silver: DataFrame) -> DataFrame:
 
 def per_vehicle(order: str = "event_ts", block_seconds: int = BLOCK_SECONDS) -> Sequencing:
     """Each vehicle's rows by the time column ``order``."""
-    return Sequencing(["vehicle_id"], order, slot_of(order, block_seconds))
+    return Sequencing(["vehicle_id"], order, floor_time(order, block_seconds))
+
+
+def group_by_instant(rows: DataFrame, time_column: str, *keys: str) -> GroupedData:
+    """Group rows by vehicle, instant and ``keys``, adding the block in which each is to be ordered.
+
+    A first pass finds the crowded blocks, at most one per shuffle task. They are cut short, and
+    copies are merged before the shuffle. No block that stays whole exceeds a task's fair share, and
+    a short one has room for three million instants only. If no block is crowded, no group of copies
+    is large either, and one shuffle by block serves both the grouping and the ordering.
+    """
+    usual = per_vehicle(time_column)
+    place = F.xxhash64("vehicle_id", usual.block)
+    sizes = rows.groupBy(place).count().where(F.col("count") > CROWDED_BLOCK_ROWS)
+    if crowded := sizes.orderBy(F.desc("count")).take(shuffle_tasks(rows.sparkSession)):
+        is_crowded = place.isin([found for found, _ in crowded])
+        short = floor_time(time_column, SHORT_BLOCK_SECONDS)
+        blocked = rows.withColumn(BLOCK, F.when(is_crowded, short).otherwise(usual.block))
+    else:
+        blocked = usual.in_blocks(rows)
+    return blocked.groupBy("vehicle_id", BLOCK, time_column, *keys)
 
 
 def readings(silver: DataFrame, *values: str) -> DataFrame:
-    """One row per vehicle and instant, with the named ``values`` merged."""
-    merge = {"speed_mph": F.max, "battery_percent": F.min, "odometer_miles": F.max}
-    merged = [merge[name](name).alias(name) for name in values]
-    return attributable(silver).groupBy("vehicle_id", "event_ts").agg(*merged)
+    """One row per vehicle and instant, with the named ``values`` merged, to be ordered IN_TIME."""
+    merged = (_MERGES[name](name).alias(name) for name in values)
+    return group_by_instant(attributable(silver), "event_ts").agg(*merged)
 
 
 def edge_readings(silver: DataFrame, slot: Column) -> DataFrame:
@@ -86,7 +120,7 @@ def driving_steps(silver: DataFrame, is_driving: Column) -> DataFrame:
     """
     is_step = within("previous.event_ts", "event_ts", MAX_PAUSE_SECONDS) & is_driving
     merged = readings(silver, "speed_mph", "battery_percent")
-    return with_neighbours(merged, per_vehicle(), keep=is_step).select(
+    return with_neighbours(merged, IN_TIME, keep=is_step).select(
         "vehicle_id",
         hours_between("previous.event_ts", "event_ts").alias("hours"),
         ((F.col("previous.speed_mph") + F.col("speed_mph")) / 2).alias("mean_mph"),

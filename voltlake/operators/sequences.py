@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.columns import holds
 
-_BLOCK = "_block"
+BLOCK = "_block"
 _EDGE = "_edge"
 _LANE = "_lane"
 
@@ -23,19 +23,27 @@ _LANE = "_lane"
 class Sequencing:
     """How rows form sequences: one per value of ``keys``, ordered by the column ``order``.
 
-    ``order`` must not be null, and ``block`` must never fall as ``order`` rises.
+    ``order`` must not be null, and ``block`` must never fall as ``order`` rises. Without a
+    ``block``, the rows bring their own in the column :data:`BLOCK`.
     """
 
     keys: Sequence[str]
     order: str
-    block: Column
+    block: Column | None = None
 
-    def window(self, part: str, order: str | None = None) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(order or self.order)
+    def values(self, rows: DataFrame) -> list[str]:
+        """The columns that differ from row to row within a block."""
+        return [name for name in rows.columns if name not in (*self.keys, BLOCK)]
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        return rows if self.block is None else rows.withColumn(BLOCK, self.block)
 
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Bring each block's rows together. Spark skips the shuffle if they already are."""
+        return self.with_block(rows).repartition(*self.keys, BLOCK)
 
-def _in_blocks(rows: DataFrame, sequencing: Sequencing) -> DataFrame:
-    return rows.withColumn(_BLOCK, sequencing.block).repartition(*sequencing.keys, _BLOCK)
+    def window(self, part: str, order: str | None = None) -> WindowSpec:
+        return Window.partitionBy(*self.keys, part).orderBy(order or self.order)
 
 
 def _is_edge(order: str, window: WindowSpec) -> Column:
@@ -45,7 +53,7 @@ def _is_edge(order: str, window: WindowSpec) -> Column:
 def _in_lanes(rows: DataFrame, keep: Column) -> DataFrame:
     """Put the edges of a key in one lane. Other rows worth keeping stay spread by their block."""
     wanted = rows.where(F.col(_EDGE) | keep)
-    return wanted.withColumn(_LANE, F.when(~F.col(_EDGE), F.col(_BLOCK)))
+    return wanted.withColumn(_LANE, F.when(~F.col(_EDGE), F.col(BLOCK)))
 
 
 def with_neighbours(
@@ -57,17 +65,18 @@ def with_neighbours(
     neighbours, filters the result; given here, it drops most rows before the second shuffle.
     """
     keep = F.lit(True) if keep is None else keep
-    row = F.struct(*(name for name in rows.columns if name not in sequencing.keys))
-    in_block, in_lane = sequencing.window(_BLOCK), sequencing.window(_LANE)
-    paired = _in_blocks(rows, sequencing).withColumns(
-        {
-            "previous": F.lag(row).over(in_block),
-            "following": F.lead(row).over(in_block),
-            _EDGE: _is_edge(sequencing.order, in_block),
-        }
+    row = F.struct(*sequencing.values(rows))
+    in_block, in_lane = sequencing.window(BLOCK), sequencing.window(_LANE)
+    paired = (
+        sequencing.in_blocks(rows)
+        .withColumns(
+            {"previous": F.lag(row).over(in_block), "following": F.lead(row).over(in_block)}
+        )
+        .withColumn(_EDGE, F.isnull("previous") | F.isnull("following"))
     )
     mended = _in_lanes(paired, keep).select(
-        *rows.columns,
+        *sequencing.keys,
+        *sequencing.values(rows),
         F.coalesce("previous", F.lag(row).over(in_lane)).alias("previous"),
         F.coalesce("following", F.lead(row).over(in_lane)).alias("following"),
     )
@@ -119,7 +128,7 @@ def runs(
     filters the runs; given here, it drops most of them before the second shuffle.
     """
     keep = F.lit(True) if keep is None else keep
-    columns = [name for name in rows.columns if name not in sequencing.keys]
+    columns = sequencing.values(rows)
     measures = {
         **{f"first_{name}": (F.min_by, F.col(name)) for name in columns},
         **{f"last_{name}": (F.max_by, F.col(name)) for name in columns},
@@ -136,7 +145,7 @@ def runs(
         before = {name: F.lag(f"last_{name}").over(window) for name in columns}
         extends = continues(before, {name: F.col(f"first_{name}") for name in columns})
         if part == _LANE:
-            extends &= F.lag(_BLOCK).over(window) != F.col(_BLOCK)
+            extends &= F.lag(BLOCK).over(window) != F.col(BLOCK)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             pieces.withColumns({"_opens": ~holds(extends), _EDGE: _is_edge(start, window)})
@@ -145,8 +154,8 @@ def runs(
             .agg(F.max(_EDGE).alias(_EDGE), *combined)
         )
 
-    single_rows = _in_blocks(rows, sequencing).select(*sequencing.keys, _BLOCK, *of_one_row)
-    whole_runs = join_pieces(_in_lanes(join_pieces(single_rows, _BLOCK), keep), _LANE)
+    single_rows = sequencing.in_blocks(rows).select(*sequencing.keys, BLOCK, *of_one_row)
+    whole_runs = join_pieces(_in_lanes(join_pieces(single_rows, BLOCK), keep), _LANE)
     return whole_runs.select(*sequencing.keys, *measures).where(keep)
 
 
@@ -159,16 +168,16 @@ def with_earlier_maximum(
     enters it as one extra row that sorts first, so the rows need no join.
     """
     keys, order = sequencing.keys, sequencing.order
-    blocked = rows.withColumn(_BLOCK, sequencing.block)
+    blocked = sequencing.with_block(rows)
     earlier_blocks = (
-        Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
     inherited = (
-        blocked.groupBy(*keys, _BLOCK)
+        blocked.groupBy(*keys, BLOCK)
         .agg(F.max(value).alias(value), (F.min(order) - 1).alias(order))
         .withColumns({value: F.max(value).over(earlier_blocks), "_inherited": F.lit(True)})
     )
-    earlier_rows = sequencing.window(_BLOCK).rangeBetween(Window.unboundedPreceding, -1)
+    earlier_rows = sequencing.window(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
     return (
         blocked.unionByName(inherited, allowMissingColumns=True)
         .withColumn(name, F.max(value).over(earlier_rows))

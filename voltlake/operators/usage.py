@@ -14,10 +14,10 @@ from voltlake.functions.times import (
     within,
 )
 from voltlake.operators.readings import (
+    IN_TIME,
     MAX_PAUSE_SECONDS,
     attributable,
     edge_readings,
-    per_vehicle,
     readings,
 )
 from voltlake.operators.sequences import first_known, highest, last_known, runs, total
@@ -30,9 +30,10 @@ def trips(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> Data
     """
     speed, odometer = F.col("speed_mph"), F.col("odometer_miles")
     usable_odometer = F.when(odometer > 0, odometer)
+    merged = readings(silver, "speed_mph", "battery_percent", "odometer_miles")
     chains = runs(
-        readings(silver, "speed_mph", "battery_percent", "odometer_miles").where(speed > 0),
-        per_vehicle(),
+        merged.where(speed > 0),
+        IN_TIME,
         lambda before, after: within(before["event_ts"], after["event_ts"], max_pause_seconds),
         {
             "speed_sum": (total, speed),

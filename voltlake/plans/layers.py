@@ -83,16 +83,21 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, f"{work}/rejects", REJECTS)
 
 
+def _stored_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{scratch_folder(spark, 'quarantine')}/letters"
+    return store_dead_letters(TOPIC.read(spark, data_dir), path)
+
+
 def bronze_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A listing of the stored topic messages that parsing would damage."""
-    stored = store_dead_letters(TOPIC.read(spark, data_dir), scratch_folder(spark, "dead-letters"))
+    stored = _stored_dead_letters(spark, data_dir)
     value_bytes = F.octet_length("msg_value").alias("value_bytes")
     return stored.select("msg_partition", "msg_offset", "msg_ts", "reason", value_bytes)
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows that are won back by mending the dead letters and sending them again."""
-    letters = store_dead_letters(TOPIC.read(spark, data_dir), scratch_folder(spark, "dead-letters"))
+    letters = _stored_dead_letters(spark, data_dir)
     topic = FolderTopic(scratch_folder(spark, "topic"))
     redrive_dead_letters(letters, topic)
     return cleaning.to_silver(messages.parse_messages(topic.read(spark)))

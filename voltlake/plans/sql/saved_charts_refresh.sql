@@ -27,5 +27,5 @@ SELECT chart_id, bucket_ts, vehicle_id, metric_value
 FROM points
 QUALIFY coalesce(row_limit, 0) <= 0 OR row_limit >= row_number() OVER (
     PARTITION BY chart_id
-    ORDER BY if(order_desc IS FALSE, metric_value, -metric_value), bucket_ts, vehicle_id
+    ORDER BY if(order_desc IS FALSE, 0, metric_value) DESC, metric_value, bucket_ts, vehicle_id
 )

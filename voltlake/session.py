@@ -1,14 +1,16 @@
-"""Spark sessions for the command line. The library itself works with any session."""
+"""The command line's Spark session, and questions that the library puts to any session."""
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 # These are fixed when the application starts.
 APPLICATION_SETTINGS = {
-    # Unattended jobs serve no web page.
+    # Unattended jobs serve no web page, and keep progress bars out of their logs.
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Noting the Python line behind every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,3 +62,8 @@ def build_session(app_name: str) -> SparkSession:
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

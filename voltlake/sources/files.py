@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from voltlake.sources.storage import Location
 
+# By default Spark silently skips a new file that is over a week old, such as a restored one.
+_ANY_AGE = "36500d"
+
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder. Of a stream's output, only committed files count."""
@@ -29,7 +32,7 @@ def stream_files(
 ) -> DataFrame:
     """Stream a Parquet file, or a growing folder with its subfolders, ``max_files`` per batch."""
     reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, latestFirst=newest_first
+        recursiveFileLookup=True, latestFirst=newest_first, maxFileAge=_ANY_AGE
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

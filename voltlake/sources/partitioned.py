@@ -51,9 +51,12 @@ class PartitionedTable:
     schema: StructType
     partitioning: Partitioning
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table not yet written is empty."""
-        if partitions is None and Location(self.spark, self.path).exists():
+        if partitions is None and self.exists():
             return read_files(self.spark, self.path, self.schema)
         if folders := self._stored_folders(partitions or ()):
             return self._scan(self.path, folders).select(*self.schema.names)
@@ -64,6 +67,10 @@ class PartitionedTable:
         labels = rows.select(self.partitioning.value.cast("string")).distinct()
         return [label for (label,) in labels.collect()]
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the table, whose folder must not exist yet."""
+        self._writer(rows).save(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, and with it the record of applied changes."""
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")

@@ -1,6 +1,5 @@
 """Working folders and intermediate tables in the cluster's shared checkpoint folder."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,16 +11,11 @@ from voltlake.sources.storage import OwnLocation
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured
-    if not is_single_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="voltlake-"))
     return context.getCheckpointDir()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from voltlake.functions.times import DAY, floor_time, utc_date
 from voltlake.operators.joins import join_lookup
-from voltlake.operators.readings import attributable, per_vehicle, readings
+from voltlake.operators.readings import IN_TIME, attributable, per_vehicle, readings
 from voltlake.operators.sequences import Fields, lowest, runs
 from voltlake.schemas import INSTANT, INT, TEXT, record
 from voltlake.sources.partitioned import PartitionedTable, by_day
@@ -69,11 +69,10 @@ class BatteryAlertStream:
     ) -> DataFrame:
         days = history.partitions_of(touched.withColumnRenamed("day", "event_ts"))
         heard = join_lookup(_dated(history.read(days)), touched, _VEHICLE_DAY, weight="count")
-        renewed = self._spells(readings(heard, "battery_percent"))
 
         def replace_touched(stored: DataFrame) -> DataFrame:
             others = _dated(stored).join(touched, _VEHICLE_DAY, "anti").drop("day")
-            return others.unionByName(renewed)
+            return others.unionByName(self._spells(heard))
 
         spells = self._state_table("spells", _SPELLS)
         spells.rewrite(days, replace_touched, change_id(batch_id))
@@ -94,7 +93,7 @@ class BatteryAlertStream:
 
             table.rewrite(days, replace_vehicles, change_id(batch_id))
 
-    def _spells(self, merged_readings: DataFrame) -> DataFrame:
+    def _spells(self, levels: DataFrame) -> DataFrame:
         """Each spell's first reading and lowest battery. Levels between the limits don't count."""
 
         def same_spell(before: Fields, after: Fields) -> Column:
@@ -103,8 +102,9 @@ class BatteryAlertStream:
 
         battery = F.col("battery_percent")
         is_undecided = (battery >= self.low_percent) & (battery < self.recovered_percent)
-        decisive = merged_readings.where(~is_undecided)
-        spells = runs(decisive, per_vehicle(), same_spell, {"lowest_percent": (lowest, battery)})
+        merged = readings(levels, "battery_percent")
+        decisive = merged.where(~is_undecided)
+        spells = runs(decisive, IN_TIME, same_spell, {"lowest_percent": (lowest, battery)})
         return spells.select(
             "vehicle_id",
             F.col("first_event_ts").alias("event_ts"),
