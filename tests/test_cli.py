@@ -19,6 +19,7 @@ from voltlake.jobs.gold import FLEET_TABLE, GoldTables
 from voltlake.plans.catalog import expected_sql
 from voltlake.sources.database import embedded_database
 from voltlake.sources.releases import exclusive_run
+from voltlake.streaming.chain import Lake
 
 EVENTS = [event(0, speed=10.0), event(0, speed=10.0), event(700, battery=5, speed=20.0)]
 
@@ -69,6 +70,23 @@ def test_the_chain_reports_its_layers_and_fails_on_an_empty_one(run, tmp_path, c
     assert "silver/generation-2/data" in capsys.readouterr().out
 
 
+def test_following_ends_both_streams_when_one_stops(spark, run, tmp_path, monkeypatch):
+    start = Lake.start
+
+    def start_and_stop_the_first(lake, topic):
+        streams = start(lake, topic, every=1)
+        for stream in streams:
+            stream.processAllAvailable()
+        streams[0].stop()
+        return streams
+
+    monkeypatch.setattr(Lake, "start", start_and_stop_the_first)
+    run("publish --silver @silver --topic-folder @topic")
+    assert run("follow --topic-folder @topic --root @lake") == 0
+    assert spark.streams.active == []
+    assert_same_rows(Lake(spark, str(tmp_path / "lake")).silver(), EVENTS)
+
+
 def test_gold_is_maintained_and_compared_with_the_database(spark, run, stored, tmp_path):
     with embedded_database(spark) as database:
         run(f"rebuild-gold --silver @silver --gold @gold --jdbc-url {database.url}")

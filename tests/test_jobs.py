@@ -35,7 +35,7 @@ from voltlake.jobs.gold import (
 from voltlake.jobs.quarantine import clean_with_quarantine
 from voltlake.operators.cleaning import RangeChecks
 from voltlake.operators.gold import VEHICLE_KEY, fleet_minutes, vehicle_minutes
-from voltlake.sources.files import read_files
+from voltlake.sources.files import read_files, stream_files
 from voltlake.sources.partitioned import PartitionedTable
 from voltlake.sources.releases import Releases, RunInProgress, exclusive_run
 
@@ -256,6 +256,15 @@ def test_readers_are_not_switched_to_a_compaction_that_differs(
     assert Releases(spark, root).resolve() == root
 
 
+def test_a_compacted_table_can_be_compacted_again_but_not_streamed(spark, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    compaction.compact_silver(spark, deliver(tmp_path / "silver", EVENTS), first)
+    again = compaction.compact_silver(spark, first, second)
+    assert_same_rows(read_files(spark, again, schemas.SILVER), EVENTS)
+    with pytest.raises(ValueError, match="repeat its rows"):
+        stream_files(spark, first, schemas.SILVER)
+
+
 def test_compaction_never_writes_over_its_source(spark, tmp_path, small_files):
     with pytest.raises(ValueError, match="apart from its source"):
         compaction.compact_silver(spark, small_files, str(tmp_path))

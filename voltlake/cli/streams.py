@@ -78,6 +78,7 @@ def status(spark: SparkSession, args: Namespace) -> int:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Run the Bronze and Silver streams under one root until either stops."""
+    spark.streams.resetTerminated()
     streams = Lake(spark, args.root).start(chosen_topic(args))
     try:
         spark.streams.awaitAnyTermination()

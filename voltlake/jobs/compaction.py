@@ -67,10 +67,10 @@ def compact_silver(
     A busy day gets many files of about the target size, each covering a short span of event time
     that filters can skip. The source is left untouched.
     """
-    source = Location(spark, source_path)
+    source = Location(spark, Releases(spark, source_path).resolve())
     if source.overlaps(Location(spark, target_root)):
         raise ValueError("the compacted table needs a location apart from its source")
-    silver = read_files(spark, source_path, schemas.SILVER)
+    silver = read_files(spark, source.uri, schemas.SILVER)
     files = max(1, ceil(source.total_bytes() / target_file_bytes))
     with exclusive_run(spark, target_root), Releases(spark, target_root).next() as folder:
         expected = daily_fingerprints(silver)

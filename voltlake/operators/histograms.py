@@ -41,12 +41,12 @@ def _summary() -> list[Column]:
 
 
 def _zoom(
-    values: DataFrame, keys: Sequence[str], judge: Callable[[DataFrame], DataFrame], fan_out: int
+    values: DataFrame, keys: Sequence[str], mark: Callable[[DataFrame], DataFrame], fan_out: int
 ) -> DataFrame:
-    """Refine the histograms of the integer column ``value`` until ``judge`` is content with them.
+    """Refine the histograms of the integer column ``value`` until ``mark`` splits no more cells.
 
-    ``judge`` adds columns to the cells, among them ``split``. Each cell that it marks so is cut
-    into at most ``fan_out`` cells of equal width. Returns the cells as last judged.
+    ``mark`` adds columns to the cells, among them ``split``. Each cell where that is true is cut
+    into at most ``fan_out`` cells of equal width. Returns the cells as last marked.
     """
     value, low, high = map(F.col, ("value", "low", "high"))
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
@@ -54,10 +54,10 @@ def _zoom(
     group = [*keys, "band"]
     cells = values.groupBy(*group).agg(*_summary())
     while True:
-        judged = materialize(judge(cells))
-        coarse = judged.where("split").select(*group, "low", "high", "size")
+        marked = materialize(mark(cells))
+        coarse = marked.where("split").select(*group, "low", "high", "size")
         if coarse.isEmpty():
-            return judged
+            return marked
         part = whole_quotient(value - low, whole_quotient(high - low, fan_out) + 1)
         finer = (
             join_lookup(values, coarse, group, weight="size")
@@ -65,7 +65,7 @@ def _zoom(
             .groupBy(*group, low.alias("parent"), part.alias("part"))
             .agg(*_summary())
         )
-        fine_enough = judged.where(~F.col("split"))
+        fine_enough = marked.where(~F.col("split"))
         cells = fine_enough.select(cells.columns).union(finer.select(cells.columns))
 
 
@@ -83,7 +83,7 @@ def exact_percentiles(
         rank = whole_quotient(row_count * percentile + 99, 100)
         return (reached - size < rank) & (rank <= reached)
 
-    def judge(cells: DataFrame) -> DataFrame:
+    def mark(cells: DataFrame) -> DataFrame:
         counted = cells.withColumns(
             {
                 "reached": F.sum(size).over(whole_group.orderBy("low")),
@@ -94,7 +94,7 @@ def exact_percentiles(
         return counted.withColumn("split", is_wanted & (F.col("low") < F.col("high")))
 
     return (
-        _zoom(values, keys, judge, fan_out)
+        _zoom(values, keys, mark, fan_out)
         .groupBy(*keys)
         .agg(
             F.sum(size).alias("row_count"),
@@ -157,7 +157,7 @@ def clip_outliers(
     if deviations < 1:
         raise ValueError("a limit of less than one deviation could discard every value")
 
-    def judge(cells: DataFrame) -> DataFrame:
+    def mark(cells: DataFrame) -> DataFrame:
         schema = record(
             cells.schema, split=FLAG, discarded_in=INT, kept_mean=DOUBLE, kept_stddev=DOUBLE
         )
@@ -166,7 +166,7 @@ def clip_outliers(
         )
 
     return (
-        _zoom(values, keys, judge, fan_out)
+        _zoom(values, keys, mark, fan_out)
         .groupBy(*keys)
         .agg(
             F.sum("size").alias("row_count"),

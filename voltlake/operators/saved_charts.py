@@ -1,7 +1,7 @@
 """Answer a whole table of saved chart definitions in one pass over per-vehicle Gold.
 
-The definitions stay a table and are joined to Gold by the column that they measure, so the plan is
-the same for twenty charts as for twenty thousand.
+The definitions stay a table and are joined to Gold, so the plan is the same for twenty charts as
+for twenty thousand.
 """
 
 import logging
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake import schemas
-from voltlake.functions.columns import choose, holds, present
+from voltlake.functions.columns import choose, present
 from voltlake.functions.times import floor_time
 from voltlake.operators.charts import AGGREGATES
 from voltlake.operators.gold import GRAINS, VEHICLE_KEY
@@ -51,8 +51,9 @@ def report_invalid(definitions: DataFrame) -> None:
 
 
 def _usable_charts(definitions: DataFrame) -> DataFrame:
-    """The valid definitions with their defaults filled in."""
-    by_vehicle, picks_vehicles = holds(F.col("by_vehicle")), holds(F.size("vehicle_ids") > 0)
+    """The valid charts with their defaults, once per vehicle that they ``pick``; null picks all."""
+    listed = F.array_distinct(F.array_compact("vehicle_ids"))
+    picks = F.when(F.size("vehicle_ids") > 0, listed).otherwise(F.array(F.lit(None)))
     return definitions.where(F.size(_problems()) == 0).select(
         "chart_id",
         "time_grain",
@@ -60,40 +61,52 @@ def _usable_charts(definitions: DataFrame) -> DataFrame:
         "time_to",
         "metric_aggregate",
         F.coalesce("metric_column", F.lit("event_count")).alias("metric_column"),
-        by_vehicle.alias("by_vehicle"),
-        F.when(picks_vehicles, F.col("vehicle_ids")).alias("vehicle_ids"),
+        F.coalesce("by_vehicle", F.lit(False)).alias("by_vehicle"),
         F.coalesce("order_desc", F.lit(True)).alias("order_desc"),
         F.when(F.col("row_limit") > 0, F.col("row_limit")).alias("row_limit"),
-        (by_vehicle | picks_vehicles).alias("per_vehicle"),
+        F.explode(picks).alias("pick"),
     )
 
 
-def _cells(vehicle_gold: DataFrame) -> DataFrame:
-    """Gold with one row per measure and minute, both ``per_vehicle`` and for the whole fleet.
+def _cell_of(value: Column) -> dict[str, Column]:
+    """The cell of a single Gold row."""
+    counts = {"known": value.isNotNull().cast("int"), "size": F.lit(1)}
+    return dict.fromkeys(_CELL, value.cast("double")) | counts
 
-    Most charts ask nothing about single vehicles, and those meet only the few fleet cells.
-    """
-    own_cells, fleet_cells = [], []
-    for name in METRIC_COLUMNS:
-        value, label = F.col(name).cast("double"), F.lit(name).alias("metric_column")
-        parts = dict.fromkeys(_CELL, value) | {"known": present(name).cast("int"), "size": F.lit(1)}
-        own_cells.append(F.struct(label, *(parts[it].alias(it) for it in _CELL)))
-        fleet_cells.append(F.struct(label, *(_CELL[it](parts[it]).alias(it) for it in _CELL)))
-    own = vehicle_gold.select(*VEHICLE_KEY, F.inline(F.array(*own_cells)))
-    fleet = (
+
+def _vehicle_cells(vehicle_gold: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each Gold row as a cell of every chart that picks its vehicle, or all vehicles."""
+    picked_as = F.explode(F.array_distinct(F.array(F.lit(None), "vehicle_id")))
+    value = choose("metric_column", {name: F.col(name) for name in METRIC_COLUMNS})
+    met = join_lookup(vehicle_gold.withColumn("pick", picked_as), charts, ["pick"], "weight")
+    return met.withColumns(_cell_of(value))
+
+
+def _fleet_cells(vehicle_gold: DataFrame, charts: DataFrame) -> DataFrame:
+    """One cell per minute for every chart, which is enough if it asks nothing about vehicles."""
+
+    def summed(name: str) -> Column:
+        parts = (_CELL[part](value).alias(part) for part, value in _cell_of(F.col(name)).items())
+        return F.struct(F.lit(name).alias("metric_column"), *parts)
+
+    cells = (
         vehicle_gold.groupBy("minute_ts")
-        .agg(F.array(*fleet_cells).alias("cells"))
+        .agg(F.array(*map(summed, METRIC_COLUMNS)).alias("cells"))
         .select("minute_ts", F.inline("cells"))
     )
-    return own.withColumn("per_vehicle", F.lit(True)).unionByName(
-        fleet.withColumn("per_vehicle", F.lit(False)), allowMissingColumns=True
-    )
+    return join_lookup(cells, charts, ["metric_column"], "weight")
 
 
-def _is_selected() -> Column:
+def _selected_cells(vehicle_gold: DataFrame, charts: DataFrame) -> DataFrame:
+    """The cells from which each chart is drawn, each with that chart's definition."""
+    # A chart for all vehicles meets every row; one picked vehicle hardly counts beside that.
+    charts = charts.withColumn("weight", F.isnull("pick").cast("int"))
+    needs_vehicles = F.col("by_vehicle") | present("pick")
+    cells = _vehicle_cells(vehicle_gold, charts.where(needs_vehicles)).unionByName(
+        _fleet_cells(vehicle_gold, charts.where(~needs_vehicles)), allowMissingColumns=True
+    )
     minute, start, end = map(F.col, ("minute_ts", "time_from", "time_to"))
-    is_picked = F.isnull("vehicle_ids") | F.array_contains("vehicle_ids", F.col("vehicle_id"))
-    return (start.isNull() | (minute >= start)) & (end.isNull() | (minute < end)) & is_picked
+    return cells.where((start.isNull() | (minute >= start)) & (end.isNull() | (minute < end)))
 
 
 def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -102,7 +115,6 @@ def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
     Metrics are unweighted aggregates over Gold rows. Ties at a chart's row limit go to the earlier
     bucket and then the lower vehicle id, nulls last.
     """
-    charts = _usable_charts(definitions).withColumn("weight", F.lit(1))
     buckets = {grain: floor_time("minute_ts", seconds) for grain, seconds in GRAINS.items()}
     metrics = {
         "SUM": F.col("total"),
@@ -112,8 +124,7 @@ def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
         "COUNT": F.col("size"),
     }
     points = (
-        join_lookup(_cells(vehicle_gold), charts, ["metric_column", "per_vehicle"], "weight")
-        .where(_is_selected())
+        _selected_cells(vehicle_gold, _usable_charts(definitions))
         .groupBy(
             "chart_id",
             "metric_aggregate",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltlake.sources.releases import Releases
 from voltlake.sources.storage import Location
 
 # By default Spark silently skips a new file that is over a week old, such as a restored one.
@@ -31,6 +32,8 @@ def stream_files(
     newest_first: bool = False,
 ) -> DataFrame:
     """Stream a Parquet file, or a growing folder with its subfolders, ``max_files`` per batch."""
+    if Releases(spark, path).resolve() != path:
+        raise ValueError(f"{path} is republished as a whole, so a stream would repeat its rows")
     reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True, latestFirst=newest_first, maxFileAge=_ANY_AGE
     )
