@@ -19,7 +19,7 @@ from tests.support import (
     rows,
 )
 from voltlake import schemas
-from voltlake.functions.times import DAY
+from voltlake.functions.times import DAY, HOUR
 from voltlake.jobs import compaction
 from voltlake.jobs.analyst_sql import GoldWorkspace
 from voltlake.jobs.backlog import EventTable
@@ -109,7 +109,27 @@ def test_loads_add_to_a_rebuilt_table_once_and_in_any_order(spark, gold):
     assert_gold_of(spark, gold, EVENTS + loads[5] + loads[2])
 
 
-def test_a_load_that_died_between_the_tables_is_completed(spark, gold, monkeypatch):
+def test_a_load_of_one_row_rewrites_its_hour_only(spark, gold):
+    merge_load(frame(spark, later := [event(HOUR), event(2 * HOUR)]), 1, gold)
+    before = set(gold.vehicle_rows().inputFiles())
+    merge_load(frame(spark, [event(HOUR + 1)]), 2, gold)
+    changed = before ^ set(gold.vehicle_rows().inputFiles())
+    assert changed and all("event_date=2026-03-02/event_hour=1/" in name for name in changed)
+    assert_gold_of(spark, gold, [*EVENTS, *later, event(HOUR + 1)])
+
+
+def test_a_load_retried_after_a_rebuild_counts_once(spark, tmp_path):
+    root = str(tmp_path / "daily")
+    merge_load(frame(spark, EVENTS), 1, GoldTables.under(spark, root, hourly=False))
+    gold = GoldTables.under(spark, root)
+    assert list(gold.vehicle.partitioning) == ["event_date"]
+    rebuild_gold(frame(spark, EVENTS), gold)
+    assert not merge_load(frame(spark, EVENTS), 1, gold)
+    assert_gold_of(spark, gold, EVENTS)
+
+
+@pytest.mark.parametrize("is_rebuilt", [False, True])
+def test_a_load_that_died_between_the_tables_is_completed(spark, gold, monkeypatch, is_rebuilt):
     rewrite, late = PartitionedTable.rewrite, [event(3, speed=100.0)]
 
     def fail_on_the_fleet_table(table, *arguments):
@@ -120,7 +140,9 @@ def test_a_load_that_died_between_the_tables_is_completed(spark, gold, monkeypat
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(PartitionedTable, "rewrite", fail_on_the_fleet_table)
         merge_load(frame(spark, late), 1, gold)
-    assert merge_load(frame(spark, late), 1, gold)
+    if is_rebuilt:
+        rebuild_gold(frame(spark, EVENTS + late), gold)
+    assert merge_load(frame(spark, late), 1, gold) != is_rebuilt
     assert_gold_of(spark, gold, EVENTS + late)
 
 

@@ -1,9 +1,10 @@
 """Partitioned tables, releases, leases, scratch folders, the broker and the session."""
 
 import time
-from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import as_messages, assert_same_rows, at, data_files, event, frame, picked, rows
@@ -11,7 +12,7 @@ from voltlake import schemas
 from voltlake.functions.times import DAY
 from voltlake.session import object_store_settings
 from voltlake.sources import scratch
-from voltlake.sources.partitioned import PartitionedTable, by_day
+from voltlake.sources.partitioned import PartitionedTable, by_day, by_hour
 from voltlake.sources.releases import Releases, RunInProgress, exclusive_run
 from voltlake.sources.storage import Location
 from voltlake.sources.topic import BrokerTopic, from_broker_records
@@ -58,22 +59,26 @@ def test_a_failing_change_leaves_the_table_as_it_was(table):
     before = data_files(table.path)
     with pytest.raises(Exception, match="boom"):
         table.rewrite([None], lambda stored: stored.where(F.raise_error("boom").isNull()), "first")
-    with pytest.raises(ValueError, match="other partitions"):
+    with pytest.raises(SparkRuntimeException, match="other partitions"):
         table.rewrite([None], lambda stored: stored.withColumn("event_ts", F.lit(at(DAY))), "first")
     assert data_files(table.path) == before and not table.has_applied("first")
 
 
-def test_a_change_that_died_while_copying_is_finished_first(table, monkeypatch):
-    def die_after_clearing_the_partition(self, intent):
-        for path in Path(self.path, "event_date=2026-03-02").iterdir():
-            path.unlink()
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("moves_done", range(6))
+def test_a_change_that_died_while_swapping_is_finished_first(table, monkeypatch, moves_done):
+    move_to, allowed, days = Location.move_to, [True] * moves_done, ["2026-03-02", None]
+
+    def move_or_die(source, target):
+        if not allowed:
+            raise KeyboardInterrupt
+        allowed.pop()
+        move_to(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PartitionedTable, "_copy_in", die_after_clearing_the_partition)
-        table.rewrite(["2026-03-02"], drain_battery, "first")
-    assert not table.rewrite(["2026-03-02"], drain_battery, "first")
-    assert batteries(table) == [49, 49, 50, 50]
+        patch.setattr(Location, "move_to", move_or_die)
+        table.rewrite(days, drain_battery, "first")
+    assert not table.rewrite(days, drain_battery, "first")
+    assert batteries(table) == [49, 49, 50, 49]
 
 
 def test_a_change_that_died_while_moving_a_new_partition_is_finished(spark, table, monkeypatch):
@@ -89,6 +94,24 @@ def test_a_change_that_died_while_moving_a_new_partition_is_finished(spark, tabl
     assert batteries(table) == [1, 50, 50, 2, 50]
 
 
+def test_a_change_is_written_once_and_only_to_its_hour(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path), schemas.SILVER, by_hour("event_ts"))
+    table.append(frame(spark, [*STORED, event(3600)]), "first")
+    table.append(frame(spark, STORED), "first")
+    before, writes, save = set(table.read().inputFiles()), [], DataFrameWriter.save
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda *given, **options: writes.append(save(*given, **options))
+    )
+    for battery in (1, 2, 3):
+        table.upsert(frame(spark, [event(1, battery=battery)]), ["event_ts"])
+    after = set(table.read().inputFiles())
+    assert len(writes) == 3 and len(after) == len(before) + 1
+    assert all("event_date=2026-03-02/event_hour=0/" in name for name in before ^ after)
+    assert batteries(table) == [50, 3, 50, 50, 50]
+    table.rewrite(["2026-03-02"], lambda stored: stored.where(F.col("event_ts") > at(9)))
+    assert_same_rows(table.read(), [event(3600), *STORED[2:]])
+
+
 def test_reading_some_partitions_lists_no_others(table):
     some = table.read(["2026-03-03", None, "2030-01-01"])
     assert_same_rows(some, STORED[2:])
@@ -148,6 +171,18 @@ def test_the_broker_is_read_from_the_start_and_past_missing_offsets():
     }
 
 
+def test_the_broker_is_sent_values_without_keys(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **options: sent.append((rows(writer._df), options))
+    )
+    BrokerTopic("broker.invalid:9092", "raw").publish(spark.sql("SELECT 'é' AS message, 1 AS key"))
+    options = {"format": "kafka", "mode": "append", "topic": "raw"}
+    assert sent == [
+        ([{"value": "é".encode()}], options | {"kafka.bootstrap.servers": "broker.invalid:9092"})
+    ]
+
+
 def test_broker_records_take_the_topic_schema(spark):
     messages = frame(spark, as_messages(["{}"], first_offset=2**40, partition=3), schemas.TOPIC)
     records = messages.toDF(
@@ -163,9 +198,16 @@ def test_object_store_settings_come_from_the_environment():
         "AWS_ENDPOINT_URL": "http://store.invalid:9000",
         "AWS_ACCESS_KEY_ID": "made-up-id",
         "AWS_SECRET_ACCESS_KEY": "made-up-secret",
+        "VOLTLAKE_STORE_CONNECT_SECONDS": "0.5",
+        "VOLTLAKE_STORE_ANSWER_SECONDS": "60",
+    }
+    assert object_store_settings({}) == {
+        "spark.hadoop.fs.s3a.connection.establish.timeout": "5000",
+        "spark.hadoop.fs.s3a.connection.timeout": "10000",
     }
-    assert object_store_settings({}) == {}
     assert object_store_settings(environment) == {
+        "spark.hadoop.fs.s3a.connection.establish.timeout": "500",
+        "spark.hadoop.fs.s3a.connection.timeout": "60000",
         "spark.hadoop.fs.s3a.endpoint": "http://store.invalid:9000",
         "spark.hadoop.fs.s3a.access.key": "made-up-id",
         "spark.hadoop.fs.s3a.secret.key": "made-up-secret",

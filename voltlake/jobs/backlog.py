@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltlake import schemas
 from voltlake.operators.cleaning import EVENT_KEY, keyless_rows, one_delivery_per_event, to_silver
-from voltlake.sources.partitioned import PartitionedTable, by_day
+from voltlake.sources.partitioned import PartitionedTable, by_hour
 from voltlake.sources.scratch import materialized
 
 # Each row notes the last merge that wrote it, and whether that merge inserted or updated it.
@@ -19,7 +19,7 @@ _INITIAL = "initial"
 
 @dataclass(frozen=True)
 class EventTable:
-    """The latest delivery of every event, by day. Rows without a key go under ``keyless_path``."""
+    """The latest delivery of every event, by hour. Rows without a key go to ``keyless_path``."""
 
     spark: SparkSession
     path: str
@@ -34,15 +34,15 @@ class EventTable:
     def merge(self, bronze: DataFrame, name: str) -> None:
         """Clean a Bronze backlog, and let each of its events wholly replace the stored one.
 
-        Only the days that the backlog touches are read and rewritten.
+        Only the hours that the backlog touches are read and rewritten.
         """
         if name == _INITIAL or not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"name the backlog by one word other than {_INITIAL!r}, not {name!r}")
         table, cleaned = self._table(), to_silver(bronze)
         self._set_aside(cleaned, name)
         with materialized(one_delivery_per_event(cleaned, latest=True)) as backlog:
-            days = table.partitions_of(backlog)
-            table.rewrite(days, lambda stored: _merged(stored, backlog, name))
+            hours, keys = table.partitions_of(backlog), backlog.select(*EVENT_KEY)
+            table.rewrite(hours, lambda stored: _merged(stored, backlog, name), only=keys)
 
     def with_actions(self, name: str) -> DataFrame:
         """All events, each 'inserted', 'updated' or 'kept' by the latest merge, called ``name``."""
@@ -50,7 +50,7 @@ class EventTable:
         return self._table().read().select(*schemas.SILVER.names, action.alias("action"))
 
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, _STORED_EVENTS, by_day("event_ts"))
+        return PartitionedTable(self.spark, self.path, _STORED_EVENTS, by_hour("event_ts"))
 
     def _set_aside(self, silver: DataFrame, name: str) -> None:
         keyless_rows(silver).write.mode("overwrite").parquet(f"{self.keyless_path}/origin={name}")

@@ -1,4 +1,4 @@
-"""A join for rows whose keys are hot against a smaller table whose size is not known in advance."""
+"""Joins of rows whose keys are hot against a smaller table whose size is not known in advance."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,20 @@ from voltlake.session import shuffle_tasks
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table, measured row by row, is small enough to be broadcast."""
+    return (stored.agg(F.sum(_row_bytes())).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A 'semi' or 'anti' join on all columns of ``keys``, in which nulls match each other."""
+    return rows.alias("rows").join(keys.alias("keys"), same_keys("rows", "keys", keys.columns), how)
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on columns of the same names in which null keys match each other."""
     joined = rows.alias("rows").join(lookup.alias("lookup"), same_keys("rows", "lookup", keys), how)
@@ -51,8 +65,7 @@ def join_lookup(
     shuffled with their hot keys salted. Its column ``weight``, which is not passed on, says roughly
     how many rows each entry will meet; it steers the salting and never changes the result.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    size, total_weight = lookup.agg(F.sum(row_bytes), F.sum(weight)).first()
+    size, total_weight = lookup.agg(F.sum(_row_bytes()), F.sum(weight)).first()
     if (size or 0) <= max_broadcast_bytes:
         return _join(rows, F.broadcast(lookup.drop(weight)), keys)
     return _salted_join(rows, lookup, keys, F.col(weight) / (total_weight or 1)).drop(weight)

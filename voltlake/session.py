@@ -26,12 +26,19 @@ SQL_DEFAULTS = {
     ),
 }
 
+# Per timeout of the object store's client, the variable that sets it and its default, in seconds.
+_STORE_TIMEOUTS = {
+    "connection.establish.timeout": ("VOLTLAKE_STORE_CONNECT_SECONDS", 5),
+    "connection.timeout": ("VOLTLAKE_STORE_ANSWER_SECONDS", 10),
+}
+
 
 def object_store_settings(environment: Mapping[str, str] = os.environ) -> dict[str, str]:
     """Settings that open ``s3a://`` locations, taken from the standard AWS variables.
 
     A custom endpoint means a self-hosted store, whose buckets are addressed by path. Variables
-    that are absent leave Hadoop's own credential chain in charge.
+    that are absent leave Hadoop's own credential chain in charge. Timeouts are short, so that a
+    store that hangs is tried again within a micro-batch.
     """
     variables = {
         "endpoint": "AWS_ENDPOINT_URL",
@@ -41,6 +48,8 @@ def object_store_settings(environment: Mapping[str, str] = os.environ) -> dict[s
         "session.token": "AWS_SESSION_TOKEN",
     }
     options = {key: environment[name] for key, name in variables.items() if environment.get(name)}
+    for key, (name, default) in _STORE_TIMEOUTS.items():
+        options[key] = str(round(1000 * float(environment.get(name) or default)))
     if "endpoint" in options:
         options["path.style.access"] = "true"
         if options["endpoint"].startswith("http://"):

@@ -1,49 +1,61 @@
 """Plain partitioned Parquet folders that are changed one set of partitions at a time."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltlake.functions.columns import same_keys
-from voltlake.functions.times import utc_date
+from voltlake.functions.times import hour_of_day, utc_date
+from voltlake.operators.joins import filter_by_keys, fits_broadcast
 from voltlake.sources.files import no_rows, read_files
+from voltlake.sources.scratch import materialized
 from voltlake.sources.storage import Location, OwnLocation
 
-# Partition values as text; None is the partition of null values.
+Partitioning = Mapping[str, Column]
+"""One or two partition columns, the outer one first, each as a function of the row."""
+
 Partitions = Collection[str | None]
+"""Labels like ``2026-03-02/7``. An outer value, or None for null, stands for all that it holds."""
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+Change = Callable[[DataFrame], DataFrame]
 
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass(frozen=True, eq=False)
-class Partitioning:
-    """A partition column: its name, its SQL type, and its value as a function of the row."""
+_FILE_BYTES = 128 * 1024 * 1024
+_LIVE, _SPARE, _RETIRING = "", "_spare/", "_retiring/"
 
-    name: str
-    data_type: str
-    value: Column
 
+def by_day(time: Column | str) -> Partitioning:
+    """One partition, ``event_date``, per UTC day of ``time``."""
+    return {"event_date": utc_date(time)}
 
-def by_day(time_column: str) -> Partitioning:
-    """One partition, ``event_date``, per UTC day of ``time_column``."""
-    return Partitioning("event_date", "date", utc_date(time_column))
+
+def by_hour(time: Column | str) -> Partitioning:
+    """Days divided by ``event_hour``, for tables in which small changes must stay cheap."""
+    return {**by_day(time), "event_hour": hour_of_day(time)}
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, ``bucket``, over which ``key`` is spread evenly."""
-    return Partitioning("bucket", "int", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    return {"bucket": F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")}
+
+
+def outer_partitions(partitions: Partitions) -> list[str]:
+    """The outer partitions, such as days, in which the given ones lie."""
+    return sorted({(label or NULL_LABEL).split("/")[0] for label in partitions})
 
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
     """A Parquet folder that any Spark job can read, with one writer at a time.
 
-    A change is staged in full beside the table. Its new partitions are then moved in, and Spark's
-    dynamic partition overwrite replaces the others. If the application dies in between, the next
-    change finishes that first. So rows are never lost, and a change with an id takes effect once.
+    Every partition that has been changed has a spare folder out of the readers' sight. A change is
+    written once, over the spares, which then trade places with the live folders. If the application
+    dies in between, the next change finishes that first. So rows are never lost, and a change with
+    an id takes effect once.
     """
 
     spark: SparkSession
@@ -52,130 +64,239 @@ class PartitionedTable:
     partitioning: Partitioning
 
     def exists(self) -> bool:
-        return Location(self.spark, self.path).exists()
+        return self._root.exists()
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table not yet written is empty."""
         if partitions is None and self.exists():
             return read_files(self.spark, self.path, self.schema)
-        if folders := self._stored_folders(partitions or ()):
-            return self._scan(self.path, folders).select(*self.schema.names)
-        return no_rows(self.spark, self.schema)
+        return self._scan(_LIVE, self._folders(_LIVE, partitions or ()))
+
+    def partitions(self) -> list[str]:
+        """The stored outer partitions."""
+        return self._labels(_LIVE)
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions in which ``rows`` belong: one value per folder, however many rows."""
-        labels = rows.select(self.partitioning.value.cast("string")).distinct()
-        return [label for (label,) in labels.collect()]
+    def label(self) -> Column:
+        """The label of the partition in which a row belongs."""
+        values = (value.cast("string") for value in self.partitioning.values())
+        return F.concat_ws("/", *(F.coalesce(value, F.lit(NULL_LABEL)) for value in values))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ``rows`` belong: one label per folder, however many rows."""
+        return [label for (label,) in rows.select(self.label()).distinct().collect()]
 
     def create(self, rows: DataFrame) -> None:
         """Write the table, whose folder must not exist yet."""
-        self._writer(rows).save(self.path)
+        self._writer(self._balanced(rows)).save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, and with it the record of applied changes."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self._writer(rows).mode("append").save(self.path)
+        """Replace the whole table. Changes that have been applied still count as applied."""
+        self.recover()
+        if self._receipts().exists():
+            self._receipts().move_to(self._parked_receipts())
+        writer = self._writer(self._balanced(rows))
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        self.recover()
 
-    def has_applied(self, change_id: str) -> bool:
-        return self._receipt(change_id).exists()
+    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Add rows as new files, unless a change with this id has been applied before."""
+        if self.has_applied(change_id):
+            return
+        staged = OwnLocation(self.spark, self.path, "_adding")
+        try:
+            self._writer(self._balanced(rows)).save(staged.uri)
+        except Exception:
+            staged.remove()
+            raise
+        folders = [name for name in staged.children() if "=" in name]
+        self._commit(change_id, folders, [(f"{staged.name}/", _LIVE, folders)])
+        staged.remove()
 
     def rewrite(
         self,
         partitions: Partitions,
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         change_id: str | None = None,
+        only: DataFrame | None = None,
     ) -> bool:
         """Replace the rows of ``partitions`` by ``change(those rows)``; no other file is touched.
 
+        If the change matters only to rows with certain keys, pass a stored table of them as
+        ``only``. While they are few, all other rows are copied without being shuffled.
+
         Returns False, and does nothing, if a change with this id has been applied before.
         """
-        self.recover()
-        if change_id and self.has_applied(change_id):
+        if self.has_applied(change_id):
             return False
-        if not partitions:
-            if change_id:
-                self._receipt(change_id).touch()
-            return True
-        staged = OwnLocation(self.spark, f"{self.path}/_staged", "change")
-        try:
-            self._writer(change(self.read(partitions))).save(staged.uri)
-            effects = self._effects(staged, partitions)
-        except Exception:
-            staged.remove()
-            raise
-        intent = {"id": change_id or staged.name, "staged": staged.name, **effects}
-        self._intent().write_json(intent)
-        self._copy_in(intent)
-        staged.remove()
+        stored, written = self._folders(_LIVE, partitions), []
+        if partitions:
+            written = self._stage(self._changed(stored, partitions, change, only), partitions)
+        for folder in set(stored) - set(written):
+            emptied = no_rows(self.spark, self.schema).write.mode("overwrite")
+            emptied.parquet(f"{self.path}/{_SPARE}{folder}")
+        ready = sorted({*stored, *written})
+        swap = [(_LIVE, _RETIRING, stored), (_SPARE, _LIVE, ready), (_RETIRING, _SPARE, stored)]
+        self._commit(change_id, ready, swap)
         return True
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> bool:
         """Insert ``rows``, replacing stored rows with the same keys. The keys fix the partition."""
+        replaced = rows.select(*keys)
+        return self.rewrite(
+            self.partitions_of(rows),
+            lambda stored: filter_by_keys(stored, replaced, "anti").unionByName(rows),
+            change_id,
+            replaced,
+        )
+
+    def restate(self, before: DataFrame, after: DataFrame, change_id: str | None = None) -> bool:
+        """Remove the rows found only in ``before``, and add those found only in ``after``.
+
+        Neither may hold a row twice. Only the partitions in which they differ are rewritten.
+        """
+        if self.has_applied(change_id):
+            return False
+        names = self.schema.names
+        signed = before.select(*names, F.lit(-1).alias("_sign")).union(
+            after.select(*names, F.lit(1))
+        )
+        balance = signed.groupBy(*names).agg(F.sum("_sign").alias("_sign"))
+        with materialized(balance.where("_sign != 0")) as differences:
+            old, new = (differences.where(it).drop("_sign") for it in ("_sign < 0", "_sign > 0"))
+            return self.rewrite(
+                self.partitions_of(differences),
+                lambda stored: filter_by_keys(stored, old, "anti").union(new),
+                change_id,
+                old,
+            )
+
+    def purge(self, condition: Column) -> None:
+        """Remove the rows for which ``condition`` is true, from the spare folders as well."""
+        self.recover()
+        for place in (_LIVE, _SPARE):
+            rows = self._scan(place, self._folders(place, self._labels(place)))
+            hit = self.partitions_of(rows.where(condition))
+            self.rewrite(hit, lambda stored: stored.where(~condition.eqNullSafe(True)))
 
-        def replace_matches(stored: DataFrame) -> DataFrame:
-            matched = same_keys("stored", "fresh", keys)
-            untouched = stored.alias("stored").join(rows.alias("fresh"), matched, "anti")
-            return untouched.unionByName(rows)
+    def has_applied(self, change_id: str | None) -> bool:
+        """Whether this change has taken effect, once any unfinished one has been finished."""
+        self.recover()
+        return change_id is not None and (self._receipts() / change_id).exists()
 
-        return self.rewrite(self.partitions_of(rows), replace_matches, change_id)
+    def applied_changes(self) -> set[str]:
+        return set(self._receipts().children())
 
     def recover(self) -> None:
-        """Finish the last change if it was staged but not completely copied in."""
-        intent = self._intent().read_json()
-        if intent and not self.has_applied(intent["id"]):
-            self._copy_in(intent)
-
-    def _copy_in(self, intent: dict) -> None:
-        table = Location(self.spark, self.path)
-        staged = table / f"_staged/{intent['staged']}"
-        for folder in staged.children().keys() & intent["added"]:
-            (staged / folder).move_to(table / folder)
-        if intent["replaced"]:
-            rows = self._scan(staged.uri, intent["replaced"])
-            writer = rows.write.partitionBy(self.partitioning.name).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for folder in intent["emptied"]:
-            no_rows(self.spark, self.schema).write.mode("overwrite").parquet((table / folder).uri)
-        self._receipt(intent["id"]).touch()
-
-    def _effects(self, staged: Location, partitions: Partitions) -> dict[str, list[str]]:
-        """The partition folders that a staged change adds, replaces and empties."""
-        prefix = f"{self.partitioning.name}="
-        expected, stored = self._folders(partitions), self._stored_folders(partitions)
-        written = {name for name in staged.children() if name.startswith(prefix)}
-        if strays := written - expected:
-            raise ValueError(f"the change moves rows into other partitions: {sorted(strays)}")
-        return {
-            "added": sorted(written - stored),
-            "replaced": sorted(written & stored),
-            "emptied": sorted(stored - written),
-        }
-
-    def _folders(self, partitions: Partitions) -> set[str]:
-        labels = (_NULL_FOLDER if value is None else value for value in partitions)
-        return {f"{self.partitioning.name}={label}" for label in labels}
-
-    def _stored_folders(self, partitions: Partitions) -> set[str]:
-        return self._folders(partitions) & Location(self.spark, self.path).children().keys()
-
-    def _scan(self, root: str, folders: Collection[str]) -> DataFrame:
-        """Naming the folders spares Spark from listing the files of all other partitions."""
-        columns = f"{self.schema.toDDL()}, {self.partitioning.name} {self.partitioning.data_type}"
-        reader = self.spark.read.schema(columns).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in sorted(folders)))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Finish the last change if it was written but not completely moved in."""
+        if self._parked_receipts().exists():
+            self._parked_receipts().move_to(self._receipts())
+        if intent := self._intent().read_json():
+            self._move_in(intent)
+
+    def mark_as_copied(self) -> None:
+        """Note that a copy elsewhere is level with the table, and track changes from now on."""
+        self._uncopied().write_json([])
+
+    def changed_since_copy(self) -> list[str] | None:
+        """The outer partitions changed since the mark; None without one, or after an overwrite."""
+        return self._uncopied().read_json()
+
+    def _changed(
+        self, folders: list[str], partitions: Partitions, change: Change, only: DataFrame | None
+    ) -> DataFrame:
+        """The new rows of ``partitions``, which are now in ``folders``, ready to be written."""
+        stored = self._scan(_LIVE, folders)
+        if only is None or not folders or not fits_broadcast(only):
+            return self._balanced(self._confined(change(stored), partitions))
+        touched, others = (filter_by_keys(stored, F.broadcast(only), it) for it in ("semi", "anti"))
+        files = sum(1 + (self._root / folder).total_bytes() // _FILE_BYTES for folder in folders)
+        changed = self._balanced(self._confined(change(touched), partitions))
+        return others.coalesce(files).withColumns(dict(self.partitioning)).union(changed)
+
+    def _confined(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Fail the write if a row would replace a partition that the change has not read."""
+        labels = [label or NULL_LABEL for label in partitions]
+        outer = F.substring_index(self.label(), "/", 1)
+        is_inside = self.label().isin(labels) | outer.isin([it for it in labels if "/" not in it])
+        complaint = F.concat(F.lit("the change moves rows into other partitions: "), self.label())
+        return rows.where(F.assert_true(is_inside, complaint).isNull())
+
+    def _stage(self, placed: DataFrame, partitions: Partitions) -> list[str]:
+        """Write over the spares, and tell by their new file names which of them got rows."""
+        spares = self._root / _SPARE
+        stale = {it: (spares / it).children() for it in self._folders(_SPARE, partitions)}
+        self._writer(placed).save(spares.uri, mode="overwrite", partitionOverwriteMode="dynamic")
+        return [
+            folder
+            for folder in self._folders(_SPARE, partitions)
+            if folder not in stale or (spares / folder).children().keys() != stale[folder].keys()
+        ]
+
+    def _commit(self, change_id: str | None, folders: list[str], moves: list[tuple]) -> None:
+        if (uncopied := self.changed_since_copy()) is not None:
+            changed = (folder.partition("=")[2] for folder in folders)
+            self._uncopied().write_json(outer_partitions([*uncopied, *changed]))
+        intent = {"id": change_id, "moves": [move for move in moves if move[-1]]}
+        self._intent().write_json(intent)
+        self._move_in(intent)
+
+    def _move_in(self, intent: dict) -> None:
+        """Each set of moves can be resumed, and is struck off before the next one starts."""
+        root, moves = self._root, intent.get("moves", [])
+        for done, (source, target, folders) in enumerate(moves):
+            if done:
+                self._intent().write_json(intent | {"moves": moves[done:]})
+            for folder in folders:
+                if (moving := root / (source + folder)).exists():
+                    moving.move_to(root / (target + folder))
+        if intent["id"]:
+            (self._receipts() / intent["id"]).touch()
+        self._intent().write_json(None)
+
+    def _labels(self, place: str) -> list[str]:
+        return [name.partition("=")[2] for name in (self._root / place).children() if "=" in name]
+
+    def _folders(self, place: str, partitions: Partitions) -> list[str]:
+        """The innermost folders of ``partitions`` that exist. No other partition is listed."""
+        outer_name, *inner_names = self.partitioning
+        labels, root = {label or NULL_LABEL for label in partitions}, self._root / place
+        outers = sorted(set(outer_partitions(labels)) & set(self._labels(place)))
+        if not inner_names:
+            return [f"{outer_name}={outer}" for outer in outers]
+        return [
+            f"{outer_name}={outer}/{name}"
+            for outer in outers
+            for name in sorted((root / f"{outer_name}={outer}").children())
+            if outer in labels or f"{outer}/{name.partition('=')[2]}" in labels
+        ]
+
+    def _scan(self, place: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*(f"{self.path}/{place}{folder}" for folder in folders))
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        name = self.partitioning.name
-        placed = rows.select(*self.schema.names, self.partitioning.value.alias(name))
-        return placed.hint("rebalance", name).write.format("parquet").partitionBy(name)
+        placed = rows.select(*self.schema.names).withColumns(dict(self.partitioning))
+        return placed.hint("rebalance", *self.partitioning)
+
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+        return placed.write.format("parquet").partitionBy(*self.partitioning)
+
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
 
     def _intent(self) -> Location:
-        return Location(self.spark, f"{self.path}/_last_change.json")
+        return self._root / "_last_change.json"
+
+    def _uncopied(self) -> Location:
+        return self._root / "_uncopied.json"
+
+    def _receipts(self) -> Location:
+        return self._root / "_applied"
 
-    def _receipt(self, change_id: str) -> Location:
-        return Location(self.spark, f"{self.path}/_applied/{change_id}")
+    def _parked_receipts(self) -> Location:
+        """Where the receipts wait, beside the table, while its folder is being replaced."""
+        return Location(self.spark, f"{self._root.uri}_applied")

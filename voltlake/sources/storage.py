@@ -18,15 +18,19 @@ def _java_class(jvm: JVMView, name: str) -> JavaClass:
 class Location:
     """A file or folder, addressed by URI and reached through Hadoop's file system client."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, beside: "Location | None" = None):
+        """A location ``beside`` another shares its file system, which is slow to look up."""
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop("Path")(self.uri)
-        self._files = self._path.getFileSystem(self._settings)
+        if beside:
+            self._settings, self._files = beside._settings, beside._files
+        else:
+            self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+            self._files = self._path.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", self)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -64,6 +68,7 @@ class Location:
         Object stores move a folder file by file, so this also resumes a move that was cut short.
         """
         if not target.exists():
+            self._files.mkdirs(target._path.getParent())
             if not self._files.rename(self._path, target._path):
                 raise OSError(f"could not move {self.uri} to {target.uri}")
         elif not self.is_file():
