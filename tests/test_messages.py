@@ -6,11 +6,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import ArrayType
 
 from tests.awkward import DAMAGED_MESSAGES
 from tests.support import as_bronze, as_messages, assert_same_rows, at, event, frame, picked, rows
 from voltlake import schemas
-from voltlake.jobs.quarantine import store_dead_letters
+from voltlake.jobs.quarantine import redrive_dead_letters, store_dead_letters
 from voltlake.operators.cleaning import to_silver
 from voltlake.operators.messages import (
     dead_letters,
@@ -33,6 +34,10 @@ TRICKY_MESSAGES = [
     '{"event_id": "a"}]',
     '{"event_id": "a"}] and more',
     '{"event_id": "a"}}',
+    '{"event_id": "a"}],"closed":true}',
+    '{"event_id": "a"},"end of text"',
+    '{"event_id": "a"},{"_end_mark":1}]}',
+    '{"event_id": "a", "_end_mark": "its own"}',
     '40, 42]}, "firmware": "cut at the front"}',
     '{"payload": {":5": 1, "a\\":7": [10, "x", 2.50], "speed_mph": 1.5.5}}',
     '{"payload": {":5": 1, "a\\":7": [10, "x", 2.50], "speed_mph": -12.5e-10}}',
@@ -119,6 +124,33 @@ def test_parsing_agrees_with_a_strict_parser(spark, messages):
         assert found == expected_event(loaded(message)), message["msg_value"]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    tokens = ["1.50", "1774116000123.5", "1e2", "-0", "1E400", '{"s1":[2.50,"3.0","\\"",null]}']
+    sent = [f'{{"event_id": {it}, "source": "1.50", "payload": {{}}}}' for it in tokens]
+    parsed = rows(parse_messages(frame(spark, as_messages(sent), schemas.TOPIC)))
+    assert [(row["event_id"], row["source"]) for row in parsed] == [(it, "1.50") for it in tokens]
+
+
+def test_a_wrongly_typed_new_field_harms_no_other(spark):
+    declared = schemas.widened(["firmware"], schemas.record(tire_psi=ArrayType(schemas.INT)))
+    lists = {"[1, null, -2]": [1, None, -2], "[]": [], "null": None, "7": None, '"[1]"': None}
+    lists |= dict.fromkeys(["[1.0]", '["1"]', "[2147483648]", "[true]", "[[1]]", "{}", '[""]'])
+    sent = [f'{{"firmware": 2.10, "payload": {{"tire_psi":{it}, "speed_mph":3}}}}' for it in lists]
+    parsed = parse_messages(frame(spark, as_messages(sent), schemas.TOPIC), declared=declared)
+    found = parsed.select("firmware", "payload.speed_mph", "payload.tire_psi").collect()
+    assert found == [("2.10", 3.0, expected) for expected in lists.values()]
+    with pytest.raises(ValueError, match="needs a name"):
+        schemas.widened(["speed_mph"])
+
+
+def test_a_folder_of_dead_letters_is_sent_again_once(spark, tmp_path):
+    letters, topic = str(tmp_path / "letters"), FolderTopic(str(tmp_path / "topic"))
+    listed = as_messages([json.dumps([as_bronze(event())])])
+    store_dead_letters(frame(spark, listed, schemas.TOPIC), letters)
+    assert [redrive_dead_letters(spark, letters, topic) for _ in range(2)] == [True, False]
+    assert topic.read(spark).count() == 1
+
+
 def test_dead_letter_reasons_agree_with_a_strict_parser(spark, messages):
     reasons = dict(
         picked(dead_letters(frame(spark, messages, schemas.TOPIC)), "msg_offset", "reason")

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from voltlake import schemas
 from voltlake.operators.cleaning import (
@@ -15,6 +15,7 @@ from voltlake.operators.cleaning import (
 )
 from voltlake.operators.messages import dead_letters, encode_bronze, mend_dead_letters
 from voltlake.sources.files import read_files
+from voltlake.sources.storage import Location
 from voltlake.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,14 @@ def store_dead_letters(messages: DataFrame, path: str) -> DataFrame:
     return read_files(messages.sparkSession, path, DEAD_LETTERS)
 
 
-def redrive_dead_letters(letters: DataFrame, topic: Topic) -> None:
-    """Publish the events that can be mended from stored dead letters, as sound messages."""
-    topic.publish(encode_bronze(mend_dead_letters(letters)))
+def redrive_dead_letters(spark: SparkSession, path: str, topic: Topic) -> bool:
+    """Publish the events that can be mended from a folder of dead letters, as sound messages.
+
+    The folder then gets a receipt. Returns False, and sends nothing, if it has one already.
+    """
+    receipt = Location(spark, path) / "_redriven"
+    if receipt.exists():
+        return False
+    topic.publish(encode_bronze(mend_dead_letters(read_files(spark, path, DEAD_LETTERS))))
+    receipt.touch()
+    return True

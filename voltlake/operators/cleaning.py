@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltlake import schemas
 from voltlake.functions.columns import holds, present
@@ -50,20 +51,27 @@ DEFAULT_CHECKS = RangeChecks()
 
 
 def to_silver(
-    bronze: DataFrame, checks: RangeChecks = DEFAULT_CHECKS, *, strict: bool = False
+    bronze: DataFrame,
+    checks: RangeChecks = DEFAULT_CHECKS,
+    *,
+    strict: bool = False,
+    declared: StructType = schemas.BRONZE,
 ) -> DataFrame:
     """Flat, typed rows for the Bronze rows that pass the range checks, in batch or on a stream.
 
     An unreadable time becomes null and the row stays. With ``strict``, rows also need an event id,
-    a vehicle id and a readable event time.
+    a vehicle id and a readable event time. What a widened ``declared`` schema adds comes last.
     """
+    readings = [f"payload.{name}" for name in declared["payload"].dataType.names]
     silver = bronze.where(checks.passed()).select(
         "event_id",
         "vehicle_id",
         "source",
         parse_instant("event_time").alias("event_ts"),
         parse_instant("ingest_time").alias("ingest_ts"),
-        "payload.*",
+        *readings[: len(schemas.PAYLOAD)],
+        *(name for name in declared.names if name not in schemas.BRONZE.names),
+        *readings[len(schemas.PAYLOAD) :],
     )
     return silver.where(present("vehicle_id", *EVENT_KEY)) if strict else silver
 

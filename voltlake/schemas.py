@@ -1,5 +1,7 @@
 """The declared schema of every layer. Nothing in the lake is inferred."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -43,6 +45,22 @@ ENVELOPE = record(event_id=TEXT, vehicle_id=TEXT, event_time=TEXT, ingest_time=T
 PAYLOAD = record(battery_percent=INT, speed_mph=DOUBLE, odometer_miles=DOUBLE)
 BRONZE = record(ENVELOPE, payload=PAYLOAD)
 
+_READING_TYPES = (INT, LONG, DOUBLE, ArrayType(INT), ArrayType(LONG), ArrayType(DOUBLE))
+_SILVER_TIMES = ("event_ts", "ingest_ts")
+
+
+def widened(texts: Sequence[str] = (), readings: StructType | None = None) -> StructType:
+    """The message schema with more text fields, and more numbers or lists of them as readings."""
+    envelope = record(ENVELOPE, *(record(**{name: TEXT}) for name in texts))
+    payload = record(PAYLOAD, readings or record())
+    if unfit := [field.name for field in payload if field.dataType not in _READING_TYPES]:
+        raise ValueError(f"readings must be numbers or lists of numbers, unlike {unfit}")
+    names = [it.lower() for it in (*envelope.names, *payload.names, "payload", *_SILVER_TIMES)]
+    if len(set(names)) < len(names):
+        raise ValueError("a new field needs a name that neither Bronze nor Silver has yet")
+    return record(envelope, payload=payload)
+
+
 SILVER = record(
     record(event_id=TEXT, vehicle_id=TEXT, source=TEXT, event_ts=INSTANT, ingest_ts=INSTANT),
     PAYLOAD,
