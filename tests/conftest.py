@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
+from voltlake.sources.partitioned import PartitionedTable
 
 # The tests spend their time planning and compiling, not on rows. No setting here changes a result.
 MANY_TINY_QUERIES = {
@@ -54,6 +55,20 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """A set that gathers the files behind every read of a partitioned table."""
+    found, read = set(), PartitionedTable.read
+
+    def read_and_note(table, partitions=None):
+        stored = read(table, partitions)
+        found.update(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(PartitionedTable, "read", read_and_note)
+    return found
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

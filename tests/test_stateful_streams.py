@@ -1,11 +1,22 @@
 """Streams with state give the same result however their input is cut, stopped and repeated."""
 
+import random
 from functools import partial
 
 import pytest
 
 from tests.awkward import awkward_silver, awkward_tables
-from tests.support import Feed, assert_same_rows, at, event, grouped, picked, rows, run_sql
+from tests.support import (
+    Feed,
+    assert_same_rows,
+    at,
+    event,
+    grouped,
+    picked,
+    rows,
+    run_sql,
+    write_tables,
+)
 from voltlake import schemas
 from voltlake.functions.times import DAY
 from voltlake.plans import live
@@ -45,6 +56,10 @@ def in_arrival_order(events):
     return sorted(events, key=lambda row: row["ingest_ts"] or at(-DAY))
 
 
+def shuffled(events):
+    return random.Random(1).sample(events, len(events))
+
+
 def assert_fleet_windows(found, data_dir):
     exact = run_sql(data_dir, expected_sql("gold_fleet_window"))
     counts = [picked(it, "window_start", "total_vehicles") for it in (found, exact)]
@@ -67,6 +82,7 @@ def test_fleet_windows_survive_interruptions(spark, feed, awkward_dir):
         ("stream_latest_state", aggregates.start_latest_state, aggregates.latest_state_table, list),
         ("stream_trips", start_trips, trip_table, list),
         ("stream_outage_alerts", start_outage_alerts, outage_alert_table, in_arrival_order),
+        ("stream_outage_alerts", start_outage_alerts, outage_alert_table, shuffled),
     ],
 )
 def test_tables_survive_interruptions(spark, feed, awkward_dir, name, start, table, arrange):
@@ -100,14 +116,16 @@ def test_an_outage_is_raised_during_the_silence_and_completed_after_it(spark, fe
         return picked(alerts, *alerts.columns)
 
     assert alerts_after(event(0, "a"), event(600, "b")) == []
-    assert alerts_after(event(601, "b"), event(-900, "a")) == [("a", at(0), at(600), None)]
+    assert alerts_after(event(601, "b")) == [("a", at(0), at(600), None)]
     assert alerts_after(event(700, "a")) == [("a", at(0), at(600), at(700))]
+    assert alerts_after(event(-900, "a"), event(100, "a")) == [("a", at(-900), at(-300), at(0))]
 
 
-def test_vehicle_windows_are_appended_once_and_account_for_every_row(spark, feed, awkward_dir):
+@pytest.mark.parametrize("arrange", [in_arrival_order, shuffled])
+def test_vehicle_windows_account_for_every_row_in_any_order(spark, feed, awkward_dir, arrange):
     events = awkward_silver()
     stream = VehicleWindowStream(spark, feed.output, feed.side, feed.checkpoint)
-    run_interrupted(feed, stream.start, in_arrival_order(events))
+    run_interrupted(feed, stream.start, arrange(events))
     stream.close()
     stream.close()
     windows = rows(stream.windows())
@@ -120,16 +138,19 @@ def test_vehicle_windows_are_appended_once_and_account_for_every_row(spark, feed
         stream.start(feed.stream(), DRAIN)
 
 
-def test_a_window_waits_for_the_arrival_clock_and_is_never_reopened(spark, feed):
+def test_a_window_waits_for_the_arrival_clock_and_only_a_rows_own_arrival_makes_it_late(
+    spark, feed
+):
     stream = VehicleWindowStream(
         spark, feed.output, feed.side, feed.checkpoint, lateness_seconds=30
     )
     run_batch(feed, stream.start, [event(0), event(400 * DAY, ingest_ts=at(90))])
     assert rows(stream.windows()) == []
     run_batch(feed, stream.start, [event(1, ingest_ts=at(90)), event(2, ingest_ts=at(91))])
-    run_batch(feed, stream.start, [event(3)])
     assert picked(stream.windows(), "window_start", "total_events") == [(at(0), 2)]
-    assert picked(stream.late_rows(), "event_ts") == [(at(2),), (at(3),)]
+    run_batch(feed, stream.start, [event(3), event(4, ingest_ts=None)])
+    assert picked(stream.windows(), "window_start", "total_events") == [(at(0), 4)]
+    assert picked(stream.late_rows(), "event_ts") == [(at(2),)]
 
 
 def expected_battery_alerts(data_dir):
@@ -174,3 +195,28 @@ def test_late_readings_split_and_rejoin_a_battery_alert(spark, feed):
     halves = [("a", at(0), at(DAY), 19), ("a", at(2 * DAY), at(3 * DAY), 5)]
     assert alerts_after(event(DAY, battery=80)) == [*halves, bystander]
     assert alerts_after(event(DAY, battery=29)) == [whole, bystander]
+
+
+def test_battery_alerts_over_many_days_do_not_depend_on_the_order(spark, feed, tmp_path):
+    chance = random.Random(2)
+    events = [
+        event(chance.randrange(12) * DAY + chance.randrange(2), vehicle, battery)
+        for vehicle in "abcdefgh"
+        for battery in chance.choices([5, 10, 25, 40, 40], k=14)
+    ]
+    stream, mixed = BatteryAlertStream(spark, feed.output, feed.checkpoint), shuffled(events)
+    for batch in (mixed[:90], mixed[90:101], mixed[101:]):
+        run_batch(feed, stream.start, batch)
+    expected = expected_battery_alerts(write_tables(tmp_path, silver=events))
+    assert_same_rows(stream.alerts(), expected)
+
+
+def test_a_small_batch_of_battery_levels_leaves_the_past_unread(spark, feed, files_read):
+    stream = BatteryAlertStream(spark, feed.output, feed.checkpoint)
+    days = [event(day * DAY + it, battery=10 + 30 * it) for day in range(8) for it in (0, 1)]
+    run_batch(feed, stream.start, days)
+    files_read.clear()
+    run_batch(feed, stream.start, [event(8 * DAY, battery=3)])
+    dated = [name for name in files_read if "event_date=" in name]
+    assert dated and all("2026-03-09" in name or "2026-03-10" in name for name in dated)
+    assert stream.alerts().count() == 9

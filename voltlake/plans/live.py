@@ -1,7 +1,7 @@
 """Named queries that drain a stored table through a stream and return what the stream keeps.
 
-Everything that is stored when a stream starts forms its first batch. So the streams that keep time
-by arrival need no particular order of files here.
+Everything that is stored when a stream starts forms its first batch. No result depends on that:
+any other order and size of batches gives the same rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

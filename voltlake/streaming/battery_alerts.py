@@ -1,18 +1,19 @@
 """Low-battery alerts that fire once, and not again until the battery has recovered."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DateType, StructType
 
-from voltlake.functions.times import DAY, floor_time, utc_date
+from voltlake.functions.times import HOUR, floor_time, utc_date
 from voltlake.operators.joins import join_lookup
 from voltlake.operators.readings import IN_TIME, attributable, per_vehicle, readings
 from voltlake.operators.sequences import Fields, lowest, runs
 from voltlake.schemas import INSTANT, INT, TEXT, record
-from voltlake.sources.partitioned import PartitionedTable, by_day
+from voltlake.sources.partitioned import PartitionedTable, Partitioning, by_day, by_hash, by_hour
 from voltlake.sources.scratch import materialized
 from voltlake.streaming.running import UPSERT_SECONDS, Interval, change_id, start_batches
 
@@ -22,21 +23,60 @@ BATTERY_ALERTS = record(
 
 _READINGS = record(vehicle_id=TEXT, event_ts=INSTANT, battery_percent=INT)
 _SPELLS = record(_READINGS, lowest_percent=INT)
+_CALENDARS = record(
+    vehicle_id=TEXT, heard_days=ArrayType(DateType()), recovered_days=ArrayType(DateType())
+)
+_CALENDAR_BUCKETS = 16
+_VEHICLE_HOUR = ["vehicle_id", "hour"]
 _VEHICLE_DAY = ["vehicle_id", "day"]
 
 
 def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", floor_time("event_ts", DAY))
+    return rows.withColumns({"hour": floor_time("event_ts", HOUR), "day": utc_date("event_ts")})
+
+
+def _merged(levels: DataFrame) -> DataFrame:
+    lowest_level = F.min("battery_percent").alias("battery_percent")
+    return levels.groupBy("vehicle_id", "event_ts").agg(lowest_level)
+
+
+def _touched_calendars(calendars: PartitionedTable, touched: DataFrame) -> DataFrame:
+    """Per vehicle its ``new_days``, all its ``heard_days``, and its untouched recovered days."""
+    new_days = touched.groupBy("vehicle_id").agg(F.collect_set(utc_date("hour")).alias("new_days"))
+    stored = calendars.read(calendars.partitions_of(touched))
+    return new_days.join(stored, "vehicle_id", "left").select(
+        "vehicle_id",
+        "new_days",
+        F.array_union(F.coalesce("heard_days", F.array()), "new_days").alias("heard_days"),
+        F.array_except(F.coalesce("recovered_days", F.array()), "new_days").alias("fences"),
+    )
+
+
+def _days_in_reach(calendars: DataFrame) -> DataFrame:
+    """Each touched day, and those up to the nearest fence on either side: no alert crosses one."""
+    touched = F.col("touched")
+    fenced = calendars.withColumn("touched", F.explode("new_days")).select(
+        "vehicle_id",
+        F.array_max(F.filter("fences", lambda day: day < touched)).alias("first"),
+        F.array_min(F.filter("fences", lambda day: day > touched)).alias("last"),
+        "heard_days",
+    )
+    is_between = F.col("day").between(F.coalesce("first", "day"), F.coalesce("last", "day"))
+    days = fenced.withColumn("day", F.explode("heard_days")).where(is_between)
+    return days.select(*_VEHICLE_DAY).distinct()
 
 
 @dataclass(frozen=True)
 class BatteryAlertStream:
     """An alert opens below ``low_percent`` and closes at ``recovered_percent`` or more.
 
-    A late reading can open, move, split or join alerts anywhere in the past, so the readings are
-    kept, by day, beside the checkpoint. They are condensed into *spells*: a vehicle's unbroken runs
-    of low or of recovered readings within a day. A batch rereads only the days it touches to renew
-    their spells, derives its vehicles' alerts from spells alone, and rewrites those that changed.
+    A late reading can open, move, split or join alerts anywhere in the past, so three tables are
+    kept beside the checkpoint. The merged readings are stored by hour. They are condensed into
+    *spells*: a vehicle's unbroken runs of low or of recovered readings within an hour. And each
+    vehicle has a calendar of the days on which it was heard, and on which it was recovered.
+
+    A batch rereads only the hours that it touches. It derives alerts from the spells between the
+    nearest recovered days, as they were and as they are now, and writes the difference.
     """
 
     spark: SparkSession
@@ -57,48 +97,45 @@ class BatteryAlertStream:
         return self._alert_table().read()
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._state_table("readings", _READINGS)
-        # A repeated batch appends copies, which merge into the same readings.
-        history.append(batch)
-        with materialized(_dated(batch).groupBy(*_VEHICLE_DAY).count()) as touched:
-            spells = self._renew_spells(history, touched, batch_id)
-            self._renew_alerts(spells, touched.select("vehicle_id").distinct(), batch_id)
-
-    def _renew_spells(
-        self, history: PartitionedTable, touched: DataFrame, batch_id: int
-    ) -> DataFrame:
-        days = history.partitions_of(touched.withColumnRenamed("day", "event_ts"))
-        heard = join_lookup(_dated(history.read(days)), touched, _VEHICLE_DAY, weight="count")
-
-        def replace_touched(stored: DataFrame) -> DataFrame:
-            others = _dated(stored).join(touched, _VEHICLE_DAY, "anti").drop("day")
-            return others.unionByName(self._spells(heard))
-
-        spells = self._state_table("spells", _SPELLS)
-        spells.rewrite(days, replace_touched, change_id(batch_id))
-        return spells.read()
-
-    def _renew_alerts(self, spells: DataFrame, vehicles: DataFrame, batch_id: int) -> None:
-        table = self._alert_table()
-        table.recover()
-        with materialized(self._alerts(spells.join(vehicles, "vehicle_id", "semi"))) as alerts:
-            # An alert that has not changed is found on both sides.
-            both = table.read().join(vehicles, "vehicle_id", "semi").unionByName(alerts)
-            changed = both.groupBy(*both.columns).count().where(F.col("count") == 1)
-            days = table.partitions_of(changed)
-            of_those_days = alerts.where(table.partitioning.value.cast("string").isin(days))
-
-            def replace_vehicles(stored: DataFrame) -> DataFrame:
-                return stored.join(vehicles, "vehicle_id", "anti").unionByName(of_those_days)
-
-            table.rewrite(days, replace_vehicles, change_id(batch_id))
+        change = change_id(batch_id)
+        history = self._state_table("readings", _READINGS, by_hour("event_ts"))
+        spells = self._state_table("spells", _SPELLS, by_day("event_ts"))
+        by_vehicle = by_hash("vehicle_id", _CALENDAR_BUCKETS)
+        calendars = self._state_table("calendars", _CALENDARS, by_vehicle)
+        with ExitStack() as scratch:
+
+            def stored(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(materialized(rows))
+
+            touched = stored(_dated(batch).groupBy(*_VEHICLE_HOUR).count())
+            hours = history.partitions_of(touched.withColumnRenamed("hour", "event_ts"))
+            history.rewrite(hours, lambda known: _merged(known.union(batch)), change)
+            heard = join_lookup(_dated(history.read(hours)), touched, _VEHICLE_HOUR, "count")
+
+            own_calendars = stored(_touched_calendars(calendars, touched))
+            in_reach = stored(_days_in_reach(own_calendars))
+            days = [str(day) for (day,) in in_reach.select("day").distinct().collect()]
+            before = _dated(spells.read(days)).join(in_reach, _VEHICLE_DAY, "semi")
+            unchanged = before.join(touched, _VEHICLE_HOUR, "anti")
+            after = stored(unchanged.unionByName(_dated(self._spells(heard))))
+
+            # The alerts come first: only they need the spells as they were before the batch.
+            self._alert_table().restate(self._alerts(before), self._alerts(after), change)
+            spells.restate(before, after, change)
+            calendars.upsert(stored(self._renewed(own_calendars, after)), ["vehicle_id"], change)
+
+    def _renewed(self, calendars: DataFrame, spells: DataFrame) -> DataFrame:
+        recovered = spells.where(~self._is_low(spells)).groupBy("vehicle_id")
+        found = recovered.agg(F.collect_set("day").alias("found"))
+        days = F.array_union("fences", F.coalesce("found", F.array())).alias("recovered_days")
+        return calendars.join(found, "vehicle_id", "left").select("vehicle_id", "heard_days", days)
 
     def _spells(self, levels: DataFrame) -> DataFrame:
         """Each spell's first reading and lowest battery. Levels between the limits don't count."""
 
         def same_spell(before: Fields, after: Fields) -> Column:
-            same_day = utc_date(before["event_ts"]) == utc_date(after["event_ts"])
-            return same_day & (self._is_low(before) == self._is_low(after))
+            same_hour = floor_time(before["event_ts"], HOUR) == floor_time(after["event_ts"], HOUR)
+            return same_hour & (self._is_low(before) == self._is_low(after))
 
         battery = F.col("battery_percent")
         is_undecided = (battery >= self.low_percent) & (battery < self.recovered_percent)
@@ -115,7 +152,7 @@ class BatteryAlertStream:
     def _alerts(self, spells: DataFrame) -> DataFrame:
         """An alert is a run of low spells together with the recovered spell that ends it."""
         episodes = runs(
-            spells,
+            spells.select(*_SPELLS.names),
             per_vehicle(),
             lambda before, after: self._is_low(before),
             {"lowest_percent": (lowest, F.col("lowest_percent"))},
@@ -136,5 +173,7 @@ class BatteryAlertStream:
     def _alert_table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path, BATTERY_ALERTS, by_day("opened_ts"))
 
-    def _state_table(self, name: str, schema: StructType) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.checkpoint}/{name}", schema, by_day("event_ts"))
+    def _state_table(self, name: str, schema: StructType, layout: Partitioning) -> PartitionedTable:
+        table = PartitionedTable(self.spark, f"{self.checkpoint}/{name}", schema, layout)
+        table.recover()
+        return table

@@ -1,12 +1,13 @@
 """Alerts for vehicles that have fallen silent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.times import MINUTE, instant, shift, within
-from voltlake.operators.coverage import heard_spans, silences
-from voltlake.schemas import FLAG, INSTANT, TEXT, record
+from voltlake.functions.columns import present
+from voltlake.functions.times import MINUTE, instant, shift, utc_date, within
+from voltlake.operators.coverage import heard_spans
+from voltlake.schemas import INSTANT, TEXT, record
 from voltlake.sources.partitioned import PartitionedTable, by_day
 from voltlake.sources.scratch import materialized
 from voltlake.streaming.running import (
@@ -19,38 +20,34 @@ from voltlake.streaming.running import (
 
 OUTAGE_ALERTS = record(vehicle_id=TEXT, last_heard=INSTANT, alert_ts=INSTANT, recovered_ts=INSTANT)
 
-_ALERT_KEY = ("vehicle_id", "last_heard")
-_CONTACTS = record(vehicle_id=TEXT, last_heard=INSTANT, alerted=FLAG)
+_CONTACTS = record(vehicle_id=TEXT, first_heard=INSTANT, last_heard=INSTANT)
 
 
 def outage_alert_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, OUTAGE_ALERTS, by_day("last_heard"))
+    """Alerts by the day of their recovery. The open ones share the null partition."""
+    return PartitionedTable(spark, path, OUTAGE_ALERTS, by_day("recovered_ts"))
 
 
-def _continued(contacts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each vehicle's last contact as a span of its own, and the spans that came after it."""
-    same_vehicle = F.col("span.vehicle_id") == F.col("known.vehicle_id")
-    is_stale = F.col("span.last_heard") <= F.col("known.last_heard")
-    newer = spans.alias("span").join(contacts.alias("known"), same_vehicle & is_stale, "anti")
-    known = contacts.withColumn("first_heard", F.col("last_heard"))
-    return known.unionByName(newer.withColumn("alerted", F.lit(False)))
+def _edges(rows: DataFrame, rising: str, falling: str) -> DataFrame:
+    edges = F.stack(F.lit(2), rising, F.lit(1), falling, F.lit(-1)).alias("moment", "step")
+    return rows.select("vehicle_id", edges)
 
 
-def _last_contacts(spans: DataFrame, silence_seconds: int) -> DataFrame:
-    """Each vehicle's last contact, whether it is now ``silent``, and was ``alerted`` before."""
-    now = instant(spans.agg(F.unix_micros(F.max("last_heard"))).first()[0])
-    latest = spans.groupBy("vehicle_id").agg(
-        F.max("last_heard").alias("last_heard"), F.bool_and("alerted").alias("alerted")
+def _alerts(spans: DataFrame, holes: DataFrame, now: int | None, silence_seconds: int) -> DataFrame:
+    """The long silences that no span covers. A stored alert is a hole in its vehicle's old span."""
+    edges = _edges(spans, "first_heard", "last_heard").union(
+        _edges(holes.where(present("recovered_ts")), "recovered_ts", "last_heard")
     )
-    return latest.withColumn("silent", ~within("last_heard", now, silence_seconds))
-
-
-def _changed_alerts(spans: DataFrame, latest: DataFrame, silence_seconds: int) -> DataFrame:
-    """The alerts that a batch raises, and those that it completes."""
-    raised = latest.where(F.col("silent") & ~F.col("alerted")).select(*_ALERT_KEY)
-    recovered = silences(spans, silence_seconds).toDF(*_ALERT_KEY, "recovered_ts")
-    alerts = recovered.unionByName(raised, allowMissingColumns=True)
-    return alerts.withColumn("alert_ts", shift("last_heard", silence_seconds))
+    in_time = Window.partitionBy("vehicle_id").orderBy("moment")
+    swept = edges.select(
+        "vehicle_id",
+        F.col("moment").alias("last_heard"),
+        shift("moment", silence_seconds).alias("alert_ts"),
+        F.lead("moment").over(in_time).alias("recovered_ts"),
+        F.sum("step").over(in_time).alias("cover"),
+    )
+    is_long = ~within("last_heard", F.coalesce("recovered_ts", instant(now)), silence_seconds)
+    return swept.where((F.col("cover") == 0) & is_long)
 
 
 def start_outage_alerts(
@@ -63,19 +60,30 @@ def start_outage_alerts(
 ) -> StreamingQuery:
     """Write an alert once a vehicle has been silent too long, and complete it on recovery.
 
-    Time is the latest ``ingest_ts`` seen, never the wall clock, so the input must be in arrival
-    order; rows older than their vehicle's last contact are passed over. The state is one row per
-    vehicle, and a batch is reduced to two instants per vehicle and period before it is ordered.
+    Time is the latest ``ingest_ts`` seen, never the wall clock. A row that comes out of that order
+    shortens, splits or withdraws the alert in which it falls, so the order and the batches do not
+    change the outcome. The state is one row per vehicle. A batch is reduced to two instants per
+    vehicle and period before it is ordered, and reads only the alerts that end after its start.
     """
     table = outage_alert_table(silver.sparkSession, path)
     contacts = CarriedRows(silver.sparkSession, f"{checkpoint}/contacts", _CONTACTS)
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        heard = heard_spans(batch, "ingest_ts", silence_seconds)
-        with materialized(_continued(contacts.handed_to(batch_id), heard)) as spans:
-            latest = _last_contacts(spans, silence_seconds)
-            with materialized(_changed_alerts(spans, latest, silence_seconds)) as alerts:
-                table.upsert(alerts, _ALERT_KEY, change_id(batch_id))
-            contacts.hand_on(batch_id, latest.withColumn("alerted", F.col("silent")))
+        heard = heard_spans(batch, "ingest_ts", silence_seconds).withColumn("is_new", F.lit(True))
+        known = contacts.handed_to(batch_id)
+        table.recover()
+        with materialized(heard.unionByName(known, allowMissingColumns=True)) as spans:
+            start = F.min(F.when(F.col("is_new"), F.col("first_heard")))
+            since, first_day, now = spans.agg(
+                F.unix_micros(start), utc_date(start), F.unix_micros(F.max("last_heard"))
+            ).first()
+            days = [day for day in table.partitions() if first_day and day >= str(first_day)]
+            is_in_reach = F.isnull("recovered_ts") | (F.col("recovered_ts") > instant(since))
+            stored = table.read([None, *days]).where(is_in_reach)
+            table.restate(stored, _alerts(spans, stored, now, silence_seconds), change_id(batch_id))
+            whole_spans = spans.groupBy("vehicle_id").agg(
+                F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard")
+            )
+            contacts.hand_on(batch_id, whole_spans)
 
     return start_batches(silver.select("vehicle_id", "ingest_ts"), watch, [path], checkpoint, every)

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.times import MICROS_PER_SECOND, micros_between, shift, slot_of, utc_date
+from voltlake.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    shift,
+    slot_of,
+    slot_start,
+    within,
+)
 from voltlake.operators.readings import MAX_PAUSE_SECONDS, attributable
 from voltlake.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
-from voltlake.sources.partitioned import PartitionedTable, Partitioning, Partitions
+from voltlake.sources.partitioned import PartitionedTable, Partitions, by_hour
 from voltlake.sources.scratch import materialized
 from voltlake.streaming.running import UPSERT_SECONDS, Interval, change_id, start_batches
 
@@ -20,15 +28,16 @@ TRIPS = record(
     min_battery_percent=INT,
 )
 
+LONG_TRIP_SECONDS = 6 * HOUR
+
 
 def trip_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Trips by their day. Those that cross midnight share the null partition.
+    """Trips by the hour of their end. The rare long ones share the null partition.
 
-    So however long a trip lasts, a reading finds it in its own day or in that one partition.
+    So however long a trip lasts, a reading finds it within a few hours or in that one partition.
     """
-    day = utc_date("trip_start")
-    same_day = Partitioning("trip_date", "date", F.when(day == utc_date("trip_end"), day))
-    return PartitionedTable(spark, path, TRIPS, same_day)
+    is_short = within("trip_start", "trip_end", LONG_TRIP_SECONDS)
+    return PartitionedTable(spark, path, TRIPS, by_hour(F.when(is_short, F.col("trip_end"))))
 
 
 def _fragments(silver: DataFrame, max_pause_seconds: int) -> DataFrame:
@@ -68,11 +77,15 @@ def _joined(trips: DataFrame, max_pause_seconds: int) -> DataFrame:
     )
 
 
-def _partitions_in_reach(fragments: DataFrame, max_pause_seconds: int) -> Partitions:
-    first_day = utc_date(shift("trip_start", -max_pause_seconds))
-    last_day = utc_date(shift("trip_end", max_pause_seconds))
-    days = fragments.select(F.explode(F.sequence(first_day, last_day).cast("array<string>")))
-    return [None, *(day for (day,) in days.distinct().collect())]
+def _partitions_in_reach(
+    table: PartitionedTable, fragments: DataFrame, max_pause_seconds: int
+) -> Partitions:
+    """Where the trips that the fragments could extend are stored."""
+    first = slot_of(shift("trip_start", -max_pause_seconds), HOUR)
+    last = slot_of(shift("trip_end", max_pause_seconds + LONG_TRIP_SECONDS), HOUR)
+    hours = fragments.select(F.explode(F.sequence(first, last)).alias("hour"))
+    moments = dict.fromkeys(["trip_start", "trip_end"], slot_start(F.col("hour"), HOUR))
+    return [None, *table.partitions_of(hours.withColumns(moments))]
 
 
 def start_trips(
@@ -87,11 +100,11 @@ def start_trips(
     table = trip_table(silver.sparkSession, path)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
+        table.recover()
         with materialized(_fragments(batch, max_pause_seconds)) as fragments:
-            table.rewrite(
-                _partitions_in_reach(fragments, max_pause_seconds),
-                lambda stored: _joined(stored.unionByName(fragments), max_pause_seconds),
-                change_id(batch_id),
-            )
+            nearby = table.read(_partitions_in_reach(table, fragments, max_pause_seconds))
+            before = nearby.join(fragments, "vehicle_id", "semi")
+            after = _joined(before.unionByName(fragments), max_pause_seconds)
+            table.restate(before, after, change_id(batch_id))
 
     return start_batches(silver, extend, [path], checkpoint, every)

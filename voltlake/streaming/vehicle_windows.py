@@ -1,5 +1,6 @@
 """Append each vehicle's one-minute windows to Gold once they are finished."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from voltlake.functions.times import MINUTE, instant, next_boundary, within
 from voltlake.operators.gold import combine_windows, window_start, with_window_end
 from voltlake.schemas import SILVER, VEHICLE_WINDOWS
 from voltlake.sources.files import read_files
+from voltlake.sources.partitioned import PartitionedTable, by_hour
 from voltlake.sources.scratch import materialized
 from voltlake.sources.storage import Location
 from voltlake.streaming.running import (
@@ -18,9 +20,12 @@ from voltlake.streaming.running import (
     CarriedRows,
     Interval,
     append_batch,
+    change_id,
     start_batches,
 )
 
+log = logging.getLogger(__name__)
+
 
 def _as_windows(silver: DataFrame) -> DataFrame:
     """Each timed row as a window of one event, so that one shuffle adds it to the open windows."""
@@ -40,8 +45,9 @@ class VehicleWindowStream:
 
     The stream's clock is the latest ``ingest_ts`` seen, which no vehicle's clock can disturb. A
     window is finished when the clock is more than ``lateness_seconds`` past its end; until then it
-    is carried from batch to batch. Rows received after that go to ``late_path``, and so do rows
-    that find their window finished because the input was not in arrival order.
+    is carried from batch to batch. A row whose own ``ingest_ts`` is later than that goes to
+    ``late_path``. Every other row counts, however the input is ordered and cut into batches: if its
+    window has been appended already, the stored window is amended.
     """
 
     spark: SparkSession
@@ -61,29 +67,46 @@ class VehicleWindowStream:
         self._closed_marker().touch()
         still_open = self._open_windows()
         last = still_open.next_batch()
-        append_batch(still_open.handed_to(last), self.gold_path, last)
+        self._table().append(still_open.handed_to(last), change_id(last))
 
     def windows(self) -> DataFrame:
-        return read_files(self.spark, self.gold_path, VEHICLE_WINDOWS)
+        return self._table().read()
 
     def late_rows(self) -> DataFrame:
         return read_files(self.spark, self.late_path, SILVER)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        clock_before = instant(self._clock(batch_id).read_json())
-        received = F.greatest("ingest_ts", clock_before)
-        is_late = self._is_past(next_boundary("event_ts", MINUTE), received)
+        is_late = self._is_past(next_boundary("event_ts", MINUTE), F.col("ingest_ts"))
         append_batch(batch.where(is_late), self.late_path, batch_id)
 
+        clock_before = instant(self._clock(batch_id).read_json())
         now = batch.agg(F.unix_micros(F.greatest(F.max("ingest_ts"), clock_before))).first()[0]
+        was_finished = self._is_past(F.col("window_end"), clock_before)
         is_finished = self._is_past(F.col("window_end"), instant(now))
         still_open = self._open_windows()
         pieces = still_open.handed_to(batch_id).unionByName(_as_windows(batch.where(~is_late)))
         with materialized(combine_windows(pieces, ["vin"])) as windows:
-            append_batch(windows.where(is_finished), self.gold_path, batch_id)
+            self._amend(windows.where(was_finished), batch_id)
+            self._table().append(windows.where(is_finished & ~was_finished), change_id(batch_id))
             still_open.hand_on(batch_id, windows.where(~is_finished))
         self._clock(batch_id + 1).write_json(now)
 
+    def _amend(self, stragglers: DataFrame, batch_id: int) -> None:
+        """Add to finished windows. Input that is in arrival order never needs this."""
+        table = self._table()
+        if hours := table.partitions_of(stragglers):
+            log.warning("batch %d is out of arrival order; amending %d hours", batch_id, len(hours))
+            table.rewrite(
+                hours,
+                lambda stored: combine_windows(stored.unionByName(stragglers), ["vin"]),
+                f"{change_id(batch_id)}-amended",
+                stragglers.select("vin", "window_start"),
+            )
+
+    def _table(self) -> PartitionedTable:
+        hours = by_hour("window_start")
+        return PartitionedTable(self.spark, self.gold_path, VEHICLE_WINDOWS, hours)
+
     def _is_past(self, window_end: Column, moment: Column) -> Column:
         return holds(~within(window_end, moment, self.lateness_seconds))
 
