@@ -3,20 +3,20 @@
 from datetime import UTC, datetime
 
 from tests.support import at, event, frame, picked
-from voltlake.functions.times import DAY, HOUR
+from voltlake.functions.times import DAY, HOUR, MINUTE
 from voltlake.operators.clocks import clock_offsets, repair_clocks
 
-# A clock 45 seconds fast, whose readings were taken at 0, 10 and 20 and took 0, 3 and 900 seconds.
-FAST = [event(45 + 10 * n, "fast", ingest_ts=at(it)) for n, it in enumerate([0, 13, 920])]
+# A clock 45 seconds fast, whose readings were taken ten seconds apart and took this long to arrive.
+DELAYS = [0, 3, 900, 0, 0]
+FAST = [event(45 + 10 * n, "fast", ingest_ts=at(10 * n + it)) for n, it in enumerate(DELAYS)]
 GLITCHED = [
-    event(30, "fast", event_ts=datetime(1970, 1, 1, tzinfo=UTC)),
-    event(40, "fast", event_ts=at(8 * HOUR)),
-    event(50, "fast", event_ts=None),
+    event(50, "fast", event_ts=datetime(1970, 1, 1, tzinfo=UTC)),
+    event(60, "fast", event_ts=at(8 * HOUR)),
+    event(70, "fast", event_ts=None),
 ]
 OTHERS = [
     event(0, "late", ingest_ts=at(3 * DAY)),
-    event(9, None, ingest_ts=at(0)),
-    event(9, "", ingest_ts=at(0)),
+    *(event(9 + n, vehicle, ingest_ts=at(n)) for n in range(3) for vehicle in (None, "")),
     event(None, "untimed"),
 ]
 
@@ -24,22 +24,36 @@ OTHERS = [
 def test_a_lead_is_measured_without_the_glitches(spark):
     offsets = clock_offsets(frame(spark, FAST + GLITCHED + OTHERS))
     assert picked(offsets, "vehicle_id", "ahead_rows", "glitch_rows", "lead_seconds") == [
-        ("", 1, 0, 0.0),
-        ("fast", 2, 2, 45.0),
-        ("late", 0, 0, 0.0),
-        ("untimed", 0, 0, 0.0),
+        ("", 3, 0, 0),
+        ("fast", 4, 2, 45),
+        ("late", 0, 0, 0),
+        ("untimed", 0, 0, 0),
     ]
 
 
 def test_repair_restores_the_true_times(spark):
-    repaired = repair_clocks(frame(spark, FAST + GLITCHED))
+    set_right = [event(DAY + n, "fast") for n in range(3)]
+    repaired = repair_clocks(frame(spark, FAST + GLITCHED + set_right))
     assert picked(repaired, "event_ts", "repair") == [
-        *((at(seconds), "shifted") for seconds in (0, 10, 20)),
-        *((at(seconds), "from_arrival") for seconds in (30, 40, 50)),
+        *((at(seconds), "shifted") for seconds in (0, 10, 20, 30, 40)),
+        *((at(seconds), "from_arrival") for seconds in (50, 60, 70)),
+        *((row["event_ts"], None) for row in set_right),
     ]
 
 
-def test_late_and_unowned_rows_are_left_alone(spark):
-    repaired = repair_clocks(frame(spark, OTHERS))
-    assert picked(repaired, "vehicle_id", "event_ts") == picked(OTHERS, "vehicle_id", "event_ts")
+def test_late_and_unowned_rows_and_those_beside_an_outlier_are_left_alone(spark):
+    events = [*OTHERS, *(event(10 * n) for n in range(100)), event(50 * MINUTE, ingest_ts=at(0))]
+    repaired = repair_clocks(frame(spark, events))
+    assert picked(repaired, "vehicle_id", "event_ts") == picked(events, "vehicle_id", "event_ts")
     assert set(picked(repaired, "repair")) == {(None,)}
+
+
+def test_a_clock_that_is_steadily_hours_fast_is_shifted_with_its_spacing(spark):
+    live = [event(8 * HOUR + 10 * n, "live", ingest_ts=at(10 * n)) for n in range(100)]
+    uploaded = [event(8 * HOUR + 10 * n, "uploaded", ingest_ts=at(990)) for n in range(100)]
+    repaired = repair_clocks(frame(spark, [*live, event(1000, "live"), *uploaded]))
+    assert picked(repaired, "vehicle_id", "event_ts", "repair") == [
+        *(("live", at(10 * n), "shifted") for n in range(100)),
+        ("live", at(1000), None),
+        *(("uploaded", at(50 + 10 * n), "shifted") for n in range(100)),
+    ]

@@ -1,60 +1,112 @@
 """Vehicle clocks, judged and corrected by the gateway's.
 
-Delivery can only make a reading look older. So the furthest that a vehicle's readings run ahead of
-their arrival is how fast its clock is, short only by the quickest delivery. A slow clock cannot be
-told from slow delivery, and is left alone. A *glitch* is a single time that no drift or delay can
-explain, such as that of an unset clock.
+Delivery can only make a reading look older. So how far a vehicle's quickest readings run ahead of
+their arrival is how fast its clock is. That *lead* is measured anew for each day of arrival, by a
+high quantile that several rows must support, so no stray time can move the sound ones. A slow clock
+cannot be told from slow delivery, and is left alone. A *glitch* is a single time that neither the
+lead nor any delay can explain, such as that of an unset clock.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import holds, present
-from voltlake.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros_between, within
+from voltlake.functions.times import DAY, HOUR, MICROS_PER_SECOND, seconds_between, utc_date
 from voltlake.operators.joins import join_lookup
 from voltlake.sources.scratch import materialize
 
 MAX_DRIFT_SECONDS = HOUR
 MAX_DELAY_SECONDS = 365 * DAY
+# A lead counts if at least this many rows reach it, and at least one row in so many.
+MIN_SUPPORT_ROWS = 3
+SUPPORT_ONE_IN = 20
 
+_CLOCK = ["vehicle_id", "day"]
 
-def _is_glitch() -> Column:
-    far_ahead = ~within("ingest_ts", "event_ts", MAX_DRIFT_SECONDS)
-    return holds(far_ahead | ~within("event_ts", "ingest_ts", MAX_DELAY_SECONDS))
+
+def _with_own_lead(silver: DataFrame) -> DataFrame:
+    own_lead = F.floor(seconds_between("ingest_ts", "event_ts"))
+    return silver.withColumns({"day": utc_date("ingest_ts"), "own_lead": own_lead})
+
+
+def _is_glitch(lead: Column) -> Column:
+    return holds(~F.col("own_lead").between(-MAX_DELAY_SECONDS, lead + MAX_DRIFT_SECONDS))
 
 
 def _clocks(silver: DataFrame) -> DataFrame:
-    """Rows without a vehicle, or with an empty id, come from many clocks and get no lead."""
-    lead = F.when(~_is_glitch(), micros_between("ingest_ts", "event_ts"))
-    own_lead = F.when(F.col("vehicle_id") != "", F.max(lead))
-    return silver.groupBy("vehicle_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(lead > 0).alias("ahead_rows"),
-        F.count_if(_is_glitch()).alias("glitch_rows"),
-        F.greatest(own_lead, F.lit(0)).alias("lead_micros"),
+    """Each vehicle's day, measured on a histogram of its rows' leads in whole seconds.
+
+    The lead of the majority tells a clock that is steadily hours ahead from one that glitches.
+    Rows without a vehicle, or with an empty id, come from many clocks and get no lead.
+    """
+    own_lead, size = F.col("own_lead"), F.col("count")
+    whole = Window.partitionBy(*_CLOCK)
+
+    def reached_by(counted: Column, one_in: int) -> Column:
+        rows = F.sum(F.when(counted & (F.col("vehicle_id") != ""), size))
+        as_far_ahead = rows.over(whole.orderBy(own_lead.desc()))
+        is_enough = (as_far_ahead >= MIN_SUPPORT_ROWS) & (as_far_ahead * one_in > rows.over(whole))
+        return F.when(is_enough, own_lead)
+
+    furthest = F.greatest(F.max("reached").over(whole), F.lit(0))
+    is_sound = present("own_lead") & ~_is_glitch(F.col("lead_seconds"))
+    measured = (
+        _with_own_lead(silver)
+        .groupBy(*_CLOCK, "own_lead")
+        .count()
+        .withColumn("reached", reached_by(own_lead >= -MAX_DELAY_SECONDS, 2))
+        .withColumn("lead_seconds", furthest)
+        .withColumn("reached", reached_by(is_sound, SUPPORT_ONE_IN))
+        .withColumn("lead_seconds", furthest)
+    )
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, size).otherwise(0))
+
+    return measured.groupBy(*_CLOCK).agg(
+        F.sum(size).alias("row_count"),
+        rows_where(is_sound & (own_lead > 0)).alias("ahead_rows"),
+        rows_where(_is_glitch(F.col("lead_seconds"))).alias("glitch_rows"),
+        F.max("lead_seconds").alias("lead_seconds"),
     )
 
 
 def clock_offsets(silver: DataFrame) -> DataFrame:
-    """Per vehicle, how many rows are dated ahead or glitched, and how fast its clock runs."""
-    clocks = _clocks(silver.where(present("vehicle_id")))
-    lead_seconds = F.col("lead_micros") / MICROS_PER_SECOND
-    return clocks.withColumn("lead_seconds", lead_seconds).drop("lead_micros")
+    """Per vehicle and day of arrival, the rows dated ahead or glitched, and the clock's lead."""
+    return _clocks(silver.where(present("vehicle_id")))
 
 
 def repair_clocks(silver: DataFrame) -> DataFrame:
     """Every Silver row with a corrected ``event_ts``, its ``reported_ts`` and the ``repair`` made.
 
-    The rows of a fast clock are all 'shifted' back alike, which keeps their spacing. A time that is
-    glitched or missing is taken 'from_arrival'. Other rows stay as they are, with a null repair.
+    The rows of a fast clock are all 'shifted' back alike, which keeps their spacing. Where the lead
+    is over an hour, rows that show nothing like it are from before or after the fault, and stay. A
+    time that is glitched or missing is taken 'from_arrival'. Unchanged rows have a null repair.
     """
-    leads = materialize(_clocks(silver).select("vehicle_id", "row_count", "lead_micros"))
-    needs_arrival = _is_glitch() | (F.isnull("event_ts") & present("ingest_ts"))
-    shifted = F.timestamp_micros(F.unix_micros("event_ts") - F.col("lead_micros"))
+    leads = materialize(_clocks(silver).select(*_CLOCK, "row_count", "lead_seconds"))
+    lead = F.col("lead_seconds")
+    needs_arrival = _is_glitch(lead) | (F.isnull("event_ts") & present("ingest_ts"))
+    is_spared = (lead > MAX_DRIFT_SECONDS) & (F.col("own_lead") < MAX_DRIFT_SECONDS // 2)
+    correction = F.when(is_spared, 0).otherwise(lead) * MICROS_PER_SECOND
+    shifted = F.timestamp_micros(F.unix_micros("event_ts") - correction)
     repair = F.when(needs_arrival, "from_arrival").when(shifted < F.col("event_ts"), "shifted")
     return (
-        join_lookup(silver, leads, ["vehicle_id"], weight="row_count")
+        join_lookup(_with_own_lead(silver), leads, _CLOCK, weight="row_count")
         .withColumns({"reported_ts": F.col("event_ts"), "repair": repair})
         .withColumn("event_ts", F.when(needs_arrival, F.col("ingest_ts")).otherwise(shifted))
-        .drop("lead_micros")
+        .select(*silver.columns, "reported_ts", "repair")
     )
+
+
+def glitched_times(silver: DataFrame) -> DataFrame:
+    """The distinct pairs of ``vehicle_id`` and ``event_ts`` that are glitches.
+
+    A row without an arrival time is judged against the first and last arrival of all rows.
+    """
+    arrival, taken = F.unix_seconds("ingest_ts"), F.unix_seconds("reported_ts")
+    span = silver.agg(F.min(arrival), F.max(arrival)).first()
+    first, last = (F.lit(second).cast("long") for second in span)
+    is_outside = ~taken.between(first - MAX_DELAY_SECONDS, last + MAX_DRIFT_SECONDS)
+    is_glitch = (F.col("repair") == "from_arrival") | (F.isnull("ingest_ts") & is_outside)
+    glitches = repair_clocks(silver).where(is_glitch & present("vehicle_id", "reported_ts"))
+    return glitches.select("vehicle_id", F.col("reported_ts").alias("event_ts")).distinct()

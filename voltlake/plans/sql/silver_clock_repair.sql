@@ -1,11 +1,9 @@
 SELECT event_id, vehicle_id, source,
-       if(repair = 'from_arrival', ingest_ts, event_ts - to_microseconds(clock_lead)) AS event_ts,
+       if(repair = 'from_arrival', ingest_ts, event_ts - to_seconds(correction)) AS event_ts,
        ingest_ts, battery_percent, speed_mph, odometer_miles, event_ts AS reported_ts, repair
 FROM (
-    SELECT *,
-           max(if(vehicle_id <> '' AND NOT is_glitch AND lead > 0, lead, 0))
-               OVER (PARTITION BY vehicle_id) AS clock_lead,
+    SELECT *, if(clock_lead > 3600 AND own_lead < 1800, 0, clock_lead) AS correction,
            CASE WHEN is_glitch OR event_ts IS NULL AND ingest_ts IS NOT NULL THEN 'from_arrival'
-                WHEN clock_lead > 0 AND event_ts IS NOT NULL THEN 'shifted' END AS repair
+                WHEN correction > 0 AND event_ts IS NOT NULL THEN 'shifted' END AS repair
     FROM ${clock_leads}
 )
