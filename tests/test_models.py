@@ -198,6 +198,17 @@ def test_planted_faults_are_found_and_blamed_on_the_right_sensor(spark):
     assert picked(scored.where("is_anomaly"), "vehicle_id", "event_ts", "suspect") == expected
 
 
+def test_frozen_sensors_are_flagged_and_little_else(spark, large_dir):
+    frozen = """
+        SELECT vehicle_id, event_ts FROM ${readings} JOIN ${frozen_sensor_runs} USING (vehicle_id)
+        WHERE event_ts BETWEEN run_start AND run_end"""
+    expected = set(picked(run_sql(large_dir, frozen), "vehicle_id", "event_ts"))
+    scored = fleet.reading_anomaly_scores(spark, large_dir)
+    flagged = set(picked(scored.where("suspect = 'frozen'"), "vehicle_id", "event_ts"))
+    assert len(flagged & expected) >= 0.8 * len(expected)
+    assert len(flagged - expected) <= 0.001 * scored.count()
+
+
 def test_planted_outages_are_told_from_sleep_by_each_vehicles_own_hours(spark):
     chance, events, holes = random.Random(6), [], set()
     for number in range(12):
@@ -228,3 +239,18 @@ def test_every_gap_gets_a_probability(spark, data_dir):
     names = ("vehicle_id", "gap_start", "gap_end", "gap_seconds")
     assert picked(found, *names) == picked(run_sql(data_dir, "FROM ${telemetry_gaps}"), *names)
     assert all(0 <= row["outage_probability"] <= 1 for row in found)
+
+
+def test_gaps_beside_a_glitched_time_are_no_outages(spark):
+    events = [event(seconds, speed=30.0) for seconds in (0, 10, 20, 1000, 1010)]
+    events += [
+        event(-20_000 * DAY, speed=30.0, ingest_ts=at(15)),
+        event(8 * HOUR, speed=30.0, ingest_ts=at(16)),
+        event(365 * DAY, speed=30.0, ingest_ts=None),
+        event(366 * DAY, speed=30.0, ingest_ts=None),
+    ]
+    assert picked(classify_gaps(frame(spark, events)), "gap_end", "proven_outage", "verdict") == [
+        (at(0), False, "clock_fault"),
+        (at(1000), True, "outage"),
+        *((at(seconds), False, "clock_fault") for seconds in (8 * HOUR, 365 * DAY, 366 * DAY)),
+    ]

@@ -4,7 +4,8 @@ Nobody labels gaps, but some label themselves: a vehicle that fell silent at spe
 further down the road, was not asleep. From these *proven* outages a classifier learns what an
 outage looks like against the vehicle's own habits. It never sees speed or odometer, so it carries
 over to vehicles that were cut off while standing. This is learning from positive and unlabelled
-examples (Elkan and Noto, 2008).
+examples (Elkan and Noto, 2008). A gap that begins or ends at a glitched time is neither of the two,
+and takes no part in the learning.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.columns import holds, share, whole_quotient
 from voltlake.functions.times import HOUR, WEEK, hours_between, seconds_between, slot_of, within
 from voltlake.models.classifier import fit_classifier, with_probability
+from voltlake.operators.clocks import glitched_times
 from voltlake.operators.readings import MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, attributable, pauses
 from voltlake.sources.scratch import materialize
 
@@ -50,9 +52,17 @@ def _gaps(silver: DataFrame, max_pause_seconds: int) -> DataFrame:
     )
 
 
-def _heard_hours(silver: DataFrame) -> DataFrame:
+def _marking_glitches(gaps: DataFrame, glitches: DataFrame) -> DataFrame:
+    for edge in ("gap_start", "gap_end"):
+        found = glitches.toDF("vehicle_id", edge).withColumn(f"{edge}_glitch", F.lit(True))
+        gaps = gaps.join(found, ["vehicle_id", edge], "left")
+    return gaps.withColumn("is_glitch", holds(F.col("gap_start_glitch") | F.col("gap_end_glitch")))
+
+
+def _heard_hours(silver: DataFrame, glitches: DataFrame) -> DataFrame:
     return (
         attributable(silver)
+        .join(glitches, ["vehicle_id", "event_ts"], "anti")
         .groupBy("vehicle_id", slot_of("event_ts", HOUR).alias("hour"))
         .agg((F.max("speed_mph") > 0).alias("moved"))
     )
@@ -102,9 +112,14 @@ def _usual_presence() -> Column:
 
 
 def classify_gaps(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
-    """Every telemetry gap with its ``outage_probability`` and ``verdict``, 'outage' or 'sleep'."""
-    gaps = materialize(_gaps(silver, max_pause_seconds))
-    heard_hours = materialize(_heard_hours(silver))
+    """Every telemetry gap with its ``outage_probability`` and ``verdict``.
+
+    That is 'outage' or 'sleep', or 'clock_fault' with a probability of 0.
+    """
+    glitches = materialize(glitched_times(silver))
+    marked = materialize(_marking_glitches(_gaps(silver, max_pause_seconds), glitches))
+    gaps = marked.where(~F.col("is_glitch"))
+    heard_hours = materialize(_heard_hours(silver, glitches))
     usual_length = gaps.groupBy("vehicle_id").agg(F.avg("log_hours").alias("usual_log_hours"))
     examples = materialize(
         gaps.join(_habits(heard_hours).join(usual_length, "vehicle_id"), "vehicle_id").select(
@@ -121,7 +136,12 @@ def classify_gaps(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS)
     odds_of_proof = F.col("proof_chance") / F.greatest(1 - F.col("proof_chance"), F.lit(1e-12))
     hidden = F.least(odds_of_proof * (1 - provable) / provable, F.lit(1.0))
     probability = F.when(F.col("proven_outage"), 1.0).otherwise(hidden)
-    return with_probability(examples, model, "proof_chance").select(
+    unproven = {"proven_outage": F.lit(False), "proof_chance": F.lit(0.0)}
+    scored = with_probability(examples, model, "proof_chance").unionByName(
+        marked.where("is_glitch").withColumns(unproven), allowMissingColumns=True
+    )
+    verdict = F.when(F.col("is_glitch"), "clock_fault").when(probability >= 0.5, "outage")
+    return scored.select(
         "vehicle_id",
         "gap_start",
         "gap_end",
@@ -129,5 +149,5 @@ def classify_gaps(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS)
         "usual_presence",
         "proven_outage",
         probability.alias("outage_probability"),
-        F.when(probability >= 0.5, "outage").otherwise("sleep").alias("verdict"),
+        verdict.otherwise("sleep").alias("verdict"),
     )

@@ -3,12 +3,15 @@
 Between two readings, the speeds say how far the vehicle drove. The odometer should advance, and the
 battery fall, in proportion. Each vehicle's own proportions, the scatter about them and its usual
 driving speed are learnt from its plausible steps. A score is a distance from that norm, in standard
-deviations.
+deviations. Frozen sensors are too little off in any one step, so their steps are scored together.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions.columns import all_of, holds
 from voltlake.functions.times import hours_between, within
 from voltlake.operators.joins import join_lookup
 from voltlake.operators.readings import IN_TIME, MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, readings
@@ -18,6 +21,7 @@ from voltlake.sources.scratch import materialize
 ANOMALY_THRESHOLD = 6.0
 
 _VALUES = ("speed_mph", "battery_percent", "odometer_miles")
+_FROZEN_VALUES = ("speed_mph", "odometer_miles")
 
 # Per sensor, the least scatter to assume: about the step in which it reports.
 _RESOLUTION = {"speed": 5.0, "battery": 1.0, "odometer": 0.1}
@@ -25,6 +29,10 @@ _RESOLUTION = {"speed": 5.0, "battery": 1.0, "odometer": 0.1}
 _FASTEST_CHANGE = {"battery": 400.0, "odometer": float(MAX_PLAUSIBLE_MPH)}
 # The fleet's norm counts as this many of a vehicle's own readings, which steadies rare senders.
 _FLEET_WEIGHT = 20
+# A moving vehicle that repeats its values more often than this is not showing a habit, but a fault.
+_MAX_REPEAT_CHANCE = 0.1
+# The scatter of a difference of two rounded odometer values.
+_ODOMETER_ROUNDING = _RESOLUTION["odometer"] / math.sqrt(6)
 
 
 def _step(before: Column, after: Column) -> Column:
@@ -33,11 +41,13 @@ def _step(before: Column, after: Column) -> Column:
     is_usable = within(before["event_ts"], after["event_ts"], MAX_PAUSE_SECONDS) & (
         F.greatest(before["speed_mph"], after["speed_mph"]) <= MAX_PLAUSIBLE_MPH
     )
+    is_repeat = all_of(before[name] == after[name] for name in _FROZEN_VALUES)
     changes = F.struct(
         hours.alias("hours"),
         ((before["speed_mph"] + after["speed_mph"]) / 2 * hours).alias("miles"),
         (before["battery_percent"] - after["battery_percent"]).alias("battery"),
         (after["odometer_miles"] - before["odometer_miles"]).alias("odometer"),
+        F.when(after["speed_mph"] > 0, is_repeat).alias("is_frozen"),
     )
     return F.when(is_usable, changes)
 
@@ -59,6 +69,7 @@ def _observations() -> dict[str, Column]:
     speed, step = F.col("speed_mph"), F.col("step_in")
     driving_speed = F.when((speed > 0) & (speed <= MAX_PLAUSIBLE_MPH), speed)
     observed = {"speed": driving_speed, "speed_squared": driving_speed * driving_speed}
+    observed["frozen"] = step["is_frozen"].cast("int")
     for sensor, fastest in _FASTEST_CHANGE.items():
         change, miles = step[sensor], step["miles"]
         is_plausible = F.abs(change) <= 2 * _RESOLUTION[sensor] + fastest * step["hours"]
@@ -91,6 +102,7 @@ def _norms(steps: DataFrame) -> DataFrame:
         for name, fleet_mean in zip(observed, fleet.first())
     }
     norm = [
+        F.least(mean["frozen"], F.lit(_MAX_REPEAT_CHANCE)).alias("repeat_chance"),
         mean["speed"].alias("usual_speed"),
         _scatter(mean["speed_squared"] - mean["speed"] ** 2, "speed"),
     ]
@@ -114,19 +126,42 @@ def _sensor_score(sensor: str) -> Column:
     return F.coalesce(F.least(*surprises), F.lit(0.0))
 
 
+def _with_freezes(steps: DataFrame) -> DataFrame:
+    """Add the steps and miles for which a reading's speed and odometer stood still around it."""
+    is_frozen = F.col("step_in.is_frozen") | F.col("step_out.is_frozen")
+    keys = ["vehicle_id", *_FROZEN_VALUES]
+    freezes = (
+        steps.where("step_in.is_frozen")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("frozen_steps"), F.sum("step_in.miles").alias("frozen_miles"))
+    )
+    weighted = materialize(freezes.withColumn("weight", F.col("frozen_steps")))
+    frozen = join_lookup(steps.where(is_frozen), weighted, keys, "weight")
+    return frozen.unionByName(steps.where(~holds(is_frozen)), allowMissingColumns=True)
+
+
+def _frozen_score() -> Column:
+    """The miles that the odometer missed, together with the odds against so many exact repeats."""
+    shortfall = F.col("frozen_miles") / _ODOMETER_ROUNDING
+    coincidence = -2 * F.col("frozen_steps") * F.log("repeat_chance")
+    return F.coalesce(F.sqrt(shortfall**2 + coincidence), F.lit(0.0))
+
+
 def score_readings(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Every reading with a score per sensor, the highest of them, and the ``suspect`` sensor.
 
-    A reading ``is_anomaly``, and has a suspect, if its highest score is above ``threshold``.
+    A reading ``is_anomaly``, and has a suspect, if its highest score is above ``threshold``. The
+    suspect 'frozen' stands for speed and odometer repeating themselves while the vehicle moves.
     """
     steps = materialize(_with_steps(silver))
     too_fast = (F.col("speed_mph") - F.col("usual_speed")) / F.col("speed_scatter")
     scores = {"speed": F.greatest(too_fast, F.lit(0.0))}
     scores |= {sensor: _sensor_score(sensor) for sensor in _FASTEST_CHANGE}
+    scores["frozen"] = _frozen_score()
     highest = F.col("anomaly_score")
     suspect = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in scores))
     return (
-        join_lookup(steps, _norms(steps), ["vehicle_id"], weight="readings")
+        join_lookup(_with_freezes(steps), _norms(steps), ["vehicle_id"], weight="readings")
         .select(
             "vehicle_id",
             "event_ts",
