@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import at, event, frame, picked, rows
+from tests.support import at, event, frame, picked, plan_of, rows
 from voltlake import schemas
 from voltlake.operators import saved_charts
 from voltlake.operators.charts import Chart, Metric, chart_query
@@ -80,6 +80,18 @@ def test_invalid_definitions_are_reported_and_the_rest_kept(spark, silver, caplo
     assert "chart 2" in caplog.text and "chart 3" in caplog.text
 
 
+def test_charts_without_a_limit_are_not_sorted_and_a_range_may_cut_an_hour(spark, silver):
+    per_vehicle = {"metric_aggregate": "COUNT", "by_vehicle": True, "time_grain": "PT1H"}
+    charts = [per_vehicle | {"chart_id": 1, "time_from": at(30), "time_to": at(3600)}]
+    definitions = frame(spark, charts, schemas.SAVED_CHARTS)
+    points = saved_charts.answer_charts(vehicle_minutes(silver), definitions)
+    assert picked(points, "bucket_ts", "vehicle_id", "metric_value") == [
+        (at(0), "a", 1.0),
+        (at(0), "b", 1.0),
+    ]
+    assert "Window" not in plan_of(points)
+
+
 def test_thousands_of_charts_are_answered_together(spark, silver):
     charts = [
         {"chart_id": seconds, "metric_aggregate": "COUNT", "time_to": at(seconds)}

@@ -81,3 +81,12 @@ def test_gold_reads_only_the_columns_it_needs(spark, sample_dir):
         "ReadSchema: .*", plan_of(QUERIES["gold_fleet_minute"](spark, sample_dir))
     )[0]
     assert re.findall(r"[<,](\w+):", scanned) == ["event_ts", "battery_percent", "speed_mph"]
+
+
+def test_saved_charts_read_gold_that_was_derived_once(spark, sample_dir):
+    assert "telemetry_silver" not in plan_of(QUERIES["saved_charts_refresh"](spark, sample_dir))
+
+
+def test_only_colliding_ids_are_counted_exactly(spark, sample_dir):
+    plan = plan_of(QUERIES["event_id_collisions"](spark, sample_dir))
+    assert plan.index("Expand") < plan.index("LeftSemi")

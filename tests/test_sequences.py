@@ -110,8 +110,8 @@ def test_ties_share_a_rank_across_ranges(spark, points, as_if_large):
     assert all(row["rank"] == 1 + sum(it["level"] > row["level"] for it in hot) for row in found)
 
 
-@pytest.mark.parametrize("fan_in", [2, 200])
-def test_each_group_keeps_its_own_number_of_top_rows(spark, points, fan_in):
-    source, limit = frame(spark, points, POINTS), F.when(F.col("key") == "hot", 5)
-    found = ranking.top_per_group(source, "key", [F.desc("time")], limit, ["time"], fan_in)
+@pytest.mark.parametrize(("fan_in", "most"), [(2, 500), (200, 500), (200, 5000)])
+def test_each_group_keeps_its_own_number_of_top_rows(spark, points, fan_in, most):
+    source, limit = frame(spark, points, POINTS), F.when(F.col("key") == "hot", 5).otherwise(most)
+    found = ranking.top_per_group(source, "key", [F.desc("time")], limit, most, ["time"], fan_in)
     assert picked(found, "key", "time") == picked(points[295:], "key", "time")

@@ -23,6 +23,8 @@ from voltlake.functions.times import (
     slot_of,
     slot_start,
 )
+from voltlake.operators.joins import join_lookup
+from voltlake.sources.scratch import materialize
 
 VEHICLE_KEY = ("vehicle_id", "minute_ts")
 
@@ -74,6 +76,17 @@ def rows_of_latest_minutes(silver: DataFrame, count: int) -> DataFrame:
     return silver.where(F.col("event_ts") >= slot_start(F.lit(oldest).cast("long"), MINUTE))
 
 
+def rows_of_last_minute_per_vehicle(silver: DataFrame) -> DataFrame:
+    """The Silver rows behind each vehicle's latest Gold minute.
+
+    A pass over two columns finds those minutes, so the rest of Gold is never formed.
+    """
+    timed, minute = silver.where(present("vehicle_id", "event_ts")), floor_time("event_ts", MINUTE)
+    latest = timed.groupBy("vehicle_id").agg(F.max(minute).alias("last"), F.count("*").alias("n"))
+    met = join_lookup(timed, materialize(latest), ["vehicle_id"], weight="n")
+    return met.where(F.col("event_ts") >= F.col("last")).drop("last")
+
+
 def combine_metrics(rows: DataFrame, keys: Sequence[ColumnOrName], *extra: Column) -> DataFrame:
     """Combine vehicle Gold rows per ``keys``, as if their events had been aggregated together."""
     return rows.groupBy(*keys).agg(

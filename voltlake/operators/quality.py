@@ -8,6 +8,7 @@ from voltlake.functions.times import hours_between, parse_instant, seconds_betwe
 from voltlake.operators.cleaning import DEFAULT_CHECKS, RangeChecks
 from voltlake.operators.readings import IN_TIME, MAX_PLAUSIBLE_MPH, readings
 from voltlake.operators.sequences import Fields, runs, with_neighbours
+from voltlake.sources.scratch import materialize
 
 # Ids are made from the clock, so it takes the vehicle as well to tell two events apart.
 _EVENT = ("event_id", "vehicle_id", "event_ts")
@@ -37,9 +38,14 @@ def id_collisions(silver: DataFrame) -> DataFrame:
     """Event ids that different events share, and how many of those deduplication would lose.
 
     An event is a distinct vehicle and time. Deduplication keeps one row per id and time, so it
-    loses the events of all but one vehicle at each instant.
+    loses the events of all but one vehicle at each instant. Few ids collide, so they are found
+    first, by their extremes, and only their rows are counted exactly.
     """
-    events = silver.where(present(*_EVENT)).groupBy(*_EVENT).agg(F.count("*").alias("copies"))
+    keyed = silver.where(present(*_EVENT))
+    times, vehicles = (F.min(name) != F.max(name) for name in ("event_ts", "vehicle_id"))
+    shared = keyed.groupBy("event_id").agg((times | vehicles).alias("differs")).where("differs")
+    colliding = keyed.join(materialize(shared.select("event_id")), "event_id", "semi")
+    events = colliding.groupBy(*_EVENT).agg(F.count("*").alias("copies"))
     return (
         events.groupBy("event_id")
         .agg(
@@ -48,7 +54,6 @@ def id_collisions(silver: DataFrame) -> DataFrame:
             F.count_distinct("vehicle_id").alias("vehicles"),
             F.count_distinct("event_ts").alias("instants"),
         )
-        .where(F.col("events") > 1)
         .withColumn("lost_by_dedup", F.col("events") - F.col("instants"))
     )
 

@@ -50,23 +50,25 @@ def top_per_group(
     group: str,
     order: Sequence[Column],
     limit: Column,
+    longest: int,
     identity: Sequence[str],
     fan_in: int = 200,
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, or all of them where ``limit`` is null.
+    """The first ``limit`` rows of each group. No group's limit may be above ``longest``.
 
     A group is first spread over all tasks by the ``identity`` of its rows. The best rows of about
-    ``fan_in`` shares then meet, again and again, until one share is left. The rows of unlimited
-    groups stay spread.
+    ``fan_in`` shares then meet, again and again, until one share is left. If ``longest`` is small,
+    Spark has every task drop its hopeless rows before a shuffle, which saves the first of these.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    share_counts = [tasks]
+    share_counts = [shuffle_tasks(rows.sparkSession)]
     while share_counts[-1] > 1:
         share_counts.append(ceil(share_counts[-1] / fan_in))
-    is_kept = limit.isNull() | (F.col("_position") <= limit)
+    if longest <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        share_counts = share_counts[1:] or [1]
+    is_kept = (F.col("_position") <= longest) & (F.col("_position") <= limit)
     best = rows
     for shares in share_counts:
-        share = F.pmod(F.xxhash64(*identity), F.when(limit.isNull(), tasks).otherwise(shares))
+        share = F.pmod(F.xxhash64(*identity), F.lit(shares))
         position = F.row_number().over(Window.partitionBy(group, share).orderBy(*order))
         best = best.withColumn("_position", position).where(is_kept)
     return best.select(*rows.columns)

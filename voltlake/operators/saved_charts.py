@@ -1,7 +1,8 @@
-"""Answer a whole table of saved chart definitions in one pass over per-vehicle Gold.
+"""Answer a whole table of saved chart definitions from stored per-vehicle Gold.
 
-The definitions stay a table and are joined to Gold, so the plan is the same for twenty charts as
-for twenty thousand.
+The definitions stay a table, so the plan is the same for twenty charts as for twenty thousand. Gold
+is first rolled up to each level of detail that charts ask for, and a chart is joined to its own
+level only, where it meets hardly more rows than it has points.
 """
 
 import logging
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltlake import schemas
 from voltlake.functions.columns import choose, present
-from voltlake.functions.times import floor_time
+from voltlake.functions.times import DAY, MINUTE, floor_time
 from voltlake.operators.charts import AGGREGATES
 from voltlake.operators.gold import GRAINS, VEHICLE_KEY
 from voltlake.operators.joins import join_lookup
@@ -74,48 +75,55 @@ def _cell_of(value: Column) -> dict[str, Column]:
     return dict.fromkeys(_CELL, value.cast("double")) | counts
 
 
-def _vehicle_cells(vehicle_gold: DataFrame, charts: DataFrame) -> DataFrame:
-    """Each Gold row as a cell of every chart that picks its vehicle, or all vehicles."""
+def _single_cells(vehicle_gold: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each Gold row as a cell of every chart that picks its vehicle, or shows each Gold row."""
     picked_as = F.explode(F.array_distinct(F.array(F.lit(None), "vehicle_id")))
     value = choose("metric_column", {name: F.col(name) for name in METRIC_COLUMNS})
     met = join_lookup(vehicle_gold.withColumn("pick", picked_as), charts, ["pick"], "weight")
     return met.withColumns(_cell_of(value))
 
 
-def _fleet_cells(vehicle_gold: DataFrame, charts: DataFrame) -> DataFrame:
-    """One cell per minute for every chart, which is enough if it asks nothing about vehicles."""
+def _rolled_up_cells(vehicle_gold: DataFrame, charts: DataFrame, steps: list[int]) -> DataFrame:
+    """Cells per vehicle and each of ``steps`` seconds; those of a minute cover all vehicles.
+
+    A period in which any chart's time range begins or ends is left in minutes.
+    """
+    step, minute = F.col("step"), F.col("minute_ts")
+    bounds = charts.select(step, F.explode(F.array("time_from", "time_to")).alias("minute_ts"))
+    period = floor_time(minute, step).alias("period")
+    cuts = bounds.where(minute != period).select(step, period, F.lit(True).alias("is_cut"))
 
     def summed(name: str) -> Column:
         parts = (_CELL[part](value).alias(part) for part, value in _cell_of(F.col(name)).items())
         return F.struct(F.lit(name).alias("metric_column"), *parts)
 
     cells = (
-        vehicle_gold.groupBy("minute_ts")
+        vehicle_gold.withColumn("step", F.explode(F.lit(steps)))
+        .select("*", period)
+        .join(cuts.distinct(), ["step", "period"], "left")
+        .groupBy(
+            step,
+            F.when(step > MINUTE, F.col("vehicle_id")).alias("vehicle_id"),
+            F.when(F.col("is_cut"), minute).otherwise(F.col("period")).alias("minute_ts"),
+        )
         .agg(F.array(*map(summed, METRIC_COLUMNS)).alias("cells"))
-        .select("minute_ts", F.inline("cells"))
+        .select(step, *VEHICLE_KEY, F.inline("cells"))
     )
-    return join_lookup(cells, charts, ["metric_column"], "weight")
+    return join_lookup(cells, charts, ["step", "metric_column"], "weight")
 
 
-def _selected_cells(vehicle_gold: DataFrame, charts: DataFrame) -> DataFrame:
-    """The cells from which each chart is drawn, each with that chart's definition."""
+def _with_detail(charts: DataFrame) -> DataFrame:
+    """Add the ``step`` of the rolled-up cells that serve each chart; null if it needs Gold rows."""
+    seconds = F.coalesce(choose("time_grain", {it: F.lit(GRAINS[it]) for it in GRAINS}), F.lit(DAY))
+    step = F.when(~F.col("by_vehicle"), MINUTE).when(seconds > MINUTE, seconds)
     # A chart for all vehicles meets every row; one picked vehicle hardly counts beside that.
-    charts = charts.withColumn("weight", F.isnull("pick").cast("int"))
-    needs_vehicles = F.col("by_vehicle") | present("pick")
-    cells = _vehicle_cells(vehicle_gold, charts.where(needs_vehicles)).unionByName(
-        _fleet_cells(vehicle_gold, charts.where(~needs_vehicles)), allowMissingColumns=True
-    )
-    minute, start, end = map(F.col, ("minute_ts", "time_from", "time_to"))
-    return cells.where((start.isNull() | (minute >= start)) & (end.isNull() | (minute < end)))
+    for_all = F.isnull("pick")
+    return charts.withColumns({"step": F.when(for_all, step), "weight": for_all.cast("int")})
 
 
-def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
-    """The points of every valid chart: ``chart_id``, ``bucket_ts``, ``vehicle_id`` and the value.
-
-    Metrics are unweighted aggregates over Gold rows. Ties at a chart's row limit go to the earlier
-    bucket and then the lower vehicle id, nulls last.
-    """
-    buckets = {grain: floor_time("minute_ts", seconds) for grain, seconds in GRAINS.items()}
+def _points(cells: DataFrame) -> DataFrame:
+    minute, start, end = map(F.col, ("minute_ts", "time_from", "time_to"))
+    buckets = {grain: floor_time(minute, seconds) for grain, seconds in GRAINS.items()}
     metrics = {
         "SUM": F.col("total"),
         "MIN": F.col("lowest"),
@@ -123,8 +131,8 @@ def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
         "AVG": F.try_divide("total", "known"),
         "COUNT": F.col("size"),
     }
-    points = (
-        _selected_cells(vehicle_gold, _usable_charts(definitions))
+    return (
+        cells.where((start.isNull() | (minute >= start)) & (end.isNull() | (minute < end)))
         .groupBy(
             "chart_id",
             "metric_aggregate",
@@ -136,10 +144,27 @@ def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
         .agg(*(combine(name).alias(name) for name, combine in _CELL.items()))
         .withColumn("metric_value", choose("metric_aggregate", metrics))
     )
-    best_first = [
-        F.when(F.col("order_desc"), F.col("metric_value")).desc_nulls_last(),
-        *map(F.asc_nulls_last, ("metric_value", "bucket_ts", "vehicle_id")),
-    ]
-    place = ["bucket_ts", "vehicle_id"]
-    kept = top_per_group(points, "chart_id", best_first, F.col("row_limit"), identity=place)
-    return kept.select("chart_id", *place, "metric_value")
+
+
+def answer_charts(vehicle_gold: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The points of every valid chart: ``chart_id``, ``bucket_ts``, ``vehicle_id`` and the value.
+
+    Metrics are unweighted aggregates over Gold rows. Ties at a chart's row limit go to the earlier
+    bucket and then the lower vehicle id, nulls last. Charts without a limit are never sorted.
+    """
+    charts = _with_detail(_usable_charts(definitions))
+    steps, longest = charts.agg(F.collect_set("step"), F.max("row_limit")).first()
+    cells = _single_cells(vehicle_gold, charts.where(F.isnull("step")))
+    if steps:
+        rolled_up = _rolled_up_cells(vehicle_gold, charts.where(present("step")), sorted(steps))
+        cells = cells.unionByName(rolled_up, allowMissingColumns=True)
+    points, place = _points(cells), ["bucket_ts", "vehicle_id"]
+    if longest:
+        best_first = [
+            F.when(F.col("order_desc"), F.col("metric_value")).desc_nulls_last(),
+            *map(F.asc_nulls_last, ("metric_value", *place)),
+        ]
+        limited, limit = points.where(present("row_limit")), F.col("row_limit")
+        best = top_per_group(limited, "chart_id", best_first, limit, longest, identity=place)
+        points = points.where(limit.isNull()).unionByName(best)
+    return points.select("chart_id", *place, "metric_value")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.operators import dashboard, gold, saved_charts
 from voltlake.operators.charts import Chart, chart_query
 from voltlake.plans.layers import gold_fleet_minute, gold_vehicle_minute
+from voltlake.sources.scratch import materialize
 from voltlake.sources.tables import SAVED_CHARTS, SILVER
 
 # Examples of what a user might pick.
@@ -79,7 +80,8 @@ def saved_charts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every valid saved chart. The invalid ones are logged."""
     definitions = SAVED_CHARTS.read(spark, data_dir)
     saved_charts.report_invalid(definitions)
-    return saved_charts.answer_charts(gold_vehicle_minute(spark, data_dir), definitions)
+    stored_gold = materialize(gold_vehicle_minute(spark, data_dir))
+    return saved_charts.answer_charts(stored_gold, definitions)
 
 
 def table_vehicle_recent(
@@ -99,13 +101,12 @@ def table_fleet_recent(
 
 def gold_headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The big-number tiles: Gold's row counts and total events."""
-    vehicle, fleet = gold_vehicle_minute(spark, data_dir), gold_fleet_minute(spark, data_dir)
-    return dashboard.headline_metrics(vehicle, fleet)
+    return dashboard.headline_metrics(gold_vehicle_minute(spark, data_dir))
 
 
 def latest_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's latest minute metrics."""
-    return dashboard.latest_per_vehicle(gold_vehicle_minute(spark, data_dir))
+    return gold.vehicle_minutes(gold.rows_of_last_minute_per_vehicle(SILVER.read(spark, data_dir)))
 
 
 def filter_values(
