@@ -15,7 +15,7 @@ from tests.support import (
     write_tables,
 )
 from voltlake import cli, schemas
-from voltlake.jobs.gold import FLEET_TABLE, GoldTables
+from voltlake.jobs.gold import FLEET_TABLE, VEHICLE_TABLE, GoldTables
 from voltlake.plans.catalog import expected_sql
 from voltlake.sources.database import embedded_database
 from voltlake.sources.releases import exclusive_run
@@ -95,10 +95,15 @@ def test_gold_is_maintained_and_compared_with_the_database(spark, run, stored, t
         run("edit-gold --gold @gold --where 'min_battery_percent = 5' --delete")
         run("edit-gold --gold @gold --where true --set 'event_count = event_count * 10'")
         run(f"drift --gold @gold --jdbc-url {database.url} --output @drift")
+        run(f"sync-gold --gold @gold --jdbc-url {database.url}")
+        run(f"merge-load --silver @silver --gold @gold --load 2 --jdbc-url {database.url}")
+        run(f"sql --served --jdbc-url {database.url} 'FROM {VEHICLE_TABLE}' --output @served")
+        run("edit-gold --gold @gold --where 'min_battery_percent = 5' --delete")
         run(f"load-windows --silver @silver --jdbc-url {database.url} --refused @refused")
     assert picked(
         GoldTables.under(spark, str(tmp_path / "gold")).vehicle_rows(), "event_count"
-    ) == [(30,)]
+    ) == [(32,)]
+    assert picked(stored("served"), "event_count") == [(1,), (32,)]
     assert picked(stored("drift"), "status") == [("extra",), ("stale",)]
 
     deliver(
@@ -155,6 +160,14 @@ def test_a_named_query_takes_parameters(run, stored, tmp_path):
         run(f"{query} --set since=2026-03-02")
 
 
+def test_a_vehicle_is_erased_from_an_archive(run, stored):
+    run("archive --bronze @bronze --silver @silver --archive @layers")
+    run("erase --archive @layers A --output @report")
+    assert picked(stored("report"), "rows_before", "rows_after") == [(2, 0), (2, 0), (3, 0), (4, 0)]
+    with pytest.raises(SystemExit, match="no archive"):
+        run("erase --archive @mistyped A")
+
+
 def test_bronze_is_quarantined_and_merged(run, stored):
     run("quarantine --bronze @bronze --silver @accepted --rejects @rejects")
     run("store-events --silver @accepted --events @events --keyless @keyless")

@@ -17,6 +17,8 @@ from voltlake.cli.options import (
     assignment,
     chosen_gold,
     chosen_silver,
+    gold_for_reading,
+    gold_source,
     location,
     option,
     required_database,
@@ -53,12 +55,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Answer every dashboard panel from stored Gold, and publish the answers together."""
-    print(export_dashboard(chosen_gold(spark, args), args.output))
+    print(export_dashboard(spark, gold_for_reading(spark, args), args.output))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run your own SQL over both Gold tables."""
-    workspace = GoldWorkspace(spark, chosen_gold(spark, args))
+    workspace = GoldWorkspace(spark, gold_for_reading(spark, args))
     for name, definition in args.view:
         workspace.save_view(name, definition)
     if args.table:
@@ -71,7 +73,7 @@ def charts(spark: SparkSession, args: Namespace) -> None:
     """Answer saved chart definitions from stored Gold, reporting the invalid ones."""
     definitions = read_files(spark, args.definitions, schemas.SAVED_CHARTS)
     report_invalid(definitions)
-    vehicle_gold = chosen_gold(spark, args).vehicle_rows()
+    vehicle_gold = gold_for_reading(spark, args).vehicle_rows()
     save_or_show(answer_charts(vehicle_gold, definitions), args)
 
 
@@ -133,9 +135,9 @@ _SINCE = option(
 
 COMMANDS = (
     Command("query", query, [*_QUERY, SAVE_OR_SHOW]),
-    Command("dashboard", dashboard, [GOLD, OUTPUT]),
-    Command("sql", sql, [GOLD, *_SQL, SAVE_OR_SHOW]),
-    Command("charts", charts, [GOLD, _DEFINITIONS, SAVE_OR_SHOW]),
+    Command("dashboard", dashboard, [gold_source, OUTPUT]),
+    Command("sql", sql, [gold_source, *_SQL, SAVE_OR_SHOW]),
+    Command("charts", charts, [gold_source, _DEFINITIONS, SAVE_OR_SHOW]),
     Command("drift", drift, [GOLD, DATABASE, SAVE_OR_SHOW]),
     Command("activity", activity, [SUMMARIES, SAVE_OR_SHOW]),
     Command("train-risk", train_risk, [SILVER, _MODEL, _CUTOFF]),

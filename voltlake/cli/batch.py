@@ -11,29 +11,28 @@ from voltlake.cli.options import (
     DATABASE,
     GOLD,
     OUTPUT,
+    SAVE_OR_SHOW,
     SILVER,
     SUMMARIES,
     Command,
     assignment,
     chosen_database,
+    chosen_gold,
     chosen_silver,
     chosen_topic,
     gold_for_writing,
     location,
     option,
     required_database,
+    save_or_show,
     topic_options,
 )
 from voltlake.jobs import compaction, gold
 from voltlake.jobs.backlog import EventTable
 from voltlake.jobs.declared_tables import load_window_tables
 from voltlake.jobs.edits import Delete, Update, apply_edits
-from voltlake.jobs.quarantine import (
-    DEAD_LETTERS,
-    clean_with_quarantine,
-    redrive_dead_letters,
-    store_dead_letters,
-)
+from voltlake.jobs.erasure import Archive
+from voltlake.jobs.quarantine import clean_with_quarantine, redrive_dead_letters, store_dead_letters
 from voltlake.jobs.summaries import store_summaries
 from voltlake.operators.gold import VEHICLE_KEY
 from voltlake.operators.messages import encode_events
@@ -44,7 +43,7 @@ from voltlake.sources.releases import exclusive_run
 def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
     """Recompute both Gold tables from all of Silver, in place and in the database."""
     with gold_for_writing(spark, args) as tables:
-        gold.rebuild_gold(chosen_silver(spark, args), tables, chosen_database(spark, args))
+        gold.rebuild_gold(chosen_silver(spark, args), tables)
 
 
 def refresh_gold(spark: SparkSession, args: Namespace) -> None:
@@ -73,13 +72,37 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def edit_gold(spark: SparkSession, args: Namespace) -> None:
-    """Delete or update rows of the per-vehicle Gold table."""
+    """Delete or update rows of the per-vehicle Gold table, or of the fleet table."""
     edit = Delete(args.where) if args.delete else Update(args.where, dict(args.set))
     with gold_for_writing(spark, args, create=False) as tables:
-        (touched,) = apply_edits(tables.vehicle, [edit], VEHICLE_KEY)
+        table = tables.fleet if args.fleet else tables.vehicle
+        (touched,) = apply_edits(table, [edit], VEHICLE_KEY)
     print(f"{touched} rows touched")
 
 
+def sync_gold(spark: SparkSession, args: Namespace) -> None:
+    """Carry the days that have changed in the lake's Gold over to the database."""
+    with exclusive_run(spark, args.gold):
+        gold.sync_database(chosen_gold(spark, args), required_database(spark, args))
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Store Bronze, Silver and Gold by day, in a new archive from which vehicles can be erased."""
+    bronze = read_files(spark, args.bronze, schemas.BRONZE)
+    Archive.under(spark, args.archive).create(bronze, chosen_silver(spark, args))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase vehicles from all layers of an archive, and from the database that serves its Gold."""
+    with exclusive_run(spark, f"{args.archive}/gold"):
+        layers = Archive.under(spark, args.archive)
+        if not layers.silver.exists():
+            raise SystemExit(f"there is no archive under {args.archive}")
+        report = layers.erase(args.vehicle_ids)
+        gold.sync_database(layers.gold, chosen_database(spark, args))
+        save_or_show(report, args)
+
+
 def load_windows(spark: SparkSession, args: Namespace) -> None:
     """Reload the two declared SQL window tables, keeping their types and indexes."""
     database = required_database(spark, args)
@@ -106,7 +129,8 @@ def dead_letters(spark: SparkSession, args: Namespace) -> None:
 
 def redrive(spark: SparkSession, args: Namespace) -> None:
     """Mend the stored dead letters that can be mended, and publish them to the topic again."""
-    redrive_dead_letters(read_files(spark, args.letters, DEAD_LETTERS), chosen_topic(args))
+    if not redrive_dead_letters(spark, args.letters, chosen_topic(args)):
+        print(f"{args.letters} had been sent already")
 
 
 def store_events(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +157,7 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 
 def _edit_options(parser: ArgumentParser) -> None:
     parser.add_argument("--where", required=True, metavar="SQL", help="the rows to edit")
+    parser.add_argument("--fleet", action="store_true", help="edit the fleet table")
     change = parser.add_mutually_exclusive_group(required=True)
     change.add_argument("--delete", action="store_true", help="remove them")
     change.add_argument(
@@ -161,6 +186,8 @@ _EVENTS = [
     location("--events", "the table with one row per event"),
     location("--keyless", "the folder for rows without an event id or time"),
 ]
+_ARCHIVE = location("--archive", "the folder that holds all layers by day")
+_VEHICLES = option("vehicle_ids", "the vehicles to erase", nargs="+", metavar="VEHICLE")
 _BACKLOG_NAME = option("--name", "a name for this backlog", required=True)
 _FILE_BYTES = option(
     "--file-bytes", "the file size to aim for", type=int, default=compaction.TARGET_FILE_BYTES
@@ -169,9 +196,12 @@ _FILE_BYTES = option(
 COMMANDS = (
     Command("rebuild-gold", rebuild_gold, [SILVER, GOLD, DATABASE]),
     Command("refresh-gold", refresh_gold, [SILVER, GOLD, DATABASE, *_RETRIES]),
-    Command("merge-load", merge_load, [SILVER, GOLD, _LOAD]),
-    Command("backfill", backfill, [SILVER, GOLD, *_DAYS]),
-    Command("edit-gold", edit_gold, [GOLD, _edit_options]),
+    Command("merge-load", merge_load, [SILVER, GOLD, DATABASE, _LOAD]),
+    Command("backfill", backfill, [SILVER, GOLD, DATABASE, *_DAYS]),
+    Command("edit-gold", edit_gold, [GOLD, DATABASE, _edit_options]),
+    Command("sync-gold", sync_gold, [GOLD, DATABASE]),
+    Command("archive", archive, [BRONZE, SILVER, _ARCHIVE]),
+    Command("erase", erase, [_ARCHIVE, _VEHICLES, DATABASE, SAVE_OR_SHOW]),
     Command("load-windows", load_windows, [SILVER, DATABASE, _REFUSED]),
     Command("publish", publish, [SILVER, topic_options]),
     Command("quarantine", quarantine, [BRONZE, SILVER, _REJECTS]),

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake import schemas
-from voltlake.jobs.gold import GoldTables
+from voltlake.jobs.gold import Gold, GoldTables, ServedGold, sync_database
 from voltlake.sources.database import URL_VARIABLE, Database
 from voltlake.sources.files import read_files
 from voltlake.sources.releases import Releases, exclusive_run
@@ -54,12 +54,20 @@ SAVE_OR_SHOW = option(
 DATABASE = option("--jdbc-url", f"the serving database; by default ${URL_VARIABLE}", metavar="URL")
 
 
+def gold_source(parser: ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--gold", metavar="URI", help="the folder that holds both Gold tables")
+    place.add_argument("--served", action="store_true", help="read Gold from the serving database")
+    DATABASE(parser)
+
+
 def topic_options(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", metavar="HOST:PORT,...", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", metavar="URI", help="Parquet standing in for the topic")
     parser.add_argument("--topic", default=DEFAULT_TOPIC_NAME, help="the topic's name")
     parser.add_argument("--max-messages", type=int, help="the most messages per batch from Kafka")
+    parser.add_argument("--max-topic-files", type=int, help="the same, in files of a folder")
 
 
 def trigger(default_seconds: int) -> Option:
@@ -86,7 +94,7 @@ def trigger(default_seconds: int) -> Option:
 def chosen_topic(args: Namespace) -> Topic:
     if args.brokers:
         return BrokerTopic(args.brokers, args.topic, args.max_messages)
-    return FolderTopic(args.topic_folder, args.topic)
+    return FolderTopic(args.topic_folder, args.topic, args.max_topic_files)
 
 
 def chosen_silver(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -102,13 +110,19 @@ def chosen_gold(spark: SparkSession, args: Namespace, *, create: bool = False) -
     return gold
 
 
+def gold_for_reading(spark: SparkSession, args: Namespace) -> Gold:
+    return ServedGold(required_database(spark, args)) if args.served else chosen_gold(spark, args)
+
+
 @contextmanager
 def gold_for_writing(
     spark: SparkSession, args: Namespace, *, create: bool = True
 ) -> Iterator[GoldTables]:
-    """The Gold tables, held against every other command that writes them."""
+    """The Gold tables, held against all other writers. The database, if any, follows the change."""
     with exclusive_run(spark, args.gold):
-        yield chosen_gold(spark, args, create=create)
+        gold = chosen_gold(spark, args, create=create)
+        yield gold
+        sync_database(gold, chosen_database(spark, args))
 
 
 def chosen_database(spark: SparkSession, args: Namespace) -> Database | None:

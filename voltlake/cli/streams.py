@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from voltlake import schemas
 from voltlake.cli.options import (
@@ -39,10 +40,21 @@ def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_files(spark, args.silver, schemas.SILVER, max_files=args.max_files)
 
 
+def _declared(args: Namespace) -> StructType:
+    readings = StructType.fromDDL(args.more_readings) if args.more_readings else None
+    return schemas.widened(args.more_texts, readings)
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.root, args.max_files, _declared(args))
+
+
 def land(spark: SparkSession, args: Namespace) -> None:
     """Stream the raw topic into Bronze."""
     topic = chosen_topic(args)
-    layers.start_landing(spark, topic, args.bronze, args.checkpoint, args.every).awaitTermination()
+    layers.start_landing(
+        spark, topic, args.bronze, args.checkpoint, args.every, declared=_declared(args)
+    ).awaitTermination()
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -56,12 +68,13 @@ def clean(spark: SparkSession, args: Namespace) -> None:
         max_files=args.max_files,
         newest_first=not args.oldest_first,
         strict=args.strict,
+        declared=_declared(args),
     ).awaitTermination()
 
 
 def chain(spark: SparkSession, args: Namespace) -> int:
     """Drain the topic through Bronze and Silver and rebuild Gold. Fails if a layer is empty."""
-    counts = Lake(spark, args.root).run(chosen_topic(args), chosen_database(spark, args))
+    counts = _lake(spark, args).run(chosen_topic(args), chosen_database(spark, args))
     print(counts)
     return 1 if counts.empty_layers else 0
 
@@ -79,7 +92,7 @@ def status(spark: SparkSession, args: Namespace) -> int:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Run the Bronze and Silver streams under one root until either stops."""
     spark.streams.resetTerminated()
-    streams = Lake(spark, args.root).start(chosen_topic(args))
+    streams = _lake(spark, args).start(chosen_topic(args))
     try:
         spark.streams.awaitAnyTermination()
     finally:
@@ -104,7 +117,9 @@ def upsert_gold(spark: SparkSession, args: Namespace) -> None:
     """Stream Bronze straight into both Gold tables."""
     bronze = _bronze(spark, args)
     with gold_for_writing(spark, args) as gold:
-        layers.start_gold_upserts(bronze, gold, args.checkpoint, args.every).awaitTermination()
+        layers.start_gold_upserts(
+            bronze, gold, args.checkpoint, args.every, database=chosen_database(spark, args)
+        ).awaitTermination()
 
 
 def vehicle_windows(spark: SparkSession, args: Namespace) -> None:
@@ -158,16 +173,22 @@ def battery_alerts(spark: SparkSession, args: Namespace) -> None:
 
 _ROOT = location("--root", "the folder that holds all layers")
 _KEYLESS = location("--keyless", "the folder for rows without an event id or time")
-_APPENDING = [CHECKPOINT, trigger(APPEND_SECONDS)]
+_SCHEMA = [
+    option("--more-texts", "further top-level fields", nargs="+", default=[], metavar="NAME"),
+    option("--more-readings", "further payload fields, like 'tire_psi array<int>'", metavar="DDL"),
+]
+_BRONZE_FILES = option(
+    "--max-files", "the most Bronze files per batch; 0 for all (default 1)", type=int, default=1
+)
+_LAKE = [topic_options, _ROOT, _BRONZE_FILES, *_SCHEMA]
+_APPENDING = [CHECKPOINT, trigger(APPEND_SECONDS), *_SCHEMA]
 _UPSERTING = [
     CHECKPOINT,
     trigger(UPSERT_SECONDS),
     option("--max-files", "the most input files per batch", type=int),
 ]
 _CLEANING = [
-    option(
-        "--max-files", "the most input files per batch; 0 for all (default 1)", type=int, default=1
-    ),
+    _BRONZE_FILES,
     option("--oldest-first", "take the oldest files first, not the newest", action="store_true"),
     option("--strict", "also drop rows that lack an id or an event time", action="store_true"),
 ]
@@ -198,12 +219,12 @@ _BATTERY_LIMITS = [
 COMMANDS = (
     Command("land", land, [topic_options, BRONZE, *_APPENDING]),
     Command("clean", clean, [BRONZE, SILVER, *_APPENDING, *_CLEANING]),
-    Command("chain", chain, [topic_options, _ROOT, DATABASE]),
+    Command("chain", chain, [*_LAKE, DATABASE]),
     Command("status", status, [_ROOT]),
-    Command("follow", follow, [topic_options, _ROOT]),
+    Command("follow", follow, _LAKE),
     Command("reset", reset, [_ROOT, option("stage", "the first stage to replay", choices=STAGES)]),
     Command("deduplicate", deduplicate, [BRONZE, SILVER, _KEYLESS, *_UPSERTING]),
-    Command("upsert-gold", upsert_gold, [BRONZE, GOLD, *_UPSERTING]),
+    Command("upsert-gold", upsert_gold, [BRONZE, GOLD, DATABASE, *_UPSERTING]),
     Command("vehicle-windows", vehicle_windows, [SILVER, OUTPUT, *_UPSERTING, *_LATENESS]),
     Command("fleet-windows", fleet_windows, [SILVER, OUTPUT, *_UPSERTING]),
     Command("latest-state", latest_state, [SILVER, OUTPUT, *_UPSERTING]),

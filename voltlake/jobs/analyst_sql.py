@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.jobs.gold import FLEET_TABLE, VEHICLE_TABLE, GoldTables
+from voltlake.jobs.gold import FLEET_TABLE, VEHICLE_TABLE, Gold
 
 # An analysis in two steps: each vehicle's days, and then their share and rank within the fleet.
 VEHICLE_DAYS_VIEW = "vehicle_days"
@@ -40,7 +40,7 @@ RANKED_VEHICLE_DAYS = f"""
 class GoldWorkspace:
     """A Spark SQL session in which both Gold tables go by their serving names."""
 
-    def __init__(self, spark: SparkSession, gold: GoldTables):
+    def __init__(self, spark: SparkSession, gold: Gold):
         self.spark = spark
         for name, rows in gold.by_name().items():
             rows.createOrReplaceTempView(name)

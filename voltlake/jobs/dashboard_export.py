@@ -1,15 +1,15 @@
 """Answer every panel of the dashboard from stored Gold, and publish the answers together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.jobs.gold import GoldTables
+from voltlake.jobs.gold import Gold
 from voltlake.operators import dashboard
 from voltlake.operators.charts import chart_query
 from voltlake.operators.gold import roll_up
 from voltlake.sources.releases import Releases, exclusive_run
 
 
-def panels(gold: GoldTables) -> dict[str, DataFrame]:
+def panels(gold: Gold) -> dict[str, DataFrame]:
     """The rows behind each chart, table, tile and filter list, by the panel's name."""
     vehicle, fleet = gold.vehicle_rows(), gold.fleet_rows()
     return {
@@ -26,9 +26,8 @@ def panels(gold: GoldTables) -> dict[str, DataFrame]:
     }
 
 
-def export_dashboard(gold: GoldTables, root: str) -> str:
+def export_dashboard(spark: SparkSession, gold: Gold, root: str) -> str:
     """Write one table per panel, switch readers to all of them at once, and return their folder."""
-    spark = gold.vehicle.spark
     with exclusive_run(spark, root), Releases(spark, root).next() as folder:
         for name, rows in panels(gold).items():
             rows.write.mode("overwrite").parquet(f"{folder}/{name}")

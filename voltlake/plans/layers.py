@@ -1,30 +1,26 @@
 """Named queries that move data through the layers."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas
-from voltlake.jobs.gold import GoldTables, rebuild_gold
+from voltlake.jobs.gold import GoldTables, ServedGold, rebuild_gold
 from voltlake.jobs.quarantine import (
     REJECTS,
     clean_with_quarantine,
     redrive_dead_letters,
     store_dead_letters,
 )
-from voltlake.operators import cleaning, clocks, gold, messages
-from voltlake.sources.database import URL_VARIABLE, default_database
+from voltlake.operators import cleaning, clocks, dashboard, gold, messages
+from voltlake.sources.database import open_database
 from voltlake.sources.files import read_files
-from voltlake.sources.scratch import scratch_folder
+from voltlake.sources.scratch import materialize, scratch_folder
 from voltlake.sources.tables import BRONZE, SILVER, TOPIC
 from voltlake.sources.topic import FolderTopic
 from voltlake.streaming.chain import Lake
 from voltlake.streaming.layers import start_cleaning, start_landing
 from voltlake.streaming.running import DRAIN
 
-log = logging.getLogger(__name__)
-
 
 def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the whole topic has been streamed into it."""
@@ -42,12 +38,10 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, f"{work}/silver", schemas.SILVER)
 
 
-def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_to_gold(spark: SparkSession, data_dir: str, *, jdbc_url: str = "") -> DataFrame:
     """Both Gold tables, stacked, after a rebuild of the lake and the serving database."""
-    tables = GoldTables.under(spark, scratch_folder(spark, "gold"))
-    with default_database(spark) as database:
-        if database is None:
-            log.warning("%s is not set, so Gold is written to the lake only", URL_VARIABLE)
+    tables = GoldTables.under(spark, scratch_folder(spark, "gold"), hourly=False)
+    with open_database(spark, jdbc_url) as database:
         rebuild_gold(SILVER.read(spark, data_dir), tables, database)
     return gold.stack_levels(tables.vehicle_rows(), tables.fleet_rows())
 
@@ -59,6 +53,25 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold().vehicle_rows()
 
 
+def topic_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_topic_files: int = 0,
+    max_bronze_files: int = 1,
+    jdbc_url: str = "",
+) -> DataFrame:
+    """The dashboard's main panels, answered from the database that a topic backlog has filled.
+
+    Each batch of the two streams takes at most so many files; 0 lifts the limit.
+    """
+    lake = Lake(spark, scratch_folder(spark, "lake"), max_bronze_files)
+    with open_database(spark, jdbc_url) as database:
+        lake.run(FolderTopic(TOPIC.path(data_dir), max_files=max_topic_files), database)
+        served = ServedGold(database)
+        return materialize(dashboard.main_panels(served.vehicle_rows(), served.fleet_rows()))
+
+
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's events as they are found in a topic after being published to it."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
@@ -83,23 +96,20 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, f"{work}/rejects", REJECTS)
 
 
-def _stored_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{scratch_folder(spark, 'quarantine')}/letters"
-    return store_dead_letters(TOPIC.read(spark, data_dir), path)
-
-
 def bronze_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A listing of the stored topic messages that parsing would damage."""
-    stored = _stored_dead_letters(spark, data_dir)
+    path = f"{scratch_folder(spark, 'quarantine')}/letters"
+    stored = store_dead_letters(TOPIC.read(spark, data_dir), path)
     value_bytes = F.octet_length("msg_value").alias("value_bytes")
     return stored.select("msg_partition", "msg_offset", "msg_ts", "reason", value_bytes)
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows that are won back by mending the dead letters and sending them again."""
-    letters = _stored_dead_letters(spark, data_dir)
-    topic = FolderTopic(scratch_folder(spark, "topic"))
-    redrive_dead_letters(letters, topic)
+    work = scratch_folder(spark, "redrive")
+    letters, topic = f"{work}/letters", FolderTopic(f"{work}/topic")
+    store_dead_letters(TOPIC.read(spark, data_dir), letters)
+    redrive_dead_letters(spark, letters, topic)
     return cleaning.to_silver(messages.parse_messages(topic.read(spark)))
 
 
