@@ -4,17 +4,23 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 empty texts leave at the first stage, and repeated rows at the second. Long texts are read to their
 end, nulls in other columns pass through, and an empty table stays empty. Extra columns are carried
 along, except that the last stage replaces any called ``shard`` or ``slot``.
+
+Submit this file with the folder that holds ``documents.parquet`` and ``benchmark.parquet``, and a
+new folder for the shards.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.llm import quality, recipe
 from voltlake.llm.decontamination import drop_contaminated
 from voltlake.llm.mixing import mix_sources
 from voltlake.llm.near_duplicates import drop_near_duplicates
-from voltlake.llm.sharding import shuffle_into_shards
+from voltlake.llm.sharding import shuffle_into_shards, write_shards
 from voltlake.llm.tables import read_table
 from voltlake.llm.text import word_count
+from voltlake.session import build_session
 from voltlake.sources.scratch import materialize
 
 
@@ -61,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder that holds the documents and the benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
