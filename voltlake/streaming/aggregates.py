@@ -1,4 +1,4 @@
-"""Live tables kept by Spark's own streaming aggregation.
+"""Live tables of running aggregates.
 
 None of them has a watermark, so no row is ever too late and no wrong clock can make it so. Their
 state is small regardless: one entry per minute, or one per vehicle.
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.columns import present, share
-from voltlake.functions.times import MINUTE, within
+from voltlake.functions.columns import present
+from voltlake.functions.times import MINUTE, floor_time, within
 from voltlake.operators.cleaning import DEFAULT_CHECKS
 from voltlake.operators.gold import window_measures, window_start, with_window_end
 from voltlake.operators.messages import parse_messages
@@ -17,7 +17,14 @@ from voltlake.operators.readings import attributable
 from voltlake.operators.sketches import distinct_sketch
 from voltlake.schemas import DOUBLE, FLEET_WINDOWS, INSTANT, LONG, PAYLOAD, TEXT, record
 from voltlake.sources.partitioned import PartitionedTable, by_day, by_hash
-from voltlake.streaming.running import UPSERT_SECONDS, Interval, start_upserting
+from voltlake.sources.scratch import materialized
+from voltlake.streaming.running import (
+    UPSERT_SECONDS,
+    Interval,
+    change_id,
+    start_batches,
+    start_upserting,
+)
 
 LATEST_STATE = record(record(vehicle_id=TEXT, event_ts=INSTANT), PAYLOAD, events_seen=LONG)
 INGEST_HEALTH = record(
@@ -89,6 +96,29 @@ def ingest_health_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, INGEST_HEALTH, by_day("window_start"))
 
 
+def _health_totals(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("messages", "value_bytes", "accepted"))
+    totals = parts.groupBy("window_start", "window_end").agg(*sums)
+    return totals.withColumn("accepted_share", F.col("accepted") / F.col("messages"))
+
+
+def _health_windows(messages: DataFrame, window_minutes: int) -> DataFrame:
+    """Messages are counted per minute, and only the minutes are spread over their windows."""
+    size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("size")
+    minutes = (
+        parse_messages(messages, floor_time("msg_ts", MINUTE).alias("minute_ts"), size)
+        .groupBy("minute_ts")
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum("size").alias("value_bytes"),
+            F.count_if(DEFAULT_CHECKS.passed()).alias("accepted"),
+        )
+    )
+    spread = minutes.select("*", F.window("minute_ts", f"{window_minutes} minutes", "1 minute"))
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return _health_totals(spread.withColumns(bounds))
+
+
 def start_ingest_health(
     messages: DataFrame,
     path: str,
@@ -98,19 +128,14 @@ def start_ingest_health(
     window_minutes: int = 10,
 ) -> StreamingQuery:
     """Keep the topic's volume, and the share that will reach Silver, in sliding windows."""
-    size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("size")
-    accepted = DEFAULT_CHECKS.passed()
-    windows = (
-        parse_messages(messages, "msg_ts", size)
-        .groupBy(F.window("msg_ts", f"{window_minutes} minutes", "1 minute"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("size").alias("value_bytes"),
-            F.count_if(accepted).alias("accepted"),
-            share(accepted).alias("accepted_share"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select(*INGEST_HEALTH.names)
-    )
     table = ingest_health_table(messages.sparkSession, path)
-    return start_upserting(windows, table, ["window_start"], checkpoint, every)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with materialized(_health_windows(batch, window_minutes)) as fresh:
+            table.rewrite(
+                table.partitions_of(fresh),
+                lambda stored: _health_totals(stored.unionByName(fresh)),
+                change_id(batch_id),
+            )
+
+    return start_batches(messages, add, [path], checkpoint, every)
