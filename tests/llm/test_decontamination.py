@@ -48,11 +48,12 @@ def test_exactly_the_windows_within_budget_are_found(monkeypatch, search, hits_a
         for item in items
         for seed in range(min(16, len(item) // 2))
     ]
-    windows = [
-        (number, item[start : start + search.window])
+    last_places = {
+        (number, item[start : start + search.window]): (number, start)
         for number, item in enumerate(folded(it).strip() for it in items)
         for start in search.window_starts(len(item))
-    ]
+    }
+    windows = sorted(last_places, key=last_places.get)
     expected = {
         (at, item, number): edits
         for at, text in enumerate(texts)
@@ -64,6 +65,12 @@ def test_exactly_the_windows_within_budget_are_found(monkeypatch, search, hits_a
     assert search.edits(search.window) in expected.values()
 
 
+def test_a_long_repetitive_item_is_found_in_itself_without_comparing_all_places():
+    text = "word " * 20_000
+    matches = list(QGramIndex([text], Search()).matches([text]))
+    assert len(text) / 100 < len(matches) < len(text)
+
+
 def test_a_budget_that_the_lemma_cannot_cover_is_refused():
     with pytest.raises(ValueError, match="lower q"):
         Search(error_rate=0.2)

@@ -123,14 +123,17 @@ class QGramIndex:
         self._position_bits = len(self._codes).bit_length()
 
         windows = []
-        # The lemma's bound at each position where a q-gram of a searched item starts, else 0.
+        # The lemma's bound at each position where a q-gram of a window starts, else 0.
         self._bounds = np.zeros(len(self._codes), np.int32)
         for item, (start, end) in enumerate(zip(*folded.bounds())):
             length = min(end - start, search.window)
             edits = search.edits(length)
-            if offsets := search.window_starts(end - start):
-                windows += [(item, start + offset, length, edits) for offset in offsets]
-                self._bounds[start : end - search.q + 1] = length + 1 - search.q * (edits + 1)
+            # Equal windows count once, or a repetitive item would meet itself at every place.
+            places = (start + offset for offset in search.window_starts(end - start))
+            distinct = {self._codes[at : at + length].tobytes(): at for at in places}
+            for at in sorted(distinct.values()):
+                windows.append((item, at, length, edits))
+                self._bounds[at : at + length - search.q + 1] = length + 1 - search.q * (edits + 1)
         columns = np.array(windows, np.int64).reshape(-1, 4).T.copy()
         self._items, self._starts, self._lengths, self._edits = columns
         self.window_counts = np.bincount(self._items, minlength=len(items))
