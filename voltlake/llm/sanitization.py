@@ -8,11 +8,13 @@ broader term if that one is safe, and removed otherwise, wherever in the corpus
 All probabilities are counted over all documents. The tables of counts hold hashes, not words.
 """
 
+import operator
 import re
 import string
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -32,7 +34,10 @@ TERM = "term"
 REMOVED = "[REMOVED]"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
-_SCREEN_WORDS = 2**19
+# A screen spends a 64-bit word on every two terms, but from 1 to 128 MB in all.
+_MIN_SCREEN_WORDS, _MAX_SCREEN_WORDS = 2**17, 2**24
+# The parts of a term's hash that choose its three bits in that word.
+_SCREEN_SHIFTS = (45, 51, 57)
 _ROUNDING = 1e-9
 
 
@@ -88,16 +93,17 @@ class _Layout:
 
 
 class _Screen:
-    """A bitmap of fixed size that lets all terms of a table pass, and few others.
+    """A Bloom filter of bounded size that lets all terms of a stored table pass, and few others.
 
     It only spares the shuffle. An exact join follows it, however large the table is.
     """
 
     def __init__(self, terms: DataFrame, policy: Policy):
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("term") % 64).cast("int"))
-        filled = terms.groupBy(F.shiftright("term", 6) % _SCREEN_WORDS).agg(F.bit_or(bit))
+        size = min(max(terms.count() // 2, _MIN_SCREEN_WORDS), _MAX_SCREEN_WORDS)
+        mask = F.expr(" | ".join(f"(1L << int((term >> {it}) & 63))" for it in _SCREEN_SHIFTS))
+        filled = terms.groupBy(F.col("term") % size).agg(F.bit_or(mask))
         positions, bits = (column.to_numpy() for column in filled.toArrow().columns)
-        bitmap = np.zeros(_SCREEN_WORDS, np.int64)
+        bitmap = np.zeros(size, np.int64)
         bitmap[positions] = bits
         self._bitmap: Broadcast = share_with_workers(terms.sparkSession, bitmap)
         self._policy = policy
@@ -106,8 +112,9 @@ class _Screen:
         """The two keys of each distinct word, and whether they pass."""
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         keys = np.array([self._policy.keys(word) for word in vocabulary], np.int64).reshape(-1, 2)
-        bits = self._bitmap.value[(keys >> 6) % _SCREEN_WORDS] >> (keys % 64)
-        return keys, (bits % 2 == 1) & (keys != 0)
+        bitmap = self._bitmap.value
+        masks = reduce(operator.or_, (1 << ((keys >> it) & 63) for it in _SCREEN_SHIFTS))
+        return keys, ((bitmap[keys % len(bitmap)] & masks) == masks) & (keys != 0)
 
 
 def _co_occurrences(documents: DataFrame, policy: Policy) -> DataFrame:

@@ -3,6 +3,7 @@
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.types import DataType
 from voltlake.llm.text import text_or_empty
 
 SLICE_BYTES = 2 * 1024 * 1024
+_ROWS_AT_ONCE = 50_000
 
 
 def clean_text(name: str) -> Column:
@@ -65,7 +67,9 @@ def per_slice(
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                yield pa.RecordBatch.from_struct_array(pa.array(list(compute(part)), row_type))
+                rows = compute(part)
+                while some := list(islice(rows, _ROWS_AT_ONCE)):
+                    yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return documents.select(clean_text(name).alias("text")).mapInArrow(over_slices, schema)
 
