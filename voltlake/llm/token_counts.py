@@ -70,8 +70,10 @@ class _Encoder:
         ]
 
     def keeps_words_apart(self) -> bool:
-        pieces, _ = pre_tokens(pa.array([_PROBE]))
-        return [sum(self.lengths(pieces.to_pylist()))] == self.lengths([_PROBE])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = "  ".join([_PROBE, *added, _PROBE])
+        pieces, _ = pre_tokens(pa.array([probe]))
+        return [sum(self.lengths(pieces.to_pylist()))] == self.lengths([probe])
 
 
 class TokenCounter:
