@@ -177,9 +177,7 @@ _SCHEMA = [
     option("--more-texts", "further top-level fields", nargs="+", default=[], metavar="NAME"),
     option("--more-readings", "further payload fields, like 'tire_psi array<int>'", metavar="DDL"),
 ]
-_BRONZE_FILES = option(
-    "--max-files", "the most Bronze files per batch; 0 for all (default 1)", type=int, default=1
-)
+_BRONZE_FILES = option("--max-files", "the most Bronze files per batch of Silver", type=int)
 _LAKE = [topic_options, _ROOT, _BRONZE_FILES, *_SCHEMA]
 _APPENDING = [CHECKPOINT, trigger(APPEND_SECONDS), *_SCHEMA]
 _UPSERTING = [
@@ -188,7 +186,9 @@ _UPSERTING = [
     option("--max-files", "the most input files per batch", type=int),
 ]
 _CLEANING = [
-    _BRONZE_FILES,
+    option(
+        "--max-files", "the most input files per batch; 0 for all (default 1)", type=int, default=1
+    ),
     option("--oldest-first", "take the oldest files first, not the newest", action="store_true"),
     option("--strict", "also drop rows that lack an id or an event time", action="store_true"),
 ]

@@ -76,6 +76,14 @@ class PartitionedTable:
         """The stored outer partitions."""
         return self._labels(_LIVE)
 
+    def stored_columns(self) -> list[str] | None:
+        """The partition columns that the stored folders have; None while there are no files."""
+        for place in (_LIVE, _RETIRING):
+            for outer in (name for name in (self._root / place).children() if "=" in name):
+                if inner := next(iter((self._root / (place + outer)).children()), None):
+                    return [name.partition("=")[0] for name in (outer, inner) if "=" in name]
+        return None
+
     def label(self) -> Column:
         """The label of the partition in which a row belongs."""
         values = (value.cast("string") for value in self.partitioning.values())
@@ -205,21 +213,23 @@ class PartitionedTable:
         self, folders: list[str], partitions: Partitions, change: Change, only: DataFrame | None
     ) -> DataFrame:
         """The new rows of ``partitions``, which are now in ``folders``, ready to be written."""
-        stored = self._scan(_LIVE, folders)
+        stored, confined = self._scan(_LIVE, folders), self._confined(partitions)
         if only is None or not folders or not fits_broadcast(only):
-            return self._balanced(self._confined(change(stored), partitions))
+            return self._balanced(change(stored), confined)
         touched, others = (filter_by_keys(stored, F.broadcast(only), it) for it in ("semi", "anti"))
         files = sum(1 + (self._root / folder).total_bytes() // _FILE_BYTES for folder in folders)
-        changed = self._balanced(self._confined(change(touched), partitions))
+        changed = self._balanced(change(touched), confined)
         return others.coalesce(files).withColumns(dict(self.partitioning)).union(changed)
 
-    def _confined(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
-        """Fail the write if a row would replace a partition that the change has not read."""
+    def _confined(self, partitions: Partitions) -> Partitioning:
+        """Partition columns that fail the write rather than replace a partition left unread."""
         labels = [label or NULL_LABEL for label in partitions]
         outer = F.substring_index(self.label(), "/", 1)
         is_inside = self.label().isin(labels) | outer.isin([it for it in labels if "/" not in it])
         complaint = F.concat(F.lit("the change moves rows into other partitions: "), self.label())
-        return rows.where(F.assert_true(is_inside, complaint).isNull())
+        name, value = next(iter(self.partitioning.items()))
+        guarded = F.when(is_inside, value).otherwise(F.raise_error(complaint))
+        return {**self.partitioning, name: guarded}
 
     def _stage(self, placed: DataFrame, partitions: Partitions) -> list[str]:
         """Write over the spares, and tell by their new file names which of them got rows."""
@@ -276,9 +286,9 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*(f"{self.path}/{place}{folder}" for folder in folders))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, columns: Partitioning | None = None) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        placed = rows.select(*self.schema.names).withColumns(dict(self.partitioning))
+        placed = rows.select(*self.schema.names).withColumns(dict(columns or self.partitioning))
         return placed.hint("rebalance", *self.partitioning)
 
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
