@@ -12,6 +12,7 @@ import operator
 import re
 import string
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.detectors import DETECTORS, Detector, Mention, find_mentions
 from voltlake.llm.frames import Workspace, as_lookup, packed, unpacked, workspace
-from voltlake.llm.tasks import Words, clean_text, per_slice, per_text, share_with_workers
+from voltlake.llm.tasks import Words, clean_text, per_task, per_text, share_with_workers
 from voltlake.llm.text import WORD
 from voltlake.sources.scratch import materialize
 
@@ -38,6 +39,7 @@ _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string
 _MIN_SCREEN_WORDS, _MAX_SCREEN_WORDS = 2**17, 2**24
 # The parts of a term's hash that choose its three bits in that word.
 _SCREEN_SHIFTS = (45, 51, 57)
+_TALLY_TERMS = 500_000
 _ROUNDING = 1e-9
 
 
@@ -117,41 +119,55 @@ class _Screen:
         return keys, ((bitmap[keys % len(bitmap)] & masks) == masks) & (keys != 0)
 
 
+def _context_pairs(text: str, mentions: Sequence[Mention], policy: Policy) -> set[tuple]:
+    layout, text_hash, found = _Layout(text, mentions), _hash(text), set()
+    for mention, touched in zip(mentions, layout.touched):
+        entity = _hash(f"{mention.kind}:{mention.entity}")
+        context = layout.around(touched, policy.context_words)
+        terms = [0, *(key for word in context for key in policy.keys(word))]
+        found.update((entity, term, text_hash) for term in terms)
+    return found
+
+
 def _co_occurrences(documents: DataFrame, policy: Policy) -> DataFrame:
     """The documents and different texts with each entity and term; term 0 counts the entity."""
 
-    def pairs(texts: pa.Array) -> Iterator[tuple]:
-        for text, mentions in zip(texts, find_mentions(texts, policy.detectors)):
-            if not mentions:
-                continue
-            layout, found = _Layout(text.as_py(), mentions), set()
-            for mention, touched in zip(mentions, layout.touched):
-                entity = _hash(f"{mention.kind}:{mention.entity}")
-                context = layout.around(touched, policy.context_words)
-                found |= {(entity, key) for word in context for key in policy.keys(word)}
-                found.add((entity, 0))
-            text_hash = _hash(text.as_py())
-            yield from ((entity, term, text_hash) for entity, term in found)
-
-    found = per_slice(documents, "text", "entity long, term long, text_hash long", pairs)
+    def pairs(slices: Iterator[pa.Array]) -> Iterator[tuple]:
+        for texts in slices:
+            for text, mentions in zip(texts, find_mentions(texts, policy.detectors)):
+                if mentions:
+                    yield from _context_pairs(text.as_py(), mentions, policy)
+
+    found = per_task(documents, "text", "entity long, term long, text_hash long", pairs)
     return found.groupBy("entity", "term").agg(
         F.count("*").alias("together"), F.count_distinct("text_hash").alias("support")
     )
 
 
+def _count_holders(texts: pa.Array, screen: _Screen) -> dict[int, int]:
+    """For each term that passes the screen, how many of the texts hold it."""
+    words = Words.of(texts)
+    keys, passes = screen.keys(words)
+    terms, passing = np.unique(keys[passes], return_inverse=True)
+    numbers = np.full(keys.shape, -1)
+    numbers[passes] = passing
+    uses = numbers[words.codes] * len(texts) + words.owners[:, None]
+    uses = np.sort(uses[uses >= 0])
+    distinct_uses = uses[np.diff(uses, prepend=-1) > 0]
+    return dict(zip(terms.tolist(), np.bincount(distinct_uses // len(texts)).tolist()))
+
+
 def _document_frequencies(documents: DataFrame, screen: _Screen) -> DataFrame:
-    def counts(texts: pa.Array) -> Iterator[tuple]:
-        words = Words.of(texts)
-        keys, passes = screen.keys(words)
-        terms, passing = np.unique(keys[passes], return_inverse=True)
-        numbers = np.full(keys.shape, -1)
-        numbers[passes] = passing
-        uses = numbers[words.codes] * len(texts) + words.owners[:, None]
-        uses = np.sort(uses[uses >= 0])
-        distinct_uses = uses[np.diff(uses, prepend=-1) > 0]
-        return zip(terms.tolist(), np.bincount(distinct_uses // len(texts)).tolist())
-
-    partial = per_slice(documents, "text", "term long, holders long", counts)
+    def counts(slices: Iterator[pa.Array]) -> Iterator[tuple]:
+        tally: Counter[int] = Counter()
+        for texts in slices:
+            tally.update(_count_holders(texts, screen))
+            if len(tally) > _TALLY_TERMS:
+                yield from tally.items()
+                tally.clear()
+        yield from tally.items()
+
+    partial = per_task(documents, "text", "term long, holders long", counts)
     return partial.groupBy("term").agg(F.sum("holders").alias("with_term"))
 
 
@@ -172,27 +188,29 @@ def _revealing_terms(work: Workspace, documents: DataFrame, policy: Policy) -> D
     )
 
 
+def _suspect_words(texts: pa.Array, screen: _Screen, policy: Policy) -> Iterator[tuple]:
+    """Each word outside the mentions that passes the screen, with its text's digest and place."""
+    words = Words.of(texts)
+    suspects = np.flatnonzero(screen.keys(words)[1][words.codes, 0])
+    owners, firsts = np.unique(words.owners[suspects], return_index=True)
+    places = np.split(suspects - np.searchsorted(words.owners, words.owners[suspects]), firsts[1:])
+    holders = texts.take(owners)
+    all_mentions = find_mentions(holders, policy.detectors)
+    for text, mentions, own_places in zip(holders.to_pylist(), all_mentions, places):
+        layout, digest = _Layout(text, mentions), sha256(text.encode()).digest()
+        for word in (layout.words[at] for at in own_places if at not in layout.in_mentions):
+            start = word.end() - len(word[0].lstrip(string.punctuation))
+            end = word.start() + len(word[0].rstrip(string.punctuation))
+            yield digest, start, end, *policy.keys(word[0]), policy.broader(_term(word[0]))
+
+
 def _term_spans(documents: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """The spans of revealing terms for each text that has any, by the text's digest."""
     screen = _Screen(revealing, policy)
 
-    def occurrences(texts: pa.Array) -> Iterator[tuple]:
-        texts = texts.unique()
-        words = Words.of(texts)
-        suspects = np.flatnonzero(screen.keys(words)[1][words.codes, 0])
-        owners, firsts = np.unique(words.owners[suspects], return_index=True)
-        places = suspects - np.searchsorted(words.owners, words.owners[suspects])
-        holders = texts.take(owners)
-        for text, mentions, own_places in zip(
-            holders.to_pylist(),
-            find_mentions(holders, policy.detectors),
-            np.split(places, firsts[1:]),
-        ):
-            layout, digest = _Layout(text, mentions), sha256(text.encode()).digest()
-            for word in (layout.words[at] for at in own_places if at not in layout.in_mentions):
-                start = word.end() - len(word[0].lstrip(string.punctuation))
-                end = word.start() + len(word[0].rstrip(string.punctuation))
-                yield digest, start, end, *policy.keys(word[0]), policy.broader(_term(word[0]))
+    def occurrences(slices: Iterator[pa.Array]) -> Iterator[tuple]:
+        for texts in slices:
+            yield from _suspect_words(texts.unique(), screen, policy)
 
     schema = "digest binary, start long, end long, term long, broader long, stand_in string"
     lookup = as_lookup(revealing)
@@ -200,7 +218,7 @@ def _term_spans(documents: DataFrame, revealing: DataFrame, policy: Policy) -> D
     replacement = F.coalesce("removal", "stand_in").alias("replacement")
     span = F.struct(F.lit(TERM).alias("kind"), "start", "end", replacement)
     return (
-        per_slice(documents, "text", schema, occurrences)
+        per_task(documents, "text", schema, occurrences)
         .join(lookup, "term")
         .join(unsafe, "broader", "left")
         .groupBy("digest")

@@ -58,18 +58,19 @@ def per_text(
     return F.arrow_udf(over_slices, spark_type)(clean_text(name))
 
 
-def per_slice(
-    documents: DataFrame, name: str, schema: str, compute: Callable[[pa.Array], Iterator[tuple]]
+def per_task(
+    documents: DataFrame,
+    name: str,
+    schema: str,
+    compute: Callable[[Iterator[pa.Array]], Iterator[tuple]],
 ) -> DataFrame:
-    """A table made by a function that maps a slice of texts to any number of rows."""
+    """A table made by a generator that turns one task's slices of texts into any number of rows."""
     row_type = pa.struct(to_arrow_schema(DataType.fromDDL(schema)))
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                rows = compute(part)
-                while some := list(islice(rows, _ROWS_AT_ONCE)):
-                    yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+        rows = compute(part for batch in batches for part in text_slices(batch.column(0)))
+        while some := list(islice(rows, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return documents.select(clean_text(name).alias("text")).mapInArrow(over_slices, schema)
 
