@@ -11,6 +11,8 @@ form a neighbourhood, which is cut into blocks of bounded size. Tasks then link
 A task compares only what is not yet connected and returns a forest, so pairs are never listed.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,9 +23,11 @@ from voltlake.llm.components import connected_components
 from voltlake.llm.frames import Workspace, as_lookup, packed, unpacked, with_fields, workspace
 from voltlake.llm.minhash import Resemblance
 from voltlake.llm.tasks import per_text
+from voltlake.session import shuffle_tasks
 from voltlake.sources.scratch import materialize
 
 BLOCK_SHINGLES = 500_000
+_FEWEST_IN_BLOCK = 32
 _CROWDED_BUCKET = 32
 # What a document's bands and sketch weigh in a block, counted in shingles.
 _SIGNATURE_WEIGHT = 200
@@ -102,7 +106,9 @@ class _Linker:
         self._members = members
         self._resemblance = resemblance
         self._block_shingles = block_shingles
-        self._suspects = work.table(self._cut_into_blocks(self._neighbourhoods(), "neighbourhood"))
+        self._tasks = shuffle_tasks(documents.sparkSession)
+        placed = self._cut_into_blocks(self._neighbourhoods(), "neighbourhood", self._tasks)
+        self._suspects = work.table(placed)
         self._suspect_lookup = as_lookup(self._suspects)
         texts = documents.join(self._suspect_lookup, "doc_id", "semi").distinct()
         described = with_fields(texts, _evidence(resemblance)).drop("text")
@@ -126,15 +132,18 @@ class _Linker:
             F.max("name").alias("neighbourhood"), F.max("weight").alias("weight")
         )
 
-    def _oversized(self, suspects: DataFrame, group: str) -> DataFrame:
-        blocks = F.ceil(F.sum("weight") / self._block_shingles).alias("blocks")
+    def _oversized(self, suspects: DataFrame, group: str, shares: int) -> DataFrame:
+        """The groups that need several blocks, to fit a task or one of so many fair shares."""
+        weight, total = F.sum("weight"), suspects.agg(F.sum("weight")).first()[0] or 1
+        to_be_fair = F.least(weight * shares / total, F.count("*") / _FEWEST_IN_BLOCK)
+        blocks = F.ceil(F.greatest(weight / self._block_shingles, to_be_fair)).alias("blocks")
         return self._work.lookup(suspects.groupBy(group).agg(blocks).where(F.col("blocks") > 1))
 
-    def _cut_into_blocks(self, suspects: DataFrame, group: str) -> DataFrame:
+    def _cut_into_blocks(self, suspects: DataFrame, group: str, shares: int) -> DataFrame:
+        stored = self._work.table(suspects)
         block = F.xxhash64(group, F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-        return suspects.join(self._oversized(suspects, group), group, "left").select(
-            *suspects.columns, block
-        )
+        sized = stored.join(self._oversized(stored, group, shares), group, "left")
+        return sized.select(*suspects.columns, block)
 
     def _links(self, seats: DataFrame) -> DataFrame:
         """Compare the documents that ``seats`` brings together in each tile."""
@@ -151,7 +160,7 @@ class _Linker:
     def _unsettled_members(self, settled: DataFrame) -> DataFrame:
         """The members of buckets that span several blocks and still several components."""
         placed = (
-            self._members.select("bucket", "doc_id")
+            self._members.select("bucket", "size", "doc_id")
             .join(self._suspect_lookup, "doc_id")
             .join(as_lookup(settled).toDF("doc_id", "component"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
@@ -160,31 +169,51 @@ class _Linker:
         buckets = placed.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
         return placed.join(self._work.lookup(buckets), "bucket", "semi")
 
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """The pairs of blocks that share a bucket, unless all they have in it is one component.
+
+        Parties are matched before their blocks, so those of one large component are never paired.
+        """
+        cells = self._work.table(
+            members.groupBy("bucket", "size", "party", "block").agg(
+                F.min("component").alias("lowest"), F.max("component").alias("highest")
+            )
+        )
+        mates = cells.withColumnsRenamed({"party": "other_party", "block": "other_block"})
+        bounds = F.min("lowest").alias("floor"), F.max("highest").alias("ceiling")
+        has_strangers = F.least("lowest", "floor") < F.greatest("highest", "ceiling")
+        pairs, keys = cells, ["bucket"]
+        for level in ("other_party", "other_block"):
+            present = self._work.lookup(mates.groupBy(*keys, level).agg(*bounds))
+            pairs = pairs.join(present, keys).where(has_strangers).drop("floor", "ceiling")
+            keys.append(level)
+        return pairs
+
     def _seats_between_blocks(self, unsettled: DataFrame) -> DataFrame:
         """Seat each document with every block that holds a bucket mate of another component.
 
         The blocks are cut anew by party. A component too large for one block is a party, whose
         blocks need not meet each other. The rest of a neighbourhood is one mixed party.
         """
-        suspects = unsettled.drop("bucket").distinct()
+        # Blocks meet in pairs, so a few dozen of them keep hundreds of tasks busy.
+        shares = 2 * math.isqrt(self._tasks)
+        suspects = self._work.table(unsettled.drop("bucket", "size").distinct())
+        large = self._oversized(suspects, "component", shares)
         is_mixed = F.isnull("blocks")
         party = F.when(is_mixed, F.xxhash64("neighbourhood")).otherwise(F.col("component"))
-        parties = suspects.join(self._oversized(suspects, "component"), "component", "left").select(
-            "doc_id", "weight", party.alias("party")
-        )
-        blocks = self._work.lookup(self._cut_into_blocks(parties, "party").drop("weight"))
-        members = unsettled.select("bucket", "doc_id", "component").join(blocks, "doc_id")
-
-        bounds = F.min("component").alias("lowest"), F.max("component").alias("highest")
-        has_strangers = (F.col("lowest") < F.col("component")) | (
-            F.col("highest") > F.col("component")
+        parties = suspects.join(large, "component", "left").select(
+            "doc_id", "component", "weight", party.alias("party")
         )
-        mates = members.withColumnsRenamed({"party": "other_party", "block": "other_block"})
-        meetings, keys = members, ["bucket"]
-        for level in ("other_party", "other_block"):
-            present = self._work.lookup(mates.groupBy(*keys, level).agg(*bounds))
-            meetings = meetings.join(present, keys).where(has_strangers).drop("lowest", "highest")
-            keys.append(level)
+        blocks = self._work.table(self._cut_into_blocks(parties, "party", shares))
+        members = unsettled.select("bucket", "size", "doc_id").join(as_lookup(blocks), "doc_id")
+
+        # A crowded bucket calls on whole blocks, and any other on its own members only.
+        calling = F.when(F.col("size") < _CROWDED_BUCKET, F.col("bucket"))
+        roster = F.xxhash64("block", calling).alias("roster")
+        calls = self._meetings(members).select(roster, "other_block").distinct()
+        everyone = blocks.select(F.xxhash64("block"), "doc_id", "component", "block")
+        rosters = members.where(calling.isNotNull()).select(roster, "doc_id", "component", "block")
+        meetings = rosters.union(everyone).join(self._work.lookup(calls), "roster")
 
         own, other = F.col("block"), F.col("other_block")
         return meetings.select(
