@@ -110,5 +110,5 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataF
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Store sharded rows in a new folder, with a subfolder per shard and files in slot order."""
+    """Store sharded rows in a new folder, with a subfolder per shard and each file sorted."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
