@@ -108,7 +108,7 @@ class _Linker:
         self._block_shingles = block_shingles
         self._tasks = shuffle_tasks(documents.sparkSession)
         placed = self._cut_into_blocks(self._neighbourhoods(), "neighbourhood", self._tasks)
-        self._suspects = work.table(placed)
+        self._suspects = work.table(placed.drop("group_size"))
         self._suspect_lookup = as_lookup(self._suspects)
         texts = documents.join(self._suspect_lookup, "doc_id", "semi").distinct()
         described = with_fields(texts, _evidence(resemblance)).drop("text")
@@ -137,13 +137,14 @@ class _Linker:
         weight, total = F.sum("weight"), suspects.agg(F.sum("weight")).first()[0] or 1
         to_be_fair = F.least(weight * shares / total, F.count("*") / _FEWEST_IN_BLOCK)
         blocks = F.ceil(F.greatest(weight / self._block_shingles, to_be_fair)).alias("blocks")
-        return self._work.lookup(suspects.groupBy(group).agg(blocks).where(F.col("blocks") > 1))
+        groups = suspects.groupBy(group).agg(blocks, F.count("*").alias("group_size"))
+        return self._work.lookup(groups.where(F.col("blocks") > 1))
 
     def _cut_into_blocks(self, suspects: DataFrame, group: str, shares: int) -> DataFrame:
         stored = self._work.table(suspects)
         block = F.xxhash64(group, F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
         sized = stored.join(self._oversized(stored, group, shares), group, "left")
-        return sized.select(*suspects.columns, block)
+        return sized.select(*suspects.columns, block, "group_size")
 
     def _links(self, seats: DataFrame) -> DataFrame:
         """Compare the documents that ``seats`` brings together in each tile."""
@@ -175,7 +176,7 @@ class _Linker:
         Parties are matched before their blocks, so those of one large component are never paired.
         """
         cells = self._work.table(
-            members.groupBy("bucket", "size", "party", "block").agg(
+            members.groupBy("bucket", "party", "block", "roster").agg(
                 F.min("component").alias("lowest"), F.max("component").alias("highest")
             )
         )
@@ -195,9 +196,10 @@ class _Linker:
         The blocks are cut anew by party. A component too large for one block is a party, whose
         blocks need not meet each other. The rest of a neighbourhood is one mixed party.
         """
-        # Blocks meet in pairs, so a few dozen of them keep hundreds of tasks busy.
-        shares = 2 * math.isqrt(self._tasks)
-        suspects = self._work.table(unsettled.drop("bucket", "size").distinct())
+        # This many blocks make one pair for every task.
+        shares = math.isqrt(2 * self._tasks)
+        known = unsettled.select("doc_id", "weight", "neighbourhood", "component")
+        suspects = self._work.table(known.distinct())
         large = self._oversized(suspects, "component", shares)
         is_mixed = F.isnull("blocks")
         party = F.when(is_mixed, F.xxhash64("neighbourhood")).otherwise(F.col("component"))
@@ -205,14 +207,17 @@ class _Linker:
             "doc_id", "component", "weight", party.alias("party")
         )
         blocks = self._work.table(self._cut_into_blocks(parties, "party", shares))
-        members = unsettled.select("bucket", "size", "doc_id").join(as_lookup(blocks), "doc_id")
 
-        # A crowded bucket calls on whole blocks, and any other on its own members only.
-        calling = F.when(F.col("size") < _CROWDED_BUCKET, F.col("bucket"))
-        roster = F.xxhash64("block", calling).alias("roster")
-        calls = self._meetings(members).select(roster, "other_block").distinct()
+        # A bucket that is large beside the party calls on whole blocks, any other on its members.
+        is_minor = F.col("size") < F.greatest(F.col("group_size") / 64, F.lit(_CROWDED_BUCKET))
+        members = (
+            unsettled.select("bucket", "size", "doc_id")
+            .join(as_lookup(blocks), "doc_id")
+            .withColumn("roster", F.xxhash64("block", F.when(is_minor, F.col("bucket"))))
+        )
+        calls = self._meetings(members).select("roster", "other_block").distinct()
         everyone = blocks.select(F.xxhash64("block"), "doc_id", "component", "block")
-        rosters = members.where(calling.isNotNull()).select(roster, "doc_id", "component", "block")
+        rosters = members.where(is_minor).select("roster", "doc_id", "component", "block")
         meetings = rosters.union(everyone).join(self._work.lookup(calls), "roster")
 
         own, other = F.col("block"), F.col("other_block")
