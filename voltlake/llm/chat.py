@@ -18,13 +18,23 @@ _TIE_BREAKS = 2**24
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The text around each message. ``{name}`` stands for the speaker. The default is ChatML."""
+    """The text around each message. ``{name}`` stands for the speaker. The default is ChatML.
+
+    ``reserved`` lists the marks that a tokenizer reads as the bounds of a message. Where a speaker
+    writes one, it gets a space after its first character, so that nobody can forge a turn.
+    """
 
     system: str = "<|im_start|>system\n"
     assistant: str = "<|im_start|>assistant\n"
     user: str = "<|im_start|>user name={name}\n"
     end: str = "<|im_end|>"
     separator: str = "\n"
+    reserved: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    def defused(self, text: Column) -> Column:
+        for mark in self.reserved:
+            text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}"))
+        return text
 
     def header(self, speaker: Column, assistant: Column) -> Column:
         name = F.regexp_replace(speaker, r"[\s<>|]", "_")
@@ -137,7 +147,7 @@ def rotate_perspectives(
         "conv_id",
         "turn",
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        text_or_empty("text").alias("text"),
+        template.defused(text_or_empty("text")).alias("text"),
     ).withColumn("tie_break", F.pmod(F.xxhash64("speaker", "text"), _TIE_BREAKS))
     return _perspectives(messages, part_messages).select(
         "conv_id",
