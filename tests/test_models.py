@@ -121,6 +121,22 @@ def test_equal_vehicles_share_a_cluster_and_no_cluster_is_wasted(spark, kinds):
     assert len(set(found)) == len({cluster for cluster, *_ in found}) == kinds
 
 
+def test_a_search_cut_short_gives_nearly_settled_clusters_or_raises(spark):
+    moving_rows = [0] * 21 + [4] * 19
+    silver = frame(
+        spark,
+        [
+            event(12 * HOUR + at, f"v{number:02}", speed=9.0 * (at < moving))
+            for number, moving in enumerate(moving_rows)
+            for at in range(4)
+        ],
+    )
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_vehicles(silver, clusters=2, max_iterations=1)
+    found = cluster_vehicles(silver, clusters=2, settled_share=1.1, max_iterations=2)
+    assert picked(found, "cluster_id") == [(0,)] * 21 + [(1,)] * 19
+
+
 def area_under_curve(scores, outcomes):
     differences = scores[outcomes][:, None] - scores[~outcomes]
     return np.mean((np.sign(differences) + 1) / 2)

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 FEATURES = ("moving_share", "fast_share", "night_share")
 FAST_MPH = 50
 NIGHT_FROM, NIGHT_UNTIL = 20, 6
+USABLE_SHARE = 0.95
 
 Centre = Sequence[float]
 
@@ -86,7 +87,8 @@ def cluster_vehicles(
     random start, which is all that MLlib offers, this gives the same profiles under the same
     numbers however the rows are partitioned. Each iteration is one aggregate over one row per
     vehicle, and the search ends when ``settled_share`` of the vehicles are nearest to their own
-    cluster's mean.
+    cluster's mean. If ``max_iterations`` come first, ``USABLE_SHARE`` will do; with fewer, the
+    profiles would mislead, and a ``RuntimeError`` is raised.
     """
     vehicles = materialize(usage_features(silver))
     count = vehicles.count()
@@ -94,16 +96,16 @@ def cluster_vehicles(
         return vehicles.withColumn("cluster_id", F.lit(0))
     centres = _equal_groups(vehicles, count, clusters)
     assignment = F.lit(-1)
-    for _ in range(max_iterations):
+    for iteration in range(1, max_iterations + 1):
         nearest = _nearest(centres)
         stays = F.count_if(F.col("cluster") == assignment).alias("stays")
         members = vehicles.withColumn("cluster", nearest).groupBy("cluster")
         found = sorted(members.agg(_centre(), stays).collect())
-        if sum(cluster["stays"] for cluster in found) >= settled_share * count:
+        needed = settled_share if iteration < max_iterations else min(settled_share, USABLE_SHARE)
+        if sum(cluster["stays"] for cluster in found) >= needed * count:
             log.info("usage profiles over %s: %s", FEATURES, centres)
             return vehicles.withColumn("cluster_id", assignment)
         centres = _topped_up(vehicles, [cluster["centre"] for cluster in found], clusters)
         # An assignment that left a cluster empty needlessly must not be taken as settled.
         assignment = nearest if len(centres) == len(found) else F.lit(-1)
-    log.warning("usage profiles had not settled after %d iterations", max_iterations)
-    return vehicles.withColumn("cluster_id", _nearest(centres))
+    raise RuntimeError(f"usage profiles had not settled after {max_iterations} iterations")
