@@ -17,9 +17,20 @@ from pyspark.sql.types import DataType
 from voltlake.llm.text import text_or_empty
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 50_000
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python two slices at a time, unless the session sets a limit of its own.
+
+    Spark's default is 64 MB. The JVM and the worker each hold several copies of a batch outside the
+    heap, and their allocators keep that memory after the task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
+
+
 def clean_text(name: str) -> Column:
     """The named column as tasks receive it: never null, and valid UTF-8."""
     return F.make_valid_utf8(text_or_empty(name))
@@ -48,6 +59,7 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column computed by a function that maps a slice of texts to one value for each."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -65,6 +77,7 @@ def per_task(
     compute: Callable[[Iterator[pa.Array]], Iterator[tuple]],
 ) -> DataFrame:
     """A table made by a generator that turns one task's slices of texts into any number of rows."""
+    limit_batches(documents.sparkSession)
     row_type = pa.struct(to_arrow_schema(DataType.fromDDL(schema)))
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from voltlake.llm.frames import sample_rows
 from voltlake.llm.length_table import MAX_KEY_BYTES, LengthTable, string_buffers
-from voltlake.llm.tasks import clean_text, per_text, share_with_workers, text_slices
+from voltlake.llm.tasks import clean_text, limit_batches, per_text, share_with_workers, text_slices
 
 _SAMPLE_TASKS = 8
 _MAX_CACHED_CHARS = 64
@@ -129,6 +129,7 @@ def _frequent_pre_tokens(sample: DataFrame, limit: int) -> pa.Array:
                     counts = _most_frequent(counts, 2 * limit)
         yield from _most_frequent(counts, limit).to_batches()
 
+    limit_batches(sample.sparkSession)
     texts = sample.select(clean_text("text").alias("text")).repartition(_SAMPLE_TASKS)
     reports = texts.mapInArrow(report, "piece string, times long").where("times > 1")
     return _most_frequent(reports.toArrow(), limit)["piece"].combine_chunks()
