@@ -7,13 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ascii_lower, edited, prose, stored, table, words_of
+from tests.llm.support import ascii_lower, edited, final_plan, prose, stored, table, words_of
 from tests.support import picked, rows
 from voltlake.llm import queries
 from voltlake.llm.components import connected_components
 from voltlake.llm.frames import workspace
 from voltlake.llm.minhash import Resemblance
-from voltlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from voltlake.llm.near_duplicates import (
+    _without_repeats,
+    drop_near_duplicates,
+    find_near_duplicates,
+)
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -81,6 +85,15 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert picked(kept, "doc_id", "kept") == [(it, "mine") for it in (3, 5, 6, None)]
 
 
+def test_only_the_texts_of_repeated_ids_are_shuffled(spark):
+    documents = table(spark, [(1, "a"), (2, "a"), (None, "b"), (None, "b")])
+    flooded = documents.union(table(spark, [(2, "a")] * 500 + [(2, "c")]))
+    with workspace() as work:
+        assert "Exchange" not in final_plan(_without_repeats(work, documents, documents))
+        found = picked(_without_repeats(work, flooded, flooded), "doc_id", "text")
+    assert found == [(1, "a"), (2, "a"), (2, "c"), (None, "b"), (None, "b")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(drop_near_duplicates(table(spark, []))) == []
 

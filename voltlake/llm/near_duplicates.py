@@ -92,7 +92,10 @@ def _link_tile(resemblance: Resemblance, tile: pa.Table) -> pa.Table:
 
 
 class _Linker:
-    """Links the suspects in ``members``, which has a row per suspect and shared bucket."""
+    """Links the suspects in ``members``, which has a row per suspect and shared bucket.
+
+    ``documents`` holds their texts among others, and no row twice.
+    """
 
     def __init__(
         self,
@@ -110,7 +113,7 @@ class _Linker:
         placed = self._cut_into_blocks(self._neighbourhoods(), "neighbourhood", self._tasks)
         self._suspects = work.table(placed.drop("group_size"))
         self._suspect_lookup = as_lookup(self._suspects)
-        texts = documents.join(self._suspect_lookup, "doc_id", "semi").distinct()
+        texts = documents.join(self._suspect_lookup, "doc_id", "semi")
         described = with_fields(texts, _evidence(resemblance)).drop("text")
         self._evidence = work.table(described.where(F.length("shingles") > 0))
 
@@ -238,6 +241,16 @@ def _bucket_members(work: Workspace, sets: DataFrame) -> DataFrame:
     return work.table(entries.join(work.lookup(buckets.where(F.col("size") > 1)), "bucket"))
 
 
+def _without_repeats(work: Workspace, texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each row that has an id once. Only the texts of ids that occur again are shuffled for it."""
+    uses = signed.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
+    reused = work.table(uses.where(F.col("count") > 1).select("doc_id"))
+    if reused.isEmpty():
+        return texts
+    ids = as_lookup(reused)
+    return texts.join(ids, "doc_id", "anti").union(texts.join(ids, "doc_id", "semi").distinct())
+
+
 def find_near_duplicates(
     documents: DataFrame,
     resemblance: Resemblance = Resemblance(),
@@ -264,7 +277,8 @@ def find_near_duplicates(
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         members = _bucket_members(work, sets)
-        roots = _Linker(work, texts, members, resemblance, block_shingles).components()
+        unique = _without_repeats(work, texts, signed)
+        roots = _Linker(work, unique, members, resemblance, block_shingles).components()
 
         in_groups = sets.join(as_lookup(roots).toDF("doc_id", "root"), "doc_id", "left").where(
             (F.col("copies") > 1) | F.isnotnull("root")
