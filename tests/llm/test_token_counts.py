@@ -6,18 +6,21 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from tests.llm.support import data_folder, final_plan, prose, stored, table
 from tests.support import picked, rows
 from voltlake.llm import queries
+from voltlake.llm.encoders import load_encoder
 from voltlake.llm.length_table import LengthTable
-from voltlake.llm.token_counts import TokenCounter, count_tokens, pre_tokens
+from voltlake.llm.token_counts import TokenCounter, count_tokens
 
 FRAGMENTS = [
     *" \t\n\r\v\f\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000",
     *["  ", " ", " ", "the", "It", "'s", "'", "ll", "12", "...", "e\u0301", "\u0301", "é", "à"],
     *["ΟΔΟΣ", "İ", "日本語", "😀", "—", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "unbelievably"],
+    *["\u2581", "<s>", "</s>", ";"],
 ]
 
 
@@ -26,18 +29,22 @@ def tokenizer_file(name):
 
 
 def whole_text_counts(name, texts):
+    if name.endswith(".model"):
+        model = SentencePieceProcessor(model_file=str(tokenizer_file(name)))
+        return [len(model.encode(text or "")) for text in texts]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_both_tiers_agree_with_the_tokenizer_on_awkward_texts(name):
     chance = random.Random(1)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(6000)]
-    pieces = pre_tokens(pa.array(texts[:1500]))[0].unique().to_pylist()
+    encoder = load_encoder(tokenizer_file(name))
+    pieces = encoder.pre_tokens(pa.array(texts[:1500]))[0].unique().to_pylist()
     known = [piece for piece in pieces if len(piece.encode()) <= 15]
-    lengths = LengthTable(pa.array(known), whole_text_counts(name, known))
-    counter = TokenCounter(tokenizer_file(name).read_text("utf-8"), lengths, cache_entries=3000)
+    lengths = LengthTable(pa.array(known), encoder.lengths(known))
+    counter = TokenCounter(encoder, lengths, cache_entries=3000)
     batches = [counter.count(pa.array(texts)[at : at + 500]) for at in range(0, 6000, 500)]
     assert [count for batch in batches for count in batch] == whole_text_counts(name, texts)
 
@@ -67,6 +74,20 @@ def test_every_document_is_counted_without_a_shuffle(spark, sample_dir, tmp_path
     assert "Exchange" not in plan and plan.count("over_slices") == 1
 
 
+def test_a_sentencepiece_model_travels_to_the_workers(spark, sample_dir):
+    name = "piece_bpe_32k.model"
+    documents = [(-3, None), (-2, ""), (-1, " ")]
+    documents += stored(sample_dir, "documents", "doc_id", "text")
+    counted = count_tokens(table(spark, documents), tokenizer_file(name))
+    ids, texts = zip(*documents)
+    assert picked(counted, "doc_id", "n_tokens") == list(zip(ids, whole_text_counts(name, texts)))
+
+
+def test_a_file_of_another_kind_is_refused():
+    with pytest.raises(ValueError, match="must end in"):
+        load_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     file = tokenizer_file("word_bpe_49k.json")
     assert rows(count_tokens(table(spark, []), file)) == []

@@ -5,89 +5,35 @@ from a compact hash table that is broadcast to all workers. The others come from
 worker keeps, and only what that lacks is encoded. Both tiers change the work, never the count.
 """
 
-import os
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
+from voltlake.llm.encoders import Encoder, load_encoder
 from voltlake.llm.frames import sample_rows
-from voltlake.llm.length_table import MAX_KEY_BYTES, LengthTable, string_buffers
+from voltlake.llm.length_table import MAX_KEY_BYTES, LengthTable
 from voltlake.llm.tasks import clean_text, limit_batches, per_text, share_with_workers, text_slices
 
 _SAMPLE_TASKS = 8
 _MAX_CACHED_CHARS = 64
-_ENCODE_BATCH = 4096
-
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
-_PROBE = "It's  one of the 12 cafés.\n\n\t(Yes!)\r\nIn the end:\n x = [1, 2];\n}\n"
-
-
-def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts into words, each with the white space before it. Also gives each text's bounds."""
-    data, offsets = string_buffers(texts)
-    cuts = np.flatnonzero((data[1:] <= 0x20) & (data[:-1] > 0x20)) + 1
-    follows_space = (data[cuts - 1] >= 0x80) & _MAY_BE_WIDE_SPACE[data[cuts - 2]]
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[cuts[_IS_SPACE[data[cuts]] & ~follows_space]] = True
-    is_bound[offsets] = True
-    bounds = np.flatnonzero(is_bound)
-    pieces = pa.LargeStringArray.from_buffers(
-        len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
-    )
-    return pieces, np.searchsorted(bounds, offsets)
-
-
-class _Encoder:
-    """The tokenizer itself, loaded where it is first needed."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def lengths(self, pieces: list[str]) -> list[int]:
-        return [
-            len(encoding)
-            for start in range(0, len(pieces), _ENCODE_BATCH)
-            for encoding in self._tokenizer.encode_batch_fast(
-                pieces[start : start + _ENCODE_BATCH], add_special_tokens=False
-            )
-        ]
-
-    def keeps_words_apart(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = "  ".join([_PROBE, *added, _PROBE])
-        pieces, _ = pre_tokens(pa.array([probe]))
-        return [sum(self.lengths(pieces.to_pylist()))] == self.lengths([probe])
 
 
 class TokenCounter:
     """One worker's two tiers. The cache keeps what was used since it last filled up, or before."""
 
-    def __init__(self, definition: str, table: LengthTable, cache_entries: int):
-        self._encoder = _Encoder(definition)
+    def __init__(self, encoder: Encoder, table: LengthTable, cache_entries: int):
+        self._encoder = encoder
         self._table = table
         self._generation_size = cache_entries // 2
         self._recent: dict[str, int] = {}
         self._older: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pieces, bounds = pre_tokens(texts)
+        pieces, bounds = self._encoder.pre_tokens(texts)
         distinct = pieces.dictionary_encode()
         lengths = self._table.look_up(distinct.dictionary)
         misses = np.flatnonzero(lengths < 0)
@@ -113,7 +59,7 @@ def _most_frequent(counts: pa.Table, limit: int) -> pa.Table:
     return ranked.take(pc.array_sort_indices(ranked["times"], order="descending")[:limit])
 
 
-def _frequent_pre_tokens(sample: DataFrame, limit: int) -> pa.Array:
+def _frequent_pre_tokens(sample: DataFrame, encoder: Encoder, limit: int) -> pa.Array:
     """The commonest short pre-tokens. A fixed number of tasks each report at most ``limit``."""
     schema = pa.schema({"piece": pa.string(), "times": pa.int64()})
 
@@ -121,7 +67,7 @@ def _frequent_pre_tokens(sample: DataFrame, limit: int) -> pa.Array:
         counts = schema.empty_table()
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                pieces, times = pre_tokens(texts)[0].value_counts().flatten()
+                pieces, times = encoder.pre_tokens(texts)[0].value_counts().flatten()
                 fits = pc.less_equal(pc.binary_length(pieces), MAX_KEY_BYTES)
                 found = pa.table([pieces, times], schema=schema).filter(fits)
                 counts = pa.concat_tables([counts, found])
@@ -144,22 +90,22 @@ def count_tokens(
     sample_size: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``n_tokens``: the length of ``text`` under the tokenizer in a ``tokenizers`` JSON file.
+    """Add ``n_tokens``: the length of ``text`` under a ``tokenizers`` or SentencePiece file.
+
+    Nothing is added, cut off or padded. A special token's string counts as it does by default in
+    that library: as the token in ``tokenizers``, as plain text in SentencePiece. The tokenizer must
+    never join a word to the space after it; one seen to do so is refused.
 
-    Nothing is added, cut off or padded, and a special token's string counts as that token. The
-    tokenizer must never join a word to the white space after it; one seen to do so is refused.
     The broadcast table holds up to ``table_entries`` pre-tokens, chosen from about ``sample_size``
     documents, and each worker caches up to ``cache_entries`` more.
 
     Each row is counted by itself and to its end. A null or empty text has 0 tokens.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = _Encoder(definition)
-    if not encoder.keeps_words_apart():
-        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
-    frequent = _frequent_pre_tokens(sample_rows(documents, sample_size, seed), table_entries)
+    encoder = load_encoder(tokenizer_file)
+    sample = sample_rows(documents, sample_size, seed)
+    frequent = _frequent_pre_tokens(sample, encoder, table_entries)
     table = LengthTable(frequent, encoder.lengths(frequent.to_pylist()))
-    counter = TokenCounter(definition, table, cache_entries)
+    counter = TokenCounter(encoder, table, cache_entries)
     shared = share_with_workers(documents.sparkSession, counter)
     n_tokens = per_text("text", "long", lambda texts: shared.value.count(texts))
     return documents.withColumn("n_tokens", n_tokens)
