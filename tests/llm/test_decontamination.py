@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -38,9 +39,10 @@ def garbled(text, edits, chance):
 
 
 @pytest.mark.parametrize("search", [Search(), Search(40, 7, 0.15, 4, 10), Search(30, 30, 0, 12)])
-@pytest.mark.parametrize("hits_at_once", [25, 10**6])
-def test_exactly_the_windows_within_budget_are_found(monkeypatch, search, hits_at_once):
-    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
+@pytest.mark.parametrize("hits, chars", [(25, 10**6), (10**6, 10**6), (10**6, 11)])
+def test_exactly_the_windows_within_budget_are_found(monkeypatch, search, hits, chars):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits)
+    monkeypatch.setattr(qgrams, "_CHARS_AT_ONCE", chars)
     chance = random.Random(1)
     items = [prose(count, count) for count in (2, 5, 7, 12, 20)] + ["ab " * 30]
     texts = [
@@ -71,6 +73,32 @@ def test_a_long_repetitive_item_is_found_in_itself_without_comparing_all_places(
     assert len(text) / 100 < len(matches) < len(text)
 
 
+def test_a_passage_is_found_wherever_a_cut_falls_in_it(monkeypatch):
+    monkeypatch.setattr(qgrams, "_CHARS_AT_ONCE", 150)
+    item = prose(9, 1)
+    stretched = item.replace(" ", " -_-" * 60)
+    texts = [f"{'x' * lead} {stretched} {prose(40, 2)}" for lead in range(0, 300, 7)]
+    found = QGramIndex([item], Search(error_rate=0)).matches(texts)
+    assert {(text, texts[text][start:end]) for text, _, start, end, *_ in found} == {
+        (text, stretched) for text in range(len(texts))
+    }
+
+
+def test_memory_does_not_grow_with_the_length_of_a_text():
+    item, page = prose(30, 1), prose(100_000, 2)
+    index = QGramIndex([item], Search())
+
+    def peak_bytes(text):
+        tracemalloc.start()
+        try:
+            assert max(end for _, _, _, end, *_ in index.matches([text])) == len(text)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(f"{page * 12} {item}") < 1.5 * peak_bytes(f"{page} {item}")
+
+
 def test_a_budget_that_the_lemma_cannot_cover_is_refused():
     with pytest.raises(ValueError, match="lower q"):
         Search(error_rate=0.2)

@@ -19,8 +19,6 @@ from voltlake.operators.ranking import with_running_total
 from voltlake.sources.scratch import materialize
 
 BLOCK_CHARS = 4_000_000
-# A slice is blown up to some 50 bytes per character, and should still fit the processor's cache.
-_SLICE_BYTES = 512 * 1024
 
 
 @dataclass
@@ -49,7 +47,7 @@ def _passages(index: QGramIndex, texts: list[str]) -> list[list[_Passage]]:
 def _blocks(benchmark: DataFrame, search: Search, block_chars: int) -> Iterator[list[Row]]:
     """The distinct items, in one or more lists that exceed ``block_chars`` by one item at most."""
     items = benchmark.select("item_id", clean_text("text").alias("text")).distinct()
-    footprint = F.length("text") + search.window + search.band_width
+    footprint = F.length("text") + search.reach
     total = items.agg(F.sum(footprint)).first()[0] or 0
     if total <= block_chars:
         yield items.collect()
@@ -77,7 +75,7 @@ def _leaks_of(items: list[Row], benchmark: DataFrame, search: Search) -> Column:
 
     id_type = benchmark.select("item_id").dtypes[0][1]
     fields = f"item_id: {id_type}, start: long, end: long, edits: int, coverage: double"
-    return per_text("text", f"array<struct<{fields}>>", leaks, _SLICE_BYTES)
+    return per_text("text", f"array<struct<{fields}>>", leaks)
 
 
 def find_leaks(

@@ -6,6 +6,7 @@ therefore counted in bands of diagonals that overlap by k. A band that reaches t
 window is aligned with it; the others cannot hold a match, so the filter loses nothing.
 """
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from voltlake.llm.tasks import weighted_ranges
 _SPACE = ord(" ")
 _HASH_BASE = np.uint32(0x9E3779B1)
 _MAX_TABLE_BITS = 23
+# Text is blown up to some 50 bytes per character while it is searched.
+_CHARS_AT_ONCE = 512 * 1024
 _HITS_AT_ONCE = 1_000_000
 _ALIGNMENTS_AT_ONCE = 4096
 
@@ -54,6 +57,11 @@ class Search:
     def band_width(self) -> int:
         return self.band_step + self.edits(self.window)
 
+    @property
+    def reach(self) -> int:
+        """More characters than the alignment of one window can touch."""
+        return self.window + self.band_width
+
     def window_starts(self, length: int) -> list[int]:
         if length < self.min_length:
             return []
@@ -112,12 +120,22 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def _overlapping_pieces(text: str, overlap: int) -> Iterator[tuple[int, int]]:
+    """Cut a text so that each piece shares ``overlap`` letters or digits with the next."""
+    shared = re.compile(rf"[\W_]*+((?:[^\W_][\W_]*+){{0,{overlap}}})")
+    start = stop = 0
+    while stop < len(text):
+        following, stop = shared.match(text, start + _CHARS_AT_ONCE).span(1)
+        yield start, stop
+        start = following
+
+
 class QGramIndex:
     """The windows of some items, and where each q-gram occurs in them."""
 
     def __init__(self, items: Sequence[str], search: Search):
         self._search = search
-        self._fold = Folding(search.window + search.band_width)
+        self._fold = Folding(search.reach)
         folded = self._fold(items)
         self._codes = folded.codes
         self._position_bits = len(self._codes).bit_length()
@@ -148,13 +166,26 @@ class QGramIndex:
 
     def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, ...]]:
         """(text, item, start, end, window, edits) for every window found, perhaps repeatedly."""
-        folded = self._fold(texts)
+        pieces = [
+            (number, *bounds)
+            for number, text in enumerate(texts)
+            for bounds in _overlapping_pieces(text, self._search.reach)
+        ]
+        owners, starts, stops = np.array(pieces, np.int64).reshape(-1, 3).T
+        for first, last in weighted_ranges(stops - starts, _CHARS_AT_ONCE):
+            some = [texts[number][start:stop] for number, start, stop in pieces[first:last]]
+            for piece, start, end, windows, edits in self._search_pieces(some):
+                text, offset = owners[first + piece], starts[first + piece]
+                found = text, self._items[windows], offset + start, offset + end, windows, edits
+                yield from zip(*(column.tolist() for column in found))
+
+    def _search_pieces(self, pieces: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of (piece, start, end, window, edits)."""
+        folded = self._fold(pieces)
         for hits in self._hits_by_band(folded.codes):
             for bands, windows in self._regions(hits):
                 windows, starts, ends, edits = self._align(folded.codes, bands, windows)
-                text, start, end = folded.locate(starts, ends)
-                found = text, self._items[windows], start, end, windows, edits
-                yield from zip(*(column.tolist() for column in found))
+                yield *folded.locate(starts, ends), windows, edits
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The table slot of each q-gram. A collision adds a hit, which the alignment corrects."""
@@ -171,7 +202,7 @@ class QGramIndex:
         firsts = self._first_posting.take(slots[places])
         counts = self._first_posting.take(slots[places] + 1) - firsts
         for start, stop in weighted_ranges(counts, _HITS_AT_ONCE):
-            reach = places[stop - 1] + search.window + search.band_width
+            reach = places[stop - 1] + search.reach
             run = slice(start, np.searchsorted(places, reach))
             positions = self._postings.take(_spread(firsts[run], counts[run]))
             diagonals = np.repeat(places[run], counts[run]) - positions

@@ -46,25 +46,20 @@ def weighted_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]
         start = stop
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Whole texts in runs of at most ``limit`` bytes; a longer text comes alone."""
-    for start, stop in weighted_ranges(pc.binary_length(texts).to_numpy(), limit):
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Whole texts in runs of at most ``SLICE_BYTES``; a longer text comes alone."""
+    for start, stop in weighted_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         yield texts[start:stop]
 
 
-def per_text(
-    name: str,
-    result_type: str,
-    compute: Callable[[pa.Array], Sequence],
-    slice_bytes: int = SLICE_BYTES,
-) -> Column:
+def per_text(name: str, result_type: str, compute: Callable[[pa.Array], Sequence]) -> Column:
     """A column computed by a function that maps a slice of texts to one value for each."""
     limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(part), arrow_type) for part in text_slices(texts, slice_bytes)]
+        parts = [pa.array(compute(part), arrow_type) for part in text_slices(texts)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_slices, spark_type)(clean_text(name))
