@@ -10,6 +10,7 @@ new folder for the shards.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from voltlake.llm.sharding import shuffle_into_shards, write_shards
 from voltlake.llm.tables import read_table
 from voltlake.llm.text import word_count
 from voltlake.session import build_session
-from voltlake.sources.scratch import materialize
+from voltlake.sources.scratch import materialize, materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +63,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as Parquet."""
+    """Apply all stages to the folder's ``documents``, storing each result as Parquet.
+
+    A stage's table is given up as soon as the next one is complete. Only the last one stays.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as previous:
+        for stage in earlier:
+            with ExitStack() as current:
+                docs = current.enter_context(materialized(stage(spark, docs, sf_dir)))
+                previous.close()
+                previous.push(current.pop_all())
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main() -> None:

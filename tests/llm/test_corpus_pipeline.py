@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import data_folder, edited, prose, table
 from tests.support import picked, rows
+from voltlake.sources.storage import Location
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, slot string"
 ITEM = prose(30, 0)
@@ -53,5 +54,20 @@ def test_each_stage_copes_with_odd_rows(spark, folder, name, expected):
     assert name == "sharding" or result.dtypes == documents.dtypes
 
 
+def test_a_stages_table_lasts_until_the_next_is_written(spark, folder, monkeypatch):
+    inputs, seen = [], []
+
+    def note_what_exists(spark, docs, sf_dir):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        seen.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note", note_what_exists)] * 4)
+    result = corpus_pipeline.run(spark, data_folder(folder, "documents", CLEAN, SCHEMA))
+    assert seen[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+    assert result.count() == len(CLEAN)
+
+
 def test_an_empty_corpus_stays_empty(spark, folder):
     assert rows(corpus_pipeline.run(spark, data_folder(folder, "documents", [], SCHEMA))) == []
