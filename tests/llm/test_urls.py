@@ -2,9 +2,11 @@
 
 import itertools
 import random
+from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import data_folder, final_plan, runs_python, stored, table
 from tests.support import assert_same_rows, picked, rows
@@ -32,7 +34,8 @@ CASES = {
 def test_hosts_paths_and_precedence(spark, tmp_path):
     result = queries.url_verdicts(spark, data_folder(tmp_path, "pages", enumerate(CASES), PAGES))
     assert picked(result, *result.columns) == [(at, *it) for at, it in enumerate(CASES.values())]
-    assert not runs_python(final_plan(result))
+    plan = final_plan(result)
+    assert plan.count("url:string>") == 1 and not runs_python(plan)
 
 
 def test_verdicts_match_their_sql(spark, sample_dir, tmp_path):
@@ -75,6 +78,16 @@ def test_colliding_prefixes_are_settled_by_the_digest(spark, request, is_long_li
     ]
 
 
+@pytest.mark.parametrize("planning", ["as_if_large", "nothing_is_small"])
+def test_a_flood_of_one_row_is_spread_over_tasks(spark, request, planning):
+    request.getfixturevalue(planning)
+    pages = spark.range(3200, numPartitions=32).selectExpr("1 AS page_id", "'x://a.org/' AS url")
+    result = judge_urls(pages, table(spark, [("org", "/", "block")], RULE_SCHEMA))
+    tasks = Counter(result.select("verdict", F.spark_partition_id()).collect())
+    assert {verdict for verdict, _ in tasks} == {"block"}
+    assert tasks.total() == 3200 and max(tasks.values()) < 1600
+
+
 def test_unusable_rules_clashing_columns_and_empty_tables(spark):
     pages = table(spark, [(1, "x://a.com/b"), (2, "x://org")], PAGES)
     pages = pages.selectExpr("*", "'mine' AS host", "5 AS prefix")

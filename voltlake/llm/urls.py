@@ -53,7 +53,10 @@ def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 
 
 def _expressions(urls: DataFrame, index: DataFrame, prefix_bytes: int) -> DataFrame:
-    """Expand URLs to the label counts and path lengths that occur in rules: no other can match."""
+    """Expand URLs to the label counts and path lengths that occur in rules: no other can match.
+
+    Each URL also gets one null expression, which matches nothing and stands for the row itself.
+    """
     shapes = index.agg(F.collect_set("host_labels"), F.collect_set("path_length")).first()
     label_counts, path_lengths = (F.lit(sorted(it)).cast("array<int>") for it in shapes)
 
@@ -62,21 +65,29 @@ def _expressions(urls: DataFrame, index: DataFrame, prefix_bytes: int) -> DataFr
 
     endings = F.array_distinct(F.transform(label_counts, ending))
     beginnings = F.array_distinct(F.transform(path_lengths, lambda length: F.left("path", length)))
-    expanded = (
-        urls.withColumn("ending", F.explode(endings))
-        .withColumn("beginning", F.explode(beginnings))
-        .withColumn("expression", F.concat("ending", "beginning"))
+    spellings = F.transform(
+        endings, lambda host: F.transform(beginnings, lambda path: F.concat(host, path))
     )
+    expressions = F.array_prepend(F.flatten(spellings), F.lit(None).cast("string"))
+    expanded = urls.withColumn("expression", F.explode(expressions))
     hashed = _hashed(expanded, "expression", "digest", prefix_bytes)
     return hashed.select(*urls.columns, "prefix", "digest")
 
 
-def _join_on_prefix(expressions: DataFrame, entries: DataFrame) -> DataFrame:
-    """Broadcast a short list. Cut a long one down to the prefixes in use, and salt the hot ones."""
+def _join_on_prefix(urls: DataFrame, index: DataFrame, prefix_bytes: int) -> DataFrame:
+    """Each row once without a ``digest``, and its expressions with the rules of their prefix.
+
+    A short list is broadcast. A long one is cut down to the prefixes in use, and the hot ones are
+    salted; that reads the URLs three times, so they are stored first.
+    """
+    entries = index.select("prefix", "rule_digest", "ruling")
     if frames.is_small(entries):
-        return expressions.join(F.broadcast(entries), "prefix")
+        return _expressions(urls, index, prefix_bytes).join(F.broadcast(entries), "prefix", "left")
+    stored = materialize(urls)
+    expressions = _expressions(stored, index, prefix_bytes).where(F.isnotnull("prefix"))
     in_use = materialize(entries.join(expressions.groupBy("prefix").count(), "prefix"))
-    return join_lookup(expressions, in_use, ["prefix"], "count", frames.MAX_LOOKUP_BYTES)
+    hits = join_lookup(expressions, in_use, ["prefix"], "count", frames.MAX_LOOKUP_BYTES)
+    return hits.unionByName(stored, allowMissingColumns=True)
 
 
 def judge_urls(
@@ -106,17 +117,16 @@ def judge_urls(
         F.struct(*keep).alias("row"),
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        F.spark_partition_id().alias("task"),
     )
-    hits = _join_on_prefix(
-        _expressions(urls, index, prefix_bytes), index.select("prefix", "rule_digest", "ruling")
-    )
-    confirmed = hits.where(F.col("digest") == F.col("rule_digest")).select(*urls.columns, "ruling")
-    # Hits find their way back to the rows by aggregation, which no popular URL can skew.
+    is_row, is_confirmed = F.isnull("digest"), F.col("digest") == F.col("rule_digest")
+    # Hits find their way back to the rows by aggregation. Equal rows are counted per task that read
+    # them, so neither a popular URL nor a flood of one row ends up in a single group.
     judged = (
-        urls.withColumn("times", F.lit(1))
-        .unionByName(confirmed, allowMissingColumns=True)
+        _join_on_prefix(urls, index, prefix_bytes)
+        .where(is_row | is_confirmed)
         .groupBy(*urls.columns)
-        .agg(F.sum("times").alias("times"), F.max("ruling").alias("ruling"))
+        .agg(F.count_if(is_row).alias("times"), F.max("ruling").alias("ruling"))
     )
     return frames.unpacked(
         frames.repeated(judged, F.col("times")),
