@@ -87,11 +87,9 @@ def gold_restatements(silver: DataFrame, refresh_seconds: int = REFRESH_SECONDS)
 def out_of_order(silver: DataFrame, far_seconds: int = 10 * MINUTE) -> DataFrame:
     """Per vehicle, how often and how far rows arrive behind a newer reading received earlier."""
     timed = silver.where(present("vehicle_id", "event_ts", "ingest_ts"))
-    deliveries = (
-        group_by_instant(timed, "ingest_ts", "event_ts")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("arrival", F.unix_micros("ingest_ts"))
-    )
+    deliveries = group_by_instant(
+        timed.withColumn("copies", F.lit(1)), "ingest_ts", "event_ts", merges={"copies": F.sum}
+    ).withColumn("arrival", F.unix_micros("ingest_ts"))
     by_arrival = Sequencing(["vehicle_id"], "arrival")
     marked = with_earlier_maximum(deliveries, by_arrival, "event_ts", "mark")
     behind, copies = seconds_between("event_ts", "mark"), F.col("copies")

@@ -5,7 +5,9 @@ may disagree, so the rows of one vehicle and instant are merged: highest speed,
 highest odometer. Rows without a vehicle or a time belong to no reading.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import present
@@ -18,7 +20,7 @@ from voltlake.functions.times import (
     slot_of,
     within,
 )
-from voltlake.operators.sequences import BLOCK, Sequencing, with_neighbours
+from voltlake.operators.sequences import BLOCK, Sequencing, ordering_tasks, with_neighbours
 from voltlake.session import shuffle_tasks
 
 POLL_SECONDS = 10
@@ -45,30 +47,47 @@ def per_vehicle(order: str = "event_ts", block_seconds: int = BLOCK_SECONDS) ->
     return Sequencing(["vehicle_id"], order, floor_time(order, block_seconds))
 
 
-def group_by_instant(rows: DataFrame, time_column: str, *keys: str) -> GroupedData:
-    """Group rows by vehicle, instant and ``keys``, adding the block in which each is to be ordered.
+def _count_blocks(rows: DataFrame, place: Column) -> tuple[int, list[int]]:
+    """The number of rows, and the ``place`` of the crowded blocks, at most one per shuffle task."""
+    is_total = F.isnull("place")
+    sizes = rows.select(place.alias("place")).rollup("place").count()
+    telling = sizes.where(is_total | (F.col("count") > CROWDED_BLOCK_ROWS))
+    found = dict(telling.orderBy(F.desc("count")).take(1 + shuffle_tasks(rows.sparkSession)))
+    row_count = found.pop(None, 0)
+    return row_count, list(found)
+
+
+def group_by_instant(
+    rows: DataFrame, time_column: str, *keys: str, merges: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """One row per vehicle, instant and ``keys``, with the block in which it is to be ordered.
+
+    ``merges`` gives each value's aggregate, which must also work on its own partial results.
 
-    A first pass finds the crowded blocks, at most one per shuffle task. They are cut short, and
-    copies are merged before the shuffle. No block that stays whole exceeds a task's fair share, and
-    a short one has room for three million instants only. If no block is crowded, no group of copies
-    is large either, and one shuffle by block serves both the grouping and the ordering.
+    One shuffle by block serves both the grouping and the ordering. A first pass counts the rows, so
+    that more of them make more tasks and not larger ones, and finds the crowded blocks. Those are
+    cut short, which leaves room for three million instants only, and their copies are merged
+    beforehand. In the other blocks no group of copies is large.
     """
     usual = per_vehicle(time_column)
     place = F.xxhash64("vehicle_id", usual.block)
-    sizes = rows.groupBy(place).count().where(F.col("count") > CROWDED_BLOCK_ROWS)
-    if crowded := sizes.orderBy(F.desc("count")).take(shuffle_tasks(rows.sparkSession)):
-        is_crowded = place.isin([found for found, _ in crowded])
+    instant = ["vehicle_id", BLOCK, time_column, *keys]
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    row_count, crowded = _count_blocks(rows, place)
+    blocked = usual.with_block(rows).select(*instant, *merges)
+    if crowded:
+        is_crowded = place.isin(crowded)
         short = floor_time(time_column, SHORT_BLOCK_SECONDS)
-        blocked = rows.withColumn(BLOCK, F.when(is_crowded, short).otherwise(usual.block))
-    else:
-        blocked = usual.in_blocks(rows)
-    return blocked.groupBy("vehicle_id", BLOCK, time_column, *keys)
+        thinned = blocked.where(is_crowded).withColumn(BLOCK, short).groupBy(*instant).agg(*merged)
+        blocked = blocked.where(~is_crowded).unionByName(thinned)
+    tasks = ordering_tasks(rows.sparkSession, row_count)
+    return blocked.repartition(tasks, "vehicle_id", BLOCK).groupBy(*instant).agg(*merged)
 
 
 def readings(silver: DataFrame, *values: str) -> DataFrame:
     """One row per vehicle and instant, with the named ``values`` merged, to be ordered IN_TIME."""
-    merged = (_MERGES[name](name).alias(name) for name in values)
-    return group_by_instant(attributable(silver), "event_ts").agg(*merged)
+    merges = {name: _MERGES[name] for name in values}
+    return group_by_instant(attributable(silver), "event_ts", merges=merges)
 
 
 def edge_readings(silver: DataFrame, slot: Column) -> DataFrame:

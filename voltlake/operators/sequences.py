@@ -6,10 +6,11 @@ lies at a block's *edges*, at most two rows per block, is then brought together
 cuts. Results are exact and do not depend on the size of the blocks.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltlake.functions.columns import holds
@@ -18,6 +19,19 @@ BLOCK = "_block"
 _EDGE = "_edge"
 _LANE = "_lane"
 
+# A row takes up to 1 kB of a task's memory while it is merged, sorted and joined into a run.
+ROWS_PER_TASK = 250_000
+_ROWS_WORTH_A_TASK = 50_000
+
+
+def ordering_tasks(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that order that many rows, about :data:`ROWS_PER_TASK` at most in each.
+
+    Left to itself, Spark sizes tasks by compressed bytes, of which a reading has only a dozen.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
+    return max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 1)
+
 
 @dataclass(frozen=True, eq=False)
 class Sequencing:
@@ -39,8 +53,8 @@ class Sequencing:
         return rows if self.block is None else rows.withColumn(BLOCK, self.block)
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Bring each block's rows together. Spark skips the shuffle if they already are."""
-        return self.with_block(rows).repartition(*self.keys, BLOCK)
+        """Bring each block's rows together. Rows that bring their own blocks keep their tasks."""
+        return rows if self.block is None else self.with_block(rows).repartition(*self.keys, BLOCK)
 
     def window(self, part: str, order: str | None = None) -> WindowSpec:
         return Window.partitionBy(*self.keys, part).orderBy(order or self.order)
