@@ -81,6 +81,7 @@ def test_no_task_orders_much_of_a_million_readings(spark, no_idle_cores, copies)
         "vehicle_trips",
         "out_of_order_events",
         "charging_sessions",
+        "charging_load_profile",
     ],
 )
 def test_the_rows_set_the_number_of_tasks(fleet_dir, in_small_tasks, name):
