@@ -90,3 +90,11 @@ def test_the_rows_set_the_number_of_tasks(fleet_dir, in_small_tasks, name):
     assert found
     assert_same_rows(found, run_sql(fleet_dir, expected_sql(name)))
     assert VEHICLES in tasks
+
+
+def test_scoring_spreads_both_of_its_sorts_by_the_rows(spark, fleet_dir, in_small_tasks):
+    in_one_task = rows(named_queries()["reading_anomaly_scores"](spark, fleet_dir))
+    found, tasks = in_small_tasks("reading_anomaly_scores")
+    assert len(found) == VEHICLES * READINGS_PER_VEHICLE
+    assert_same_rows(found, in_one_task)
+    assert tasks.count(VEHICLES) >= 2

@@ -15,7 +15,7 @@ from voltlake.functions.columns import all_of, holds
 from voltlake.functions.times import hours_between, within
 from voltlake.operators.joins import join_lookup
 from voltlake.operators.readings import IN_TIME, MAX_PAUSE_SECONDS, MAX_PLAUSIBLE_MPH, readings
-from voltlake.operators.sequences import with_neighbours
+from voltlake.operators.sequences import ordering_tasks, with_neighbours
 from voltlake.sources.scratch import materialize
 
 ANOMALY_THRESHOLD = 6.0
@@ -55,7 +55,8 @@ def _step(before: Column, after: Column) -> Column:
 def _with_steps(silver: DataFrame) -> DataFrame:
     current = F.struct("event_ts", *_VALUES)
     merged = readings(silver, *_VALUES)
-    return with_neighbours(merged, IN_TIME).select(
+    tasks = ordering_tasks(silver.sparkSession, silver.count())
+    return with_neighbours(merged, IN_TIME, tasks=tasks).select(
         "vehicle_id",
         "event_ts",
         *_VALUES,

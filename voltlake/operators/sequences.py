@@ -71,12 +71,13 @@ def _in_lanes(rows: DataFrame, keep: Column) -> DataFrame:
 
 
 def with_neighbours(
-    rows: DataFrame, sequencing: Sequencing, keep: Column | None = None
+    rows: DataFrame, sequencing: Sequencing, keep: Column | None = None, tasks: int | None = None
 ) -> DataFrame:
     """Add the structs ``previous`` and ``following``: the rows on either side, or null at the ends.
 
     No two rows of a sequence may have the same order. ``keep``, a condition on a row and its
-    neighbours, filters the result; given here, it drops most rows before the second shuffle.
+    neighbours, filters the result; given here, it drops most rows before the second shuffle. Where
+    most rows stay, give the :func:`ordering_tasks` for them as that shuffle's ``tasks``.
     """
     keep = F.lit(True) if keep is None else keep
     row = F.struct(*sequencing.values(rows))
@@ -88,7 +89,10 @@ def with_neighbours(
         )
         .withColumn(_EDGE, F.isnull("previous") | F.isnull("following"))
     )
-    mended = _in_lanes(paired, keep).select(
+    lanes = _in_lanes(paired, keep)
+    if tasks:
+        lanes = lanes.repartition(tasks, *sequencing.keys, _LANE)
+    mended = lanes.select(
         *sequencing.keys,
         *sequencing.values(rows),
         F.coalesce("previous", F.lag(row).over(in_lane)).alias("previous"),
