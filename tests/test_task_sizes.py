@@ -1,11 +1,12 @@
 """More readings are ordered by more tasks, not by larger ones, and the answers stay the same."""
 
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, event, rows, run_sql, write_tables
+from tests.support import assert_same_rows, event, plan_of, rows, run_sql, write_tables
 from voltlake.operators import sequences
 from voltlake.operators.readings import CROWDED_BLOCK_ROWS, IN_TIME, readings
 from voltlake.plans.catalog import expected_sql, named_queries
@@ -31,6 +32,23 @@ def fleet_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("fleet"), silver=silver)
 
 
+@pytest.fixture(scope="module")
+def quiet_fleet_dir(tmp_path_factory):
+    """The same fleet reporting every five minutes, so that most readings lie at a block's edge."""
+    silver = [
+        event(
+            300 * tick + number,
+            f"van-{number}",
+            battery=80 - abs(tick - 30),
+            speed=0.0 if tick < 30 else 30.0,
+            odometer=100.0 + max(tick - 60, 0) % 20,
+        )
+        for number in range(VEHICLES)
+        for tick in range(READINGS_PER_VEHICLE)
+    ]
+    return write_tables(tmp_path_factory.mktemp("quiet_fleet"), silver=silver)
+
+
 @pytest.fixture
 def no_idle_cores(spark):
     """Spark merges small partitions as it does when every core already has work."""
@@ -98,3 +116,25 @@ def test_scoring_spreads_both_of_its_sorts_by_the_rows(spark, fleet_dir, in_smal
     assert len(found) == VEHICLES * READINGS_PER_VEHICLE
     assert_same_rows(found, in_one_task)
     assert tasks.count(VEHICLES) >= 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "vehicle_trips",
+        "odometer_faults",
+        "out_of_order_events",
+        "charging_sessions",
+        "charging_load_profile",
+    ],
+)
+def test_cuts_are_mended_by_as_many_tasks_as_made_them(spark, quiet_fleet_dir, monkeypatch, name):
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", READINGS_PER_VEHICLE)
+    result = named_queries()[name](spark, quiet_fleet_dir)
+    by_block_or_lane = r"hashpartitioning\(vehicle_id#\d+, _(?:block|lane)#\d+, (\d+)\), (\w+)"
+    shuffles = re.findall(by_block_or_lane, plan_of(result))
+    assert len(shuffles) >= 2
+    assert set(shuffles) == {(str(VEHICLES), "REPARTITION_BY_NUM")}
+    found = rows(result)
+    assert found
+    assert_same_rows(found, run_sql(quiet_fleet_dir, expected_sql(name)))

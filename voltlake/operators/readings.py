@@ -20,7 +20,7 @@ from voltlake.functions.times import (
     slot_of,
     within,
 )
-from voltlake.operators.sequences import BLOCK, Sequencing, ordering_tasks, with_neighbours
+from voltlake.operators.sequences import BLOCK, Sequencing, with_neighbours
 from voltlake.session import shuffle_tasks
 
 POLL_SECONDS = 10
@@ -80,8 +80,7 @@ def group_by_instant(
         short = floor_time(time_column, SHORT_BLOCK_SECONDS)
         thinned = blocked.where(is_crowded).withColumn(BLOCK, short).groupBy(*instant).agg(*merged)
         blocked = blocked.where(~is_crowded).unionByName(thinned)
-    tasks = ordering_tasks(rows.sparkSession, row_count)
-    return blocked.repartition(tasks, "vehicle_id", BLOCK).groupBy(*instant).agg(*merged)
+    return IN_TIME.deal(blocked, row_count).groupBy(*instant).agg(*merged)
 
 
 def readings(silver: DataFrame, *values: str) -> DataFrame:

@@ -18,6 +18,7 @@ from voltlake.functions.columns import holds
 BLOCK = "_block"
 _EDGE = "_edge"
 _LANE = "_lane"
+_TASKS = "tasks"
 
 # A row takes up to 1 kB of a task's memory while it is merged, sorted and joined into a run.
 ROWS_PER_TASK = 250_000
@@ -56,6 +57,19 @@ class Sequencing:
         """Bring each block's rows together. Rows that bring their own blocks keep their tasks."""
         return rows if self.block is None else self.with_block(rows).repartition(*self.keys, BLOCK)
 
+    def deal(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Deal whole blocks out to the :func:`ordering_tasks` for that many rows.
+
+        The number of tasks stays with the rows, as metadata of the column :data:`BLOCK`.
+        """
+        tasks = ordering_tasks(rows.sparkSession, row_count)
+        return self.regroup(self.with_block(rows).withMetadata(BLOCK, {_TASKS: tasks}), BLOCK)
+
+    def regroup(self, rows: DataFrame, *parts: str) -> DataFrame:
+        """Shuffle dealt rows by keys and ``parts`` into as many tasks. Others are left to Spark."""
+        tasks = rows.schema[BLOCK].metadata.get(_TASKS)
+        return rows.repartition(tasks, *self.keys, *parts) if tasks else rows
+
     def window(self, part: str, order: str | None = None) -> WindowSpec:
         return Window.partitionBy(*self.keys, part).orderBy(order or self.order)
 
@@ -64,20 +78,22 @@ def _is_edge(order: str, window: WindowSpec) -> Column:
     return F.lag(order).over(window).isNull() | F.lead(order).over(window).isNull()
 
 
-def _in_lanes(rows: DataFrame, keep: Column) -> DataFrame:
-    """Put the edges of a key in one lane. Other rows worth keeping stay spread by their block."""
+def _in_lanes(rows: DataFrame, sequencing: Sequencing, keep: Column) -> DataFrame:
+    """Put the edges of a key in one lane. Other rows worth keeping stay spread by their block.
+
+    In thinly filled blocks nearly every row is an edge, so lanes need as many tasks as blocks do.
+    """
     wanted = rows.where(F.col(_EDGE) | keep)
-    return wanted.withColumn(_LANE, F.when(~F.col(_EDGE), F.col(BLOCK)))
+    return sequencing.regroup(wanted.withColumn(_LANE, F.when(~F.col(_EDGE), F.col(BLOCK))), _LANE)
 
 
 def with_neighbours(
-    rows: DataFrame, sequencing: Sequencing, keep: Column | None = None, tasks: int | None = None
+    rows: DataFrame, sequencing: Sequencing, keep: Column | None = None
 ) -> DataFrame:
     """Add the structs ``previous`` and ``following``: the rows on either side, or null at the ends.
 
     No two rows of a sequence may have the same order. ``keep``, a condition on a row and its
-    neighbours, filters the result; given here, it drops most rows before the second shuffle. Where
-    most rows stay, give the :func:`ordering_tasks` for them as that shuffle's ``tasks``.
+    neighbours, filters the result; given here, it drops most rows before the second shuffle.
     """
     keep = F.lit(True) if keep is None else keep
     row = F.struct(*sequencing.values(rows))
@@ -89,10 +105,7 @@ def with_neighbours(
         )
         .withColumn(_EDGE, F.isnull("previous") | F.isnull("following"))
     )
-    lanes = _in_lanes(paired, keep)
-    if tasks:
-        lanes = lanes.repartition(tasks, *sequencing.keys, _LANE)
-    mended = lanes.select(
+    mended = _in_lanes(paired, sequencing, keep).select(
         *sequencing.keys,
         *sequencing.values(rows),
         F.coalesce("previous", F.lag(row).over(in_lane)).alias("previous"),
@@ -173,7 +186,7 @@ def runs(
         )
 
     single_rows = sequencing.in_blocks(rows).select(*sequencing.keys, BLOCK, *of_one_row)
-    whole_runs = join_pieces(_in_lanes(join_pieces(single_rows, BLOCK), keep), _LANE)
+    whole_runs = join_pieces(_in_lanes(join_pieces(single_rows, BLOCK), sequencing, keep), _LANE)
     return whole_runs.select(*sequencing.keys, *measures).where(keep)
 
 
@@ -193,11 +206,13 @@ def with_earlier_maximum(
     inherited = (
         blocked.groupBy(*keys, BLOCK)
         .agg(F.max(value).alias(value), (F.min(order) - 1).alias(order))
+        .transform(sequencing.regroup)
         .withColumns({value: F.max(value).over(earlier_blocks), "_inherited": F.lit(True)})
     )
     earlier_rows = sequencing.window(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
     return (
         blocked.unionByName(inherited, allowMissingColumns=True)
+        .transform(sequencing.regroup, BLOCK)
         .withColumn(name, F.max(value).over(earlier_rows))
         .where(F.col("_inherited").isNull())
         .select(*rows.columns, name)
