@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, event, plan_of, rows, run_sql, write_tables
 from voltlake.operators import sequences
+from voltlake.operators.quality import frozen_sensor_runs
 from voltlake.operators.readings import CROWDED_BLOCK_ROWS, IN_TIME, readings
 from voltlake.plans.catalog import expected_sql, named_queries
+from voltlake.session import shuffle_tasks
 
 VEHICLES = 40
 READINGS_PER_VEHICLE = 90
@@ -93,6 +95,21 @@ def test_no_task_orders_much_of_a_million_readings(spark, no_idle_cores, copies)
     assert max(sizes) < 300_000
 
 
+def test_every_flood_that_would_overfill_a_task_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", CROWDED_BLOCK_ROWS)
+    floods, flood_rows = shuffle_tasks(spark) + 3, CROWDED_BLOCK_ROWS + 2000
+    silver = spark.range(floods * flood_rows).select(
+        (F.col("id") % floods).cast("string").alias("vehicle_id"),
+        F.timestamp_millis(50 * F.floor(F.col("id") / floods)).alias("event_ts"),
+        F.lit(30.0).alias("speed_mph"),
+        F.lit(100.0).alias("odometer_miles"),
+    )
+    blocks = readings(silver, "speed_mph").groupBy("vehicle_id", sequences.BLOCK).count()
+    (fullest,) = blocks.agg(F.max("count")).first()
+    assert fullest < flood_rows / 10
+    assert [run["readings"] for run in rows(frozen_sensor_runs(silver))] == [flood_rows] * floods
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -20,7 +20,7 @@ from voltlake.functions.times import (
     slot_of,
     within,
 )
-from voltlake.operators.sequences import BLOCK, Sequencing, with_neighbours
+from voltlake.operators.sequences import BLOCK, Sequencing, overfills_a_task, with_neighbours
 from voltlake.session import shuffle_tasks
 
 POLL_SECONDS = 10
@@ -48,11 +48,17 @@ def per_vehicle(order: str = "event_ts", block_seconds: int = BLOCK_SECONDS) ->
 
 
 def _count_blocks(rows: DataFrame, place: Column) -> tuple[int, list[int]]:
-    """The number of rows, and the ``place`` of the crowded blocks, at most one per shuffle task."""
-    is_total = F.isnull("place")
+    """The number of rows, and the ``place`` of the crowded blocks.
+
+    Those are the fullest ones, at most one per shuffle task. If more than that would each overfill
+    a task, it is all of these, which are still fewer than the tasks that order the rows.
+    """
+    is_total, most = F.isnull("place"), shuffle_tasks(rows.sparkSession)
     sizes = rows.select(place.alias("place")).rollup("place").count()
     telling = sizes.where(is_total | (F.col("count") > CROWDED_BLOCK_ROWS))
-    found = dict(telling.orderBy(F.desc("count")).take(1 + shuffle_tasks(rows.sparkSession)))
+    found = dict(telling.orderBy(F.desc("count")).take(1 + most))
+    if len(found) > most and overfills_a_task(min(found.values())):
+        found = dict(telling.where(overfills_a_task(F.col("count"))).collect())
     row_count = found.pop(None, 0)
     return row_count, list(found)
 

@@ -34,6 +34,11 @@ def ordering_tasks(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 1)
 
 
+def overfills_a_task(row_count: int | Column) -> bool | Column:
+    """Whether that many rows are more than one task should order."""
+    return row_count > ROWS_PER_TASK
+
+
 @dataclass(frozen=True, eq=False)
 class Sequencing:
     """How rows form sequences: one per value of ``keys``, ordered by the column ``order``.
