@@ -1,6 +1,8 @@
 """The rare-word index against a plain search of every place."""
 
+import math
 import re
+import sys
 
 import pytest
 
@@ -85,7 +87,45 @@ def test_rarity_is_counted_by_documents(spark):
     assert idf["a"] < idf["b"] < idf["c"]
 
 
+def test_documents_without_template_words_count_towards_rarity(spark):
+    documents = table(spark, [(1, "a A"), (1, "a A"), (2, "z"), (3, ""), (None, None)])
+    idf = inverse_frequencies(documents, [Template("x", "{a b}")])
+    assert idf == {"a": 1 + math.log(6 / 3), "b": 1 + math.log(6)}
+
+
+def test_labelling_does_not_go_back_to_the_corpus(spark, tmp_path):
+    folder = data_folder(tmp_path, "documents", [(1, "CC BY-NC"), (2, prose(50, 1))])
+    result = queries.license_labels(spark, folder)
+    assert not any("documents.parquet" in name for name in result.inputFiles())
+    assert picked(result, "doc_id", "n_words", "labels") == [(1, 3, "cc-by-nc"), (2, 50, "")]
+
+
+def test_dropping_the_text_changes_nothing_else(spark):
+    texts = [None, "", "?!", "rights all reserved", "É: All rights reserved", prose(30, 1)]
+    documents = table(spark, [*enumerate(texts), *enumerate(texts), (None, "CC0 1.0"), (0, "cc0")])
+    expected = rows(scan_licenses(documents).drop("text"))
+    found = rows(scan_licenses(documents, keep_text=False))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert len(found) == 14 and sum(len(row["notices"]) for row in found) == 3
+
+
+def test_no_capital_beyond_ascii_passes_for_an_ascii_letter(spark):
+    capitals = [it for it in map(chr, range(128, sys.maxunicode + 1)) if it != it.lower()]
+    letters = [Template(it, f"{{x{it}x}}") for it in "abcdefghijklmnopqrstuvwxyz"]
+    documents = table(spark, [(ord(it), f"X{it}X XIX") for it in capitals])
+    for row in rows(scan_licenses(documents, letters)):
+        assert (row["n_words"], picked(row["notices"], "label", "start")) == (2, [("i", 1)])
+
+
+def test_only_ascii_case_is_ignored_in_templates_beyond_ascii(spark):
+    # This licence is made up for the test.
+    template = Template("pond", "{Étang libre}")
+    found = rows(scan_licenses(table(spark, [(0, "ÉTANG LIBRE"), (1, "étang libre")]), [template]))
+    assert [row["doc_id"] for row in found if row["notices"]] == [0]
+
+
 def test_empty_tables_and_templates_without_key_phrases(spark):
     assert rows(scan_licenses(table(spark, []))) == []
+    assert rows(scan_licenses(table(spark, []), keep_text=False)) == []
     with pytest.raises(ValueError, match="key phrases"):
         Template("vague", "anything goes")

license_labels: split the corpus into words once, and cheaply

Symptom: Labelling licences took 414 CPU seconds per GB of documents, nearly all in the JVM.
Evidence: On 0.51 GB, counting word frequencies took 103 JVM seconds and scanning 105; each lower-cased every text with translate() and split it with a slow character class.
Fix: One pass with lower() and named classes stores each document's template words, and its text only if a notice is possible (scan_licenses with keep_text=False); frequencies and the index work from that.
Effect: at 0.6 GB of input CPU 607 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5010 -> 783 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.34 GB, longest task 67 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 397 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,12 +3,13 @@
 One pass counts the documents that hold each word of the templates. Every template is then posted
 under two of its rarest mandatory words, with their offsets. A document looks up only those words;
 each posting votes for the place where its template would start, and a place that gets both votes is
-verified. As the posted words are mandatory, the index loses no notice. No text is shuffled.
+verified. As the posted words are mandatory, the index loses no notice, and a document that lacks a
+mandatory word of every template needs no lookup. No text is shuffled.
 """
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.columns import bind
 from voltlake.llm.frames import with_fields
-from voltlake.llm.license_templates import LICENSE_WORD, TEMPLATES, Template
+from voltlake.llm.license_templates import TEMPLATES, Template
 from voltlake.llm.text import ascii_lower, text_or_empty
+from voltlake.sources.scratch import materialize
+
+# LICENSE_WORD in Java's named classes, which it matches faster than the negated ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 _ENTRIES = """array<struct<
@@ -28,21 +33,69 @@ _ENTRIES = """array<struct<
 >>"""
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty("text")), F.lit(LICENSE_WORD), 0)
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in template.words})
+
+
+def _words(name: str, templates: Sequence[Template]) -> Column:
+    """The words of the named column, lower-cased to be compared with those of the templates.
+
+    Spark's ``lower`` is several times faster than :func:`ascii_lower`. They yield the same ASCII
+    words, except that ``lower`` turns the Kelvin sign into a k. The collation keeps locales out.
+    """
+    text = text_or_empty(name)
+    lowered = ascii_lower(text)
+    if all(word.isascii() for word in _vocabulary(templates)):
+        fast = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+        lowered = F.when(text.contains("\N{KELVIN SIGN}"), lowered).otherwise(fast)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def inverse_frequencies(documents: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
-    """The smoothed inverse document frequency, over all documents, of each template word."""
-    vocabulary = sorted({word for template in templates for word in template.words})
-    held = F.array_distinct(F.filter(_words(), lambda word: word.isin(vocabulary)))
-    holders = documents.select(F.explode(held).alias("word")).groupBy("word").count()
-    counts, total = dict(holders.collect()), documents.count()
-    return {word: 1 + math.log((1 + total) / (1 + counts.get(word, 0))) for word in vocabulary}
+def _template_words(words: Column, templates: Sequence[Template]) -> Column:
+    """Those of ``words`` that occur in a template, each once."""
+    return F.array_intersect(words, _constant(_vocabulary(templates), "array<string>"))
+
+
+def _summary(templates: Sequence[Template]) -> Column:
+    """All that the scan needs of ``text``: ``n_words``, and the template words that are ``_held``.
+
+    ``_suspect`` is the text itself if it holds all mandatory words of a template, and else null.
+    """
+    mandatory = [[it.words[at] for phrase in it.key_phrases for at in phrase] for it in templates]
+
+    def summarize(words: Column, held: Column) -> Column:
+        may_match = F.exists(
+            _constant(mandatory, "array<array<string>>"),
+            lambda needed: F.forall(needed, lambda word: F.array_contains(held, word)),
+        )
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            held.alias("_held"),
+            F.when(may_match, text_or_empty("text")).alias("_suspect"),
+        )
+
+    return bind(
+        _words("text", templates),
+        lambda words: bind(_template_words(words, templates), lambda held: summarize(words, held)),
+    )
+
+
+def inverse_frequencies(
+    documents: DataFrame, templates: Sequence[Template], words: Column | None = None
+) -> dict[str, float]:
+    """The smoothed inverse document frequency, over all documents, of each template word.
+
+    If the documents' ``words`` are given, their ``text`` is not read.
+    """
+    held = _template_words(_words("text", templates) if words is None else words, templates)
+    # Each document also holds the empty word, so that the same pass counts the documents.
+    holders = documents.select(F.explode(F.array_append(held, "")).alias("word"))
+    counts = Counter(dict(holders.groupBy("word").count().collect()))
+    return {it: 1 + math.log((1 + counts[""]) / (1 + counts[it])) for it in _vocabulary(templates)}
 
 
 class _Index:
@@ -123,6 +176,7 @@ def scan_licenses(
     *,
     min_score: float = 0.7,
     drift: int = 3,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``n_words`` and ``notices``: every place in ``text`` that matches a template, in order.
 
@@ -134,14 +188,18 @@ def scan_licenses(
 
     Each row is scanned by itself and to its end, whatever its other columns hold. A null or empty
     text has no words and no notices.
+
+    Without ``keep_text`` the result lacks ``text``, and the documents are read once, not twice:
+    their other columns and template words are stored, with the texts that may hold a notice.
     """
-    index = _Index(templates, inverse_frequencies(documents, templates), drift)
+    summaries = with_fields(documents, _summary(templates))
+    if not keep_text:
+        summaries = materialize(summaries.drop("text"))
+    index = _Index(templates, inverse_frequencies(summaries, templates, F.col("_held")), drift)
 
     def scan(words: Column) -> Column:
         checked = F.transform(index.candidates(words), lambda place: index.verified(words, place))
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.filter(checked, lambda notice: notice.score >= min_score).alias("notices"),
-        )
+        return F.struct(F.filter(checked, lambda it: it.score >= min_score).alias("notices"))
 
-    return with_fields(documents, bind(_words(), scan))
+    scanned = with_fields(summaries, bind(_words("_suspect", templates), scan))
+    return scanned.drop("_held", "_suspect")

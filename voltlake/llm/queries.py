@@ -100,7 +100,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     notices = F.col("notices")
     naming = F.filter(notices, lambda notice: notice.template < len(NAMING_PHRASES))
-    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+    return licenses.scan_licenses(_documents(spark, data_dir), keep_text=False).select(
         "doc_id",
         "n_words",
         F.size(naming).cast("long").alias("n_base"),
