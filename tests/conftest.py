@@ -4,7 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -69,6 +70,28 @@ def files_read(monkeypatch):
     return found
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """A list that gathers the paths, as one text, of every scan in a plan written or collected."""
+    found = []
+
+    def noting(action):
+        def run(target, *arguments, **options):
+            result = target._df if isinstance(target, DataFrameWriter) else target
+            leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    found.append(leaf.relation().location().rootPaths().mkString(" "))
+            return action(target, *arguments, **options)
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "collect", noting(DataFrame.collect))
+    monkeypatch.setattr(DataFrameWriter, "save", noting(DataFrameWriter.save))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet))
+    return found
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

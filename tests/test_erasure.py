@@ -1,14 +1,17 @@
 """Erasing vehicles from all stored layers."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import as_bronze, assert_same_rows, at, data_files, event, frame, picked
 from voltlake import schemas
-from voltlake.functions.times import DAY
+from voltlake.functions.times import DAY, HOUR
 from voltlake.jobs.erasure import Archive
+from voltlake.jobs.gold import GoldTables
 from voltlake.operators.gold import fleet_minutes, vehicle_minutes
 from voltlake.sources.partitioned import PartitionedTable
 
@@ -62,3 +65,37 @@ def test_an_erasure_that_was_cut_short_is_finished_by_the_next(spark, archive, t
         archive.erase(["gone"])
     archive.erase(["gone"])
     assert_erased(spark, archive, tmp_path)
+
+
+def test_a_layer_is_read_to_count_to_rewrite_and_to_count_again(spark, archive, scans):
+    archive.erase(["gone"]).collect()
+    layers = (archive.bronze, archive.silver, archive.gold.vehicle, archive.gold.fleet)
+    # The fleet's days are rewritten from the vehicle table.
+    assert [sum(table.path in paths for paths in scans) for table in layers] == [3, 3, 4, 2]
+
+
+def test_rows_that_only_a_spare_still_holds_are_erased(spark, archive, tmp_path):
+    days = archive.silver.partitions()
+    archive.silver.rewrite(days, lambda stored: stored.where("battery_percent != 1"))
+    live = set(archive.silver.read().inputFiles())
+    archive.erase(["gone"])
+    assert_erased(spark, archive, tmp_path)
+    assert set(archive.silver.read().inputFiles()) == live
+
+
+def test_later_changes_never_publish_a_blanked_spare(spark, archive):
+    archive.erase(["gone"])
+    archive.silver.purge(F.col("vehicle_id").isNull())
+    archive.silver.rewrite(archive.silver.partitions(), lambda stored: stored)
+    assert_same_rows(archive.silver.read(), [row for row in KEPT if row["vehicle_id"]])
+
+
+def test_gold_stored_by_hour_is_rewritten_by_hour(spark, tmp_path):
+    hourly = GoldTables.under(spark, str(tmp_path / "gold"))
+    archive = replace(Archive.under(spark, str(tmp_path)), gold=hourly)
+    events = [*ERASED, *KEPT, event(DAY + HOUR, "gone", 1)]
+    archive.create(frame(spark, [*map(as_bronze, events)], schemas.BRONZE), frame(spark, events))
+    other_hour = {name for name in data_files(tmp_path) if "2026-03-03/event_hour=0" in name}
+    archive.erase(["gone"])
+    assert_erased(spark, archive, tmp_path)
+    assert len(other_hour) == 1 and other_hour < data_files(tmp_path)

vehicle_erasure: search and rewrite each layer only once

Symptom: Storing 3.5 million rows and erasing three vehicles from them read 32.4 million rows.
Evidence: Each layer was searched right after being counted; its spare folders were then searched as well, and the same days read, shuffled and written again only to replace those spares.
Fix: The first count also notes which partitions hold the vehicles, and their spares are written over with one blank row without being read; other spares are still searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1462 -> 1027 s, shuffle 5.04 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.87 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4339 -> 3220 s, shuffle 30.19 -> 20.84 GB, spill 0.00 -> 0.00 GB, read 27.39 -> 17.25 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1281 -> 742 s, shuffle 5.07 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.88 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,6 +1,7 @@
 """Erase vehicles from every stored layer, as when their owners ask to be forgotten."""
 
 import string
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
@@ -9,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas
-from voltlake.functions.columns import holds
+from voltlake.functions.columns import holds, present
 from voltlake.functions.times import parse_instant
 from voltlake.jobs.gold import GoldTables, rebuild_gold
 from voltlake.operators.gold import fleet_from_vehicles
-from voltlake.sources.partitioned import PartitionedTable, by_day
+from voltlake.sources.partitioned import PartitionedTable, Partitions, by_day, outer_partitions
 from voltlake.sources.scratch import materialize
 
 
@@ -59,10 +60,13 @@ class Archive:
         is_erased = _is_one_of(vehicle_ids)
         for table in self._layers().values():
             table.recover()
-        before = materialize(self._census().select("layer", "event_date", "row_count"))
-        self._restate_fleet(is_erased)
-        for table in (self.bronze, self.silver, self.gold.vehicle):
-            table.purge(is_erased)
+        before = materialize(self._census(is_erased).drop("events", "battery"))
+        found_in = defaultdict(list)
+        for row in before.where(present("found_in")).collect():
+            found_in[row.layer].append(row.found_in)
+        self._restate_fleet(is_erased, outer_partitions(found_in["gold_vehicle"]))
+        for layer in ("bronze", "silver", "gold_vehicle"):
+            self._layers()[layer].purge(is_erased, found_in[layer])
         both = before.withColumnRenamed("row_count", "rows_before").unionByName(
             self._census(), allowMissingColumns=True
         )
@@ -73,12 +77,11 @@ class Archive:
             F.min("battery").alias("min_battery_after"),
         )
 
-    def _restate_fleet(self, is_erased: Column) -> None:
+    def _restate_fleet(self, is_erased: Column, days: Partitions) -> None:
         vehicle, fleet = self.gold.vehicle, self.gold.fleet
-        days = fleet.partitions_of(vehicle.read().where(is_erased))
         fleet.rewrite(days, lambda _: fleet_from_vehicles(vehicle.read(days).where(~is_erased)))
-        # A minute in which one vehicle was alone shows its values, so the spares are renewed too.
-        fleet.rewrite(days, lambda restated: restated)
+        # A minute in which one vehicle was alone shows its values, so the spares are blanked too.
+        fleet.blank_spares(days)
 
     def _layers(self) -> dict[str, PartitionedTable]:
         return {
@@ -88,7 +91,8 @@ class Archive:
             "gold_fleet": self.gold.fleet,
         }
 
-    def _census(self) -> DataFrame:
+    def _census(self, sought: Column | None = None) -> DataFrame:
+        """Count each layer by day, with ``sought`` rows apart under the partition ``found_in``."""
         events_and_battery = {
             "bronze": (F.lit(1), "payload.battery_percent"),
             "silver": (F.lit(1), "battery_percent"),
@@ -99,7 +103,11 @@ class Archive:
         def count_days(layer: str, table: PartitionedTable) -> DataFrame:
             events, battery = events_and_battery[layer]
             day = table.partitioning["event_date"].alias("event_date")
-            days = table.read().groupBy(F.lit(layer).alias("layer"), day)
+            is_searched = sought is not None and table is not self.gold.fleet
+            found_in = F.when(sought, table.label()) if is_searched else F.lit(None).cast("string")
+            days = table.read().groupBy(
+                F.lit(layer).alias("layer"), day, found_in.alias("found_in")
+            )
             return days.agg(
                 F.count("*").alias("row_count"),
                 F.sum(events).alias("events"),

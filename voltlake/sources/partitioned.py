@@ -178,13 +178,35 @@ class PartitionedTable:
                 old,
             )
 
-    def purge(self, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true, from the spare folders as well."""
+    def purge(self, condition: Column, found_in: Partitions | None = None) -> None:
+        """Remove the rows for which ``condition`` is true, from the spare folders as well.
+
+        A caller that knows all partitions they are ``found_in`` saves a search of the table.
+        """
         self.recover()
-        for place in (_LIVE, _SPARE):
-            rows = self._scan(place, self._folders(place, self._labels(place)))
-            hit = self.partitions_of(rows.where(condition))
-            self.rewrite(hit, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        if found_in is None:
+            found_in = self.partitions_of(self.read().where(condition))
+        self.rewrite(found_in, lambda stored: stored.where(~condition.eqNullSafe(True)))
+        # Those partitions' spares now hold the rows. Earlier changes may have left some in others.
+        spares = set(self._folders(_SPARE, self._labels(_SPARE)))
+        others = self._scan(_SPARE, sorted(spares - set(self._folders(_SPARE, found_in))))
+        self.blank_spares([*found_in, *self.partitions_of(others.where(condition))])
+
+    def blank_spares(self, partitions: Partitions) -> None:
+        """Write over the spares of ``partitions``, so that no earlier row is left in them.
+
+        Each gets one row of nulls, as Spark replaces only the folders that it has rows for. No
+        reader sees that row, since a spare is always written again before it goes live.
+        """
+        self.recover()
+        if folders := self._folders(_SPARE, partitions):
+            listed = self.spark.range(1).select(F.explode(F.lit(folders)).alias("folder"))
+            values = F.str_to_map("folder", F.lit("/"), F.lit("="))
+            blanks = listed.select(
+                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema),
+                *(values[name].alias(name) for name in self.partitioning),
+            )
+            self._stage(blanks, partitions)
 
     def has_applied(self, change_id: str | None) -> bool:
         """Whether this change has taken effect, once any unfinished one has been finished."""
