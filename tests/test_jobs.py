@@ -232,6 +232,37 @@ def test_a_backlog_replaces_whole_rows_and_can_be_merged_again(spark, tmp_path):
     ]
 
 
+def test_a_large_backlog_and_the_hours_it_touches_are_read_once(spark, tmp_path, scans):
+    table = EventTable(spark, str(tmp_path / "events"), str(tmp_path / "keyless"))
+    table.create(frame(spark, [event(0)]))
+    backlog = [as_bronze(event(second)) for second in range(1000)]
+    bronze = deliver(tmp_path / "bronze", backlog, schemas.BRONZE)
+    table.merge(spark.read.parquet(bronze), "large")
+    assert [sum(it in paths for paths in scans) for it in (bronze, table.path)] == [1, 1]
+    # The cleaned backlog is scanned for its keyless rows, for its hours and for the merge.
+    assert len(scans) == 5
+
+
+@pytest.mark.parametrize(("bystanders", "stored_scans"), [(0, 1), (3000, 2)])
+def test_copies_and_keyless_rows_fare_alike_in_a_large_and_a_minor_backlog(
+    spark, tmp_path, scans, bystanders, stored_scans
+):
+    table = EventTable(spark, str(tmp_path / "events"), str(tmp_path / "keyless"))
+    kept = [event(0, "b"), *(event(second, "c") for second in range(bystanders))]
+    table.create(frame(spark, [event(0), *kept]))
+    latest, new = event(0, battery=7, ingest_ts=at(9)), [event(it) for it in range(1, 50)]
+    keyless = [event(None), event(None), event(DAY, event_id=None)]
+    deliveries = [event(0), latest, latest, event(0, ingest_ts=None), *new, *new, *keyless]
+    table.merge(frame(spark, [*map(as_bronze, deliveries), {}], schemas.BRONZE), "odd")
+
+    # Only for a minor backlog are the untouched rows scanned apart, to be copied unshuffled.
+    assert sum(table.path in paths for paths in scans) == stored_scans
+    fates = {"kept": kept, "updated": [latest], "inserted": new}
+    expected = [row | {"action": action} for action, events in fates.items() for row in events]
+    assert_same_rows(table.with_actions("odd"), expected)
+    assert_same_rows(spark.read.parquet(f"{table.keyless_path}/origin=odd"), keyless)
+
+
 def test_jobs_that_create_a_folder_never_wipe_an_existing_one(spark, tmp_path):
     taken, side = deliver(tmp_path / "taken", EVENTS), str(tmp_path / "side")
     with pytest.raises(AnalysisException, match="already exists"):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake import schemas
+from voltlake.functions.columns import present
 from voltlake.operators.cleaning import EVENT_KEY, keyless_rows, one_delivery_per_event, to_silver
 from voltlake.sources.partitioned import PartitionedTable, by_hour
 from voltlake.sources.scratch import materialized
@@ -34,14 +35,21 @@ class EventTable:
     def merge(self, bronze: DataFrame, name: str) -> None:
         """Clean a Bronze backlog, and let each of its events wholly replace the stored one.
 
-        Only the hours that the backlog touches are read and rewritten.
+        Bronze is read and cleaned once. Only the hours that it touches are read and rewritten.
         """
         if name == _INITIAL or not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"name the backlog by one word other than {_INITIAL!r}, not {name!r}")
-        table, cleaned = self._table(), to_silver(bronze)
-        self._set_aside(cleaned, name)
-        with materialized(one_delivery_per_event(cleaned, latest=True)) as backlog:
-            hours, keys = table.partitions_of(backlog), backlog.select(*EVENT_KEY)
+        table, has_key = self._table(), present(*EVENT_KEY)
+        # With the keyless rows together in each file, the scan for them skips nearly all others.
+        marked = to_silver(bronze).sortWithinPartitions(has_key).withColumn("keyed", has_key)
+        with materialized(marked) as cleaned:
+            keyed, keyless = (cleaned.where(it).drop("keyed") for it in ("keyed", "NOT keyed"))
+            self._set_aside(keyless, name)
+            hours, backlog = table.partitions_of(keyed), one_delivery_per_event(keyed, latest=True)
+            # Picking out the touched rows takes more scans, which pay only if they save shuffling
+            # more than the backlog itself.
+            is_minor = _file_bytes(cleaned) < table.total_bytes(hours)
+            keys = keyed.select(*EVENT_KEY).distinct() if is_minor else None
             table.rewrite(hours, lambda stored: _merged(stored, backlog, name), only=keys)
 
     def with_actions(self, name: str) -> DataFrame:
@@ -56,6 +64,11 @@ class EventTable:
         keyless_rows(silver).write.mode("overwrite").parquet(f"{self.keyless_path}/origin={name}")
 
 
+def _file_bytes(stored: DataFrame) -> int:
+    """The size of a stored table's files, which Spark knows without reading them."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _merged(stored: DataFrame, backlog: DataFrame, name: str) -> DataFrame:
     """Both sides have one row per key, so this join has no hot key."""
     old = stored.select(*EVENT_KEY, F.struct(*stored.drop(*EVENT_KEY).columns).alias("old"))

@@ -76,6 +76,10 @@ class PartitionedTable:
         """The stored outer partitions."""
         return self._labels(_LIVE)
 
+    def total_bytes(self, partitions: Partitions) -> int:
+        """The size of the files of the given partitions."""
+        return sum((self._root / it).total_bytes() for it in self._folders(_LIVE, partitions))
+
     def stored_columns(self) -> list[str] | None:
         """The partition columns that the stored folders have; None while there are no files."""
         for place in (_LIVE, _RETIRING):
